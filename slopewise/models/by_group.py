@@ -1,0 +1,116 @@
+"""A linear model per site, month or other group, all from one scan of the rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.execution import Measured, measure
+from slopewise.functions.metrics import DEFAULT_SCORES, Scores
+from slopewise.models import least_squares
+from slopewise.models.linear import LinearRegression
+from slopewise.models.moments import Moments, all_but_each
+from slopewise.operators.evaluation import score_by_label, score_joined
+from slopewise.operators.joins import look_up
+from slopewise.operators.moments import merge_by_key, moments_by, moments_table, unpack
+
+MIN_GROUPS_PER_BLOCK = 2048
+
+_MODEL_COLUMNS = (
+    "train_rows BIGINT, intercept DOUBLE, slopes ARRAY<DOUBLE>,"
+    " mean_target DOUBLE, standardized_slopes ARRAY<DOUBLE>"
+)
+
+
+def fit_per_group(
+    estimator: LinearRegression, rows: DataFrame, group: str, min_rows: int = 1
+) -> DataFrame:
+    """One model row per non-null group of complete rows, fitted on that group alone.
+
+    A group's rows never meet in one task; only their moments do, and are solved there.
+    """
+    alpha, standardize = estimator["alpha"], estimator["standardize"]
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _solve(batch["key"], (own for _, own in unpack(batch)), alpha, standardize)
+
+    moments = moments_table(rows.where(F.col(group).isNotNull()), estimator.columns, group)
+    large_enough = moments.where(f"n_rows >= {min_rows:d}")
+    return large_enough.mapInArrow(solve, _model_schema(moments)).withColumnRenamed("key", group)
+
+
+def leave_one_group_out(
+    estimator: LinearRegression, rows: DataFrame, group: str, scores: Scores = DEFAULT_SCORES
+) -> DataFrame:
+    """Score each non-null group with a model fitted on all other rows, in two scans in all.
+
+    Groups are hashed into blocks. A group's training side is the other groups of its block plus
+    the totals of the other blocks, so about the square root of the groups meet in any one place.
+    """
+    moments = measure(moments_table(rows, estimator.columns, group))
+    n_blocks = max(min(moments.n_rows // MIN_GROUPS_PER_BLOCK, math.isqrt(moments.n_rows)), 1)
+    block = F.expr(f"pmod(xxhash64(key), {n_blocks})")
+    outside = {0: Moments.empty()}
+    if n_blocks > 1:
+        totals = dict(unpack(merge_by_key(moments.table.withColumn("key", block)).toArrow()))
+        outside = dict(zip(totals, all_but_each(list(totals.values()))))
+    alpha, standardize = estimator["alpha"], estimator["standardize"]
+
+    def solve(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        inside = all_but_each([own for _, own in unpack(members)])
+        others = (outside[key[0].as_py()] + rest for rest in inside)
+        return pa.table(_solve(members["key"].combine_chunks(), others, alpha, standardize))
+
+    with_others = moments.table.where(F.lit(moments.n_rows > 1)).withColumn("block", block)
+    models = with_others.groupBy("block").applyInArrow(solve, _model_schema(moments.table))
+    lookup = Measured(models.withColumnRenamed("key", group), moments.n_rows, moments.n_bytes)
+    joined = look_up(rows, lookup, [group], "inner")
+    return score_joined(joined, [group, "train_rows"], estimator, scores)
+
+
+def backtest(
+    estimator: LinearRegression,
+    rows: DataFrame,
+    period: str,
+    min_train_rows: int,
+    scores: Scores = DEFAULT_SCORES,
+) -> DataFrame:
+    """Score each period with a model fitted on all earlier ones, in two scans in all.
+
+    ``period`` is a date column such as the month, so the calendar bounds the number of models.
+    """
+    dated = rows.where(F.col(period).isNotNull())
+    models, history = {}, Moments.empty()
+    by_period = moments_by(dated, estimator.columns, period)
+    for start in sorted(by_period):
+        if history.count >= max(min_train_rows, 1):
+            models[(start,)] = estimator.fit_moments(history)
+        history += by_period[start]
+    return score_by_label(dated, models, f"{period} DATE", estimator, scores)
+
+
+def _model_schema(moments: DataFrame) -> str:
+    return f"key {moments.schema['key'].dataType.simpleString()}, {_MODEL_COLUMNS}"
+
+
+def _solve(
+    keys: pa.Array, sides: Iterable[Moments], alpha: float, standardize: bool
+) -> pa.RecordBatch:
+    models = []
+    for moments in sides:
+        slopes = least_squares.best_slopes(moments, alpha, standardize)
+        models.append(
+            {
+                "train_rows": moments.count,
+                "intercept": least_squares.intercept(moments, slopes),
+                "slopes": slopes,
+                "mean_target": moments.mean[-1],
+                "standardized_slopes": slopes * moments.std[:-1],
+            }
+        )
+    return pa.RecordBatch.from_pylist(models).add_column(0, "key", keys)

@@ -1,0 +1,75 @@
+"""The summary of a set of rows from which every linear model on them can be fitted."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row count, column means and the summed products of deviations from those means.
+
+    A constant column has exactly its value as mean and exactly zero scatter, also after merging.
+    """
+
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def empty(cls) -> Moments:
+        return cls(0, np.zeros(0), np.zeros((0, 0)))
+
+    @classmethod
+    def of(cls, columns: np.ndarray) -> Moments:
+        """Summarise a non-empty matrix that has one row per column of the table."""
+        deviations = columns - columns[:, :1]
+        shift = deviations.mean(axis=1)
+        deviations -= shift[:, None]
+        return cls(columns.shape[1], columns[:, 0] + shift, deviations @ deviations.T)
+
+    @classmethod
+    def from_flat(cls, count: int, mean: Sequence[float], scatter: Sequence[float]) -> Moments:
+        return cls(int(count), np.array(mean), np.reshape(scatter, (len(mean), len(mean))))
+
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1983)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        count = self.count + other.count
+        gap = other.mean - self.mean
+        between = np.outer(gap, gap) * (self.count * other.count / count)
+        return Moments(
+            count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between
+        )
+
+    def select(self, positions: Sequence[int]) -> Moments:
+        """The moments of some of the columns."""
+        if not self.count:
+            return self
+        positions = list(positions)
+        return Moments(self.count, self.mean[positions], self.scatter[np.ix_(positions, positions)])
+
+    @property
+    def std(self) -> np.ndarray:
+        """Population standard deviations."""
+        return np.sqrt(np.diag(self.scatter) / self.count)
+
+
+def pooled(parts: Iterable[Moments]) -> Moments:
+    return reduce(Moments.__add__, parts, Moments.empty())
+
+
+def all_but_each(parts: Sequence[Moments]) -> list[Moments]:
+    """For each part, the moments of all the others.
+
+    Nothing is subtracted, so a part leaves no trace in its own result, not even rounding error.
+    """
+    before = accumulate(parts, initial=Moments.empty())
+    after = list(accumulate(reversed(parts), initial=Moments.empty()))[-2::-1]
+    return [earlier + later for earlier, later in zip(before, after)]

@@ -1,0 +1,75 @@
+"""What this library's ``pyspark.ml`` estimators and models have in common."""
+
+from __future__ import annotations
+
+import json
+import time
+from typing import Any, TypeVar
+
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, MLReadable, MLWritable, MLWriter
+from pyspark.sql import SparkSession
+
+from slopewise.errors import MissingInputError
+from slopewise.execution import local_table
+from slopewise.sources import paths
+
+Loaded = TypeVar("Loaded", bound=MLReadable)
+
+
+def param(name: str, doc: str) -> Param:
+    return Param(Params._dummy(), name, doc)
+
+
+class Stage(Params, DefaultParamsReadable, MLWritable):
+    """A stage whose settings and fitted state are JSON values, given as keyword arguments."""
+
+    defaults: dict[str, Any] = {}
+
+    def __init__(self, **values: Any):
+        super().__init__()
+        self._setDefault(**self.defaults)
+        self._set(**values)
+
+    def __getitem__(self, name: str) -> Any:
+        return self.getOrDefault(name)
+
+    def write(self) -> MLWriter:
+        return StageWriter(self)
+
+
+class StageWriter(MLWriter):
+    """Writes the usual ``pyspark.ml`` metadata, without the Python tasks of the default writer."""
+
+    def __init__(self, stage: Stage):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        kind = type(self.stage)
+        metadata = {
+            "class": f"{kind.__module__}.{kind.__name__}",
+            "timestamp": int(time.time() * 1000),
+            "sparkVersion": self.sparkSession.version,
+            "uid": self.stage.uid,
+            "paramMap": {key.name: value for key, value in self.stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        line = local_table(self.sparkSession, [[json.dumps(metadata)]], "value STRING")
+        line.write.text(paths.join(path, "metadata"))
+
+
+def save_model(model: MLWritable, path: str) -> None:
+    """Save a fitted model or ``PipelineModel``, replacing an earlier one."""
+    model.write().overwrite().save(path)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    return paths.is_committed(spark, paths.join(path, "metadata"))
+
+
+def load_model(spark: SparkSession, kind: type[Loaded], path: str) -> Loaded:
+    """Load what :func:`save_model` wrote; the training data is not needed."""
+    if not is_saved(spark, path):
+        raise MissingInputError(f"No saved model at {path}.")
+    return kind.read().session(spark).load(path)

@@ -1,0 +1,132 @@
+"""The part of tree growing and scoring that runs inside one task, on one bounded branch."""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+
+from slopewise.operators.arrow import to_matrix
+
+# Below this depth, node numbers (root 1, children 2k and 2k+1) no longer fit 64 bits.
+MAX_NUMBERED_DEPTH = 62
+
+NODE_SCHEMA = (
+    "path STRING, slot INT, left_slot INT, right_slot INT, node BIGINT, depth BIGINT,"
+    " n_rows BIGINT, mean_target DOUBLE, feature INT, threshold DOUBLE, gain DOUBLE"
+)
+
+_LEFT, _RIGHT, _DONE = 0, 1, 2
+
+
+def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
+    """Grow the branch under one ``path`` over all thresholds, a whole level at a time.
+
+    ``order`` lists the unfinished points once per feature, sorted by node and then by that
+    feature. Moving left children before right ones keeps both orders, so nothing is sorted again.
+    """
+    path = points["path"][0].as_py()
+    values = to_matrix([points["x"]])
+    canonical = np.lexsort(values)
+    values = values[:, canonical].copy()
+    weight, total, least, most = (
+        points[name].to_numpy().astype(float)[canonical]
+        for name in ("weight", "total", "least", "most")
+    )
+    random = None if seed is None else np.random.default_rng([seed, int("1" + path, 2)])
+
+    order = np.argsort(values, axis=1, kind="stable").astype(np.int32)
+    sizes = np.array([len(weight)])
+    numbers = np.array([int("1" + path[:MAX_NUMBERED_DEPTH], 2)])
+    side = np.empty(len(weight), np.int8)
+    levels, n_slots = [], 0
+    for depth in count(len(path)):
+        starts, places = np.cumsum(sizes) - sizes, np.arange(order.shape[1])
+        node_weight = np.add.reduceat(weight[order[0]], starts)
+        node_total = np.add.reduceat(total[order[0]], starts)
+        lowest = np.minimum.reduceat(least[order[0]], starts)
+        is_pure = lowest == np.maximum.reduceat(most[order[0]], starts)
+
+        gains = _gains(values, weight, total, order, sizes, node_weight, node_total)
+        by_feature = np.maximum.reduceat(gains, starts, axis=1)
+        gain = by_feature.max(axis=0)
+        preference = 1 if random is None else 1 + random.random(by_feature.shape)
+        feature = np.argmax((by_feature == gain) * preference, axis=0)
+        chosen = feature.repeat(sizes)
+        is_best = gains[chosen, places] == gain.repeat(sizes)
+        last_left = np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
+
+        is_leaf = is_pure | (gain < 0) | (depth == max_depth)
+        splits = ~is_leaf
+        below = values[feature, order[feature, last_left]]
+        above = values[feature, order[feature, last_left + splits]]
+        middle = below / 2 + above / 2
+        first_child = n_slots + len(sizes) + np.cumsum(splits) - 1
+        level = {
+            "slot": pa.array(n_slots + np.arange(len(sizes)), pa.int32()),
+            "left_slot": pa.array(first_child, pa.int32(), mask=is_leaf),
+            "right_slot": pa.array(first_child + splits.sum(), pa.int32(), mask=is_leaf),
+            "node": pa.array(numbers, mask=np.full(len(sizes), depth > MAX_NUMBERED_DEPTH)),
+            "depth": np.full(len(sizes), depth),
+            "n_rows": node_weight.astype(np.int64),
+            "mean_target": np.where(is_pure, lowest, node_total / node_weight),
+            "feature": pa.array(feature, pa.int32(), mask=is_leaf),
+            "threshold": pa.array(np.where(middle < above, middle, below), mask=is_leaf),
+            "gain": pa.array(gain / node_weight, mask=is_leaf),
+        }
+        levels.append(pa.table({"path": pa.repeat(path, len(sizes)), **level}))
+        if not splits.any():
+            return pa.concat_tables(levels)
+
+        n_slots += len(sizes)
+        goes = np.where(splits.repeat(sizes), places > last_left.repeat(sizes), _DONE)
+        side[order[chosen, places]] = goes
+        sides = side[order]
+        order = np.hstack([order[sides == way].reshape(len(order), -1) for way in (_LEFT, _RIGHT)])
+        left_sizes = (last_left + 1 - starts)[splits]
+        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
+
+
+def _gains(
+    values: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+    order: np.ndarray,
+    sizes: np.ndarray,
+    node_weight: np.ndarray,
+    node_total: np.ndarray,
+) -> np.ndarray:
+    """Squared error removed, times the node's weight, by a cut after each place; -1 if no cut."""
+    whole_weight, whole_total = node_weight.repeat(sizes), node_total.repeat(sizes)
+    weight_before = (np.cumsum(node_weight) - node_weight).repeat(sizes)
+    total_before = (np.cumsum(node_total) - node_total).repeat(sizes)
+    gains = np.empty(order.shape)
+    for gain, members, column in zip(gains, order, values):
+        left_weight = np.cumsum(weight.take(members)) - weight_before
+        left_total = np.cumsum(total.take(members)) - total_before
+        imbalance = left_total * whole_weight - whole_total * left_weight
+        pairs = np.maximum(left_weight * (whole_weight - left_weight), 1)
+        np.divide(imbalance * imbalance, pairs, out=gain)
+        ascending = column.take(members)
+        np.putmask(gain[:-1], ascending[:-1] == ascending[1:], -1)
+    gains[:, np.cumsum(sizes) - 1] = -1
+    return gains
+
+
+def predict(nodes: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
+    """Walk each column of ``values`` down a branch, no deeper than ``max_depth``."""
+    nodes = nodes.sort_by("slot")
+    feature, threshold, left, right, depth = (
+        nodes[name].fill_null(-1).to_numpy()
+        for name in ("feature", "threshold", "left_slot", "right_slot", "depth")
+    )
+    is_inner = (feature >= 0) & (depth < (np.inf if max_depth is None else max_depth))
+    slots = np.zeros(values.shape[1], np.int32)
+    moving = np.flatnonzero(is_inner[slots])
+    while len(moving):
+        at = slots[moving]
+        slots[moving] = np.where(values[feature[at], moving] <= threshold[at], left[at], right[at])
+        moving = moving[is_inner[slots[moving]]]
+    return nodes["mean_target"].to_numpy()[slots]

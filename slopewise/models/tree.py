@@ -1,0 +1,268 @@
+"""A squared-error regression tree of any depth, kept as a table.
+
+An unpruned tree has about as many leaves as training rows, so it cannot be gathered in one place
+as MLlib's trees are, which also stop at depth 30. Here the *trunk*, the nodes with more points
+than one task should hold, is split level by level with Spark aggregations. Every node that is
+small enough then becomes a *branch*, which a single task finishes. Scoring routes rows through
+the trunk by joins and meets each branch in a task of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReader, MLWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.errors import NotEnoughRowsError
+from slopewise.execution import Measured, cached, checkpoint, measure
+from slopewise.functions.numeric import is_finite
+from slopewise.functions.sql_text import array, number, quote, quote_all, text
+from slopewise.models import subtree, tree_splits
+from slopewise.models.stage import Stage, StageWriter, param
+from slopewise.operators.arrow import to_matrix
+from slopewise.operators.joins import look_up
+from slopewise.sources import paths
+from slopewise.sources.tables import require_columns
+
+# A branch holds between these numbers of feature values: more where the table has plenty.
+MIN_BRANCH_VALUES = 1_000_000
+MAX_BRANCH_VALUES = 10_000_000
+MIN_BRANCHES = 16
+LEVELS_PER_CHECKPOINT = 8
+SCORED_ROWS_PER_TASK = 500_000
+
+
+class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
+    """Splits until a node has one target value or identical features, or lies at ``maxDepth``.
+
+    Branches try every midpoint between neighbouring values. The trunk tries quantile bin edges,
+    or with ``exact`` every midpoint too, at the price of a second scan per level.
+    """
+
+    maxDepth = param("maxDepth", "depth of the deepest leaves; None grows the tree in full")
+    exact = param("exact", "whether the trunk also considers every threshold")
+    seed = param("seed", "picks among equally good features in branches; None takes the first")
+    branchPoints = param("branchPoints", "most points in one branch; None chooses by table size")
+    defaults = {
+        "maxDepth": None,
+        "exact": False,
+        "seed": None,
+        "branchPoints": None,
+        "predictionCol": "predicted",
+    }
+
+    def _fit(self, dataset: DataFrame) -> TreeModel:
+        with cached(self._points(dataset)) as points:
+            n_points = points.count()
+            if not n_points:
+                raise NotEnoughRowsError("There are no complete training rows to grow a tree on.")
+            limit = self["branchPoints"] or self._default_branch_points(n_points)
+            trunk, settled = self._grow_trunk(points, n_points, limit)
+            branches = checkpoint(self._grow_branches(settled, limit))
+        model = TreeModel(inputCols=self["inputCols"], predictionCol=self["predictionCol"])
+        return model.with_nodes(trunk, branches)
+
+    def _points(self, dataset: DataFrame) -> DataFrame:
+        """Rows with identical features become one point, so that no pile of copies stays large."""
+        columns = [*self["inputCols"], self["labelCol"]]
+        require_columns(dataset, columns)
+        target = f"double({quote(self['labelCol'])})"
+        sums = (
+            "count(*) AS weight",
+            f"sum({target}) AS total",
+            f"min({target}) AS least",
+            f"max({target}) AS most",
+        )
+        values = [f"x{index}" for index in range(len(self["inputCols"]))]
+        keys = [F.expr(f"double({quote(name)}) AS {x}") for name, x in zip(self["inputCols"], values)]
+        grouped = dataset.where(is_finite(*columns)).groupBy(*keys).agg(*map(F.expr, sums))
+        return grouped.selectExpr(f"{array(values)} AS x", "weight", "total", "least", "most")
+
+    def _default_branch_points(self, n_points: int) -> int:
+        width = len(self["inputCols"])
+        wanted = max(n_points * width // MIN_BRANCHES, MIN_BRANCH_VALUES)
+        return max(min(wanted, MAX_BRANCH_VALUES) // width, 1)
+
+    def _grow_trunk(
+        self, points: DataFrame, n_points: int, limit: int
+    ) -> tuple[list[Measured], DataFrame]:
+        """The trunk's splits by level, and the points with the path and size of their last node."""
+        rows = tree_splits.with_bins(points, n_points) if n_points > limit else points
+        rows = rows.selectExpr("*", "'' AS _path", f"{number(n_points)} AS size")
+        trunk, settled = [], []
+        while n_points > limit and len(trunk) != self["maxDepth"]:
+            is_open = F.expr(f"size > {limit} AND length(_path) = {len(trunk)}")
+            if trunk and len(trunk) % LEVELS_PER_CHECKPOINT == 0:
+                rows = checkpoint(rows)
+                settled.append(rows.where(~is_open))
+                rows = rows.where(is_open)
+            level, n_points = self._split_level(rows.where(is_open))
+            trunk.append(level)
+            child_size = F.expr("if(_goes_left, _split.left_points, _split.right_points)")
+            rows = _descend(rows, level, "x", {"size": F.coalesce(child_size, "size")})
+        return trunk, reduce(DataFrame.unionByName, settled, rows).drop("bins")
+
+    def _split_level(self, rows: DataFrame) -> tuple[Measured, int]:
+        """The splits of all open nodes, and the number of points in the largest child."""
+        for exact in (self["exact"], True):
+            nodes = checkpoint(tree_splits.best_splits(rows.withColumnRenamed("_path", "path"), exact))
+            n_nodes, depth, largest, is_stuck = nodes.selectExpr(
+                "count(*)",
+                "max(length(path))",
+                "max(greatest(left_points, right_points, 0))",
+                "any(is_stuck)",
+            ).first()
+            if not is_stuck:
+                break
+        return _level(nodes.where("feature IS NOT NULL").drop("is_stuck"), n_nodes, depth), largest
+
+    def _grow_branches(self, points: DataFrame, limit: int) -> DataFrame:
+        """Finish each node below the trunk. One that is still large is a leaf, and is summed."""
+        points = points.withColumnRenamed("_path", "path")
+        sums = ("sum(weight)", "sum(total)", "min(least)", "max(most)")
+        large_leaves = (
+            points.where(f"size > {limit}")
+            .groupBy("path")
+            .agg(*map(F.expr, sums))
+            .toDF("path", "weight", "total", "least", "most")
+            .withColumn("x", F.expr("array(0D)"))
+        )
+        max_depth, seed = self["maxDepth"], self["seed"]
+        return (
+            points.where(f"size <= {limit}")
+            .drop("size")
+            .unionByName(large_leaves)
+            .transform(_one_task_each, "path")
+            .groupBy("path")
+            .applyInArrow(lambda branch: subtree.grow(branch, max_depth, seed), subtree.NODE_SCHEMA)
+        )
+
+
+class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
+    """A fitted tree. A leaf predicts its training mean; a row with a missing feature gets null."""
+
+    trunk: Sequence[Measured]
+    branches: DataFrame
+
+    def with_nodes(self, trunk: Sequence[Measured], branches: DataFrame) -> TreeModel:
+        self.trunk, self.branches = trunk, branches
+        return self
+
+    def nodes(self) -> DataFrame:
+        """The tree as rules. The root is node 1; node k sends ``feature <= threshold`` to 2k."""
+        numbered = {
+            "depth": F.expr("bigint(length(path))"),
+            "node": F.expr("try_cast(conv('1' || left(path, 63), 2, 10) AS BIGINT)"),
+        }
+        columns = ["node", "depth", "n_rows", "mean_target", "feature", "threshold", "gain"]
+        levels = [level.table.withColumns(numbered).select(columns) for level in self.trunk]
+        names = F.expr(f"get({array(map(text, self['inputCols']))}, feature)")
+        everything = reduce(DataFrame.union, levels, self.branches.select(columns))
+        return everything.withColumn("feature", names)
+
+    def importances(self) -> list[float]:
+        """Each feature's share of all the squared error that the splits remove."""
+        gains = dict(self.nodes().groupBy("feature").sum("gain").dropna().collect())
+        total = sum(gains.values())
+        return [gains.get(name, 0.0) / total if total else 0.0 for name in self["inputCols"]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predict_at_depths(dataset, {self["predictionCol"]: None})
+
+    def predict_at_depths(self, dataset: DataFrame, depths: Mapping[str, int | None]) -> DataFrame:
+        """Add a column per entry: the prediction of this tree cut off at that depth."""
+        features = self["inputCols"]
+        require_columns(dataset, features, "The table to score")
+        values = array(f"double({name})" for name in quote_all(features))
+        rows = dataset.withColumns({"_path": F.lit(""), **dict.fromkeys(depths, F.expr("double(NULL)"))})
+        for depth, level in enumerate(self.trunk):
+            ending = {name: F.col("_split.mean_target") for name in depths if depths[name] == depth}
+            rows = _descend(rows, level, values, ending)
+        rows, nodes = _share_out(rows, self.branches.withColumnRenamed("path", "_path"))
+
+        def score_branch(batch: pa.Table, branch: pa.Table) -> pa.Table:
+            if not batch.num_rows:
+                return batch
+            matrix = to_matrix(batch.select(features).columns)
+            for name, depth in depths.items():
+                predicted = pc.coalesce(batch[name], subtree.predict(branch, matrix, depth))
+                batch = batch.set_column(batch.column_names.index(name), name, predicted)
+            return batch
+
+        scored = (
+            rows.transform(_one_task_each, "_path", "_share")
+            .groupBy("_path", "_share")
+            .cogroup(nodes.transform(_one_task_each, "_path", "_share").groupBy("_path", "_share"))
+            .applyInArrow(score_branch, rows.schema.toNullable())
+        )
+        known = {name: F.when(is_finite(*features), F.col(quote(name))) for name in depths}
+        kept = [name for name in dataset.columns if name not in depths]
+        return scored.withColumns(known).select(quote_all([*kept, *depths]))
+
+    def write(self) -> MLWriter:
+        return _TreeWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TreeReader(cls)
+
+
+class _TreeWriter(StageWriter):
+    def saveImpl(self, path: str) -> None:
+        self.stage.branches.write.parquet(paths.join(path, "branches"))
+        for depth, level in enumerate(self.stage.trunk):
+            level.table.write.parquet(paths.join(path, "trunk", str(depth)))
+        super().saveImpl(path)
+
+
+class _TreeReader(DefaultParamsReader):
+    def load(self, path: str) -> TreeModel:
+        read = self.sparkSession.read.parquet
+        trunk = []
+        for depth in range(len(paths.children(self.sparkSession, paths.join(path, "trunk")))):
+            splits = read(paths.join(path, "trunk", str(depth)))
+            trunk.append(_level(splits, splits.count(), depth))
+        return super().load(path).with_nodes(trunk, read(paths.join(path, "branches")))
+
+
+def _level(splits: DataFrame, n_nodes: int, depth: int) -> Measured:
+    return Measured(splits, n_nodes, n_nodes * (depth + 16 * len(splits.columns)))
+
+
+def _descend(rows: DataFrame, level: Measured, values: str, also: Mapping[str, Column]) -> DataFrame:
+    """Move rows whose node is split at this level to a child, computing ``also`` on the way."""
+    splits = level.table.selectExpr("path AS _path", "struct(* EXCEPT (path)) AS _split")
+    turn = "CASE WHEN _split IS NULL THEN '' WHEN _goes_left THEN '0' ELSE '1' END"
+    return (
+        look_up(rows, Measured(splits, level.n_rows, level.n_bytes), ["_path"])
+        .withColumn("_goes_left", F.expr(f"get({values}, _split.feature) <= _split.threshold"))
+        .withColumns({**also, "_path": F.expr(f"_path || {turn}")})
+        .drop("_split", "_goes_left")
+    )
+
+
+def _share_out(rows: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows of a crowded branch into shares, each with its own copy of the branch."""
+    loads = rows.groupBy("_path").agg(F.expr(f"ceil(count(*) / {SCORED_ROWS_PER_TASK}) AS _shares"))
+    crowded = measure(loads.where("_shares > 1"))
+    n_shares = F.coalesce("_shares", F.lit(1))
+    row_share = F.pmod(F.xxhash64(*quote_all(rows.columns)), n_shares)
+    node_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+    return tuple(
+        look_up(table, crowded, ["_path"]).withColumn("_share", share).drop("_shares")
+        for table, share in ((rows, row_share), (nodes, node_share))
+    )
+
+
+def _one_task_each(table: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle to a fixed number of tasks; Spark would merge them by bytes, blind to the work."""
+    spark = table.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)

@@ -1,0 +1,77 @@
+"""From predictions to lists of cases for people to look at."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from slopewise.execution import measure
+from slopewise.functions.sql_text import array, number
+from slopewise.operators.joins import look_up
+from slopewise.operators.ordering import first_rows
+
+# The progression score above which a case should be looked at.
+REVIEW_THRESHOLD = 200.0
+# A missed case costs as much as this many needless reviews.
+MISS_COST = 4
+
+
+def is_flagged(threshold: float = REVIEW_THRESHOLD) -> Column:
+    """Whether ``predicted`` lies strictly above the threshold; null without a prediction."""
+    return F.expr(f"predicted > {number(threshold)}")
+
+
+def within_budget(
+    predictions: DataFrame, budgets: DataFrame, owner: str, key: str, per: Sequence[str]
+) -> DataFrame:
+    """The highest predictions that fit their owner's ``review_budget`` in each period or model.
+
+    ``priority`` counts from 1, with ties to the lower key, so ties never exceed a budget.
+    """
+    funded = measure(budgets.where("review_budget > 0").select(owner, "review_budget"))
+    (largest,) = funded.table.agg(F.max("review_budget")).first()
+    candidates = look_up(predictions, funded, [owner], "inner")
+    ordered = candidates.withColumn("_order", -F.col("predicted"))
+    leading = first_rows(ordered, "priority", ["_order", key], [owner, *per], largest or 1)
+    return leading.where("priority <= review_budget").drop("_order", "review_budget")
+
+
+def threshold_costs(
+    pairs: DataFrame,
+    model: str,
+    thresholds: Sequence[float],
+    positive_above: float = REVIEW_THRESHOLD,
+    miss_cost: int = MISS_COST,
+) -> DataFrame:
+    """The confusion counts and cost of each flagging threshold, from one pass over the pairs.
+
+    ``is_cheapest`` marks one threshold per model; among equally cheap ones, the highest.
+    """
+    sweep = array(
+        f"struct({threshold} AS threshold,"
+        f" count_if(is_positive AND predicted > {threshold}) AS true_pos,"
+        f" count_if(NOT is_positive AND predicted > {threshold}) AS false_pos,"
+        " count_if(is_positive) AS positives, count_if(NOT is_positive) AS negatives)"
+        for threshold in map(number, thresholds)
+    )
+    cheapest_first = Window.partitionBy(model).orderBy("cost", F.desc("threshold"))
+    return (
+        pairs.withColumn("is_positive", F.expr(f"observed > {number(positive_above)}"))
+        .groupBy(model)
+        .agg(F.expr(f"{sweep} AS sweep"))
+        .selectExpr(model, "inline(sweep)")
+        .selectExpr(
+            model,
+            "threshold",
+            "true_pos",
+            "false_pos",
+            "positives - true_pos AS false_neg",
+            "negatives - false_pos AS true_neg",
+            "try_divide(true_pos, positives) AS sensitivity",
+            "try_divide(negatives - false_pos, negatives) AS specificity",
+            f"false_pos + {number(miss_cost)} * (positives - true_pos) AS cost",
+        )
+        .withColumn("is_cheapest", F.row_number().over(cheapest_first) == 1)
+    )

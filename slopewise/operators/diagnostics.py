@@ -1,0 +1,157 @@
+"""Where and how a model errs.
+
+A chart with one mark per row does not scale, so each operator here returns the aggregate or the
+sample that one would plot. Inputs have the columns ``observed`` and ``predicted``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from slopewise.execution import checkpoint, local_table, measure
+from slopewise.functions.numeric import equal_width_bin
+from slopewise.functions.sql_text import array, number
+from slopewise.models.moments import all_but_each, pooled
+from slopewise.operators.evaluation import score
+from slopewise.operators.joins import look_up
+from slopewise.operators.moments import moments_by
+from slopewise.operators.ordering import first_rows
+from slopewise.operators.quantiles import quantiles
+from slopewise.operators.splits import SEED, Folds
+
+ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def prediction_grid(pairs: DataFrame, model: str, n_bins: int = 20) -> DataFrame:
+    """Count and error per cell of an observed-by-predicted grid whose axes share one range.
+
+    ``pairs`` is read twice.
+    """
+    ranged = _with_range(pairs, model, "least(observed, predicted)", "greatest(observed, predicted)")
+    bins = {
+        f"{axis}_bin": equal_width_bin(axis, "lo", "hi", n_bins) for axis in ("observed", "predicted")
+    }
+    cells = score(ranged.withColumns(bins), [model, *bins, "lo", "hi"], ["mae"], "n_pairs")
+    return cells.select(model, *bins, "n_pairs", "mae", "lo", "hi")
+
+
+def residual_bands(pairs: DataFrame, model: str, n_bands: int = 10) -> DataFrame:
+    """Bias and spread of the errors in equally wide bands of the predictions.
+
+    ``pairs`` is read twice.
+    """
+    ranged = _with_range(pairs, model, "predicted", "predicted")
+    banded = ranged.withColumn("band", equal_width_bin("predicted", "lo", "hi", n_bands))
+    return score(banded, [model, "band"], ["bias", "spread", "mae"], "n_pairs")
+
+
+def _with_range(pairs: DataFrame, model: str, low: str, high: str) -> DataFrame:
+    ranges = pairs.groupBy(model).agg(F.expr(f"min({low}) AS lo"), F.expr(f"max({high}) AS hi"))
+    return look_up(pairs, measure(ranges), [model], "inner")
+
+
+def segment_errors(scored: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """Errors per segment of several dimensions, in one aggregation; null reads 'unknown'."""
+    memberships = [
+        F.struct(
+            F.lit(name).alias("dimension"),
+            F.coalesce(segment.cast("string"), F.lit("unknown")).alias("segment"),
+        )
+        for name, segment in dimensions.items()
+    ]
+    stacked = scored.select(F.inline(F.array(*memberships)), "observed", "predicted")
+    return score(stacked, ["dimension", "segment"], ["mae", "bias", "worst_error"], "n_rows")
+
+
+def error_quantiles(pairs: DataFrame, model: str, rank_error: float = 0.0005) -> DataFrame:
+    """Sketched quantiles and the exact maximum of each model's absolute errors."""
+    error = "abs(observed - predicted)"
+    probabilities = array(map(number, ERROR_QUANTILES.values()))
+    sketch = f"percentile_approx({error}, {probabilities}, {round(1 / rank_error)})"
+    sketched = [F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(ERROR_QUANTILES)]
+    return score(pairs, [model], [*sketched, "worst_error"], "n_pairs")
+
+
+def sample_pairs(pairs: DataFrame, model: str, key: str, size: int, seed: int = SEED) -> DataFrame:
+    """A uniform sample of each model's pairs: those whose keys hash lowest. Numbered by key."""
+    drawn = pairs.withColumn("_draw", F.xxhash64(F.lit(seed), model, key))
+    return first_rows(drawn, "_place", ["_draw", key], [model], size).select(
+        model,
+        F.row_number().over(Window.partitionBy(model).orderBy(key)).cast("bigint").alias("sample_no"),
+        key,
+        "observed",
+        "predicted",
+        F.expr("observed - predicted AS residual"),
+    )
+
+
+def with_intervals(scored: DataFrame, calibration: DataFrame, tails: tuple[float, float]) -> DataFrame:
+    """Widen each prediction by two exact quantiles of the residuals in ``calibration``."""
+    errors = calibration.selectExpr("observed - predicted AS residual")
+    lower, upper = quantiles(errors, ["residual"], tails)["residual"]
+    bounded = scored.selectExpr(
+        "*",
+        f"predicted + {number(lower)} AS lower_bound",
+        f"predicted + {number(upper)} AS upper_bound",
+    )
+    return bounded.withColumn("is_covered", F.expr("observed BETWEEN lower_bound AND upper_bound"))
+
+
+def head_to_head(pairs: DataFrame, model: str, key: str, group: str) -> DataFrame:
+    """Compare every two models on the cases that both scored, per group.
+
+    A case stays one row, with one error per model in slots that are ordered by model name.
+    Slots are compared inside the aggregation over all cases with the same line-up of models, so
+    pairs of models first appear among those totals, never per case.
+    """
+    entry = F.struct(F.col(model).alias("name"), F.expr("abs(observed - predicted) AS error"))
+    cases = checkpoint(
+        pairs.where(F.col(group).isNotNull())
+        .groupBy(key, group)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(group, "entries.name AS lineup", "entries.error AS errors")
+    )
+    (n_slots,) = cases.selectExpr("greatest(max(size(lineup)), 2)").first()
+    duels = array(
+        f"struct(get(lineup, {a}) AS model_a, get(lineup, {b}) AS model_b, count(*) AS n,"
+        f" sum(get(errors, {a})) AS error_a, sum(get(errors, {b})) AS error_b,"
+        f" count_if(get(errors, {a}) < get(errors, {b})) AS wins_a,"
+        f" count_if(get(errors, {b}) < get(errors, {a})) AS wins_b)"
+        for a, b in combinations(range(n_slots), 2)
+    )
+    totals = (
+        "sum(n) AS n_cases",
+        "sum(error_a) / sum(n) AS mae_a",
+        "sum(error_b) / sum(n) AS mae_b",
+        "sum(wins_a) AS wins_a",
+        "sum(wins_b) AS wins_b",
+    )
+    return (
+        cases.groupBy(group, "lineup")
+        .agg(F.expr(f"{duels} AS duels"))
+        .selectExpr(group, "inline(duels)")
+        .where("model_b IS NOT NULL")
+        .groupBy("model_a", "model_b", group)
+        .agg(*map(F.expr, totals))
+    )
+
+
+def fold_shifts(folds: Folds, columns: list[str]) -> DataFrame:
+    """How far each fold's column means lie from the other folds', in overall deviations."""
+    by_fold = moments_by(folds.rows, columns, folds.label)
+    stds = pooled(by_fold.values()).std
+    rows = [
+        (fold, name, own.count, mean, rest_mean, (mean - rest_mean) / std if std else None)
+        for (fold, own), rest in zip(by_fold.items(), all_but_each(list(by_fold.values())))
+        for name, mean, rest_mean, std in zip(columns, own.mean, rest.mean, stds)
+    ]
+    return local_table(
+        folds.rows.sparkSession,
+        rows,
+        "fold BIGINT, column_name STRING, n_rows BIGINT, fold_mean DOUBLE, rest_mean DOUBLE,"
+        " shift DOUBLE",
+    )

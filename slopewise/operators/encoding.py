@@ -1,0 +1,119 @@
+"""Categories as codes and indicators.
+
+A level is a non-null, non-empty value. Levels are compared exactly, kept in code point order, and
+none is dropped. :class:`Vocabulary` keeps them in a table and takes any number of them;
+:class:`OneHotEncoder` gives each a named column and is meant for few.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCol, HasOutputCols
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.errors import TooManyLevelsError
+from slopewise.execution import Measured, checkpoint
+from slopewise.functions.sql_text import array, quote, text
+from slopewise.models.stage import Stage, param
+from slopewise.operators.joins import look_up
+from slopewise.operators.ordering import with_position
+from slopewise.sources.tables import require_columns
+
+
+def level_sql(name: str) -> str:
+    """The column as text, null where it is empty."""
+    return f"nullif(string({quote(name)}), '')"
+
+
+def stacked_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row ``position, level`` for each cell of the columns that holds a level."""
+    require_columns(table, columns)
+    cells = table.selectExpr(f"posexplode({array(map(level_sql, columns))}) AS (position, level)")
+    return cells.where("level IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The levels of one column, numbered from 0."""
+
+    column: str
+    codes: Measured
+
+    @classmethod
+    def learn(cls, table: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
+        """The vocabularies of several columns, from one scan."""
+        levels = checkpoint(stacked_levels(table, columns).distinct())
+        sizes = levels.groupBy("position").agg(F.count("*"), F.expr("sum(32 + octet_length(level))"))
+        size_of = {position: size for position, *size in sizes.collect()}
+        vocabularies = []
+        for position, column in enumerate(columns):
+            n_levels, n_bytes = size_of.get(position, (0, 0))
+            own = levels.where(f"position = {position}")
+            numbered = with_position(own, "_code", ["level"], ["position"], n_levels)
+            codes = numbered.selectExpr("level AS _level", "_code")
+            vocabularies.append(cls(column, Measured(codes, n_levels, n_bytes)))
+        return vocabularies
+
+    @property
+    def size(self) -> int:
+        return self.codes.n_rows
+
+    def with_code(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's code; null for a missing or unseen value."""
+        keyed = rows.withColumn("_level", F.expr(level_sql(self.column)))
+        return look_up(keyed, self.codes, ["_level"]).drop("_level").withColumnRenamed("_code", name)
+
+    def flags(self, code: str) -> Column:
+        """The indicators for a code, spelt as one digit per level."""
+        slot = f"int({quote(code)})"
+        return F.expr(
+            f"coalesce(repeat('0', {slot}) || '1' || repeat('0', {self.size - 1} - {slot}),"
+            f" repeat('0', {self.size}))"
+        )
+
+
+class OneHotEncoder(Stage, Estimator, HasInputCol):
+    """Learns the levels of one column from the rows passed to ``fit``."""
+
+    maxLevels = param("maxLevels", "number of indicator columns beyond which fitting fails")
+    defaults = {"maxLevels": 10_000}
+
+    def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
+        column, most = self["inputCol"], self["maxLevels"]
+        distinct = stacked_levels(dataset, [column]).select("level").distinct()
+        levels = [level for (level,) in distinct.orderBy("level").limit(most + 1).collect()]
+        if len(levels) > most:
+            raise TooManyLevelsError(
+                f"{column!r} has more than {most} levels; encode it with a Vocabulary instead."
+            )
+        names = _distinct_names((f"{column}_{level}" for level in levels), dataset.columns)
+        return OneHotEncoderModel(inputCol=column, levels=levels, outputCols=names)
+
+
+class OneHotEncoderModel(Stage, Model, HasInputCol, HasOutputCols):
+    """Adds a 0/1 column ``<column>_<level>`` per level; other values get only zeros."""
+
+    levels = param("levels", "the level behind each output column")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, [self["inputCol"]])
+        value = f"string({quote(self['inputCol'])})"
+        indicators = [F.expr(f"int({value} <=> {text(level)})") for level in self["levels"]]
+        return dataset.withColumns(dict(zip(self["outputCols"], indicators)))
+
+
+def _distinct_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
+    """Number the names that Spark, which ignores case, would take for an earlier one."""
+    taken, names = {name.casefold() for name in existing}, []
+    for base in wanted:
+        name, attempt = base, 1
+        while name.casefold() in taken:
+            attempt += 1
+            name = f"{base}_{attempt}"
+        taken.add(name.casefold())
+        names.append(name)
+    return names

@@ -1,0 +1,156 @@
+"""Scoring models on a holdout, on repeated splits and on folds.
+
+Any ``pyspark.ml`` estimator can be evaluated. :class:`LinearRegression` takes a short cut: one
+scan yields the moments of every training side and one more scores every test side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Hashable, Mapping, Sequence
+from functools import partial, reduce
+
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from slopewise.execution import concurrently, local_table, settled
+from slopewise.functions.metrics import DEFAULT_SCORES, Scores, score_columns
+from slopewise.functions.sql_text import array, number, quote, text
+from slopewise.models.linear import LinearModel, LinearRegression, joined_prediction
+from slopewise.models.moments import Moments, pooled
+from slopewise.operators.moments import moments_by
+from slopewise.operators.splits import Resampling, Split
+
+
+def predictions(model: Transformer, rows: DataFrame, target: str) -> DataFrame:
+    """``rows`` with the columns ``observed`` and ``predicted``, which all scores are built on."""
+    last = model.stages[-1] if isinstance(model, PipelineModel) else model
+    output = last.getOrDefault("predictionCol") if last.hasParam("predictionCol") else "prediction"
+    return model.transform(rows).withColumns(
+        {"observed": F.expr(f"double({quote(target)})"), "predicted": F.expr(quote(output))}
+    )
+
+
+def residuals(scored: DataFrame, key: str) -> DataFrame:
+    """Each row's error: positive where the model is too low."""
+    return scored.selectExpr(
+        quote(key),
+        "observed",
+        "predicted",
+        "observed - predicted AS residual",
+        "abs(observed - predicted) AS absolute_residual",
+    )
+
+
+def score(
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    scores: Scores = DEFAULT_SCORES,
+    count_as: str = "test_rows",
+) -> DataFrame:
+    """The row count and the scores of each group."""
+    return scored.groupBy(*by).agg(F.expr(f"count(*) AS {count_as}"), *score_columns(scores))
+
+
+def score_variants(
+    rows: DataFrame,
+    models: Mapping[str, LinearModel],
+    target: str,
+    name_as: str = "model",
+    scores: Scores = DEFAULT_SCORES,
+) -> DataFrame:
+    """Score several linear models on the same complete rows, in one scan."""
+    formulas = array(model.formula() for model in models.values())
+    scored = rows.selectExpr(
+        f"{quote(target)} AS observed", f"posexplode({formulas}) AS ({name_as}, predicted)"
+    )
+    names = F.expr(f"{array(map(text, models))}[{name_as}]")
+    return score(scored, [name_as], scores).withColumn(name_as, names)
+
+
+def score_by_label(
+    rows: DataFrame,
+    models: Mapping[tuple[Hashable, ...], LinearModel],
+    labels: str,
+    estimator: LinearRegression,
+    scores: Scores = DEFAULT_SCORES,
+) -> DataFrame:
+    """Score each row with the models of its fold, seed or month, in one scan.
+
+    ``labels`` declares the parts of a model's key, as in ``"fold BIGINT, alpha DOUBLE"``. The
+    first is a column of ``rows``. There is one model per label and setting, so they are broadcast.
+    """
+    names = StructType.fromDDL(labels).names
+    lines = local_table(
+        rows.sparkSession,
+        [(*key, m["trainRows"], m["intercept"], m["slopes"]) for key, m in models.items()],
+        f"{labels}, train_rows BIGINT, intercept DOUBLE, slopes ARRAY<DOUBLE>",
+    )
+    joined = rows.join(F.broadcast(lines), names[0])
+    return score_joined(joined, [*names, "train_rows"], estimator, scores)
+
+
+def score_joined(
+    joined: DataFrame, by: Sequence[str], estimator: LinearRegression, scores: Scores
+) -> DataFrame:
+    """Score rows that each carry the ``intercept`` and ``slopes`` of their own model."""
+    observed = F.expr(f"double({quote(estimator['labelCol'])})")
+    predicted = joined_prediction(estimator["inputCols"])
+    return score(joined.withColumns({"observed": observed, "predicted": predicted}), by, scores)
+
+
+def training_moments(resampling: Resampling, columns: Sequence[str]) -> dict[int, Moments]:
+    """The moments of every split's training side, from one scan."""
+    rows, sides = resampling.training_parts()
+    parts = moments_by(rows, columns, resampling.label)
+    return {
+        split: pooled(parts[part] for part in side if part in parts) for split, side in sides.items()
+    }
+
+
+def fit_each(estimator: LinearRegression, resampling: Resampling) -> dict[int, LinearModel]:
+    """One model per split, each fitted on that split's training side only."""
+    moments = training_moments(resampling, estimator.columns)
+    return {split: estimator.fit_moments(side) for split, side in moments.items()}
+
+
+def score_each(
+    models: Mapping[int, LinearModel],
+    estimator: LinearRegression,
+    resampling: Resampling,
+    scores: Scores = DEFAULT_SCORES,
+) -> DataFrame:
+    """Score the models of :func:`fit_each`, each on its split's test side."""
+    keyed = {(split,): model for split, model in models.items()}
+    label = resampling.label
+    scored = score_by_label(resampling.held_out(), keyed, f"{label} BIGINT", estimator, scores)
+    return settled(scored).orderBy(label)
+
+
+def evaluate_holdout(
+    estimator: Estimator, split: Split, target: str, scores: Scores = DEFAULT_SCORES
+) -> DataFrame:
+    """Fit on the training side and return one row: ``train_rows``, ``test_rows`` and the scores."""
+    model = estimator.fit(split.train)
+    train_rows = model["trainRows"] if isinstance(model, LinearModel) else split.train.count()
+    tested = score(predictions(model, split.test, target), scores=scores)
+    return tested.selectExpr(f"{number(train_rows)} AS train_rows", "*")
+
+
+def evaluate(
+    estimator: Estimator, resampling: Resampling, target: str, scores: Scores = DEFAULT_SCORES
+) -> DataFrame:
+    """One row per fold or seed, like :func:`evaluate_holdout`. The rows must be complete.
+
+    The whole estimator is fitted anew per split, so a ``Pipeline`` leaks nothing into its test.
+    """
+    if isinstance(estimator, LinearRegression):
+        return score_each(fit_each(estimator, resampling), estimator, resampling, scores)
+
+    def evaluate_split(split: int) -> DataFrame:
+        scored = evaluate_holdout(estimator.copy(), resampling.split(split), target, scores)
+        return settled(scored.selectExpr(f"{number(split)} AS {resampling.label}", "*"))
+
+    actions = [partial(evaluate_split, split) for split in resampling.numbers]
+    return reduce(DataFrame.unionByName, concurrently(resampling.rows.sparkSession, actions))

@@ -1,0 +1,92 @@
+"""Filling missing values with medians.
+
+MLlib's imputer picks one of the two middle values of an even count; this one takes their mean.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.functions.numeric import count_missing, finite_sql
+from slopewise.functions.sql_text import array, number
+from slopewise.models.stage import Stage, param
+from slopewise.operators.quantiles import order_statistics_of_subsets, quantile_ranks, quantiles
+from slopewise.operators.splits import Folds, Split
+from slopewise.sources.tables import require_columns
+
+FILL_COUNT = "n_filled"
+
+
+class MedianImputer(Stage, Estimator, HasInputCols):
+    """Learns each column's median from its finite values in the rows passed to ``fit``."""
+
+    rankError = param("rankError", "share of the values by which a median may be off; 0 is exact")
+    fallback = param("fallback", "fill for a column without values; None leaves it missing")
+    defaults = {"rankError": 0.0, "fallback": None}
+
+    def _fit(self, dataset: DataFrame) -> MedianImputerModel:
+        require_columns(dataset, self["inputCols"])
+        found = quantiles(dataset, self["inputCols"], [0.5], self["rankError"])
+        medians = [self["fallback"] if median is None else median for (median,) in found.values()]
+        return MedianImputerModel(inputCols=self["inputCols"], medians=medians)
+
+
+class MedianImputerModel(Stage, Model, HasInputCols):
+    """Fills the columns in place, as doubles, and counts a row's filled cells in ``n_filled``."""
+
+    medians = param("medians", "fill value of each column")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self["inputCols"])
+        medians = dict(zip(self["inputCols"], self["medians"]))
+        fillable = [name for name, median in medians.items() if median is not None]
+        return _fill(dataset, {name: number(median) for name, median in medians.items()}, fillable)
+
+
+@dataclass(frozen=True)
+class ImputedFolds(Folds):
+    """Folds in which both sides of each split are filled with its training side's medians."""
+
+    medians: dict[str, list[float]]
+
+    @classmethod
+    def learn(cls, folds: Folds, columns: Sequence[str]) -> ImputedFolds:
+        """Find the exact medians of all training sides in shared scans; 0 where there is none."""
+        rows, sides = folds.training_parts()
+        found = order_statistics_of_subsets(rows, columns, quantile_ranks([0.5]), cls.label, sides)
+        medians = {
+            name: [found[fold][name].quantile(0.5) or 0.0 for fold in folds.numbers]
+            for name in columns
+        }
+        return cls(folds.rows, folds.numbers, medians)
+
+    def split(self, fold: int) -> Split:
+        return Split(self._filled(self.rows, number(fold)), F.col(self.label) == fold)
+
+    def held_out(self) -> DataFrame:
+        return self._filled(self.rows, self.label)
+
+    def training_parts(self) -> tuple[DataFrame, dict[int, list[int]]]:
+        trains = f"explode(array_remove({array(map(number, self.numbers))}, {self.label}))"
+        copies = self.rows.withColumn(self.label, F.expr(trains))
+        return self._filled(copies, self.label), {fold: [fold] for fold in self.numbers}
+
+    def _filled(self, rows: DataFrame, fold: str) -> DataFrame:
+        fills = {
+            name: f"{array(map(number, medians))}[{fold} - 1]"
+            for name, medians in self.medians.items()
+        }
+        return _fill(rows, fills, list(fills))
+
+
+def _fill(rows: DataFrame, fills: dict[str, str], counted: Sequence[str]) -> DataFrame:
+    filled = {
+        name: F.expr(f"coalesce(double({finite_sql(name)}), {fill})") for name, fill in fills.items()
+    }
+    return rows.withColumn(FILL_COUNT, count_missing(counted)).withColumns(filled)

@@ -1,0 +1,178 @@
+"""What a fitted linear model relies on, and what may be claimed because of it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slopewise.execution import local_table
+from slopewise.functions.numeric import is_finite
+from slopewise.functions.sql_text import array, number, quote, text
+from slopewise.models.linear import LinearModel
+
+# A feature contributes if one standard deviation of it moves the prediction by more than this.
+MIN_EFFECT = 1e-9
+N_STRONGEST = 3
+
+
+def ranks(values: Sequence[float], descending: bool = False) -> list[int]:
+    """Each value's place from 0, with ties in the given order."""
+    order = np.argsort(np.negative(values) if descending else values, kind="stable")
+    return np.argsort(order).tolist()
+
+
+def feature_table(spark: SparkSession, features: Sequence[str], **columns: Sequence) -> DataFrame:
+    """One row per feature. Columns named ``*_rank`` are whole numbers, the others doubles."""
+    types = [f"{name} {'BIGINT' if name.endswith('_rank') else 'DOUBLE'}" for name in columns]
+    return local_table(spark, zip(features, *columns.values()), ", ".join(["feature STRING", *types]))
+
+
+def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """Slopes per original unit, highest first."""
+    table = feature_table(spark, model["inputCols"], coefficient=model["slopes"])
+    return table.orderBy(F.desc("coefficient"))
+
+
+def standardized_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """Slopes per training standard deviation with the scaling behind them, lowest first."""
+    slopes = model.standardized_slopes()
+    return feature_table(
+        spark,
+        model["inputCols"],
+        train_mean=model["means"],
+        train_std=model["stds"],
+        coefficient=slopes,
+        coefficient_rank=ranks(slopes),
+    ).orderBy("coefficient_rank")
+
+
+def extreme_coefficients(model: LinearModel) -> dict[str, str | float]:
+    """The features with the highest and the lowest standardized slope, and those slopes."""
+    features, slopes = model["inputCols"], model.standardized_slopes()
+    return {
+        "strongest_positive": features[int(np.argmax(slopes))],
+        "highest_coefficient": max(slopes),
+        "strongest_negative": features[int(np.argmin(slopes))],
+        "lowest_coefficient": min(slopes),
+    }
+
+
+def influence(spark: SparkSession, model: LinearModel, importances: Sequence[float]) -> DataFrame:
+    """A linear model's and a tree's rankings of the same features, side by side.
+
+    Raw slopes mislead where units differ, so the ranking of standardized slopes is given too.
+    """
+    magnitudes = np.abs(model["slopes"]).tolist()
+    return feature_table(
+        spark,
+        model["inputCols"],
+        coefficient=model["slopes"],
+        absolute_coefficient=magnitudes,
+        coefficient_rank=ranks(magnitudes, descending=True),
+        standardized_rank=ranks(np.abs(model.standardized_slopes()), descending=True),
+        importance=importances,
+        importance_rank=ranks(importances, descending=True),
+    )
+
+
+def slope_stability(spark: SparkSession, models: Iterable[LinearModel]) -> DataFrame:
+    """How each feature's standardized slope varies in size, sign and rank between fits."""
+    rows = []
+    for model in models:
+        slopes = model.standardized_slopes()
+        rows += zip(model["inputCols"], slopes, ranks(np.abs(slopes), descending=True))
+    summary = (
+        "avg(slope) AS mean_coefficient",
+        "stddev_samp(slope) AS std_coefficient",
+        "min(slope) AS min_coefficient",
+        "max(slope) AS max_coefficient",
+        "count_if(slope > 0) AS times_positive",
+        f"count_if(place < {N_STRONGEST}) AS times_top{N_STRONGEST}",
+    )
+    slopes = local_table(spark, rows, "feature STRING, slope DOUBLE, place INT")
+    return slopes.groupBy("feature").agg(*map(F.expr, summary))
+
+
+def review_claims(spark: SparkSession, model: LinearModel, target: str) -> DataFrame:
+    """Grade five ever stronger claims about each feature by what the fitted model shows."""
+    fitted = zip(model["inputCols"], model["slopes"], model.standardized_slopes())
+    rows = []
+    for feature, slope, effect in fitted:
+        direction = ("higher" if slope > 0 else "lower") if abs(effect) > MIN_EFFECT else None
+        for strength, (verdict, claim, reason) in _claims(feature, target, effect, direction).items():
+            rows.append((feature, strength, verdict, slope, direction, claim, reason))
+    return local_table(
+        spark,
+        rows,
+        "feature STRING, claim_strength STRING, supported_by_this_workflow STRING,"
+        " coefficient DOUBLE, direction STRING, claim STRING, reason STRING",
+    )
+
+
+def _claims(
+    feature: str, target: str, effect: float, direction: str | None
+) -> dict[str, tuple[str, str, str]]:
+    measured = f"One standard deviation of {feature} moves the prediction by {effect:+.3g}."
+    return {
+        "descriptive": (
+            "yes",
+            f"{feature} is one of the model's inputs.",
+            "It is a column of the training rows.",
+        ),
+        "model_based": (
+            "yes" if direction else "no",
+            f"The model's predictions depend on {feature}.",
+            measured,
+        ),
+        "model_based_association": (
+            "yes_with_scope_limits" if direction else "no",
+            f"Cases with more {feature} get a {direction or 'different'} predicted {target}.",
+            f"{measured} That holds for this model and data, with the other features fixed.",
+        ),
+        "causal": (
+            "no",
+            f"{feature} is a cause of {target}.",
+            "A fit to observed records cannot tell a cause from a confounder.",
+        ),
+        "intervention_effect": (
+            "no",
+            f"Changing someone's {feature} would change their {target}.",
+            "No intervention was made or modelled.",
+        ),
+    }
+
+
+def strongest_contributions(
+    model: LinearModel, rows: DataFrame, key: str, n_features: int = N_STRONGEST
+) -> DataFrame:
+    """For each complete row, the features that move its prediction furthest from the average.
+
+    They are ranked inside the row, so nothing is shuffled.
+    """
+    features = model["inputCols"]
+    moves = [
+        f"{number(slope)} * ({quote(name)} - {number(mean)})"
+        for name, slope, mean in zip(features, model["slopes"], model["means"])
+    ]
+    entries = array(
+        f"struct(-abs({move}) AS order, {position} AS position, {move} AS move)"
+        for position, move in enumerate(moves)
+    )
+    return (
+        rows.where(is_finite(*features))
+        .selectExpr(
+            quote(key),
+            f"{model.formula()} AS predicted",
+            f"posexplode(slice(sort_array({entries}), 1, {n_features:d})) AS (place, entry)",
+        )
+        .selectExpr(
+            quote(key),
+            "bigint(place) AS contribution_rank",
+            f"{array(map(text, features))}[entry.position] AS feature",
+            "entry.move AS contribution",
+            "predicted",
+        )
+    )

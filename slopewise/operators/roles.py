@@ -1,0 +1,39 @@
+"""Which columns of a table identify a row, predict, and are predicted."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
+
+from slopewise.functions.numeric import is_finite
+from slopewise.sources.tables import require_columns
+
+
+@dataclass(frozen=True)
+class Roles:
+    key: str
+    features: tuple[str, ...]
+    target: str
+
+    @classmethod
+    def infer(cls, table: DataFrame, key: str, target: str, ignore: Sequence[str] = ()) -> Roles:
+        """Take every other numeric column as a feature, in table order.
+
+        A misspelt name in ``ignore`` fails, where ``DataFrame.drop`` would keep the column.
+        """
+        taken = [key, target, *ignore]
+        require_columns(table, taken)
+        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+        return cls(key, tuple(name for name in numeric if name not in taken), target)
+
+    @property
+    def measures(self) -> list[str]:
+        return [*self.features, self.target]
+
+    def complete_rows(self, table: DataFrame) -> DataFrame:
+        """The rows whose features and target are all finite."""
+        require_columns(table, [self.key, *self.measures])
+        return table.where(is_finite(*self.measures))

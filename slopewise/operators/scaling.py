@@ -1,0 +1,53 @@
+"""Standardizing by mean and population standard deviation.
+
+MLlib's scaler divides by the sample deviation and needs complete vectors; this one works on plain
+columns, each with its own missing values.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.functions.numeric import finite_sql
+from slopewise.functions.sql_text import number
+from slopewise.models.stage import Stage, param
+from slopewise.sources.tables import require_columns
+
+
+class StandardScaler(Stage, Estimator, HasInputCols):
+    """Learns from the finite values of the rows passed to ``fit``."""
+
+    def _fit(self, dataset: DataFrame) -> StandardScalerModel:
+        require_columns(dataset, self["inputCols"])
+        values = [f"double({finite_sql(name)})" for name in self["inputCols"]]
+        # Comparing the extremes recognises a constant column, whatever its sums round to.
+        learned = dataset.selectExpr(
+            *(
+                f"if(min({x}) = max({x}), array(min({x}), 0), array(avg({x}), stddev_pop({x})))"
+                for x in values
+            )
+        ).first()
+        means, stds = map(list, zip(*learned))
+        return StandardScalerModel(inputCols=self["inputCols"], means=means, stds=stds)
+
+
+class StandardScalerModel(Stage, Model, HasInputCols):
+    """Adds ``<column>_scaled``. Missing stays null; a constant column is only centred."""
+
+    means = param("means", "mean of each column")
+    stds = param("stds", "population standard deviation of each column")
+
+    @property
+    def output_columns(self) -> list[str]:
+        return [f"{name}_scaled" for name in self["inputCols"]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self["inputCols"])
+        scaled = [
+            F.expr(f"({finite_sql(name)} - {number(mean)}) / {number(std or 1.0)}")
+            for name, mean, std in zip(self["inputCols"], self["means"], self["stds"])
+        ]
+        return dataset.withColumns(dict(zip(self.output_columns, scaled)))

@@ -1,0 +1,71 @@
+"""Summaries of score tables, which hold one row per fold, seed or model."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from slopewise.functions.metrics import DEFAULT_SCORES
+from slopewise.functions.sql_text import quote, text
+
+HIGHER_IS_BETTER = ("r2",)
+
+_STATISTICS = {
+    "count": "double(count({}))",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min": "min({})",
+    "25%": "percentile({}, 0.25)",
+    "50%": "percentile({}, 0.5)",
+    "75%": "percentile({}, 0.75)",
+    "max": "max({})",
+}
+
+
+def to_long(scores: DataFrame, metrics: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Lay score columns out as ``metric, value`` rows; ``metrics`` maps a column to its label."""
+    pairs = ", ".join(f"{text(label)}, {quote(name)}" for name, label in metrics.items())
+    return scores.selectExpr(f"stack({len(metrics)}, {pairs}) AS (metric, value)", *keep)
+
+
+def summarise(scores: DataFrame, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
+    """Unweighted mean, population deviation and extremes per metric; null if any score is."""
+    statistics = {"mean": "avg", "std": "stddev_pop", "min": "min", "max": "max"}
+    summary = (
+        F.expr(f"if(count(value) = count(*), {function}(value), NULL) AS {name}")
+        for name, function in statistics.items()
+    )
+    long = to_long(scores, {name: name for name in metrics})
+    return long.groupBy("metric").agg(*summary).orderBy("metric")
+
+
+def distribution(scores: DataFrame, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles as rows, with a column per metric."""
+    rows = (
+        F.expr(
+            f"struct({text(label)} AS statistic, "
+            + ", ".join(f"{template.format(quote(name))} AS {quote(name)}" for name in metrics)
+            + ")"
+        )
+        for label, template in _STATISTICS.items()
+    )
+    return scores.agg(F.array(*rows).alias("statistics")).selectExpr("inline(statistics)")
+
+
+def stability(scores: DataFrame, label: str, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
+    """Each split's distance from the metric's mean, and which split is worst (ties: the first)."""
+    long = to_long(scores, {name: name for name in metrics}, [label]).where("value IS NOT NULL")
+    metric = Window.partitionBy("metric")
+    value = F.col("value")
+    merit = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), value).otherwise(-value)
+    return long.select(
+        "metric",
+        label,
+        value.alias("score"),
+        F.avg(value).over(metric).alias("mean_score"),
+        F.stddev_pop(value).over(metric).alias("std_score"),
+        (value - F.avg(value).over(metric)).alias("deviation"),
+        (F.row_number().over(metric.orderBy(merit, label)) == 1).alias("is_worst"),
+    )

@@ -1,0 +1,126 @@
+"""Choosing between models: variants, penalties, depths and sets of features."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.execution import concurrently, local_table
+from slopewise.functions.sql_text import quote
+from slopewise.models.linear import LinearModel
+from slopewise.models.moments import all_but_each, pooled
+from slopewise.operators.evaluation import score, score_by_label, score_variants
+from slopewise.operators.moments import moments_by
+from slopewise.operators.splits import contiguous_folds
+from slopewise.operators.study import Study
+
+# Errors within this relative distance of the lowest count as equally good.
+TIE_TOLERANCE = 1e-9
+
+LINEAR_VARIANTS = {
+    "linear_regression_baseline": {},
+    "scaled_linear_regression": {"standardize": True},
+    "ridge_regression": {"standardize": True, "alpha": 1.0},
+}
+
+
+def compare_variants(study: Study) -> DataFrame:
+    """The linear variants and a fully grown tree on one split, ranked from 0 by their error."""
+    test = study.holdout.test
+
+    def linear_scores() -> list:
+        models = {name: study.fit_linear(**settings) for name, settings in LINEAR_VARIANTS.items()}
+        return score_variants(test, models, study.roles.target).collect()
+
+    def tree_scores() -> list:
+        tested = study.tested(study.fit_tree())
+        return score(tested).withColumn("model", F.lit("decision_tree")).collect()
+
+    linear, tree = concurrently(study.spark, [linear_scores, tree_scores])
+    ranked = enumerate(sorted(linear + tree, key=lambda row: (row.mae, row.model)))
+    return local_table(
+        study.spark,
+        [(row.model, row.mae, row.r2, rank, row.test_rows) for rank, row in ranked],
+        "model STRING, mae DOUBLE, r2 DOUBLE, mae_rank BIGINT, test_rows BIGINT",
+    )
+
+
+def ablate(study: Study) -> DataFrame:
+    """Test scores of the full linear model (``dropped`` is 'none') and without each feature."""
+    features = study.roles.features
+    models = {"none": study.fit_linear()}
+    for dropped in features:
+        models[dropped] = study.fit_linear([name for name in features if name != dropped])
+    scores = score_variants(study.holdout.test, models, study.roles.target, "dropped")
+    return scores.drop("test_rows")
+
+
+def select_forward(study: Study) -> DataFrame:
+    """Add features one by one, always the one that lowers the training error most."""
+    path: dict[str, LinearModel] = {}
+    while unused := [name for name in study.roles.features if name not in path]:
+        candidates = {name: study.fit_linear([*path, name]) for name in unused}
+        best = _near_lowest({name: model["trainMse"] for name, model in candidates.items()})[0]
+        path[best] = candidates[best]
+    steps = local_table(
+        study.spark,
+        [(step, name, path[name]["trainMse"]) for step, name in enumerate(path, start=1)],
+        "step BIGINT, feature STRING, train_mse DOUBLE",
+    )
+    tested = score_variants(study.holdout.test, path, study.roles.target, "feature", ["mae"])
+    return tested.join(F.broadcast(steps), "feature").selectExpr(*steps.columns, "mae AS test_mae")
+
+
+def search_alpha(study: Study, alphas: Sequence[float]) -> DataFrame:
+    """Cross-validate ridge penalties inside the training side and test only the chosen one.
+
+    Among equally good penalties the largest wins, as it gives the simplest model.
+    """
+    folds = contiguous_folds(study.holdout.train, study.roles.key, study.n_folds)
+    by_fold = moments_by(folds.rows, study.roles.measures, folds.label)
+    ridges = {float(alpha): study.linear(alpha=alpha, standardize=True) for alpha in alphas}
+    models = {
+        (fold, alpha): ridge.fit_moments(others)
+        for fold, others in zip(by_fold, all_but_each(list(by_fold.values())))
+        for alpha, ridge in ridges.items()
+    }
+    scores = score_by_label(folds.rows, models, "fold BIGINT, alpha DOUBLE", study.linear(), ["mae"])
+    cv_mae = dict(scores.groupBy("alpha").avg("mae").collect())
+
+    chosen = max(_near_lowest(cv_mae))
+    refitted = ridges[chosen].fit_moments(pooled(by_fold.values()))
+    test_mae = score(study.tested(refitted), scores=["mae"]).first().mae
+    return local_table(
+        study.spark,
+        [(a, cv_mae[a], a == chosen, test_mae if a == chosen else None) for a in ridges],
+        "alpha DOUBLE, cv_mae DOUBLE, is_chosen BOOLEAN, test_mae DOUBLE",
+    )
+
+
+def depth_gaps(study: Study, depths: Sequence[int]) -> DataFrame:
+    """Training and test R-squared of a tree at each depth.
+
+    A greedy tree cut short is the tree of that depth, so one is grown and scored once.
+    """
+    columns = {f"_depth_{depth}": depth for depth in depths}
+    tree = study.fit_tree(maxDepth=max(depths))
+    predicted = ", ".join(f"{depth:d}L, {name}" for name, depth in columns.items())
+    scored = tree.predict_at_depths(study.holdout.labelled(), columns).selectExpr(
+        "split",
+        f"{quote(study.roles.target)} AS observed",
+        f"stack({len(columns)}, {predicted}) AS (max_depth, predicted)",
+    )
+    sides = [
+        F.expr(f"max({value}) FILTER (WHERE split = '{side}') AS {side}_{value}")
+        for value in ("rows", "r2")
+        for side in ("train", "test")
+    ]
+    scores = score(scored, ["max_depth", "split"], ["r2"], "rows").groupBy("max_depth").agg(*sides)
+    return scores.withColumn("r2_gap", F.expr("train_r2 - test_r2"))
+
+
+def _near_lowest(errors: dict) -> list:
+    lowest = min(errors.values())
+    return [key for key, error in errors.items() if error <= lowest * (1 + TIE_TOLERANCE)]

@@ -1,0 +1,105 @@
+"""One modelling table with the split, folds and fits that its reports have in common."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from functools import cached_property, reduce
+from typing import Any
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.sql import DataFrame
+
+from slopewise.execution import concurrently, settled
+from slopewise.functions.metrics import Scores
+from slopewise.models.linear import LinearModel, LinearRegression
+from slopewise.models.moments import Moments
+from slopewise.models.tree import RegressionTree, TreeModel
+from slopewise.operators import splits
+from slopewise.operators.evaluation import evaluate, evaluate_holdout, predictions
+from slopewise.operators.moments import moments_of
+from slopewise.operators.roles import Roles
+
+
+class Study:
+    """The complete rows of a table. Each shared result is computed when first asked for."""
+
+    def __init__(
+        self,
+        table: DataFrame,
+        roles: Roles,
+        seed: int = splits.SEED,
+        test_size: float = splits.TEST_SIZE,
+        n_folds: int = splits.N_FOLDS,
+    ):
+        self.spark = table.sparkSession
+        self.rows = roles.complete_rows(table)
+        self.roles = roles
+        self.seed = seed
+        self.test_size = test_size
+        self.n_folds = n_folds
+
+    @cached_property
+    def holdout(self) -> splits.Split:
+        return splits.exact_split(self.rows, self.roles.key, self.seed, self.test_size)
+
+    @cached_property
+    def folds(self) -> splits.Folds:
+        return splits.contiguous_folds(self.rows, self.roles.key, self.n_folds)
+
+    def repeats(self, seeds: Sequence[int] = splits.SEEDS) -> AbstractContextManager:
+        """Splits for many seeds, for use in a ``with`` block."""
+        return splits.repeated_splits(self.rows, self.roles.key, seeds, self.test_size)
+
+    @cached_property
+    def training_moments(self) -> Moments:
+        return moments_of(self.holdout.train, self.roles.measures)
+
+    def linear(self, features: Sequence[str] | None = None, **settings: Any) -> LinearRegression:
+        """An unfitted linear model of the target, on all features or the given ones."""
+        inputs = list(self.roles.features if features is None else features)
+        return LinearRegression(inputCols=inputs, labelCol=self.roles.target, **settings)
+
+    def fit_linear(self, features: Sequence[str] | None = None, **settings: Any) -> LinearModel:
+        """Fit on the holdout's training side. Only the first such fit reads the table."""
+        estimator = self.linear(features, **settings)
+        positions = [self.roles.measures.index(name) for name in estimator.columns]
+        return estimator.fit_moments(self.training_moments.select(positions))
+
+    def fit_tree(self, **settings: Any) -> TreeModel:
+        """Grow a regression tree on the holdout's training side."""
+        columns = {"inputCols": list(self.roles.features), "labelCol": self.roles.target}
+        return RegressionTree(**columns, **{"seed": self.seed, **settings}).fit(self.holdout.train)
+
+    def tested(self, model: Transformer) -> DataFrame:
+        """The holdout's test rows with ``observed`` and ``predicted``."""
+        return predictions(model, self.holdout.test, self.roles.target)
+
+    def fold_scores(self, **settings: Any) -> DataFrame:
+        """A linear model's scores on each fold."""
+        return evaluate(self.linear(**settings), self.folds, self.roles.target)
+
+    def repeated_scores(self, **settings: Any) -> DataFrame:
+        """A linear model's scores on each of the repeated splits."""
+        with self.repeats() as repeats:
+            return evaluate(self.linear(**settings), repeats, self.roles.target)
+
+    def evaluate(self, estimator: Estimator, scores: Scores, seeds: Sequence[int]) -> DataFrame:
+        """Any estimator's scores per ``method`` (holdout, repeated_split, fold) and ``split``."""
+        target = self.roles.target
+
+        def on_holdout() -> DataFrame:
+            tested = evaluate_holdout(estimator.copy(), self.holdout, target, scores)
+            return settled(tested.selectExpr(f"bigint({self.seed:d}) AS split", "*"))
+
+        def on_repeats() -> DataFrame:
+            with self.repeats(seeds) as repeats:
+                return evaluate(estimator, repeats, target, scores)
+
+        methods = {
+            "holdout": on_holdout,
+            "repeated_split": on_repeats,
+            "fold": lambda: evaluate(estimator, self.folds, target, scores),
+        }
+        results = zip(methods, concurrently(self.spark, methods.values()))
+        return reduce(DataFrame.union, (t.selectExpr(f"'{name}' AS method", "*") for name, t in results))
