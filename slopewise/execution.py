@@ -24,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
+_CELL_BYTES = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, made ready for ``DataFrame.checkpoint``.
@@ -55,6 +57,11 @@ class Measured:
     n_rows: int
     n_bytes: int
 
+    @classmethod
+    def of_numbers(cls, table: DataFrame, n_rows: int) -> Measured:
+        """For a table of fixed-width columns whose row count is already known."""
+        return cls(table, n_rows, n_rows * len(table.columns) * _CELL_BYTES)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= MAX_BROADCAST_BYTES
@@ -70,8 +77,8 @@ def measure(table: DataFrame) -> Measured:
 
 def _bytes_of(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
-        return "16L"
-    return f"16L + coalesce(octet_length(string({quote(field.name)})), 0)"
+        return f"{_CELL_BYTES}L"
+    return f"{_CELL_BYTES}L + coalesce(octet_length(string({quote(field.name)})), 0)"
 
 
 @contextmanager
@@ -87,6 +94,10 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of heavy work per row.
 

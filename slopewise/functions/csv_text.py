@@ -16,6 +16,7 @@ MISSING_CELLS = ("", "NA", "N/A", "NaN", "null")
 # A quote is special only at the start of a field; inside quotes it is doubled.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
 _FIELD_OF_FILE = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD_OF_FILE = rf"({_FIELD_OF_FILE}(?:,{_FIELD_OF_FILE})*+)\r?(?:\n|\z)"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
@@ -37,8 +38,9 @@ def fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def is_missing(cell: Column) -> Column:

@@ -22,7 +22,7 @@ from slopewise.models.least_squares import solution_space
 from slopewise.models.moments import Moments
 from slopewise.models.sparse_system import solve_sparse
 from slopewise.operators.encoding import level_sql
-from slopewise.operators.moments import moments_table
+from slopewise.operators.moments import moments_of, moments_table
 
 # With up to this many levels in the smaller category, ridge regression is solved directly.
 MAX_DENSE_LEVELS = 512
@@ -132,9 +132,9 @@ class _Design:
         profiles = checkpoint(self._profiles(list(sums)))
         shrink = f"(n_rows + {number(self.alpha)})"
         scaled = profiles.selectExpr(f"transform(profile, part -> part / sqrt({shrink})) AS scaled")
-        for row in moments_table(scaled, ["scaled"], None).collect():
-            absorbed = Moments.from_flat(row.n_rows, row.mean, row.scatter)
-            equations -= (absorbed.scatter + row.n_rows * np.outer(row.mean, row.mean))[:-1]
+        taken = moments_of(scaled, ["scaled"])
+        if taken.count:
+            equations -= (taken.scatter + taken.count * np.outer(taken.mean, taken.mean))[:-1]
         penalty = self.alpha * (np.arange(len(equations)) != len(sums))
         solution = np.linalg.solve(equations[:, :-1] + np.diag(penalty), equations[:, -1]).tolist()
 

@@ -3,49 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.operators.scaling import StandardScaler
+from slopewise.execution import Measured, measure
+from slopewise.functions.numeric import finite_sql
+from slopewise.functions.sql_text import array, number, quote, quote_all
+from slopewise.operators.joins import look_up
 
-HASHED_FEATURES = 1 << 12
-# Weight of the squared coefficients beside the summed log loss; it keeps rare levels near zero.
-PENALTY = 10.0
+# A level's own rate of the label is trusted as a predictor from this many rows.
+MIN_LEVEL_ROWS = 100
+# Weight of the squared standardized coefficients beside the summed log loss.
+PENALTY = 1.0
 
 
-def fit_propensity(
-    train: DataFrame, numeric: Sequence[str], categories: Sequence[str], label: str
-) -> PipelineModel:
-    """Fit on standardized numbers and hashed categories, which need no vocabulary.
+@dataclass(frozen=True)
+class PropensityModel:
+    """Predicts from numbers and from the label's training rate in the row's level of a category.
 
-    A missing value adds nothing to the score, so a missing number counts as the training mean.
+    That rate takes one coefficient however many levels there are. A missing number counts as the
+    training mean, and a missing, rare or unseen level as the overall rate.
     """
-    n_rows = train.count()
-    if not n_rows:
-        raise NotEnoughRowsError("There are no labelled training rows to fit a model on.")
-    hasher = FeatureHasher(
-        inputCols=[*(f"{name}_scaled" for name in numeric), *categories],
-        outputCol="_features",
-        numFeatures=HASHED_FEATURES,
-    )
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol=label,
-        probabilityCol="_probabilities",
-        family="binomial",
-        regParam=PENALTY / n_rows,
-        standardization=False,
-        tol=1e-5,
-    )
-    return Pipeline(stages=[StandardScaler(inputCols=list(numeric)), hasher, regression]).fit(train)
-
-
-def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``probability`` that the label is 1."""
-    probability = vector_to_array("_probabilities")[1].alias("probability")
-    return model.transform(rows).select(*rows.columns, probability)
+
+    category: str
+    level_rates: Measured
+    inputs: Sequence[str]
+    weights: Sequence[float] = ()
+    intercept: float = 0.0
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], category: str, label: str
+    ) -> PropensityModel:
+        means = (f"coalesce(avg({finite_sql(name)}), 0)" for name in [*numeric, label])
+        n_rows, *fills = train.selectExpr("count(*)", *means).first()
+        if not n_rows:
+            raise NotEnoughRowsError("There are no labelled training rows to fit a model on.")
+        rate = F.expr(f"if(count(*) >= {MIN_LEVEL_ROWS}, avg({quote(label)}), NULL) AS _rate")
+        rates = measure(train.groupBy(quote(category)).agg(rate).where("_rate IS NOT NULL"))
+        values = [*map(finite_sql, numeric), "_rate"]
+        model = cls(category, rates, [f"coalesce({v}, {number(f)})" for v, f in zip(values, fills)])
+
+        examples = look_up(train, rates, [category]).select(
+            array_to_vector(F.expr(array(model.inputs))).alias("features"),
+            F.col(quote(label)).alias("label"),
+        )
+        fitted = LogisticRegression(family="binomial", regParam=PENALTY / n_rows).fit(examples)
+        return replace(model, weights=list(fitted.coefficients), intercept=fitted.intercept)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``probability`` that the label is 1, as one generated expression."""
+        terms = (f"{number(weight)} * {value}" for weight, value in zip(self.weights, self.inputs))
+        log_odds = " + ".join([number(self.intercept), *terms])
+        return look_up(rows, self.level_rates, [self.category]).selectExpr(
+            *quote_all(rows.columns), f"1 / (1 + exp(-({log_odds}))) AS probability"
+        )

@@ -1,15 +1,16 @@
-"""A squared-error regression tree of any depth, kept as a table.
+"""A squared-error regression tree of any depth, kept in tables.
 
 An unpruned tree has about as many leaves as training rows, so it cannot be gathered in one place
 as MLlib's trees are, which also stop at depth 30. Here the *trunk*, the nodes with more points
 than one task should hold, is split level by level with Spark aggregations. Every node that is
 small enough then becomes a *branch*, which a single task finishes. Scoring routes rows through
-the trunk by joins and meets each branch in a task of its own.
+the trunk by joins and then meets each branch in a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -17,26 +18,30 @@ import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReader, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import Measured, cached, checkpoint, measure
+from slopewise.execution import Measured, cached, checkpoint, shuffle_partitions
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import array, number, quote, quote_all, text
-from slopewise.models import subtree, tree_splits
+from slopewise.models import tree_branches, tree_trunk
 from slopewise.models.stage import Stage, StageWriter, param
 from slopewise.operators.arrow import to_matrix
 from slopewise.operators.joins import look_up
 from slopewise.sources import paths
 from slopewise.sources.tables import require_columns
 
-# A branch holds between these numbers of feature values: more where the table has plenty.
+# A branch holds at most between these numbers of feature values: more where there are plenty.
 MIN_BRANCH_VALUES = 1_000_000
 MAX_BRANCH_VALUES = 10_000_000
 MIN_BRANCHES = 16
 LEVELS_PER_CHECKPOINT = 8
 SCORED_ROWS_PER_TASK = 500_000
+# Deeper than this, node numbers no longer fit 64 bits and the trunk names nodes by hashes.
+MAX_NUMBERED_DEPTH = 62
+
+_RULE_COLUMNS = ("node", "n_rows", "mean_target", "feature", "threshold", "gain")
 
 
 class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
@@ -64,8 +69,8 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
             if not n_points:
                 raise NotEnoughRowsError("There are no complete training rows to grow a tree on.")
             limit = self["branchPoints"] or self._default_branch_points(n_points)
-            trunk, settled = self._grow_trunk(points, n_points, limit)
-            branches = checkpoint(self._grow_branches(settled, limit))
+            trunk, placed = self._grow_trunk(points, n_points, limit)
+            branches = checkpoint(self._grow_branches(placed, limit, _count_ends(trunk)))
         model = TreeModel(inputCols=self["inputCols"], predictionCol=self["predictionCol"])
         return model.with_nodes(trunk, branches)
 
@@ -73,17 +78,14 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         """Rows with identical features become one point, so that no pile of copies stays large."""
         columns = [*self["inputCols"], self["labelCol"]]
         require_columns(dataset, columns)
-        target = f"double({quote(self['labelCol'])})"
-        sums = (
-            "count(*) AS weight",
-            f"sum({target}) AS total",
-            f"min({target}) AS least",
-            f"max({target}) AS most",
+        y = f"double({quote(self['labelCol'])})"
+        sums = ("count(*) weight", f"sum({y}) total", f"min({y}) least", f"max({y}) most")
+        return (
+            dataset.where(is_finite(*columns))
+            .groupBy(quote_all(self["inputCols"]))
+            .agg(F.struct(*map(F.expr, sums)).alias("_sums"))
+            .selectExpr(f"{_vector(self['inputCols'])} AS _x", "_sums.*")
         )
-        values = [f"x{index}" for index in range(len(self["inputCols"]))]
-        keys = [F.expr(f"double({quote(name)}) AS {x}") for name, x in zip(self["inputCols"], values)]
-        grouped = dataset.where(is_finite(*columns)).groupBy(*keys).agg(*map(F.expr, sums))
-        return grouped.selectExpr(f"{array(values)} AS x", "weight", "total", "least", "most")
 
     def _default_branch_points(self, n_points: int) -> int:
         width = len(self["inputCols"])
@@ -93,55 +95,49 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
     def _grow_trunk(
         self, points: DataFrame, n_points: int, limit: int
     ) -> tuple[list[Measured], DataFrame]:
-        """The trunk's splits by level, and the points with the path and size of their last node."""
-        rows = tree_splits.with_bins(points, n_points) if n_points > limit else points
-        rows = rows.selectExpr("*", "'' AS _path", f"{number(n_points)} AS size")
-        trunk, settled = [], []
-        while n_points > limit and len(trunk) != self["maxDepth"]:
-            is_open = F.expr(f"size > {limit} AND length(_path) = {len(trunk)}")
-            if trunk and len(trunk) % LEVELS_PER_CHECKPOINT == 0:
+        """The trunk's splits by level, and each point's last node with its depth and size."""
+        rows = points.selectExpr("*", "1L AS _node", "0 AS _depth", f"{number(n_points)} AS _size")
+        edges = tree_trunk.bin_edges(points, n_points) if n_points > limit else []
+        trunk, finished, largest = [], [], n_points
+        while largest > limit and (depth := len(trunk)) != self["maxDepth"]:
+            is_open = F.expr(f"_size > {limit} AND _depth = {depth}")
+            if depth and depth % LEVELS_PER_CHECKPOINT == 0:
                 rows = checkpoint(rows)
-                settled.append(rows.where(~is_open))
+                finished.append(rows.where(~is_open))
                 rows = rows.where(is_open)
-            level, n_points = self._split_level(rows.where(is_open))
+            level, largest = self._split_level(rows.where(is_open), edges)
             trunk.append(level)
-            child_size = F.expr("if(_goes_left, _split.left_points, _split.right_points)")
-            rows = _descend(rows, level, "x", {"size": F.coalesce(child_size, "size")})
-        return trunk, reduce(DataFrame.unionByName, settled, rows).drop("bins")
-
-    def _split_level(self, rows: DataFrame) -> tuple[Measured, int]:
+            changes = {
+                "_size": "coalesce(if(_goes_right, _right_points, _left_points), _size)",
+                "_depth": f"nvl2(_feature, {depth + 1}, _depth)",
+            }
+            rows = _descend(rows, level, depth, changes)
+        return trunk, reduce(DataFrame.unionByName, finished, rows)
+
+    def _split_level(self, rows: DataFrame, edges: list[float]) -> tuple[Measured, int]:
         """The splits of all open nodes, and the number of points in the largest child."""
         for exact in (self["exact"], True):
-            nodes = checkpoint(tree_splits.best_splits(rows.withColumnRenamed("_path", "path"), exact))
-            n_nodes, depth, largest, is_stuck = nodes.selectExpr(
-                "count(*)",
-                "max(length(path))",
-                "max(greatest(left_points, right_points, 0))",
-                "any(is_stuck)",
+            nodes = checkpoint(tree_trunk.best_splits(rows, edges, exact))
+            n_splits, largest, is_stuck = nodes.selectExpr(
+                "count(feature)", "max(greatest(left_points, right_points, 0))", "any(is_stuck)"
             ).first()
             if not is_stuck:
                 break
-        return _level(nodes.where("feature IS NOT NULL").drop("is_stuck"), n_nodes, depth), largest
+        splits = nodes.where("feature IS NOT NULL").drop("is_stuck")
+        return Measured.of_numbers(splits, n_splits), largest
 
-    def _grow_branches(self, points: DataFrame, limit: int) -> DataFrame:
+    def _grow_branches(self, points: DataFrame, limit: int, n_branches: int) -> DataFrame:
         """Finish each node below the trunk. One that is still large is a leaf, and is summed."""
-        points = points.withColumnRenamed("_path", "path")
-        sums = ("sum(weight)", "sum(total)", "min(least)", "max(most)")
+        small = points.where(f"_size <= {limit}").drop("_size")
+        sums = ("sum(weight) weight", "sum(total) total", "min(least) least", "max(most) most")
         large_leaves = (
-            points.where(f"size > {limit}")
-            .groupBy("path")
-            .agg(*map(F.expr, sums))
-            .toDF("path", "weight", "total", "least", "most")
-            .withColumn("x", F.expr("array(0D)"))
+            points.where(f"_size > {limit}")
+            .groupBy("_node", "_depth")
+            .agg(*map(F.expr, (*sums, "array(0D) _x")))
         )
         max_depth, seed = self["maxDepth"], self["seed"]
-        return (
-            points.where(f"size <= {limit}")
-            .drop("size")
-            .unionByName(large_leaves)
-            .transform(_one_task_each, "path")
-            .groupBy("path")
-            .applyInArrow(lambda branch: subtree.grow(branch, max_depth, seed), subtree.NODE_SCHEMA)
+        return _spread_groups(small.unionByName(large_leaves), ["_node"], n_branches).applyInArrow(
+            lambda branch: tree_branches.grow(branch, max_depth, seed), tree_branches.LEVEL_SCHEMA
         )
 
 
@@ -157,19 +153,21 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
 
     def nodes(self) -> DataFrame:
         """The tree as rules. The root is node 1; node k sends ``feature <= threshold`` to 2k."""
-        numbered = {
-            "depth": F.expr("bigint(length(path))"),
-            "node": F.expr("try_cast(conv('1' || left(path, 63), 2, 10) AS BIGINT)"),
-        }
-        columns = ["node", "depth", "n_rows", "mean_target", "feature", "threshold", "gain"]
-        levels = [level.table.withColumns(numbered).select(columns) for level in self.trunk]
-        names = F.expr(f"get({array(map(text, self['inputCols']))}, feature)")
-        everything = reduce(DataFrame.union, levels, self.branches.select(columns))
-        return everything.withColumn("feature", names)
+        listed = self.branches.select("depth", F.inline(F.arrays_zip(*_RULE_COLUMNS)))
+        levels = (level.table.select(F.lit(d), *_RULE_COLUMNS) for d, level in enumerate(self.trunk))
+        return reduce(DataFrame.union, levels, listed).selectExpr(
+            f"if(depth <= {MAX_NUMBERED_DEPTH}, node, NULL) AS node",
+            "depth",
+            "n_rows",
+            "mean_target",
+            f"get({array(map(text, self['inputCols']))}, int(feature)) AS feature",
+            "threshold",
+            "gain",
+        )
 
     def importances(self) -> list[float]:
         """Each feature's share of all the squared error that the splits remove."""
-        gains = dict(self.nodes().groupBy("feature").sum("gain").dropna().collect())
+        gains = dict(self.nodes().where("gain > 0").groupBy("feature").sum("gain").collect())
         total = sum(gains.values())
         return [gains.get(name, 0.0) / total if total else 0.0 for name in self["inputCols"]]
 
@@ -180,27 +178,25 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
         """Add a column per entry: the prediction of this tree cut off at that depth."""
         features = self["inputCols"]
         require_columns(dataset, features, "The table to score")
-        values = array(f"double({name})" for name in quote_all(features))
-        rows = dataset.withColumns({"_path": F.lit(""), **dict.fromkeys(depths, F.expr("double(NULL)"))})
+        unknown = dict.fromkeys(depths, F.expr("double(NULL)"))
+        rows = dataset.withColumns({"_node": F.expr("1L"), "_x": F.expr(_vector(features)), **unknown})
         for depth, level in enumerate(self.trunk):
-            ending = {name: F.col("_split.mean_target") for name in depths if depths[name] == depth}
-            rows = _descend(rows, level, values, ending)
-        rows, nodes = _share_out(rows, self.branches.withColumnRenamed("path", "_path"))
-
-        def score_branch(batch: pa.Table, branch: pa.Table) -> pa.Table:
-            if not batch.num_rows:
-                return batch
-            matrix = to_matrix(batch.select(features).columns)
+            ending_here = {name: "_mean_target" for name in depths if depths[name] == depth}
+            rows = _descend(rows, level, depth, ending_here)
+        rules = self.branches.selectExpr("root _node", "depth", "mean_target", "feature", "threshold")
+        rows, rules, n_shares = _share_out(rows.drop("_x"), rules)
+
+        def score_share(share: pa.Table, branch: pa.Table) -> pa.Table:
+            values = to_matrix(share.select(features).columns)
             for name, depth in depths.items():
-                predicted = pc.coalesce(batch[name], subtree.predict(branch, matrix, depth))
-                batch = batch.set_column(batch.column_names.index(name), name, predicted)
-            return batch
-
-        scored = (
-            rows.transform(_one_task_each, "_path", "_share")
-            .groupBy("_path", "_share")
-            .cogroup(nodes.transform(_one_task_each, "_path", "_share").groupBy("_path", "_share"))
-            .applyInArrow(score_branch, rows.schema.toNullable())
+                predicted = pc.coalesce(share[name], tree_branches.predict(branch, values, depth))
+                share = share.set_column(share.column_names.index(name), name, predicted)
+            return share
+
+        shares, branches = (_spread_groups(t, ["_node", "_share"], n_shares) for t in (rows, rules))
+        scored = shares.cogroup(branches).applyInArrow(
+            lambda share, branch: score_share(share, branch) if share.num_rows else share,
+            rows.schema.toNullable(),
         )
         known = {name: F.when(is_finite(*features), F.col(quote(name))) for name in depths}
         kept = [name for name in dataset.columns if name not in depths]
@@ -225,44 +221,62 @@ class _TreeWriter(StageWriter):
 class _TreeReader(DefaultParamsReader):
     def load(self, path: str) -> TreeModel:
         read = self.sparkSession.read.parquet
-        trunk = []
-        for depth in range(len(paths.children(self.sparkSession, paths.join(path, "trunk")))):
-            splits = read(paths.join(path, "trunk", str(depth)))
-            trunk.append(_level(splits, splits.count(), depth))
+        n_levels = len(paths.children(self.sparkSession, paths.join(path, "trunk")))
+        levels = [read(paths.join(path, "trunk", str(depth))) for depth in range(n_levels)]
+        trunk = [Measured.of_numbers(level, level.count()) for level in levels]
         return super().load(path).with_nodes(trunk, read(paths.join(path, "branches")))
 
 
-def _level(splits: DataFrame, n_nodes: int, depth: int) -> Measured:
-    return Measured(splits, n_nodes, n_nodes * (depth + 16 * len(splits.columns)))
+def _vector(features: Sequence[str]) -> str:
+    return array(f"double({quote(name)})" for name in features)
+
+
+def _count_ends(trunk: Sequence[Measured]) -> int:
+    return 1 + sum(level.n_rows for level in trunk)
 
 
-def _descend(rows: DataFrame, level: Measured, values: str, also: Mapping[str, Column]) -> DataFrame:
-    """Move rows whose node is split at this level to a child, computing ``also`` on the way."""
-    splits = level.table.selectExpr("path AS _path", "struct(* EXCEPT (path)) AS _split")
-    turn = "CASE WHEN _split IS NULL THEN '' WHEN _goes_left THEN '0' ELSE '1' END"
+def _descend(rows: DataFrame, level: Measured, depth: int, changes: Mapping[str, str]) -> DataFrame:
+    """Move the rows whose node is split at this level to a child.
+
+    ``changes`` are expressions to evaluate on the way. They can use ``_goes_right`` and the
+    level's columns with an underscore in front, all null for a row that stays where it is.
+    """
+    splits = level.table.toDF(*(f"_{name}" for name in level.table.columns))
+    if depth < MAX_NUMBERED_DEPTH:
+        child = "2 * _node + if(_goes_right, 1, 0)"
+    else:
+        child = "xxhash64(_node, if(_goes_right, 1, 0)) | shiftleft(1L, 63)"
+    changes = {**changes, "_node": f"nvl2(_feature, {child}, _node)"}
     return (
-        look_up(rows, Measured(splits, level.n_rows, level.n_bytes), ["_path"])
-        .withColumn("_goes_left", F.expr(f"get({values}, _split.feature) <= _split.threshold"))
-        .withColumns({**also, "_path": F.expr(f"_path || {turn}")})
-        .drop("_split", "_goes_left")
+        look_up(rows, replace(level, table=splits), ["_node"])
+        .withColumn("_goes_right", F.expr("get(_x, _feature) > _threshold"))
+        .withColumns({name: F.expr(change) for name, change in changes.items()})
+        .select(quote_all(rows.columns))
     )
 
 
-def _share_out(rows: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Divide the rows of a crowded branch into shares, each with its own copy of the branch."""
-    loads = rows.groupBy("_path").agg(F.expr(f"ceil(count(*) / {SCORED_ROWS_PER_TASK}) AS _shares"))
-    crowded = measure(loads.where("_shares > 1"))
-    n_shares = F.coalesce("_shares", F.lit(1))
-    row_share = F.pmod(F.xxhash64(*quote_all(rows.columns)), n_shares)
-    node_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
-    return tuple(
-        look_up(table, crowded, ["_path"]).withColumn("_share", share).drop("_shares")
-        for table, share in ((rows, row_share), (nodes, node_share))
+    needed = F.expr(f"ceil(count(*) / {SCORED_ROWS_PER_TASK}) AS _n_shares")
+    loads = checkpoint(rows.groupBy("_node").agg(needed))
+    n_reached, n_shares = loads.selectExpr("count(*)", "sum(_n_shares)").first()
+    reached = Measured.of_numbers(loads, n_reached)
+
+    def with_share(table: DataFrame, share: str) -> DataFrame:
+        joined = look_up(table, reached, ["_node"], "inner")
+        return joined.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
+
+    return (
+        with_share(rows, f"pmod(xxhash64({', '.join(quote_all(rows.columns))}), _n_shares)"),
+        with_share(rules, "explode(sequence(0L, _n_shares - 1))"),
+        n_shares or 1,
     )
 
 
-def _one_task_each(table: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle to a fixed number of tasks; Spark would merge them by bytes, blind to the work."""
-    spark = table.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return table.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+def _spread_groups(table: DataFrame, keys: list[str], n_groups: int) -> GroupedData:
+    """Group with enough tasks that few groups share one.
+
+    Left alone, Spark would merge tasks by their bytes, blind to the work that a group takes.
+    """
+    n_tasks = 4 * min(n_groups, 8 * shuffle_partitions(table.sparkSession))
+    return table.repartition(n_tasks, *keys).groupBy(keys)

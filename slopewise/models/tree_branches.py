@@ -1,0 +1,114 @@
+"""The part of tree growing and scoring that runs inside one task, on one bounded branch.
+
+A branch is stored as one row per level, with a list entry per node. The next level lists the left
+children of all split nodes and then their right children, so no pointers need to be kept.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+
+from slopewise.operators.arrow import to_matrix
+
+LEVEL_SCHEMA = (
+    "root BIGINT, depth BIGINT, node ARRAY<BIGINT>, n_rows ARRAY<BIGINT>,"
+    " mean_target ARRAY<DOUBLE>, feature ARRAY<BIGINT>, threshold ARRAY<DOUBLE>, gain ARRAY<DOUBLE>"
+)
+
+_LEFT, _RIGHT, _DONE = 0, 1, 2
+
+
+def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
+    """Grow the branch under one node over all thresholds, a whole level at a time.
+
+    ``order`` lists the unfinished points once per feature, sorted by node and then by that
+    feature. Moving left children before right ones keeps both orders, so nothing is sorted again.
+    """
+    root, root_depth = points["_node"][0].as_py(), points["_depth"][0].as_py()
+    values = to_matrix([points["_x"]])
+    weight, total, least, most = to_matrix(points.select(["weight", "total", "least", "most"]))
+    # Weight and total travel as one complex number, which halves the gathering and summing.
+    sums = weight + 1j * total
+    random = None if seed is None else np.random.default_rng([seed, root % 2**64])
+
+    order = np.argsort(values, axis=1)
+    sizes, numbers = np.array([len(sums)]), np.array([root])
+    side, levels = np.empty(len(sums), np.int8), []
+    for depth in count(root_depth):
+        starts, places = np.cumsum(sizes) - sizes, np.arange(order.shape[1])
+        node_sums = np.add.reduceat(sums[order[0]], starts)
+        lowest = np.minimum.reduceat(least[order[0]], starts)
+        is_pure = lowest == np.maximum.reduceat(most[order[0]], starts)
+
+        gains = _gains(values, sums, order, sizes, node_sums)
+        by_feature = np.maximum.reduceat(gains, starts, axis=1)
+        gain = by_feature.max(axis=0)
+        preference = 1 if random is None else 1 + random.random(by_feature.shape)
+        feature = np.argmax((by_feature == gain) * preference, axis=0)
+        along_best = feature.repeat(sizes) * len(places) + places
+        is_best = gains.take(along_best) == gain.repeat(sizes)
+        last_left = np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
+
+        splits = ~is_pure & (gain >= 0) & (depth != max_depth)
+        below = values[feature, order[feature, last_left]]
+        above = values[feature, order[feature, last_left + splits]]
+        middle = below / 2 + above / 2
+        nodes = {
+            "node": pa.array(numbers),
+            "n_rows": pa.array(node_sums.real.astype(np.int64)),
+            "mean_target": pa.array(np.where(is_pure, lowest, node_sums.imag / node_sums.real)),
+            "feature": pa.array(feature, mask=~splits),
+            "threshold": pa.array(np.where(middle < above, middle, below), mask=~splits),
+            "gain": pa.array(gain / node_sums.real, mask=~splits),
+        }
+        lists = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in nodes.items()}
+        levels.append(pa.table({"root": [root], "depth": [depth], **lists}))
+        if not splits.any():
+            return pa.concat_tables(levels)
+
+        goes_right = places > last_left.repeat(sizes)
+        side[order.take(along_best)] = np.where(splits.repeat(sizes), goes_right, _DONE)
+        sides = side.take(order)
+        children = [order.take(np.flatnonzero(sides == way)) for way in (_LEFT, _RIGHT)]
+        order = np.hstack([members.reshape(len(order), -1) for members in children])
+        left_sizes = (last_left + 1 - starts)[splits]
+        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
+
+
+def _gains(
+    values: np.ndarray, sums: np.ndarray, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """Squared error removed, times the node's weight, by a cut after each place; -1 if no cut."""
+    weight, total = totals.real.repeat(sizes), totals.imag.repeat(sizes)
+    ends = np.cumsum(sizes)
+    gains = np.empty(order.shape)
+    for gain, members, column in zip(gains, order, values):
+        left = sums.take(members)
+        left[ends[:-1]] -= totals[:-1]
+        np.cumsum(left, out=left)
+        imbalance = left.imag * weight - total * left.real
+        with np.errstate(divide="ignore", invalid="ignore"):
+            np.divide(imbalance**2, left.real * (weight - left.real), out=gain)
+        ascending = column.take(members)
+        np.putmask(gain[:-1], ascending[:-1] == ascending[1:], -1)
+        gain[ends - 1] = -1
+    return gains
+
+
+def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
+    """Walk each column of ``values`` down a branch, no deeper than ``max_depth``."""
+    predicted = np.empty(values.shape[1])
+    moving, at = np.arange(len(predicted)), np.zeros(len(predicted), int)
+    levels = branch.select(["depth", "mean_target", "feature", "threshold"]).sort_by("depth")
+    for depth, *nodes in zip(*levels.columns):
+        mean, feature, threshold = (listed.values.fill_null(-1).to_numpy() for listed in nodes)
+        predicted[moving] = mean[at]
+        splits = (feature >= 0) & (max_depth is None or depth.as_py() < max_depth)
+        moving, at = moving[splits[at]], at[splits[at]]
+        goes_right = values[feature[at], moving] > threshold[at]
+        at = np.cumsum(splits)[at] - 1 + goes_right * splits.sum()
+    return predicted

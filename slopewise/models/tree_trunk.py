@@ -1,57 +1,48 @@
 """Choosing the splits of tree nodes that are too large for one task, a level at a time.
 
-A *point* is a feature vector ``x`` with the ``weight``, ``total``, ``least`` and ``most`` of the
-targets of the rows it stands for. A node is named by its ``path`` from the root: 0 left, 1 right.
-As in PLANET (Panda et al., 2009), points are summed into histograms and only those are shuffled.
+A *point* is a feature vector ``_x`` in a ``_node``, with the ``weight``, ``total``, ``least`` and
+``most`` of the targets of the rows that it stands for. As in PLANET (Panda et al., 2009), points
+are summed into histograms and only those are shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from slopewise.execution import checkpoint, measure
-from slopewise.functions.sql_text import array
 from slopewise.operators.arrow import to_matrix
 from slopewise.operators.joins import look_up
-from slopewise.operators.ordering import Running, accumulate
+from slopewise.operators.ordering import Running, accumulate, bisect
 
-N_BINS = 64
+BIN_BITS = 6
+N_BINS = 2**BIN_BITS
 EDGE_SAMPLE_POINTS = 10_000
 
-_NODE = ("path", "node_weight", "node_total", "node_points", "is_pure")
-_PIECE = ("feature", "low", "high", "weight", "total", "points")
+_NODE = ("_node", "node_weight", "node_total", "node_points", "is_pure")
+_SUMS = ("sum(weight) AS weight", "sum(total) AS total", "count(*) AS points")
 
 
-def with_bins(points: DataFrame, n_points: int) -> DataFrame:
-    """Add ``bins``, each feature's quantile bin. A hashed sample of the points sets the edges."""
+def bin_edges(points: DataFrame, n_points: int) -> list[float]:
+    """Where each feature's quantile bins start, from a hashed sample of the distinct points."""
     one_in = max(n_points // EDGE_SAMPLE_POINTS, 1)
-    sample = points.where(f"pmod(xxhash64(x), {one_in}) = 0").select("x").distinct().toArrow()
-    if not sample.num_rows:
-        return points.withColumn("bins", F.expr("transform(x, value -> 0)"))
-    edges = np.quantile(to_matrix(sample.columns), np.arange(1, N_BINS) / N_BINS, axis=1).T
-    values, bins = ([f"{kind}_{i}" for i in range(len(edges))] for kind in ("value", "bin"))
-    bucketizer = Bucketizer(
-        splitsArray=[[-np.inf, *np.unique(inner + 0.0).tolist(), np.inf] for inner in edges],
-        inputCols=values,
-        outputCols=bins,
-    )
-    # Adding zero turns -0.0 into 0.0, which Bucketizer would put in different bins.
-    unpacked = points.selectExpr("*", *(f"x[{i}] + 0D AS {name}" for i, name in enumerate(values)))
-    packed = f"{array(f'int({name})' for name in bins)} AS bins"
-    return bucketizer.transform(unpacked).selectExpr(*points.columns, packed)
+    sample = points.where(f"pmod(xxhash64(_x), {one_in}) = 0").select("_x").toArrow()
+    edges = np.quantile(to_matrix(sample.columns), np.arange(N_BINS) / N_BINS, axis=1)
+    return edges.T.ravel().tolist()
 
 
-def best_splits(points: DataFrame, exact: bool) -> DataFrame:
+def best_splits(points: DataFrame, edges: list[float], exact: bool) -> DataFrame:
     """One row per node with its best cut between bins or, if ``exact``, between any two values.
 
     ``feature`` is null for a node that is not split. ``is_stuck`` marks one that could be, but
     not between bins. Ties go to the earlier feature and then to the lower threshold.
     """
-    histogram = _with_gain(_histogram(points), N_BINS)
-    pieces = _refined(points, checkpoint(histogram)) if exact else histogram
+    values = points.selectExpr("* EXCEPT (_x)", "posexplode(_x) AS (feature, value)")
+    binned = bisect(values, "bin", F.col("value"), edges, DoubleType(), BIN_BITS, F.col("feature"))
+    histogram = _with_gain(_histogram(binned), N_BINS)
+    pieces = _refined(binned, checkpoint(_judged(histogram))) if exact else histogram
     middle = "below / 2 + low / 2"
     cut = (
         f"struct(-gain AS loss, feature, if({middle} < low, {middle}, below) AS threshold,"
@@ -64,7 +55,7 @@ def best_splits(points: DataFrame, exact: bool) -> DataFrame:
             F.expr("any(low < high) AS varies"),
         )
         .selectExpr(
-            "path",
+            "_node AS node",
             "node_weight AS n_rows",
             "node_total / node_weight AS mean_target",
             "cut.feature",
@@ -77,34 +68,22 @@ def best_splits(points: DataFrame, exact: bool) -> DataFrame:
     )
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    cells = points.selectExpr("* EXCEPT (bins)", "posexplode_outer(bins) AS (feature, bin)")
-    return cells.withColumn("value", F.expr("x[feature]"))
-
-
-def _histogram(points: DataFrame) -> DataFrame:
+def _histogram(binned: DataFrame) -> DataFrame:
     """One piece per node, feature and occupied bin, each with the totals of its node."""
-    sums = (
-        "min(value) AS low",
-        "max(value) AS high",
-        "sum(weight) AS weight",
-        "sum(total) AS total",
-        "count(*) AS points",
-        "min(least) AS least",
-        "max(most) AS most",
-    )
-    node = "OVER (PARTITION BY path, feature)"
+    extremes = ("min(value) low", "max(value) high", "min(least) least", "max(most) most")
+    node = "OVER (PARTITION BY _node)"
     return (
-        _cells(points)
-        .groupBy("path", "feature", "bin")
-        .agg(*map(F.expr, sums))
-        .repartition("path")
+        binned.groupBy("_node", "bin")
+        .agg(*map(F.expr, _SUMS + extremes))
+        .repartition("_node")
+        .withColumn("feature", F.shiftright("bin", BIN_BITS))
         .selectExpr(
             "*",
-            f"sum(weight) {node} AS node_weight",
-            f"sum(points) {node} AS node_points",
+            *(
+                f"sum(if(feature = 0, {name}, 0)) {node} AS node_{name}"
+                for name in ("weight", "total", "points")
+            ),
             f"min(least) {node} = max(most) {node} AS is_pure",
-            "sum(if(feature = 0, total, 0)) OVER (PARTITION BY path) AS node_total",
         )
     )
 
@@ -113,7 +92,7 @@ def _with_gain(pieces: DataFrame, max_pieces: int) -> DataFrame:
     """Add the gain of cutting just before each piece; null for the first and in pure nodes."""
     left = {f"left_{name}": Running(F.sum, F.col(name)) for name in ("weight", "total", "points")}
     left["below"] = Running(F.max, F.col("high"))
-    located = accumulate(pieces, left, ["low"], ["path", "feature"], max_pieces)
+    located = accumulate(pieces, left, ["low"], ["_node", "feature"], max_pieces)
     gain = _gain("left_weight", "left_total")
     return located.withColumn("gain", F.expr(f"if(is_pure, NULL, {gain})"))
 
@@ -125,8 +104,8 @@ def _gain(weight: str, total: str) -> str:
     return f"try_divide({imbalance} * {imbalance}, {left} * {right})"
 
 
-def _refined(points: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Break into single values only the bins inside which a better cut could hide.
+def _judged(histogram: DataFrame) -> DataFrame:
+    """Mark as ``is_promising`` the bins inside which a better cut could hide.
 
     Whatever the order of a bin's targets, its running sums stay inside the parallelogram traced by
     taking all extreme targets of one kind first. The gain is convex in those sums, so the corners
@@ -138,17 +117,21 @@ def _refined(points: DataFrame, histogram: DataFrame) -> DataFrame:
         for n, target in ((n_most, "most"), (f"(weight - {n_most})", "least"))
     ]
     bound = F.expr(f"greatest(0, {', '.join(corners)}) * (1 + 1e-9)")
-    to_beat = F.coalesce(F.max("gain").over(Window.partitionBy("path")), F.lit(0))
-    judged = histogram.withColumn(
+    to_beat = F.coalesce(F.max("gain").over(Window.partitionBy("_node")), F.lit(0))
+    return histogram.withColumn(
         "is_promising", F.expr("low < high AND NOT is_pure") & (bound >= to_beat)
     )
-    promising = measure(judged.where("is_promising").select(*_NODE, "feature", "bin"))
+
+
+def _refined(binned: DataFrame, judged: DataFrame) -> DataFrame:
+    """The histogram with its promising bins broken into single values."""
+    promising = measure(judged.where("is_promising").select(*_NODE, "bin"))
     single_values = (
-        look_up(_cells(points), promising, ["path", "feature", "bin"], "inner")
+        look_up(binned, promising, ["_node", "bin"], "inner")
         .groupBy(*_NODE, "feature", F.expr("value AS low"))
-        .agg(*map(F.expr, ("sum(weight) AS weight", "sum(total) AS total", "count(*) AS points")))
+        .agg(*map(F.expr, _SUMS))
         .withColumn("high", F.col("low"))
     )
-    whole_bins = judged.where("NOT is_promising").select(*_NODE, *_PIECE)
-    pieces = measure(whole_bins.unionByName(single_values))
+    whole_bins = judged.where("NOT is_promising").select(single_values.columns)
+    pieces = measure(whole_bins.union(single_values))
     return _with_gain(pieces.table, pieces.n_rows)

@@ -18,7 +18,7 @@ from slopewise.execution import concurrently, local_table, settled
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores, score_columns
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.models.linear import LinearModel, LinearRegression, joined_prediction
-from slopewise.models.moments import Moments, pooled
+from slopewise.models.moments import Moments
 from slopewise.operators.moments import moments_by
 from slopewise.operators.splits import Resampling, Split
 
@@ -103,10 +103,7 @@ def score_joined(
 def training_moments(resampling: Resampling, columns: Sequence[str]) -> dict[int, Moments]:
     """The moments of every split's training side, from one scan."""
     rows, sides = resampling.training_parts()
-    parts = moments_by(rows, columns, resampling.label)
-    return {
-        split: pooled(parts[part] for part in side if part in parts) for split, side in sides.items()
-    }
+    return moments_by(rows, columns, resampling.label, sides)
 
 
 def fit_each(estimator: LinearRegression, resampling: Resampling) -> dict[int, LinearModel]:

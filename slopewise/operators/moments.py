@@ -7,8 +7,9 @@ task by task instead. Either way only summaries are shuffled. The columns must b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,58 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
     return pooled(moments_by(rows, columns, None).values())
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], key: str | None) -> dict[Hashable, Moments]:
-    """The moments for each value of a key with few values, such as the fold."""
-    is_flat = not any(isinstance(rows.schema[name].dataType, ArrayType) for name in columns)
-    if is_flat and len(columns) <= MAX_SUMMED_COLUMNS:
-        summed = _summed_moments(rows, columns, key)
-        if all(_is_precise(moments) for moments in summed.values()):
+def moments_by(
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str | None,
+    unions: Mapping[Hashable, Sequence[Hashable]] | None = None,
+) -> dict[Hashable, Moments]:
+    """The moments for each value of a key with few values, or for named ``unions`` of values."""
+
+    def gather(parts: dict) -> dict[Hashable, list]:
+        members = {part: [part] for part in parts} if unions is None else unions
+        return {name: [parts[part] for part in members[name] if part in parts] for name in members}
+
+    if sums := power_sums(rows, columns):
+        grouped = rows.groupBy(quote(key)) if key else rows.groupBy()
+        found = grouped.agg(F.expr(array(sums))).collect()
+        parts = {row[0] if key else 0: row[-1] for row in found if row[-1][0]}
+        summed = {name: from_power_sums(members) for name, members in gather(parts).items()}
+        if all(moments is not None for moments in summed.values()):
             return summed
-    return dict(unpack(moments_table(rows, columns, key).toArrow()))
+    parts = dict(unpack(moments_table(rows, columns, key).toArrow()))
+    return {name: pooled(members) for name, members in gather(parts).items()}
+
+
+def centred_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """:func:`moments_of`, for when plain sums are known not to do."""
+    return pooled(moments for _, moments in unpack(moments_table(rows, columns, None).toArrow()))
+
+
+def power_sums(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """SQL aggregates for the count, the sums and the summed products; none for a wide table."""
+    has_arrays = any(isinstance(rows.schema[name].dataType, ArrayType) for name in columns)
+    if has_arrays or len(columns) > MAX_SUMMED_COLUMNS:
+        return []
+    values = [f"double({quote(name)})" for name in columns]
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(values, 2)]
+    return ["double(count(*))", *(f"sum({term})" for term in values + products)]
+
+
+def from_power_sums(parts: Sequence[Sequence[float]]) -> Moments | None:
+    """The moments of all rows behind these :func:`power_sums`; ``None`` if too many digits cancel."""
+    if not len(parts):
+        return Moments.empty()
+    packed = np.sum(parts, axis=0)
+    size = math.isqrt(2 * len(packed))
+    gram = np.zeros((size, size))
+    gram[np.triu_indices(size)] = gram.T[np.triu_indices(size)] = packed
+    count, mean, lengths = gram[0, 0], gram[0, 1:] / gram[0, 0], np.sqrt(np.diag(gram)[1:])
+    if not (np.isfinite(gram).all() and lengths.all()):
+        return None
+    scatter = gram[1:, 1:] - count * np.outer(mean, mean)
+    surviving = np.linalg.eigvalsh(scatter / np.outer(lengths, lengths)).min()
+    return Moments(int(count), mean, scatter) if surviving >= MIN_SURVIVING_SHARE else None
 
 
 def moments_table(rows: DataFrame, columns: Sequence[str], key: str | None) -> DataFrame:
@@ -107,32 +152,6 @@ def unpack(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[Hashable, Moments
         yield key.as_py(), Moments.from_flat(count.as_py(), *flat)
 
 
-def _summed_moments(
-    rows: DataFrame, columns: Sequence[str], key: str | None
-) -> dict[Hashable, Moments]:
-    values = [f"double({quote(name)})" for name in columns]
-    upper = np.triu_indices(len(values))
-    sums = array(f"sum({value})" for value in values)
-    products = array(f"sum({values[i]} * {values[j]})" for i, j in zip(*upper))
-    grouped = rows.groupBy(quote(key)) if key else rows.groupBy()
-    found = {}
-    for *group, count, total, packed in grouped.agg(*map(F.expr, ("count(*)", sums, products))).collect():
-        if count:
-            mean, raw = np.array(total) / count, np.zeros((len(values), len(values)))
-            raw[upper] = raw.T[upper] = packed
-            found[group[0] if key else None] = Moments(count, mean, raw - count * np.outer(mean, mean))
-    return found
-
-
-def _is_precise(moments: Moments) -> bool:
-    squares = np.diag(moments.scatter) + moments.count * moments.mean**2
-    if not (np.isfinite(moments.scatter).all() and (squares > 0).all()):
-        return False
-    lengths = np.sqrt(squares)
-    surviving = np.linalg.eigvalsh(moments.scatter / np.outer(lengths, lengths))
-    return bool(surviving.min() >= MIN_SURVIVING_SHARE)
-
-
 def _summarise(rows: DataFrame, key_type: DataType, pieces: Pieces) -> DataFrame:
     arrow_key = to_arrow_type(key_type)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
+from slopewise.execution import shuffle_partitions
 from slopewise.functions.sql_text import quote_all
 
 # A group known to be no larger than this is sorted by a single task.
@@ -19,7 +21,7 @@ MAX_RANGES = 1 << 16
 RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 20
 
-_RANGE, _IS_ROW = "_range", "_is_row"
+_KEY, _RANGE, _IS_ROW = "_key", "_range", "_is_row"
 
 
 class Running(NamedTuple):
@@ -56,7 +58,7 @@ def accumulate(
     if max_group_rows is not None and max_group_rows <= ONE_TASK_ROWS:
         return over_earlier(own, group, order)
 
-    ranged = own.withColumn(_RANGE, _range_number(rows.select(*group, *order)))
+    ranged = _with_range(own, [*group, *order])
     subtotals = ranged.groupBy(*group, _RANGE).agg(
         *(total.combine(name).alias(name) for name, total in totals.items())
     )
@@ -95,28 +97,41 @@ def first_rows(
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 
 
-def _range_number(keys: DataFrame) -> Column:
-    """A number that never falls as the key rises, from a binary search among sampled keys.
+def bisect(
+    rows: DataFrame,
+    name: str,
+    key: Column,
+    starts: list,
+    key_type: DataType,
+    depth: int,
+    table: Column | None = None,
+) -> DataFrame:
+    """Add the index of the last of ``2 ** depth`` ascending ``starts`` that ``key`` reaches.
+
+    ``starts`` holds JSON values, and may chain several such tables for ``table`` to choose from.
+    Each step of the binary search is a projection of its own, which keeps it in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0) if table is None else table)
+    for level in range(depth):
+        stride = 2 ** (depth - level)
+        middles = F.from_json(F.lit(json.dumps(starts[stride // 2 :: stride])), ArrayType(key_type))
+        is_upper = F.when(middles[F.col(name)] <= key, 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + is_upper)
+    return rows
+
+
+def _with_range(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a number that never falls as the key rises, by searching among sampled keys.
 
     It depends on the row alone, so a retried task puts every row in the same range again. The
     sample decides only how even the ranges are.
     """
-    n_rows = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(n_rows / MIN_RANGE_ROWS, RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    depth = math.ceil(math.log2(max(wanted, 2)))
-    n_ranges = 2**depth
-    key = F.struct(*quote_all(keys.columns))
-    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    spaced = f"transform(sequence(0L, {n_ranges - 1}), i -> get(s, int(i * size(s) DIV {n_ranges})))"
-    (encoded,) = (
-        sample.agg(F.sort_array(F.collect_list(key)).alias("s"))
-        .selectExpr(f"to_json({spaced})")
-        .first()
-    )
-    starts = F.from_json(F.lit(encoded), ArrayType(keys.schema))
-    return F.aggregate(
-        F.lit([2**level for level in reversed(range(depth))]),
-        F.lit(0),
-        lambda found, step: F.when(starts[found + step] <= key, found + step).otherwise(found),
-    )
+    keyed = rows.withColumn(_KEY, F.struct(*keys))
+    n_rows = rows.count()
+    most = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    depth = math.ceil(math.log2(max(min(n_rows / MIN_RANGE_ROWS, most), 2)))
+    share = min(1.0, SAMPLES_PER_RANGE * 2**depth / max(n_rows, 1))
+    spaced = f"transform(sequence(0L, {2**depth - 1}), i -> get(s, int(i * size(s) / {2**depth})))"
+    sample = keyed.select(_KEY).sample(share, seed=0).agg(F.sort_array(F.collect_list(_KEY)))
+    starts = json.loads(sample.toDF("s").selectExpr(f"to_json({spaced})").first()[0])
+    return bisect(keyed, _RANGE, F.col(_KEY), starts, keyed.schema[_KEY].dataType, depth).drop(_KEY)

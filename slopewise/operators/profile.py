@@ -17,6 +17,8 @@ from slopewise.operators.ordering import with_position
 from slopewise.operators.quantiles import quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+# A sketch of this size finds a rank to within about 0.35% of the values.
+SKETCH_SIZE = 800
 LEVEL_SHARDS = 64
 
 
@@ -57,21 +59,20 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.select(finite_columns(columns)).agg(summaries).selectExpr("inline(summaries)")
 
 
-def describe_groups(
-    table: DataFrame, group: str, columns: Sequence[str], rank_error: float = 0.002
-) -> DataFrame:
-    """Describe each column per group, with quartiles from mergeable sketches of bounded size."""
-    probabilities, accuracy = array(map(number, QUARTILES.values())), round(1 / rank_error)
+def describe_groups(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Describe each column per group, with quartiles from mergeable KLL sketches of bounded size."""
+    probabilities = array(map(number, QUARTILES.values()))
 
     def summary(name: str) -> dict[str, str]:
         value = f"double({quote(name)})"
-        sketch = f"percentile_approx({value}, {probabilities}, {accuracy})"
+        sketch = f"if(count({value}) > 0, kll_sketch_agg_double({value}, {SKETCH_SIZE}), NULL)"
+        found = f"kll_sketch_get_quantile_double({sketch}, {probabilities})"
         return {
             "column_name": text(name),
             "n_values": f"count({value})",
             "mean": f"avg({value})",
             "min_value": f"min({value})",
-            **{label: f"{sketch}[{index}]" for index, label in enumerate(QUARTILES)},
+            **{label: f"get({found}, {index})" for index, label in enumerate(QUARTILES)},
             "max_value": f"max({value})",
         }
 

@@ -6,33 +6,26 @@ task retries. Exact sizes come from finding the cut points first; the rows are n
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from fractions import Fraction
+from itertools import batched
 from typing import ClassVar
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import cached, spread
 from slopewise.functions.sql_text import array, number, quote, text
+from slopewise.operators import hash_cuts
 from slopewise.operators.quantiles import order_statistics
 
 SEED = 42
 TEST_SIZE = 0.2
 N_FOLDS = 5
 SEEDS = range(20)
-
-# At most about this many counts per seed come back from one scan for a cut.
-MAX_CUT_CELLS = 50_000
-
-_DIGEST_DIGITS = 32
-_ABOVE_ALL_DIGESTS = "g"
+SEEDS_PER_BLOCK = 7
 
 
 @dataclass(frozen=True)
@@ -41,6 +34,7 @@ class Split:
 
     rows: DataFrame
     is_test: Column
+    train_sums: Sequence[Sequence[float]] = ()
 
     @property
     def train(self) -> DataFrame:
@@ -91,18 +85,23 @@ class RepeatedSplits:
         return Split(self.rows, F.expr(self.test_conditions[seed]))
 
     def held_out(self) -> DataFrame:
-        return self._side(is_test=True)
+        tested = (f"if({test}, {number(seed)}, NULL)" for seed, test in self.test_conditions.items())
+        return self._labelled(tested).where(f"{self.label} IS NOT NULL")
 
     def training_parts(self) -> tuple[DataFrame, dict[int, list[int]]]:
-        return self._side(is_test=False), {seed: [seed] for seed in self.numbers}
+        """A part is a pattern of sides in a block of seeds, so a row is copied once per block."""
+        n_patterns = 2**SEEDS_PER_BLOCK
+        parts, sides = [], {}
+        for index, seeds in enumerate(batched(self.numbers, SEEDS_PER_BLOCK)):
+            first, bits = index * n_patterns, {seed: 2**bit for bit, seed in enumerate(seeds)}
+            tested = (f"if({self.test_conditions[seed]}, {bits[seed]}, 0)" for seed in seeds)
+            parts.append(" + ".join([str(first), *tested]))
+            for seed in seeds:
+                sides[seed] = [first + p for p in range(n_patterns) if not p & bits[seed]]
+        return self._labelled(parts), sides
 
-    def _side(self, is_test: bool) -> DataFrame:
-        seeds = array(
-            f"if(({condition}) = {is_test}, {number(seed)}, NULL)"
-            for seed, condition in self.test_conditions.items()
-        )
-        labelled = self.rows.selectExpr("*", f"explode({seeds}) AS {self.label}")
-        return labelled.where(f"{self.label} IS NOT NULL")
+    def _labelled(self, labels: Iterable[str]) -> DataFrame:
+        return self.rows.selectExpr("*", f"explode({array(labels)}) AS {self.label}")
 
 
 Resampling = Folds | RepeatedSplits
@@ -110,39 +109,51 @@ Resampling = Folds | RepeatedSplits
 
 def share_split(rows: DataFrame, key: str, seed: int = SEED, test_size: float = TEST_SIZE) -> Split:
     """Test about ``test_size`` of the keys. Needs no scan, and new rows never move old ones."""
-    _check_share(test_size)
-    return Split(rows, F.expr(f"{_digest(key, seed)} < {text(_digest_at(test_size))}"))
-
-
-def exact_split(rows: DataFrame, key: str, seed: int = SEED, test_size: float = TEST_SIZE) -> Split:
+    cut = hash_cuts.digest_at(hash_cuts.checked_share(test_size))
+    return Split(rows, F.expr(f"{hash_cuts.digest(key, seed)} < {text(cut)}"))
+
+
+def exact_split(
+    rows: DataFrame,
+    key: str,
+    seed: int = SEED,
+    test_size: float = TEST_SIZE,
+    max_rows: int | None = None,
+    sums: Sequence[str] = (),
+) -> Split:
     """Test the ``ceil(test_size * n)`` rows with the lowest MD5 of ``<seed>:<key>``.
 
     Keys must not be null. Rows that share a key stay together, even if the test side grows by it.
+    A close upper bound ``max_rows`` saves counting the rows. Additive SQL aggregates in ``sums``
+    are taken during the search for the cut, and returned for parts of the training side.
     """
-    for search in _CutSearch.widening(rows.count(), test_size):
-        cuts = search.cuts(rows, [search.clamped(_digest(key, seed))])
-        if cuts:
-            return Split(rows, F.expr(f"{_digest(key, seed)} <= {text(cuts[0])}"))
+    digest = hash_cuts.digest(key, seed)
+    for search in hash_cuts.searches(rows.count() if max_rows is None else max_rows, test_size):
+        if cuts := search.run(rows, [digest], sums):
+            return Split(rows, F.expr(f"{digest} <= {text(cuts[0].digest)}"), cuts[0].sums_above)
     raise ValueError(f"The key {key!r} must not be null.")
 
 
 @contextmanager
 def repeated_splits(
-    rows: DataFrame, key: str, seeds: Sequence[int] = SEEDS, test_size: float = TEST_SIZE
+    rows: DataFrame,
+    key: str,
+    seeds: Sequence[int] = SEEDS,
+    test_size: float = TEST_SIZE,
+    max_rows: int | None = None,
 ) -> Iterator[RepeatedSplits]:
     """:func:`exact_split` for many seeds, in as many scans as one takes.
 
     Hashing dominates the cost, so the digests are cached beside the rows for the ``with`` block.
+    Clamped, nearly all of them take one of two values and compress to almost nothing.
     """
     draws = {seed: f"_draw_{index}" for index, seed in enumerate(seeds)}
-    for search in _CutSearch.widening(rows.count(), test_size):
-        digests = [f"{search.clamped(_digest(key, seed))} AS {draws[seed]}" for seed in draws]
+    for search in hash_cuts.searches(rows.count() if max_rows is None else max_rows, test_size):
+        digests = [f"{search.clamp(hash_cuts.digest(key, s))} AS {draws[s]}" for s in draws]
         with cached(spread(rows).selectExpr("*", *digests)) as drawn:
-            cuts = search.cuts(drawn, list(draws.values()))
-            if cuts:
-                yield RepeatedSplits(
-                    drawn, {seed: f"{draws[seed]} <= {text(cut)}" for seed, cut in zip(draws, cuts)}
-                )
+            if cuts := search.run(drawn, list(draws.values())):
+                tests = {s: f"{draws[s]} <= {text(cut.digest)}" for s, cut in zip(draws, cuts)}
+                yield RepeatedSplits(drawn, tests)
                 return
     raise ValueError(f"The key {key!r} must not be null.")
 
@@ -171,73 +182,3 @@ def grouped_folds(
     identity = f"coalesce('group:' || {quote(group)}, 'row:' || {quote(key)})"
     fold = F.expr(f"1 + pmod(xxhash64({number(seed)}, {identity}), {n_folds})")
     return Folds(rows.withColumn(Folds.label, fold), range(1, n_folds + 1))
-
-
-def _check_share(test_size: float) -> None:
-    if not 0 < test_size < 1:
-        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}.")
-
-
-def _digest(key: str, seed: int) -> str:
-    return f"md5('{seed:d}:' || {quote(key)})"
-
-
-def _digest_at(share: float) -> str:
-    """Hexadecimal text that this share of all possible digests sorts below."""
-    return f"{int(max(share, 0) * 16**8):08x}" if share < 1 else _ABOVE_ALL_DIGESTS
-
-
-@dataclass(frozen=True)
-class _CutSearch:
-    """Finds the digest of the last test row, looking only within ``margin`` of where it should be.
-
-    Digests are uniform, so that place is known to within about ``1 / sqrt(n)``. Digests outside
-    the margin are clamped to its ends, where they collapse into two counts.
-    """
-
-    n_rows: int
-    test_size: float
-    margin: float
-
-    @classmethod
-    def widening(cls, n_rows: int, test_size: float) -> list[_CutSearch]:
-        """A narrow search, and a full one for the rare miss or for heavily repeated keys."""
-        _check_share(test_size)
-        return [cls(n_rows, test_size, margin) for margin in (2 / math.sqrt(n_rows or 1), 1.0)]
-
-    def clamped(self, digest: str) -> str:
-        low, high = (_digest_at(self.test_size + side * self.margin) for side in (-1, 1))
-        return f"greatest(least({digest}, {text(high)}), {text(low)})"
-
-    def cuts(self, rows: DataFrame, draws: Sequence[str]) -> list[str] | None:
-        """The cut for each clamped digest expression, or ``None`` if one is outside the margin."""
-        prefixes = [""] * len(draws)
-        if not self.n_rows:
-            return prefixes
-        wanted = [math.ceil(Fraction(str(self.test_size)) * self.n_rows)] * len(draws)
-        digests = rows.selectExpr(f"posexplode({array(draws)}) AS (draw, digest)")
-        for digits in self._prefix_lengths():
-            cells = (
-                digests.where(f"startswith(digest, {array(map(text, prefixes))}[draw])")
-                .groupBy("draw", F.expr(f"left(digest, {digits}) AS prefix"))
-                .count()
-                .toArrow()
-            )
-            for draw in range(len(draws)):
-                own = cells.filter(pc.field("draw") == draw).sort_by("prefix")
-                counts = own["count"].to_numpy()
-                index = int(np.searchsorted(np.cumsum(counts), wanted[draw]))
-                prefixes[draw] = own["prefix"][index].as_py()
-                wanted[draw] -= int(counts[:index].sum())
-            if any(len(prefix) < digits for prefix in prefixes):
-                return None
-        return prefixes
-
-    def _prefix_lengths(self) -> Iterator[int]:
-        """Whole digests at once for up to some 100 million rows; beyond, a shorter prefix first."""
-        span = min(2 * self.margin, 1.0)
-        while span * self.n_rows > MAX_CUT_CELLS:
-            digits = int(math.log(MAX_CUT_CELLS / span, 16))
-            yield digits
-            span = 16.0**-digits
-        yield _DIGEST_DIGITS

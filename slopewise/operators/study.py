@@ -17,7 +17,7 @@ from slopewise.models.moments import Moments
 from slopewise.models.tree import RegressionTree, TreeModel
 from slopewise.operators import splits
 from slopewise.operators.evaluation import evaluate, evaluate_holdout, predictions
-from slopewise.operators.moments import moments_of
+from slopewise.operators.moments import centred_moments, from_power_sums, power_sums
 from slopewise.operators.roles import Roles
 
 
@@ -33,6 +33,7 @@ class Study:
         n_folds: int = splits.N_FOLDS,
     ):
         self.spark = table.sparkSession
+        self._table = table
         self.rows = roles.complete_rows(table)
         self.roles = roles
         self.seed = seed
@@ -41,7 +42,11 @@ class Study:
 
     @cached_property
     def holdout(self) -> splits.Split:
-        return splits.exact_split(self.rows, self.roles.key, self.seed, self.test_size)
+        """One scan finds the cut and sums up the training side."""
+        sums = power_sums(self.rows, self.roles.measures)
+        return splits.exact_split(
+            self.rows, self.roles.key, self.seed, self.test_size, self._table_rows, sums
+        )
 
     @cached_property
     def folds(self) -> splits.Folds:
@@ -49,11 +54,19 @@ class Study:
 
     def repeats(self, seeds: Sequence[int] = splits.SEEDS) -> AbstractContextManager:
         """Splits for many seeds, for use in a ``with`` block."""
-        return splits.repeated_splits(self.rows, self.roles.key, seeds, self.test_size)
+        return splits.repeated_splits(self.rows, self.roles.key, seeds, self.test_size, self._table_rows)
 
     @cached_property
     def training_moments(self) -> Moments:
-        return moments_of(self.holdout.train, self.roles.measures)
+        summed = from_power_sums(self.holdout.train_sums)
+        if summed is not None and summed.count:
+            return summed
+        return centred_moments(self.holdout.train, self.roles.measures)
+
+    @cached_property
+    def _table_rows(self) -> int:
+        """Bounds the number of complete rows; Parquet answers it from its footers."""
+        return self._table.count()
 
     def linear(self, features: Sequence[str] | None = None, **settings: Any) -> LinearRegression:
         """An unfitted linear model of the target, on all features or the given ones."""

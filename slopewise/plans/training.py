@@ -10,7 +10,7 @@ from slopewise.execution import local_table
 from slopewise.functions.numeric import is_finite, ratio
 from slopewise.models import indicators
 from slopewise.models.least_squares import best_slopes
-from slopewise.models.propensity import fit_propensity, with_probability
+from slopewise.models.propensity import PropensityModel
 from slopewise.operators import matrices, selection
 from slopewise.operators.evaluation import predictions
 from slopewise.operators.moments import moments_of
@@ -121,5 +121,5 @@ def purchase_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "person_id", "purchased", "city", "ln(age) AS log_age", "ln(income) AS log_income"
     )
     split = share_split(labelled, "person_id")
-    model = fit_propensity(split.train, ["log_age", "log_income"], ["city"], "purchased")
-    return with_probability(model, split.test).select("person_id", "purchased", "probability")
+    model = PropensityModel.fit(split.train, ["log_age", "log_income"], "city", "purchased")
+    return model.transform(split.test).select("person_id", "purchased", "probability")

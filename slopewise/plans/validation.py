@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import LinearRegression as ElasticNet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +80,12 @@ def evaluate_custom_model(
 ) -> DataFrame:
     """Score any ``pyspark.ml`` estimator on the holdout, on repeated splits and on the folds.
 
-    Without one, a shallow MLlib tree stands in. ``split`` is the seed or the fold.
+    Without one, MLlib's lasso stands in. ``split`` is the seed or the fold.
     """
     if estimator is None:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        tree = DecisionTreeRegressor(labelCol=TARGET, maxDepth=4, seed=0)
-        estimator = Pipeline(stages=[assembler, tree])
+        lasso = ElasticNet(labelCol=TARGET, elasticNetParam=1.0, regParam=0.1, solver="normal")
+        estimator = Pipeline(stages=[assembler, lasso])
     return patient_study(spark, data_dir).evaluate(estimator, scores, seeds)
 
 

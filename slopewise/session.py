@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A workflow comes back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

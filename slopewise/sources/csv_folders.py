@@ -20,6 +20,8 @@ SCHEMA_FILE = "_schema.json"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then be lost from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

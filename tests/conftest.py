@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from slopewise import execution
+from slopewise.operators import joins, ordering
 from slopewise.session import build_session
+from tests.rough_tables import write_rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +21,18 @@ def spark():
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory) -> str:
+    """The smallest tables with extra nulls, copies, hot keys and 64-bit ids, in random order."""
+    return write_rough_tables(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Send small tables down the paths that only large ones normally take."""
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 10)

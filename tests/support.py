@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,12 @@ def run_sql(folder, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement returns what that statement does."""
+"""Every job that has a SQL statement returns what that statement does, by a plan that scales."""
 
 import importlib
 import importlib.util
@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from slopewise.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def statement_of(name: str) -> str | None:
@@ -17,7 +19,28 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_job_matches_its_statement(spark, data_root, name, scale):
-    folder = str(data_root / scale)
-    assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(name))
+def test_job_matches_its_statement(spark, tables, name):
+    result = JOBS[name](spark, tables)
+    assert_matches_sql(result, tables, statement_of(name))
+    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+
+
+@pytest.mark.parametrize("name", ["category_codes", "feature_drift", "residual_profile"])
+def test_result_is_the_same_where_nothing_may_be_broadcast(spark, tables, as_if_huge, name):
+    assert_matches_sql(JOBS[name](spark, tables), tables, statement_of(name))
+
+
+def test_filters_and_columns_reach_the_scan(spark, tables):
+    plan = plan_of(JOBS["filter_and_derive"](spark, tables))
+    assert "GreaterThan(bp,0.0), EqualTo(sex,2.0)" in plan
+    assert "struct<record_id:bigint,sex:double,bp:double,s1:double,s2:double,s3:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["train_test_split", "kfold_assign", "impute_median"])
+def test_rows_are_labelled_without_a_shuffle(spark, tables, name):
+    assert "Exchange" not in plan_of(JOBS[name](spark, tables))
+
+
+@pytest.mark.parametrize("name", ["review_budget_list", "scatter_sample"])
+def test_large_groups_are_trimmed_before_the_shuffle(spark, tables, name):
+    assert ", Partial" in plan_of(JOBS[name](spark, tables))
