@@ -49,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="folder that holds <table>.parquet")
     parser.add_argument("--output-dir", help="folder for the job's tables, models and reports")
     parser.add_argument("--save", metavar="PATH", help="write the job's result there as Parquet")
-    parser.add_argument("--only", nargs="+", choices=STAGES, metavar="STAGE", help="workflow stages")
+    parser.add_argument(
+        "--only", nargs="+", choices=STAGES, metavar="STAGE", help="run just these workflow stages"
+    )
     parser.add_argument("--master", help="Spark master, such as local[8]")
     return parser
 

@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.scores import score_by_label, score_joined
 from slopewise.execution import Measured, measure
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores
 from slopewise.models import least_squares
 from slopewise.models.linear import LinearRegression
-from slopewise.models.moments import Moments, all_but_each
-from slopewise.operators.evaluation import score_by_label, score_joined
 from slopewise.operators.joins import look_up
-from slopewise.operators.moments import merge_by_key, moments_by, moments_table, unpack
+from slopewise.operators.moment_aggregation import merge_by_key, moments_by, moments_table, unpack
+from slopewise.operators.moments import Moments, all_but_each
 
 MIN_GROUPS_PER_BLOCK = 2048
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.execution import measure
-from slopewise.functions.sql_text import array, number
+from slopewise.functions.sql_text import number, row_each
 from slopewise.operators.joins import look_up
 from slopewise.operators.ordering import first_rows
 
@@ -49,19 +49,21 @@ def threshold_costs(
 
     ``is_cheapest`` marks one threshold per model; among equally cheap ones, the highest.
     """
-    sweep = array(
-        f"struct({threshold} AS threshold,"
-        f" count_if(is_positive AND predicted > {threshold}) AS true_pos,"
-        f" count_if(NOT is_positive AND predicted > {threshold}) AS false_pos,"
-        " count_if(is_positive) AS positives, count_if(NOT is_positive) AS negatives)"
+    sweep = row_each(
+        {
+            "threshold": threshold,
+            "true_pos": f"count_if(is_positive AND predicted > {threshold})",
+            "false_pos": f"count_if(NOT is_positive AND predicted > {threshold})",
+            "positives": "count_if(is_positive)",
+            "negatives": "count_if(NOT is_positive)",
+        }
         for threshold in map(number, thresholds)
     )
     cheapest_first = Window.partitionBy(model).orderBy("cost", F.desc("threshold"))
     return (
         pairs.withColumn("is_positive", F.expr(f"observed > {number(positive_above)}"))
         .groupBy(model)
-        .agg(F.expr(f"{sweep} AS sweep"))
-        .selectExpr(model, "inline(sweep)")
+        .agg(F.expr(sweep))
         .selectExpr(
             model,
             "threshold",

@@ -6,19 +6,19 @@ sample that one would plot. Inputs have the columns ``observed`` and ``predicted
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.scores import score
 from slopewise.execution import checkpoint, local_table, measure
 from slopewise.functions.numeric import equal_width_bin
-from slopewise.functions.sql_text import array, number
-from slopewise.models.moments import all_but_each, pooled
-from slopewise.operators.evaluation import score
+from slopewise.functions.sql_text import array, number, row_each
 from slopewise.operators.joins import look_up
-from slopewise.operators.moments import moments_by
+from slopewise.operators.moment_aggregation import moments_by
+from slopewise.operators.moments import all_but_each, pooled
 from slopewise.operators.ordering import first_rows
 from slopewise.operators.quantiles import quantiles
 from slopewise.operators.splits import SEED, Folds
@@ -31,10 +31,9 @@ def prediction_grid(pairs: DataFrame, model: str, n_bins: int = 20) -> DataFrame
 
     ``pairs`` is read twice.
     """
-    ranged = _with_range(pairs, model, "least(observed, predicted)", "greatest(observed, predicted)")
-    bins = {
-        f"{axis}_bin": equal_width_bin(axis, "lo", "hi", n_bins) for axis in ("observed", "predicted")
-    }
+    axes = ["observed", "predicted"]
+    ranged = _with_range(pairs, model, axes)
+    bins = {f"{axis}_bin": equal_width_bin(axis, "lo", "hi", n_bins) for axis in axes}
     cells = score(ranged.withColumns(bins), [model, *bins, "lo", "hi"], ["mae"], "n_pairs")
     return cells.select(model, *bins, "n_pairs", "mae", "lo", "hi")
 
@@ -44,13 +43,15 @@ def residual_bands(pairs: DataFrame, model: str, n_bands: int = 10) -> DataFrame
 
     ``pairs`` is read twice.
     """
-    ranged = _with_range(pairs, model, "predicted", "predicted")
+    ranged = _with_range(pairs, model, ["predicted"])
     banded = ranged.withColumn("band", equal_width_bin("predicted", "lo", "hi", n_bands))
     return score(banded, [model, "band"], ["bias", "spread", "mae"], "n_pairs")
 
 
-def _with_range(pairs: DataFrame, model: str, low: str, high: str) -> DataFrame:
-    ranges = pairs.groupBy(model).agg(F.expr(f"min({low}) AS lo"), F.expr(f"max({high}) AS hi"))
+def _with_range(pairs: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``lo`` and ``hi``, each model's extremes over the columns taken together."""
+    lows, highs = F.array(*map(F.min, columns)), F.array(*map(F.max, columns))
+    ranges = pairs.groupBy(model).agg(F.array_min(lows).alias("lo"), F.array_max(highs).alias("hi"))
     return look_up(pairs, measure(ranges), [model], "inner")
 
 
@@ -72,16 +73,17 @@ def error_quantiles(pairs: DataFrame, model: str, rank_error: float = 0.0005) ->
     error = "abs(observed - predicted)"
     probabilities = array(map(number, ERROR_QUANTILES.values()))
     sketch = f"percentile_approx({error}, {probabilities}, {round(1 / rank_error)})"
-    sketched = [F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(ERROR_QUANTILES)]
+    sketched = [F.expr(f"{sketch}[{i}] AS {name}") for i, name in enumerate(ERROR_QUANTILES)]
     return score(pairs, [model], [*sketched, "worst_error"], "n_pairs")
 
 
 def sample_pairs(pairs: DataFrame, model: str, key: str, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of each model's pairs: those whose keys hash lowest. Numbered by key."""
     drawn = pairs.withColumn("_draw", F.xxhash64(F.lit(seed), model, key))
+    sample_no = F.row_number().over(Window.partitionBy(model).orderBy(key))
     return first_rows(drawn, "_place", ["_draw", key], [model], size).select(
         model,
-        F.row_number().over(Window.partitionBy(model).orderBy(key)).cast("bigint").alias("sample_no"),
+        sample_no.cast("bigint").alias("sample_no"),
         key,
         "observed",
         "predicted",
@@ -89,7 +91,9 @@ def sample_pairs(pairs: DataFrame, model: str, key: str, size: int, seed: int =
     )
 
 
-def with_intervals(scored: DataFrame, calibration: DataFrame, tails: tuple[float, float]) -> DataFrame:
+def with_intervals(
+    scored: DataFrame, calibration: DataFrame, tails: tuple[float, float]
+) -> DataFrame:
     """Widen each prediction by two exact quantiles of the residuals in ``calibration``."""
     errors = calibration.selectExpr("observed - predicted AS residual")
     lower, upper = quantiles(errors, ["residual"], tails)["residual"]
@@ -116,11 +120,16 @@ def head_to_head(pairs: DataFrame, model: str, key: str, group: str) -> DataFram
         .selectExpr(group, "entries.name AS lineup", "entries.error AS errors")
     )
     (n_slots,) = cases.selectExpr("greatest(max(size(lineup)), 2)").first()
-    duels = array(
-        f"struct(get(lineup, {a}) AS model_a, get(lineup, {b}) AS model_b, count(*) AS n,"
-        f" sum(get(errors, {a})) AS error_a, sum(get(errors, {b})) AS error_b,"
-        f" count_if(get(errors, {a}) < get(errors, {b})) AS wins_a,"
-        f" count_if(get(errors, {b}) < get(errors, {a})) AS wins_b)"
+    duels = row_each(
+        {
+            "model_a": f"get(lineup, {a})",
+            "model_b": f"get(lineup, {b})",
+            "n": "count(*)",
+            "error_a": f"sum(get(errors, {a}))",
+            "error_b": f"sum(get(errors, {b}))",
+            "wins_a": f"count_if(get(errors, {a}) < get(errors, {b}))",
+            "wins_b": f"count_if(get(errors, {b}) < get(errors, {a}))",
+        }
         for a, b in combinations(range(n_slots), 2)
     )
     totals = (
@@ -132,15 +141,14 @@ def head_to_head(pairs: DataFrame, model: str, key: str, group: str) -> DataFram
     )
     return (
         cases.groupBy(group, "lineup")
-        .agg(F.expr(f"{duels} AS duels"))
-        .selectExpr(group, "inline(duels)")
+        .agg(F.expr(duels))
         .where("model_b IS NOT NULL")
         .groupBy("model_a", "model_b", group)
         .agg(*map(F.expr, totals))
     )
 
 
-def fold_shifts(folds: Folds, columns: list[str]) -> DataFrame:
+def fold_shifts(folds: Folds, columns: Sequence[str]) -> DataFrame:
     """How far each fold's column means lie from the other folds', in overall deviations."""
     by_fold = moments_by(folds.rows, columns, folds.label)
     stds = pooled(by_fold.values()).std

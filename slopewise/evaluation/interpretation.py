@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slopewise.execution import local_table
 from slopewise.functions.numeric import is_finite
-from slopewise.functions.sql_text import array, number, quote, text
+from slopewise.functions.sql_text import array, number, quote, struct, text
 from slopewise.models.linear import LinearModel
 
 # A feature contributes if one standard deviation of it moves the prediction by more than this.
@@ -24,22 +25,34 @@ def ranks(values: Sequence[float], descending: bool = False) -> list[int]:
     return np.argsort(order).tolist()
 
 
-def feature_table(spark: SparkSession, features: Sequence[str], **columns: Sequence) -> DataFrame:
+def _per_feature(spark: SparkSession, features: Sequence[str], **columns: Sequence) -> DataFrame:
     """One row per feature. Columns named ``*_rank`` are whole numbers, the others doubles."""
     types = [f"{name} {'BIGINT' if name.endswith('_rank') else 'DOUBLE'}" for name in columns]
-    return local_table(spark, zip(features, *columns.values()), ", ".join(["feature STRING", *types]))
+    schema = ", ".join(["feature STRING", *types])
+    return local_table(spark, zip(features, *columns.values()), schema)
 
 
-def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
-    """Slopes per original unit, highest first."""
-    table = feature_table(spark, model["inputCols"], coefficient=model["slopes"])
-    return table.orderBy(F.desc("coefficient"))
+def coefficients(spark: SparkSession, model: LinearModel, **more: Sequence) -> DataFrame:
+    """Slopes per original unit, ranked by magnitude, with any ``more`` columns per feature.
+
+    Raw slopes mislead where units differ, so the ranking of standardized slopes is given too.
+    """
+    magnitudes = np.abs(model["slopes"]).tolist()
+    return _per_feature(
+        spark,
+        model["inputCols"],
+        coefficient=model["slopes"],
+        absolute_coefficient=magnitudes,
+        coefficient_rank=ranks(magnitudes, descending=True),
+        standardized_rank=ranks(np.abs(model.standardized_slopes()), descending=True),
+        **more,
+    )
 
 
 def standardized_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
     """Slopes per training standard deviation with the scaling behind them, lowest first."""
     slopes = model.standardized_slopes()
-    return feature_table(
+    return _per_feature(
         spark,
         model["inputCols"],
         train_mean=model["means"],
@@ -49,33 +62,16 @@ def standardized_coefficients(spark: SparkSession, model: LinearModel) -> DataFr
     ).orderBy("coefficient_rank")
 
 
-def extreme_coefficients(model: LinearModel) -> dict[str, str | float]:
-    """The features with the highest and the lowest standardized slope, and those slopes."""
-    features, slopes = model["inputCols"], model.standardized_slopes()
-    return {
-        "strongest_positive": features[int(np.argmax(slopes))],
-        "highest_coefficient": max(slopes),
-        "strongest_negative": features[int(np.argmin(slopes))],
-        "lowest_coefficient": min(slopes),
-    }
+def extreme_coefficients(model: LinearModel) -> tuple[tuple[str, float], tuple[str, float]]:
+    """The highest and the lowest standardized slope, each after the name of its feature."""
+    named = list(zip(model["inputCols"], model.standardized_slopes()))
+    return max(named, key=itemgetter(1)), min(named, key=itemgetter(1))
 
 
 def influence(spark: SparkSession, model: LinearModel, importances: Sequence[float]) -> DataFrame:
-    """A linear model's and a tree's rankings of the same features, side by side.
-
-    Raw slopes mislead where units differ, so the ranking of standardized slopes is given too.
-    """
-    magnitudes = np.abs(model["slopes"]).tolist()
-    return feature_table(
-        spark,
-        model["inputCols"],
-        coefficient=model["slopes"],
-        absolute_coefficient=magnitudes,
-        coefficient_rank=ranks(magnitudes, descending=True),
-        standardized_rank=ranks(np.abs(model.standardized_slopes()), descending=True),
-        importance=importances,
-        importance_rank=ranks(importances, descending=True),
-    )
+    """A linear model's and a tree's rankings of the same features, side by side."""
+    places = ranks(importances, descending=True)
+    return coefficients(spark, model, importance=importances, importance_rank=places)
 
 
 def slope_stability(spark: SparkSession, models: Iterable[LinearModel]) -> DataFrame:
@@ -102,7 +98,8 @@ def review_claims(spark: SparkSession, model: LinearModel, target: str) -> DataF
     rows = []
     for feature, slope, effect in fitted:
         direction = ("higher" if slope > 0 else "lower") if abs(effect) > MIN_EFFECT else None
-        for strength, (verdict, claim, reason) in _claims(feature, target, effect, direction).items():
+        claims = _claims(feature, target, effect, direction)
+        for strength, (verdict, claim, reason) in claims.items():
             rows.append((feature, strength, verdict, slope, direction, claim, reason))
     return local_table(
         spark,
@@ -115,6 +112,7 @@ def review_claims(spark: SparkSession, model: LinearModel, target: str) -> DataF
 def _claims(
     feature: str, target: str, effect: float, direction: str | None
 ) -> dict[str, tuple[str, str, str]]:
+    """Verdict, claim and reason by strength. ``direction`` is None if the feature has no effect."""
     measured = f"One standard deviation of {feature} moves the prediction by {effect:+.3g}."
     return {
         "descriptive": (
@@ -158,7 +156,7 @@ def strongest_contributions(
         for name, slope, mean in zip(features, model["slopes"], model["means"])
     ]
     entries = array(
-        f"struct(-abs({move}) AS order, {position} AS position, {move} AS move)"
+        struct({"order": f"-abs({move})", "position": str(position), "move": move})
         for position, move in enumerate(moves)
     )
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.metrics import DEFAULT_SCORES
-from slopewise.functions.sql_text import quote, text
+from slopewise.functions.sql_text import quote, row_each, text
 
 HIGHER_IS_BETTER = ("r2",)
 
@@ -24,10 +24,15 @@ _STATISTICS = {
 }
 
 
-def to_long(scores: DataFrame, metrics: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Lay score columns out as ``metric, value`` rows; ``metrics`` maps a column to its label."""
-    pairs = ", ".join(f"{text(label)}, {quote(name)}" for name, label in metrics.items())
-    return scores.selectExpr(f"stack({len(metrics)}, {pairs}) AS (metric, value)", *keep)
+def to_long(
+    scores: DataFrame,
+    metrics: Sequence[str] | Mapping[str, str] = DEFAULT_SCORES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Lay score columns out as ``metric, value`` rows; a mapping gives each column a new label."""
+    labels = metrics if isinstance(metrics, Mapping) else {name: name for name in metrics}
+    rows = row_each({"metric": text(label), "value": quote(name)} for name, label in labels.items())
+    return scores.selectExpr(rows, *keep)
 
 
 def summarise(scores: DataFrame, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
@@ -37,26 +42,21 @@ def summarise(scores: DataFrame, metrics: Sequence[str] = DEFAULT_SCORES) -> Dat
         F.expr(f"if(count(value) = count(*), {function}(value), NULL) AS {name}")
         for name, function in statistics.items()
     )
-    long = to_long(scores, {name: name for name in metrics})
-    return long.groupBy("metric").agg(*summary).orderBy("metric")
+    return to_long(scores, metrics).groupBy("metric").agg(*summary).orderBy("metric")
 
 
 def distribution(scores: DataFrame, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles as rows, with a column per metric."""
-    rows = (
-        F.expr(
-            f"struct({text(label)} AS statistic, "
-            + ", ".join(f"{template.format(quote(name))} AS {quote(name)}" for name in metrics)
-            + ")"
-        )
+    rows = row_each(
+        {"statistic": text(label), **{name: template.format(quote(name)) for name in metrics}}
         for label, template in _STATISTICS.items()
     )
-    return scores.agg(F.array(*rows).alias("statistics")).selectExpr("inline(statistics)")
+    return scores.selectExpr(rows)
 
 
 def stability(scores: DataFrame, label: str, metrics: Sequence[str] = DEFAULT_SCORES) -> DataFrame:
     """Each split's distance from the metric's mean, and which split is worst (ties: the first)."""
-    long = to_long(scores, {name: name for name in metrics}, [label]).where("value IS NOT NULL")
+    long = to_long(scores, metrics, [label]).where("value IS NOT NULL")
     metric = Window.partitionBy("metric")
     value = F.col("value")
     merit = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), value).otherwise(-value)

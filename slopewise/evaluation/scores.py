@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import concurrently, local_table, settled
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores, score_columns
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.models.linear import LinearModel, LinearRegression, joined_prediction
-from slopewise.models.moments import Moments
-from slopewise.operators.moments import moments_by
+from slopewise.operators.moment_aggregation import moments_by
 from slopewise.operators.splits import Resampling, Split
 
 
@@ -32,17 +32,6 @@ def predictions(model: Transformer, rows: DataFrame, target: str) -> DataFrame:
     )
 
 
-def residuals(scored: DataFrame, key: str) -> DataFrame:
-    """Each row's error: positive where the model is too low."""
-    return scored.selectExpr(
-        quote(key),
-        "observed",
-        "predicted",
-        "observed - predicted AS residual",
-        "abs(observed - predicted) AS absolute_residual",
-    )
-
-
 def score(
     scored: DataFrame,
     by: Sequence[str] = (),
@@ -100,15 +89,10 @@ def score_joined(
     return score(joined.withColumns({"observed": observed, "predicted": predicted}), by, scores)
 
 
-def training_moments(resampling: Resampling, columns: Sequence[str]) -> dict[int, Moments]:
-    """The moments of every split's training side, from one scan."""
-    rows, sides = resampling.training_parts()
-    return moments_by(rows, columns, resampling.label, sides)
-
-
 def fit_each(estimator: LinearRegression, resampling: Resampling) -> dict[int, LinearModel]:
-    """One model per split, each fitted on that split's training side only."""
-    moments = training_moments(resampling, estimator.columns)
+    """One model per split, each fitted on that split's training side only, from one scan."""
+    rows, sides = resampling.training_parts()
+    moments = moments_by(rows, estimator.columns, resampling.label, sides)
     return {split: estimator.fit_moments(side) for split, side in moments.items()}
 
 
@@ -129,8 +113,13 @@ def evaluate_holdout(
     estimator: Estimator, split: Split, target: str, scores: Scores = DEFAULT_SCORES
 ) -> DataFrame:
     """Fit on the training side and return one row: ``train_rows``, ``test_rows`` and the scores."""
-    model = estimator.fit(split.train)
-    train_rows = model["trainRows"] if isinstance(model, LinearModel) else split.train.count()
+    if isinstance(estimator, LinearRegression):
+        model = estimator.fit(split.train)
+        train_rows = model["trainRows"]
+    elif train_rows := split.train.count():
+        model = estimator.fit(split.train)
+    else:
+        raise NotEnoughRowsError("There are no training rows to fit a model on.")
     tested = score(predictions(model, split.test, target), scores=scores)
     return tested.selectExpr(f"{number(train_rows)} AS train_rows", "*")
 

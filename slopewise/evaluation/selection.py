@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.scores import score, score_by_label, score_variants
+from slopewise.evaluation.study import Study
 from slopewise.execution import concurrently, local_table
 from slopewise.functions.sql_text import quote
 from slopewise.models.linear import LinearModel
-from slopewise.models.moments import all_but_each, pooled
-from slopewise.operators.evaluation import score, score_by_label, score_variants
-from slopewise.operators.moments import moments_by
+from slopewise.operators.moment_aggregation import moments_by
+from slopewise.operators.moments import all_but_each, pooled
 from slopewise.operators.splits import contiguous_folds
-from slopewise.operators.study import Study
 
 # Errors within this relative distance of the lowest count as equally good.
 TIE_TOLERANCE = 1e-9
@@ -86,7 +86,8 @@ def search_alpha(study: Study, alphas: Sequence[float]) -> DataFrame:
         for fold, others in zip(by_fold, all_but_each(list(by_fold.values())))
         for alpha, ridge in ridges.items()
     }
-    scores = score_by_label(folds.rows, models, "fold BIGINT, alpha DOUBLE", study.linear(), ["mae"])
+    labels = "fold BIGINT, alpha DOUBLE"
+    scores = score_by_label(folds.rows, models, labels, study.linear(), ["mae"])
     cv_mae = dict(scores.groupBy("alpha").avg("mae").collect())
 
     chosen = max(_near_lowest(cv_mae))

@@ -9,16 +9,18 @@ from typing import Any
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from slopewise.evaluation.scores import evaluate, evaluate_holdout, predictions
 from slopewise.execution import concurrently, settled
-from slopewise.functions.metrics import Scores
+from slopewise.features.roles import Roles
+from slopewise.features.scaling import StandardScaler, StandardScalerModel
+from slopewise.functions.metrics import DEFAULT_SCORES, Scores
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.models.moments import Moments
 from slopewise.models.tree import RegressionTree, TreeModel
 from slopewise.operators import splits
-from slopewise.operators.evaluation import evaluate, evaluate_holdout, predictions
-from slopewise.operators.moments import centred_moments, from_power_sums, power_sums
-from slopewise.operators.roles import Roles
+from slopewise.operators.moment_aggregation import centred_moments, from_power_sums, power_sums
+from slopewise.operators.moments import Moments
 
 
 class Study:
@@ -33,16 +35,16 @@ class Study:
         n_folds: int = splits.N_FOLDS,
     ):
         self.spark = table.sparkSession
-        self._table = table
         self.rows = roles.complete_rows(table)
         self.roles = roles
         self.seed = seed
         self.test_size = test_size
         self.n_folds = n_folds
+        self._table = table
 
     @cached_property
     def holdout(self) -> splits.Split:
-        """One scan finds the cut and sums up the training side."""
+        """The scan that finds the cut also sums up the training side."""
         sums = power_sums(self.rows, self.roles.measures)
         return splits.exact_split(
             self.rows, self.roles.key, self.seed, self.test_size, self._table_rows, sums
@@ -52,22 +54,22 @@ class Study:
     def folds(self) -> splits.Folds:
         return splits.contiguous_folds(self.rows, self.roles.key, self.n_folds)
 
-    def repeats(self, seeds: Sequence[int] = splits.SEEDS) -> AbstractContextManager:
+    def repeats(
+        self, seeds: Sequence[int] = splits.SEEDS
+    ) -> AbstractContextManager[splits.RepeatedSplits]:
         """Splits for many seeds, for use in a ``with`` block."""
-        return splits.repeated_splits(self.rows, self.roles.key, seeds, self.test_size, self._table_rows)
+        return splits.repeated_splits(
+            self.rows, self.roles.key, seeds, self.test_size, self._table_rows
+        )
 
     @cached_property
     def training_moments(self) -> Moments:
+        """The moments of the features and the target on the holdout's training side."""
         summed = from_power_sums(self.holdout.train_sums)
         if summed is not None and summed.count:
             return summed
         return centred_moments(self.holdout.train, self.roles.measures)
 
-    @cached_property
-    def _table_rows(self) -> int:
-        """Bounds the number of complete rows; Parquet answers it from its footers."""
-        return self._table.count()
-
     def linear(self, features: Sequence[str] | None = None, **settings: Any) -> LinearRegression:
         """An unfitted linear model of the target, on all features or the given ones."""
         inputs = list(self.roles.features if features is None else features)
@@ -76,13 +78,19 @@ class Study:
     def fit_linear(self, features: Sequence[str] | None = None, **settings: Any) -> LinearModel:
         """Fit on the holdout's training side. Only the first such fit reads the table."""
         estimator = self.linear(features, **settings)
-        positions = [self.roles.measures.index(name) for name in estimator.columns]
-        return estimator.fit_moments(self.training_moments.select(positions))
+        return estimator.fit_moments(self._training_moments_of(estimator.columns))
+
+    def fit_scaler(self) -> StandardScalerModel:
+        """Learn the features' scaling from the holdout's training side."""
+        features = list(self.roles.features)
+        return StandardScaler(inputCols=features).fit_moments(self._training_moments_of(features))
 
     def fit_tree(self, **settings: Any) -> TreeModel:
         """Grow a regression tree on the holdout's training side."""
-        columns = {"inputCols": list(self.roles.features), "labelCol": self.roles.target}
-        return RegressionTree(**columns, **{"seed": self.seed, **settings}).fit(self.holdout.train)
+        settings.setdefault("seed", self.seed)
+        features, target = list(self.roles.features), self.roles.target
+        estimator = RegressionTree(inputCols=features, labelCol=target, **settings)
+        return estimator.fit(self.holdout.train)
 
     def tested(self, model: Transformer) -> DataFrame:
         """The holdout's test rows with ``observed`` and ``predicted``."""
@@ -97,7 +105,12 @@ class Study:
         with self.repeats() as repeats:
             return evaluate(self.linear(**settings), repeats, self.roles.target)
 
-    def evaluate(self, estimator: Estimator, scores: Scores, seeds: Sequence[int]) -> DataFrame:
+    def all_scores(
+        self,
+        estimator: Estimator,
+        scores: Scores = DEFAULT_SCORES,
+        seeds: Sequence[int] = splits.SEEDS,
+    ) -> DataFrame:
         """Any estimator's scores per ``method`` (holdout, repeated_split, fold) and ``split``."""
         target = self.roles.target
 
@@ -109,10 +122,21 @@ class Study:
             with self.repeats(seeds) as repeats:
                 return evaluate(estimator, repeats, target, scores)
 
-        methods = {
-            "holdout": on_holdout,
-            "repeated_split": on_repeats,
-            "fold": lambda: evaluate(estimator, self.folds, target, scores),
-        }
-        results = zip(methods, concurrently(self.spark, methods.values()))
-        return reduce(DataFrame.union, (t.selectExpr(f"'{name}' AS method", "*") for name, t in results))
+        def on_folds() -> DataFrame:
+            return evaluate(estimator, self.folds, target, scores)
+
+        methods = {"holdout": on_holdout, "repeated_split": on_repeats, "fold": on_folds}
+        tables = concurrently(self.spark, methods.values())
+        labelled = (
+            table.select(F.lit(method).alias("method"), "*")
+            for method, table in zip(methods, tables)
+        )
+        return reduce(DataFrame.union, labelled)
+
+    def _training_moments_of(self, columns: Sequence[str]) -> Moments:
+        return self.training_moments.select([self.roles.measures.index(name) for name in columns])
+
+    @cached_property
+    def _table_rows(self) -> int:
+        """Bounds the number of complete rows; Parquet answers it without reading a column."""
+        return self._table.count()

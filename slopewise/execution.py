@@ -22,10 +22,10 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
+# What a cell is taken to need in a broadcast table, besides its text.
+CELL_BYTES = 16
 MAX_CONCURRENT_ACTIONS = 8
 
-_CELL_BYTES = 16
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, made ready for ``DataFrame.checkpoint``.
@@ -60,7 +60,7 @@ class Measured:
     @classmethod
     def of_numbers(cls, table: DataFrame, n_rows: int) -> Measured:
         """For a table of fixed-width columns whose row count is already known."""
-        return cls(table, n_rows, n_rows * len(table.columns) * _CELL_BYTES)
+        return cls(table, n_rows, n_rows * len(table.columns) * CELL_BYTES)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -77,8 +77,8 @@ def measure(table: DataFrame) -> Measured:
 
 def _bytes_of(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
-        return f"{_CELL_BYTES}L"
-    return f"{_CELL_BYTES}L + coalesce(octet_length(string({quote(field.name)})), 0)"
+        return f"{CELL_BYTES}L"
+    return f"{CELL_BYTES}L + coalesce(octet_length(string({quote(field.name)})), 0)"
 
 
 @contextmanager

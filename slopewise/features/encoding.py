@@ -16,26 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import TooManyLevelsError
-from slopewise.execution import Measured, checkpoint
-from slopewise.functions.sql_text import array, quote, text
-from slopewise.models.stage import Stage, param
+from slopewise.execution import CELL_BYTES, Measured, checkpoint
+from slopewise.functions.sql_text import quote, text
+from slopewise.ml_stage import Stage, param
 from slopewise.operators.joins import look_up
+from slopewise.operators.levels import level_sql, stacked_levels
 from slopewise.operators.ordering import with_position
 from slopewise.sources.tables import require_columns
 
 
-def level_sql(name: str) -> str:
-    """The column as text, null where it is empty."""
-    return f"nullif(string({quote(name)}), '')"
-
-
-def stacked_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row ``position, level`` for each cell of the columns that holds a level."""
-    require_columns(table, columns)
-    cells = table.selectExpr(f"posexplode({array(map(level_sql, columns))}) AS (position, level)")
-    return cells.where("level IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The levels of one column, numbered from 0."""
@@ -47,7 +36,8 @@ class Vocabulary:
     def learn(cls, table: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
         """The vocabularies of several columns, from one scan."""
         levels = checkpoint(stacked_levels(table, columns).distinct())
-        sizes = levels.groupBy("position").agg(F.count("*"), F.expr("sum(32 + octet_length(level))"))
+        level_bytes = F.octet_length("level") + 2 * CELL_BYTES
+        sizes = levels.groupBy("position").agg(F.count("*"), F.sum(level_bytes))
         size_of = {position: size for position, *size in sizes.collect()}
         vocabularies = []
         for position, column in enumerate(columns):
@@ -65,7 +55,8 @@ class Vocabulary:
     def with_code(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's code; null for a missing or unseen value."""
         keyed = rows.withColumn("_level", F.expr(level_sql(self.column)))
-        return look_up(keyed, self.codes, ["_level"]).drop("_level").withColumnRenamed("_code", name)
+        coded = look_up(keyed, self.codes, ["_level"])
+        return coded.drop("_level").withColumnRenamed("_code", name)
 
     def flags(self, code: str) -> Column:
         """The indicators for a code, spelt as one digit per level."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.numeric import count_missing, finite_sql
 from slopewise.functions.sql_text import array, number
-from slopewise.models.stage import Stage, param
+from slopewise.ml_stage import Stage, param
 from slopewise.operators.quantiles import order_statistics_of_subsets, quantile_ranks, quantiles
 from slopewise.operators.splits import Folds, Split
 from slopewise.sources.tables import require_columns
@@ -87,6 +87,7 @@ class ImputedFolds(Folds):
 
 def _fill(rows: DataFrame, fills: dict[str, str], counted: Sequence[str]) -> DataFrame:
     filled = {
-        name: F.expr(f"coalesce(double({finite_sql(name)}), {fill})") for name, fill in fills.items()
+        name: F.expr(f"coalesce(double({finite_sql(name)}), {fill})")
+        for name, fill in fills.items()
     }
     return rows.withColumn(FILL_COUNT, count_missing(counted)).withColumns(filled)

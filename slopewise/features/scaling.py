@@ -11,9 +11,11 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.errors import NotEnoughRowsError
 from slopewise.functions.numeric import finite_sql
 from slopewise.functions.sql_text import number
-from slopewise.models.stage import Stage, param
+from slopewise.ml_stage import Stage, param
+from slopewise.operators.moments import Moments
 from slopewise.sources.tables import require_columns
 
 
@@ -33,6 +35,13 @@ class StandardScaler(Stage, Estimator, HasInputCols):
         means, stds = map(list, zip(*learned))
         return StandardScalerModel(inputCols=self["inputCols"], means=means, stds=stds)
 
+    def fit_moments(self, moments: Moments) -> StandardScalerModel:
+        """Fit without touching the rows again, from the moments of the input columns."""
+        if not moments.count:
+            raise NotEnoughRowsError("There are no training rows to learn a scaling from.")
+        means, stds = moments.mean.tolist(), moments.std.tolist()
+        return StandardScalerModel(inputCols=self["inputCols"], means=means, stds=stds)
+
 
 class StandardScalerModel(Stage, Model, HasInputCols):
     """Adds ``<column>_scaled``. Missing stays null; a constant column is only centred."""

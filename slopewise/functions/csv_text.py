@@ -56,7 +56,12 @@ def is_bigint(cell: Column) -> Column:
     return cell.rlike(_WHOLE) & cell.try_cast("bigint").isNotNull()
 
 
+def decimal_number(cell: Column) -> Column:
+    """The decimal number that a cell holds, ignoring outer spaces; otherwise null."""
+    return F.when(is_decimal(F.trim(cell)), cell.try_cast("double"))
+
+
 def finite_number(cell: Column) -> Column:
-    """The finite decimal number that a cell holds, ignoring outer spaces; otherwise null."""
-    value = F.when(is_decimal(F.trim(cell)), cell.try_cast("double"))
+    """Like :func:`decimal_number`, but also null where the number is too large for a double."""
+    value = decimal_number(cell)
     return F.when(F.abs(value) < float("inf"), value)

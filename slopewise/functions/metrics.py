@@ -35,7 +35,7 @@ Scores = Sequence[str | Column]
 
 
 def score_columns(scores: Scores = DEFAULT_SCORES) -> list[Column]:
-    """The aggregates for names from :data:`SCORES`. One's own, given with an alias, pass through."""
+    """The aggregates for names from :data:`SCORES`. Aliased columns pass through."""
     unknown = [name for name in scores if isinstance(name, str) and name not in SCORES]
     if unknown:
         raise ValueError(f"Unknown scores {unknown}; choose from {sorted(SCORES)}.")

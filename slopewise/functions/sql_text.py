@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 
@@ -37,3 +37,16 @@ def text(value: str) -> str:
 
 def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
+
+
+def struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {quote(name)}' for name, value in fields.items())})"
+
+
+def row_each(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator of one row per mapping from column name to expression.
+
+    With aggregates as the expressions, it summarises many columns in one wide aggregation and
+    only then lays the results out as rows, so the input is never multiplied.
+    """
+    return f"inline({array(map(struct, rows))})"

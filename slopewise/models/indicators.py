@@ -12,21 +12,23 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import checkpoint, local_table
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.models.least_squares import solution_space
-from slopewise.models.moments import Moments
 from slopewise.models.sparse_system import solve_sparse
-from slopewise.operators.encoding import level_sql
-from slopewise.operators.moments import moments_of, moments_table
+from slopewise.operators.levels import level_sql
+from slopewise.operators.moment_aggregation import moments_of, moments_table
+from slopewise.operators.moments import Moments
 
 # With up to this many levels in the smaller category, ridge regression is solved directly.
 MAX_DENSE_LEVELS = 512
 
+_LEVEL_SCHEMA = "category STRING, level STRING, n_rows BIGINT, coefficient DOUBLE"
+
 
 @dataclass(frozen=True)
 class IndicatorFit:
@@ -38,9 +40,12 @@ class IndicatorFit:
 
     def terms(self) -> DataFrame:
         """All coefficients as ``term, coefficient``; a level's term is ``<category>_<level>``."""
-        fixed = [("intercept", self.intercept), *self.slopes.items()]
-        named = self.levels.selectExpr("category || '_' || level AS term", "coefficient")
-        return named.union(local_table(named.sparkSession, fixed, "term STRING, coefficient DOUBLE"))
+        fixed = local_table(
+            self.levels.sparkSession,
+            [("intercept", self.intercept), *self.slopes.items()],
+            "term STRING, coefficient DOUBLE",
+        )
+        return fixed.union(self.levels.selectExpr("category || '_' || level", "coefficient"))
 
 
 def fit_least_squares(
@@ -62,20 +67,21 @@ def fit_least_squares(
     if not n_rows:
         raise NotEnoughRowsError("There are no complete rows to fit a model on.")
 
-    slopes, free = solution_space(Moments.from_flat(n_rows, centre, within))
     # Along a free direction the levels make up for the slopes, so both count towards the norm.
-    between = np.reshape(between, (len(columns), -1))
-    norm = np.eye(len(numeric)) + between[:-1, :-1]
-    slopes += free @ np.linalg.solve(free.T @ norm @ free, free.T @ (between[-1, :-1] - norm @ slopes))
+    slopes, free = solution_space(Moments.from_flat(n_rows, centre, within))
+    between = np.reshape(between, (len(columns), len(columns)))
+    curvature = np.eye(len(numeric)) + between[:-1, :-1]
+    downhill = between[-1, :-1] - curvature @ slopes
+    slopes += free @ np.linalg.solve(free.T @ curvature @ free, free.T @ downhill)
 
     weights = np.append(-slopes, 1.0)
     intercept = float(weights @ centre)
-    offset = " + ".join(f"{number(weight)} * mean[{i}]" for i, weight in enumerate(weights))
+    own_intercept = " + ".join(f"{number(weight)} * mean[{i}]" for i, weight in enumerate(weights))
     levels = by_level.selectExpr(
         f"{text(category)} AS category",
         "string(key) AS level",
         "n_rows",
-        f"{offset} - {number(intercept)} AS coefficient",
+        f"{own_intercept} - {number(intercept)} AS coefficient",
     )
     return IndicatorFit(intercept, dict(zip(numeric, slopes.tolist())), levels)
 
@@ -91,90 +97,101 @@ def fit_ridge(
     """
     if alpha <= 0:
         raise ValueError("alpha must be positive.")
-    values = ["1D", *(f"double({quote(name)})" for name in [*numeric, target])]
-    # gram[i][j] sums the products of values i and j, so gram[0] holds the count and plain sums.
-    gram = array(array(f"sum({a} * {b})" for b in values) for a in values[:-1])
-    cells = checkpoint(
-        rows.groupBy(F.expr(f"{level_sql(few)} AS few"), F.expr(f"{level_sql(many)} AS many")).agg(
-            F.expr(f"{gram} AS gram")
-        )
-    )
-    design = _Design(cells, len(values) - 1, few, many, alpha)
-    margins = design.totals_by("few").limit(MAX_DENSE_LEVELS + 1).collect()
+    problem = _RidgeProblem(rows, [*numeric, target], few, many, alpha)
+    margins = problem.totals_by_few().limit(MAX_DENSE_LEVELS + 1).collect()
     if not margins:
         raise NotEnoughRowsError("There are no complete rows to fit a model on.")
-    fixed, levels = design.eliminate(margins) if len(margins) <= MAX_DENSE_LEVELS else design.iterate()
-    return IndicatorFit(fixed[0], dict(zip(numeric, fixed[1:])), levels)
+    if len(margins) <= MAX_DENSE_LEVELS:
+        (intercept, *slopes), levels = problem.solve_directly(margins)
+    else:
+        (intercept, *slopes), levels = problem.solve_iteratively()
+    return IndicatorFit(intercept, dict(zip(numeric, slopes)), levels)
 
 
-@dataclass(frozen=True)
-class _Design:
-    """Ridge regression's sums per occupied pair of levels. The fixed terms start with the intercept."""
+class _RidgeProblem:
+    """The rows reduced to one *cell* per occupied pair of levels.
+
+    The *fixed* terms are the intercept and the numeric columns. A cell's ``gram[i][j]`` sums the
+    products of fixed term i with fixed term j or, in the last place, with the target. So
+    ``gram[0]`` holds the cell's row count and its plain sums.
+    """
 
-    cells: DataFrame
-    n_fixed: int
-    few: str
-    many: str
-    alpha: float
+    def __init__(self, rows: DataFrame, measures: Sequence[str], few: str, many: str, alpha: float):
+        self.few, self.many, self.alpha, self.n_fixed = few, many, alpha, len(measures)
+        values = ["1D", *(f"double({quote(name)})" for name in measures)]
+        gram = array(array(f"sum({a} * {b})" for b in values) for a in values[:-1])
+        pair = F.expr(f"{level_sql(few)} AS few"), F.expr(f"{level_sql(many)} AS many")
+        self.cells = checkpoint(rows.groupBy(*pair).agg(F.expr(f"{gram} AS gram")))
 
-    def totals_by(self, *keys: str) -> DataFrame:
+    def totals_by_few(self) -> DataFrame:
         rows, columns = range(self.n_fixed), range(self.n_fixed + 1)
         gram = array(array(f"sum(gram[{i}][{j}])" for j in columns) for i in rows)
-        return self.cells.groupBy(*keys).agg(F.expr(f"{gram} AS gram"))
+        return self.cells.groupBy("few").agg(F.expr(f"{gram} AS gram"))
 
-    def eliminate(self, margins: list) -> tuple[list[float], DataFrame]:
-        """Solve the Schur complement for the unknowns: the levels of ``few``, then the fixed terms."""
-        sums = {level: np.array(gram[0]) for level, gram in margins if level is not None}
-        crossed = np.reshape(list(sums.values()), (len(sums), self.n_fixed + 1))
+    def solve_directly(self, margins: Sequence[Row]) -> tuple[list[float], DataFrame]:
+        """Solve the Schur complement, whose unknowns are ``few``'s levels and the fixed terms."""
+        sums = {level: gram[0] for level, gram in margins if level is not None}
+        by_level = np.reshape(list(sums.values()), (len(sums), self.n_fixed + 1))
         overall = np.sum([gram for _, gram in margins], axis=0)
-        equations = np.block([[np.diag(crossed[:, 0]), crossed], [crossed[:, :-1].T, overall]])
+        equations = np.block([[np.diag(by_level[:, 0]), by_level], [by_level[:, :-1].T, overall]])
 
         profiles = checkpoint(self._profiles(list(sums)))
-        shrink = f"(n_rows + {number(self.alpha)})"
-        scaled = profiles.selectExpr(f"transform(profile, part -> part / sqrt({shrink})) AS scaled")
-        taken = moments_of(scaled, ["scaled"])
-        if taken.count:
-            equations -= (taken.scatter + taken.count * np.outer(taken.mean, taken.mean))[:-1]
-        penalty = self.alpha * (np.arange(len(equations)) != len(sums))
-        solution = np.linalg.solve(equations[:, :-1] + np.diag(penalty), equations[:, -1]).tolist()
-
-        weights = array(map(number, [*np.negative(solution), 1.0]))
-        unexplained = f"aggregate(zip_with(profile, {weights}, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        eliminated = profiles.selectExpr(
-            f"{text(self.many)} AS category",
-            "many AS level",
-            "n_rows",
-            f"{unexplained} / {shrink} AS coefficient",
+        equations -= self._absorbed_by_many(profiles)
+        is_penalised = np.arange(len(equations)) != len(sums)
+        matrix, goals = equations[:, :-1] + np.diag(self.alpha * is_penalised), equations[:, -1]
+        solution = np.linalg.solve(matrix, goals).tolist()
+
+        of_few = [
+            (self.few, level, int(sums[level][0]), coefficient)
+            for level, coefficient in zip(sums, solution)
+        ]
+        levels = self._substitute_back(profiles, solution).union(
+            local_table(profiles.sparkSession, of_few, _LEVEL_SCHEMA)
         )
-        dense = [(self.few, level, int(own[0]), b) for (level, own), b in zip(sums.items(), solution)]
-        solved = local_table(profiles.sparkSession, dense, eliminated.schema.toDDL())
-        return solution[len(sums) :], eliminated.union(solved)
+        return solution[len(sums) :], levels
 
-    def _profiles(self, levels: Sequence[str]) -> DataFrame:
+    def _profiles(self, few_levels: Sequence[str]) -> DataFrame:
         """Per level of ``many``: its rows in each level of ``few``, then its count and sums."""
+        entries = "collect_list(struct(few, gram[0][0])) FILTER (WHERE few IS NOT NULL)"
         sums = array(f"sum(gram[0][{j}])" for j in range(self.n_fixed + 1))
-        counts = "map_from_entries(collect_list(struct(few, gram[0][0])) FILTER (WHERE few IS NOT NULL))"
-        names = f"CAST({array(map(text, levels))} AS ARRAY<STRING>)"
+        names = f"CAST({array(map(text, few_levels))} AS ARRAY<STRING>)"
         return (
             self.cells.where("many IS NOT NULL")
             .groupBy("many")
-            .agg(F.expr(f"{counts} AS counts"), F.expr(f"{sums} AS sums"))
+            .agg(F.expr(f"map_from_entries({entries}) AS counts"), F.expr(f"{sums} AS sums"))
             .selectExpr(
                 "many",
                 "bigint(sums[0]) AS n_rows",
-                f"transform({names}, name -> if(map_contains_key(counts, name), counts[name], 0))"
-                " || sums AS profile",
+                f"sums[0] + {number(self.alpha)} AS diagonal",
+                f"transform({names}, name -> coalesce(counts[name], 0)) || sums AS profile",
             )
         )
 
-    def iterate(self) -> tuple[list[float], DataFrame]:
-        """Solve the normal equations as a sparse system with an unknown per term."""
-        fixed = [f"struct('' AS category, '{i}' AS level)" for i in range(self.n_fixed)]
-        few, many = (
-            f"struct({text(name)} AS category, {column} AS level)"
-            for name, column in ((self.few, "few"), (self.many, "many"))
+    @staticmethod
+    def _absorbed_by_many(profiles: DataFrame) -> np.ndarray | float:
+        """The sum of every profile's outer product with itself, each over its diagonal."""
+        scaled = profiles.selectExpr("transform(profile, part -> part / sqrt(diagonal)) AS scaled")
+        moments = moments_of(scaled, ["scaled"])
+        if not moments.count:
+            return 0.0
+        return (moments.scatter + moments.count * np.outer(moments.mean, moments.mean))[:-1]
+
+    def _substitute_back(self, profiles: DataFrame, solution: Sequence[float]) -> DataFrame:
+        weights = array(map(number, [*np.negative(solution), 1.0]))
+        parts = f"zip_with(profile, {weights}, (part, weight) -> part * weight)"
+        return profiles.selectExpr(
+            f"{text(self.many)} AS category",
+            "many AS level",
+            "n_rows",
+            f"aggregate({parts}, 0D, (total, part) -> total + part) / diagonal AS coefficient",
         )
-        # An indicator is 1 throughout a cell, so it shares the intercept's row of the cell's sums.
+
+    def solve_iteratively(self) -> tuple[list[float], DataFrame]:
+        """Solve the normal equations as a sparse system with one unknown per term."""
+        fixed = [f"struct('' AS category, '{i}' AS level)" for i in range(self.n_fixed)]
+        few = f"struct({text(self.few)} AS category, few AS level)"
+        many = f"struct({text(self.many)} AS category, many AS level)"
+        # An indicator is 1 throughout a cell, so it shares the intercept's place in the gram.
         terms = [*zip(fixed, range(self.n_fixed)), (few, 0), (many, 0)]
         products = array(
             f"struct({row} AS row, {column} AS column, gram[{i}][{j}] AS value,"
@@ -187,13 +204,12 @@ class _Design:
             .groupBy("row", "column")
             .agg(F.sum("value").alias("value"), F.sum("goal").alias("goal"))
         )
+        alpha = number(self.alpha)
         unknowns = entries.where("row = column").selectExpr(
-            "row", f"value + if(row = {fixed[0]}, 0, {number(self.alpha)}) AS diagonal", "goal"
+            "row", f"value + if(row = {fixed[0]}, 0, {alpha}) AS diagonal", "goal"
         )
         solved = solve_sparse(unknowns, entries.where("row != column")).selectExpr(
-            "row.*",
-            f"bigint(round(diagonal - {number(self.alpha)})) AS n_rows",
-            "solution AS coefficient",
+            "row.*", f"bigint(rint(diagonal - {alpha})) AS n_rows", "solution AS coefficient"
         )
         found = {row.level: row.coefficient for row in solved.where("category = ''").collect()}
         return [found[str(i)] for i in range(self.n_fixed)], solved.where("category != ''")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from slopewise.models.moments import Moments
+from slopewise.operators.moments import Moments
 
 # A direction of the correlation matrix with less variance than this counts as collinear.
 RANK_TOLERANCE = 1e-12

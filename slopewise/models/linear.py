@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from slopewise.errors import NotEnoughRowsError
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import number, quote
+from slopewise.ml_stage import Stage, param
 from slopewise.models import least_squares
-from slopewise.models.moments import Moments
-from slopewise.models.stage import Stage, param
-from slopewise.operators.moments import moments_of
+from slopewise.operators.moment_aggregation import moments_of
+from slopewise.operators.moments import Moments
 from slopewise.sources.tables import require_columns
 
 
@@ -60,7 +60,7 @@ class LinearRegression(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictio
 
 
 class LinearModel(Stage, Model, HasInputCols, HasPredictionCol):
-    """A fitted line. Features are matched by name; a row with a missing one is predicted as null."""
+    """A fitted line. Features are matched by name; a row with a missing one gets null."""
 
     intercept = param("intercept", "prediction where all features are zero")
     slopes = param("slopes", "change of the prediction per original unit of each feature")

@@ -25,8 +25,8 @@ from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import Measured, cached, checkpoint, shuffle_partitions
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import array, number, quote, quote_all, text
+from slopewise.ml_stage import Stage, StageWriter, param
 from slopewise.models import tree_branches, tree_trunk
-from slopewise.models.stage import Stage, StageWriter, param
 from slopewise.operators.arrow import to_matrix
 from slopewise.operators.joins import look_up
 from slopewise.sources import paths
@@ -35,7 +35,7 @@ from slopewise.sources.tables import require_columns
 # A branch holds at most between these numbers of feature values: more where there are plenty.
 MIN_BRANCH_VALUES = 1_000_000
 MAX_BRANCH_VALUES = 10_000_000
-MIN_BRANCHES = 16
+MIN_BRANCHES = 8
 LEVELS_PER_CHECKPOINT = 8
 SCORED_ROWS_PER_TASK = 500_000
 # Deeper than this, node numbers no longer fit 64 bits and the trunk names nodes by hashes.
@@ -102,7 +102,9 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         while largest > limit and (depth := len(trunk)) != self["maxDepth"]:
             is_open = F.expr(f"_size > {limit} AND _depth = {depth}")
             if depth and depth % LEVELS_PER_CHECKPOINT == 0:
-                rows = checkpoint(rows)
+                # With few nodes in each task, its histograms stay much smaller than its points.
+                portion = F.expr(f"pmod(xxhash64(_x), ceil(_size / {limit}))")
+                rows = checkpoint(rows.repartition("_node", portion))
                 finished.append(rows.where(~is_open))
                 rows = rows.where(is_open)
             level, largest = self._split_level(rows.where(is_open), edges)
@@ -154,7 +156,10 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
     def nodes(self) -> DataFrame:
         """The tree as rules. The root is node 1; node k sends ``feature <= threshold`` to 2k."""
         listed = self.branches.select("depth", F.inline(F.arrays_zip(*_RULE_COLUMNS)))
-        levels = (level.table.select(F.lit(d), *_RULE_COLUMNS) for d, level in enumerate(self.trunk))
+        levels = (
+            level.table.select(F.lit(depth), *_RULE_COLUMNS)
+            for depth, level in enumerate(self.trunk)
+        )
         return reduce(DataFrame.union, levels, listed).selectExpr(
             f"if(depth <= {MAX_NUMBERED_DEPTH}, node, NULL) AS node",
             "depth",
@@ -178,12 +183,12 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
         """Add a column per entry: the prediction of this tree cut off at that depth."""
         features = self["inputCols"]
         require_columns(dataset, features, "The table to score")
-        unknown = dict.fromkeys(depths, F.expr("double(NULL)"))
-        rows = dataset.withColumns({"_node": F.expr("1L"), "_x": F.expr(_vector(features)), **unknown})
+        at_root = {"_node": "1L", "_x": _vector(features), **dict.fromkeys(depths, "double(NULL)")}
+        rows = dataset.withColumns({name: F.expr(value) for name, value in at_root.items()})
         for depth, level in enumerate(self.trunk):
             ending_here = {name: "_mean_target" for name in depths if depths[name] == depth}
             rows = _descend(rows, level, depth, ending_here)
-        rules = self.branches.selectExpr("root _node", "depth", "mean_target", "feature", "threshold")
+        rules = self.branches.drop("node", "n_rows", "gain").withColumnRenamed("root", "_node")
         rows, rules, n_shares = _share_out(rows.drop("_x"), rules)
 
         def score_share(share: pa.Table, branch: pa.Table) -> pa.Table:
@@ -241,6 +246,9 @@ def _descend(rows: DataFrame, level: Measured, depth: int, changes: Mapping[str,
     ``changes`` are expressions to evaluate on the way. They can use ``_goes_right`` and the
     level's columns with an underscore in front, all null for a row that stays where it is.
     """
+    if not level.fits_broadcast:
+        # A large lookup reads its rows three times, which would compound from level to level.
+        rows = checkpoint(rows)
     splits = level.table.toDF(*(f"_{name}" for name in level.table.columns))
     if depth < MAX_NUMBERED_DEPTH:
         child = "2 * _node + if(_goes_right, 1, 0)"

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames, independent of where the tables are kept."""
+"""General operators on tables of any size, which know nothing of models."""

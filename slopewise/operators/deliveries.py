@@ -56,6 +56,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     def read_number(cell: Column) -> Column:
+        """Null for a missing cell and NaN for an unreadable one."""
         unreadable = F.when(~csv_text.is_missing(cell), float("nan"))
         return F.when(csv_text.is_decimal(cell), cell.cast("double")).otherwise(unreadable)
 
@@ -66,6 +67,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.exists(numbers, lambda value: F.abs(value) >= float("inf")), "bad_number")
         .otherwise("ok")
     )
+    typed = [
+        f"if(status = 'ok', numbers[{index}], NULL) AS {quote(name)}"
+        for index, name in enumerate(columns)
+    ]
     return (
         _with_cells(lines, layouts)
         .withColumn("numbers", F.when(_has_header_width(), F.transform(wanted, read_number)))
@@ -74,7 +79,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             "file_id",
             "line_no",
             "status",
-            *(f"if(status = 'ok', numbers[{i}], NULL) AS {quote(c)}" for i, c in enumerate(columns)),
+            *typed,
             "if(status = 'ok', NULL, line_text) AS line_text",
         )
     )

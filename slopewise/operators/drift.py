@@ -49,7 +49,7 @@ def distribution_gaps(
     totals = counts.table.groupBy("feature", period).agg(
         F.sum("n").alias("n_values"), F.expr("sum(n * value) / sum(n) AS mean")
     )
-    base_totals = totals.where(in_base).selectExpr("feature", "n_values AS n_base", "mean AS base_mean")
+    base_totals = totals.where(in_base).drop(period).toDF("feature", "n_base", "base_mean")
     compared = measure(totals.where(~in_base).join(base_totals, "feature"))
     base_below = "(base_through - if(base_last.value = value, base_last.n, 0))"
     gap = (

@@ -115,13 +115,15 @@ def _count_cells(
 ) -> pa.Table:
     """Rows per digest prefix. Those above the window are counted for the first draw only."""
     clamped = array(window.clamp(value) for window, value in zip(windows, digests))
+    is_last_scan = digits == _DIGEST_DIGITS
+    cell = "_digest" if is_last_scan else f"left(_digest, {digits})"
     totals = ["count(*) AS n"]
-    if sums and digits == _DIGEST_DIGITS:
+    if sums and is_last_scan:
         totals.append(f"{array(sums)} AS sums")
     return (
         rows.selectExpr("*", f"posexplode({clamped}) AS (_draw, _digest)")
         .where(f"_draw = 0 OR _digest != {array(text(window.high) for window in windows)}[_draw]")
-        .groupBy(F.expr("_draw AS draw"), F.expr(f"left(_digest, {digits}) AS cell"))
+        .groupBy(F.expr("_draw AS draw"), F.expr(f"{cell} AS cell"))
         .agg(*map(F.expr, totals))
         .toArrow()
     )

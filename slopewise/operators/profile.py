@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from slopewise.functions.numeric import finite, finite_columns
-from slopewise.functions.sql_text import array, number, quote, text
-from slopewise.operators.encoding import level_sql, stacked_levels
-from slopewise.operators.moments import pairwise_moments
+from slopewise.functions.sql_text import array, number, quote, row_each, text
+from slopewise.operators.levels import stacked_levels
+from slopewise.operators.moment_aggregation import pairwise_moments
 from slopewise.operators.ordering import with_position
 from slopewise.operators.quantiles import quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-# A sketch of this size finds a rank to within about 0.35% of the values.
+# A KLL sketch of this size finds a rank to within about 0.35% of the values.
 SKETCH_SIZE = 800
 LEVEL_SHARDS = 64
 
@@ -25,26 +25,28 @@ LEVEL_SHARDS = 64
 def shape(table: DataFrame) -> DataFrame:
     """One row per column, with the table's size and the column's nulls and NaNs."""
 
-    def missing(name: str, can_be_nan: bool) -> str:
-        return f"count_if({quote(name)} IS NULL{f' OR isnan({quote(name)})' if can_be_nan else ''})"
+    def is_missing(field: StructField) -> str:
+        value = quote(field.name)
+        can_be_nan = isinstance(field.dataType, (DoubleType, FloatType))
+        return f"{value} IS NULL OR isnan({value})" if can_be_nan else f"{value} IS NULL"
 
-    summaries = _row_each(
+    summaries = row_each(
         {
             "column_no": number(position),
             "column_name": text(field.name),
             "n_rows": "count(*)",
             "n_columns": number(len(table.schema)),
-            "n_missing": missing(field.name, isinstance(field.dataType, (DoubleType, FloatType))),
+            "n_missing": f"count_if({is_missing(field)})",
         }
         for position, field in enumerate(table.schema, start=1)
     )
-    return table.agg(summaries).selectExpr("inline(summaries)")
+    return table.selectExpr(summaries)
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
     quartiles = quantiles(table, columns, list(QUARTILES.values()))
-    summaries = _row_each(
+    summaries = row_each(
         {
             "column_name": text(name),
             "n_values": f"count({quote(name)})",
@@ -56,11 +58,11 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
         for name in columns
     )
-    return table.select(finite_columns(columns)).agg(summaries).selectExpr("inline(summaries)")
+    return table.select(finite_columns(columns)).selectExpr(summaries)
 
 
 def describe_groups(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Describe each column per group, with quartiles from mergeable KLL sketches of bounded size."""
+    """Describe each column per group, with quartiles from mergeable sketches of bounded size."""
     probabilities = array(map(number, QUARTILES.values()))
 
     def summary(name: str) -> dict[str, str]:
@@ -80,8 +82,7 @@ def describe_groups(table: DataFrame, group: str, columns: Sequence[str]) -> Dat
         table.where(f"{quote(group)} IS NOT NULL")
         .select(quote(group), *finite_columns(columns))
         .groupBy(quote(group))
-        .agg(_row_each(map(summary, columns)))
-        .selectExpr(quote(group), "inline(summaries)")
+        .agg(F.expr(row_each(map(summary, columns))))
         .where("n_values > 0")
     )
 
@@ -106,7 +107,7 @@ def estimate_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("position", F.expr(f"pmod(hash(level), {LEVEL_SHARDS})"))
         .agg(F.count("*").alias("n_values"), F.approx_count_distinct("level").alias("n_levels"))
     )
-    summaries = _row_each(
+    summaries = row_each(
         {
             "column_name": text(name),
             "n_values": f"coalesce(sum(n_values) FILTER (WHERE position = {position}), 0)",
@@ -114,7 +115,7 @@ def estimate_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
         for position, name in enumerate(columns)
     )
-    return shards.agg(summaries).selectExpr("inline(summaries)")
+    return shards.selectExpr(summaries)
 
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,28 +123,17 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(columns, 2))
     first, second = (array(map(text, names)) for names in zip(*pairs))
     every_pair = table.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS key")
-    pearson = "scatter[1] / (sqrt(scatter[0]) * sqrt(scatter[3]))"
+    pearson = "greatest(-1, least(1, scatter[1] / (sqrt(scatter[0]) * sqrt(scatter[3]))))"
     return every_pair.join(pairwise_moments(table, columns), "key", "left").selectExpr(
         f"{first}[key] AS column_a",
         f"{second}[key] AS column_b",
         "coalesce(n_rows, 0) AS n_rows",
-        f"if(scatter[0] > 0 AND scatter[3] > 0, greatest(-1, least(1, {pearson})), NULL)"
-        " AS correlation",
+        f"if(scatter[0] > 0 AND scatter[3] > 0, {pearson}, NULL) AS correlation",
     )
 
 
 def rank_descending(table: DataFrame, value: str, key: str, name: str) -> DataFrame:
     """Number all rows from 0 by falling value, with missing values last and ties by ``key``."""
-    keyed = table.withColumn(value, finite(value)).withColumn(
-        "_order", F.expr(f"coalesce(-double({quote(value)}), double('inf'))")
-    )
+    order = F.expr(f"coalesce(-double({quote(value)}), double('inf'))")
+    keyed = table.withColumn(value, finite(value)).withColumn("_order", order)
     return with_position(keyed, name, ["_order", key]).drop("_order")
-
-
-def _row_each(summaries: Iterable[Mapping[str, str]]) -> Column:
-    """One aggregate that holds a result row per summary, so that an empty table keeps its rows."""
-    structs = (
-        f"struct({', '.join(f'{value} AS {name}' for name, value in summary.items())})"
-        for summary in summaries
-    )
-    return F.expr(f"{array(structs)} AS summaries")

@@ -22,7 +22,9 @@ from slopewise.functions.numeric import finite_sql
 from slopewise.functions.sql_text import array, number, quote
 
 CELLS_PER_E_FOLD = 256
-CELLS_PER_BRACKET = 16_384
+CELLS_PER_BRACKET = 2048
+# A bracket with no more values than this is counted value by value, which ends the search.
+MAX_LISTED_VALUES = 32_768
 
 _LOG_CELL = (
     f"coalesce(4 * floor(ln(abs(double(value))) * {CELLS_PER_E_FOLD}) + if(value < 0, 1, 2), 0)"
@@ -81,6 +83,8 @@ def order_statistics(
 
 
 class _Bracket(NamedTuple):
+    """A closed range of a column's values that is known to hold a wanted rank."""
+
     column: str
     low: float
     high: float
@@ -135,7 +139,9 @@ def order_statistics_of_subsets(
         cells, searches = _count_inside(table, part, list(brackets)), unresolved
 
 
-def _narrow(cells: pa.Table, search: _Search, parts: Collection[int]) -> tuple[float | _Bracket, int]:
+def _narrow(
+    cells: pa.Table, search: _Search, parts: Collection[int]
+) -> tuple[float | _Bracket, int]:
     """The value that ``search`` is after or, if still open, its bracket and its offset there."""
     merged = (
         _cells_of(cells, search.series, parts)
@@ -154,7 +160,7 @@ def _narrow(cells: pa.Table, search: _Search, parts: Collection[int]) -> tuple[f
     if count - 1 - offset <= search.slack:
         return high, offset
     in_all_parts = cells.filter((pc.field("series") == search.series) & (pc.field("cell") == cell))
-    is_small = pc.sum(in_all_parts["n"]).as_py() <= CELLS_PER_BRACKET
+    is_small = pc.sum(in_all_parts["n"]).as_py() <= MAX_LISTED_VALUES
     return _Bracket(search.column, low, high, is_small), offset
 
 
@@ -164,8 +170,10 @@ def _cells_of(cells: pa.Table, series: int, parts: Collection[int]) -> pa.Table:
 
 def _count_inside(table: DataFrame, part: str, brackets: Sequence[_Bracket]) -> pa.Table:
     """Count each bracket's distinct values if they are few, else its cells of equal width."""
-    inside = [f"{quote(b.column)} >= {number(b.low)} AND {quote(b.column)} <= {number(b.high)}"
-              for b in brackets]
+    inside = [
+        f"{quote(b.column)} >= {number(b.low)} AND {quote(b.column)} <= {number(b.high)}"
+        for b in brackets
+    ]
     values = [f"if({test}, {quote(b.column)}, NULL)" for test, b in zip(inside, brackets)]
     low = array(number(b.low) for b in brackets)
     width = array(number(b.high - b.low) for b in brackets)

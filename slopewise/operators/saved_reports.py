@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from slopewise.execution import spread
 from slopewise.functions import csv_text
 from slopewise.functions.formatting import fixed_point, percentage
-from slopewise.operators.interpretation import N_STRONGEST
 
 METRICS, COEFFICIENTS = "metrics", "coefficients"
+N_STRONGEST = 3
 
 # Accepted headers of a coefficients report, in order of preference.
 NAME_HEADERS = ("feature", "variable")
@@ -29,7 +29,8 @@ def stack_metrics(reports: DataFrame) -> DataFrame:
     """
     metric_at, value_at, position = F.col("metric_at"), F.col("value_at"), F.col("position")
     is_long = metric_at.isNotNull() & value_at.isNotNull()
-    heading = F.col("header")[position]
+    heading = F.get("header", position)
+    label = F.when(is_long, F.get("line", metric_at)).otherwise(heading)
     return (
         _tables(_of_kind(reports, METRICS))
         .withColumns({"metric_at": _position("metric"), "value_at": _position("value")})
@@ -40,7 +41,7 @@ def stack_metrics(reports: DataFrame) -> DataFrame:
             "run_id",
             F.expr("line_index + 1L AS row_no"),
             F.expr("position + 1L AS column_no"),
-            _metric_name(F.when(is_long, F.col("line")[metric_at]).otherwise(heading)).alias("metric"),
+            _metric_name(label).alias("metric"),
             csv_text.finite_number(F.col("cell")).alias("value"),
         )
     )
@@ -100,6 +101,7 @@ def _of_kind(reports: DataFrame, kind: str) -> DataFrame:
 def _tables(reports: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by ``header`` and the ``lines`` that have as many fields as it."""
     parsed = F.transform(csv_text.records(F.col("csv_text")), csv_text.fields)
+    is_data = "index > 0 AND array_size(line) = array_size(parsed[0])"
     return (
         spread(reports)
         .select("run_id", "report_kind", parsed.alias("parsed"))
@@ -108,7 +110,7 @@ def _tables(reports: DataFrame) -> DataFrame:
             "report_kind",
             "get(parsed, 0) AS header",
             "transform(get(parsed, 0), name -> lower(name)) AS lower_header",
-            "filter(parsed, (line, i) -> i > 0 AND array_size(line) = array_size(parsed[0])) AS lines",
+            f"filter(parsed, (line, index) -> {is_data}) AS lines",
         )
     )
 
@@ -133,15 +135,19 @@ def _metric_cell(name: str) -> Column:
 
 
 def _ranked_coefficients() -> Column:
-    """A report's usable lines by falling magnitude, with ties in file order."""
+    """The usable lines as ``line, name, number``, by falling magnitude and then in file order."""
     name_at, number_at = _position(*NAME_HEADERS), _position(*NUMBER_HEADERS)
-    entries = F.transform(
-        "lines",
-        lambda line, index: F.struct(
-            index.alias("line"),
-            F.get(line, name_at).alias("name"),
-            csv_text.finite_number(F.get(line, number_at)).alias("number"),
-        ),
-    )
-    usable = F.filter(entries, lambda e: (e["name"] != "") & e.number.isNotNull())
-    return F.array_sort(usable, lambda a, b: F.signum(F.abs(b.number) - F.abs(a.number)).cast("int"))
+
+    def entry_of(line: Column) -> Column:
+        number = csv_text.decimal_number(F.get(line, number_at))
+        return F.struct(F.get(line, name_at).alias("name"), number.alias("number"))
+
+    def is_usable(entry: Column) -> Column:
+        return (entry["name"] != "") & (F.abs(entry["number"]) < float("inf"))
+
+    def sortable(entry: Column, index: Column) -> Column:
+        fields = (entry[name].alias(name) for name in ("name", "number"))
+        return F.struct((-F.abs(entry["number"])).alias("order"), index.alias("line"), *fields)
+
+    usable = F.filter(F.transform("lines", entry_of), is_usable)
+    return F.sort_array(F.transform(usable, sortable))

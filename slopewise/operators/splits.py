@@ -30,7 +30,7 @@ SEEDS_PER_BLOCK = 7
 
 @dataclass(frozen=True)
 class Split:
-    """Rows divided once into a training and a test side."""
+    """Rows divided once into two sides. For ``train_sums``, see :func:`exact_split`."""
 
     rows: DataFrame
     is_test: Column
@@ -85,7 +85,8 @@ class RepeatedSplits:
         return Split(self.rows, F.expr(self.test_conditions[seed]))
 
     def held_out(self) -> DataFrame:
-        tested = (f"if({test}, {number(seed)}, NULL)" for seed, test in self.test_conditions.items())
+        conditions = self.test_conditions.items()
+        tested = (f"if({is_test}, {number(seed)}, NULL)" for seed, is_test in conditions)
         return self._labelled(tested).where(f"{self.label} IS NOT NULL")
 
     def training_parts(self) -> tuple[DataFrame, dict[int, list[int]]]:

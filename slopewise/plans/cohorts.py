@@ -40,7 +40,8 @@ def ingest_cohort_files(
         bad = parsed.where("status != 'ok'").drop(*MEASURES)
         typed = replace_table(good, workspace.data("delivered_cohorts"))
         quarantined = replace_table(bad, workspace.quarantine("delivered_cohorts"))
-    lines = typed.withColumn("status", F.lit("ok")).unionByName(quarantined, allowMissingColumns=True)
+    accepted = typed.withColumn("status", F.lit("ok"))
+    lines = accepted.unionByName(quarantined, allowMissingColumns=True)
     return lines.select("file_id", "line_no", "status", *MEASURES)
 
 

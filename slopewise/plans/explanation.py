@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.evaluation import interpretation
+from slopewise.evaluation.by_group import fit_per_group
+from slopewise.evaluation.scores import fit_each
 from slopewise.functions.sql_text import array, text
-from slopewise.models.by_group import fit_per_group
-from slopewise.operators import interpretation
-from slopewise.operators.evaluation import fit_each
 from slopewise.plans import stages
 from slopewise.plans.inputs import patient_study
 from slopewise.sources.workspace import Workspace
@@ -33,6 +33,11 @@ def claim_review(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return stages.claims(patient_study(spark, data_dir), Workspace(spark, output_dir))
 
 
+def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the baseline's slopes by size, both in their own units and standardized."""
+    return interpretation.coefficients(spark, patient_study(spark, data_dir).fit_linear())
+
+
 def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's effect per training standard deviation, which no unit distorts."""
     model = patient_study(spark, data_dir).fit_linear(standardize=True)

@@ -27,6 +27,13 @@ CASE_STUDY = f"""
                  min(standardized) AS lowest_coefficient
           FROM terms WHERE fit = 0)"""
 
+COEFFICIENT_RANKING = f"""
+    WITH {BASELINE}
+    SELECT feature, slope AS coefficient, abs(slope) AS absolute_coefficient,
+           row_number() OVER (ORDER BY abs(slope) DESC, i) - 1 AS coefficient_rank,
+           row_number() OVER (ORDER BY abs(standardized) DESC, i) - 1 AS standardized_rank
+    FROM terms"""
+
 STANDARDIZED_COEFFICIENTS = f"""
     WITH {BASELINE}
     SELECT feature, mean AS train_mean, std AS train_std, standardized AS coefficient,
@@ -37,7 +44,8 @@ COEFFICIENT_STABILITY = f"""
     WITH {REPEAT_SCORES}
     SELECT feature, avg(standardized) AS mean_coefficient,
            stddev_samp(standardized) AS std_coefficient, min(standardized) AS min_coefficient,
-           max(standardized) AS max_coefficient, count(*) FILTER (standardized > 0) AS times_positive,
+           max(standardized) AS max_coefficient,
+           count(*) FILTER (standardized > 0) AS times_positive,
            count(*) FILTER (place <= 3) AS times_top3
     FROM (SELECT *, row_number() OVER (PARTITION BY fit ORDER BY abs(standardized) DESC, i) AS place
           FROM terms)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,12 @@ PREVIEW_ROWS = 5
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, the columns and the missing values of the two modelling inputs."""
-    shapes = (
-        profile.shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("people", "patient_records")
-    )
-    return reduce(DataFrame.union, shapes)
+
+    def shape_of(name: str) -> DataFrame:
+        shape = profile.shape(read_table(spark, data_dir, name))
+        return shape.select(F.lit(name).alias("table_name"), "*")
+
+    return shape_of("people").union(shape_of("patient_records"))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_and_derive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive lipid figures for the records of sex 2 that have a plausible blood pressure."""
-    records = read_table(spark, data_dir, "patient_records", "record_id", "sex", "bp", "s1", "s2", "s3")
+    records = _measurements(spark, data_dir)
     lipid_sum = F.col("s2") + F.col("s3")
     return (
         records.where(is_finite("bp") & (F.col("bp") > 0) & (F.col("sex") == 2))

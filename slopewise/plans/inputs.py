@@ -5,19 +5,30 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.evaluation.study import Study
+from slopewise.features.roles import Roles
 from slopewise.operators.outcomes import paired
-from slopewise.operators.roles import Roles
-from slopewise.operators.study import Study
 from slopewise.sources.tables import FEATURES, MEASURES, TARGET, read_table
 
 
+def people_for_modelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "people", "person_id", "age", "income", "city", "purchased")
+
+
 def patient_study(spark: SparkSession, data_dir: str, *also: str) -> Study:
     """The complete patient records, with any further columns that a job groups by."""
     records = read_table(spark, data_dir, "patient_records", "record_id", *also, *MEASURES)
     return Study(records, Roles("record_id", FEATURES, TARGET))
 
 
-def scored_requests(spark: SparkSession, data_dir: str, model: Transformer, *also: str) -> DataFrame:
+def distinct_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """One row per request with its features; repeated deliveries are exact copies."""
+    return read_table(spark, data_dir, "score_requests", "request_id", *also, *FEATURES).distinct()
+
+
+def scored_requests(
+    spark: SparkSession, data_dir: str, model: Transformer, *also: str
+) -> DataFrame:
     """One row per request with its ``predicted`` value.
 
     Copies are dropped after scoring, so the features never enter the shuffle.

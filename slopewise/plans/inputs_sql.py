@@ -47,12 +47,38 @@ REQUESTS = f"""requests AS (
 
 CURRENT_OUTCOMES = """current_outcomes AS (
     SELECT * FROM outcomes WHERE isfinite(observed)
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, observed DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY reported_at DESC, observed DESC) = 1)"""
 
 PAIRS = f"""{CURRENT_OUTCOMES}, pairs AS (
     SELECT * FROM (SELECT DISTINCT * FROM prediction_log WHERE isfinite(predicted))
     JOIN current_outcomes USING (request_id))"""
 
+_BIN = "if(hi = lo, 0, least(floor(({1} * ({0} - lo)) / (hi - lo)), {1} - 1))::BIGINT"
+
+
+def grid(pairs: str, model: str) -> str:
+    """The observed-by-predicted cells of each ``model`` in the table ``pairs``."""
+    return f"""
+        SELECT {model}, {_BIN.format("observed", 20)} AS observed_bin,
+               {_BIN.format("predicted", 20)} AS predicted_bin,
+               count(*) AS n_pairs, {MAE} AS mae, lo, hi
+        FROM (SELECT *, min(least(observed, predicted)) OVER (PARTITION BY {model}) AS lo,
+                     max(greatest(observed, predicted)) OVER (PARTITION BY {model}) AS hi
+              FROM {pairs})
+        GROUP BY ALL"""
+
+
+def bands(pairs: str, model: str) -> str:
+    """The errors per band of predictions of each ``model`` in the table ``pairs``."""
+    return f"""
+        SELECT {model}, {_BIN.format("predicted", 10)} AS band, count(*) AS n_pairs,
+               {BIAS} AS bias, stddev_pop(observed - predicted) AS spread, {MAE} AS mae
+        FROM (SELECT *, min(predicted) OVER (PARTITION BY {model}) AS lo,
+                     max(predicted) OVER (PARTITION BY {model}) AS hi
+              FROM {pairs})
+        GROUP BY ALL"""
+
 
 def fitted(sides: str, width: int = len(FEATURES), alpha: str = "0") -> str:
     """Fit a standardized linear model per value of ``fit``, by Gauss-Jordan elimination.
@@ -93,8 +119,8 @@ def fitted(sides: str, width: int = len(FEATURES), alpha: str = "0") -> str:
                    coalesce(v / nullif(std, 0), 0) AS slope
             FROM step{width} JOIN scaling USING (fit, i) WHERE j > {width}),
         models AS (
-            SELECT fit, y.n AS train_rows, y.mean AS mean_target, list(slope ORDER BY t.i) AS slopes,
-                   y.mean - sum(slope * t.mean) AS intercept
+            SELECT fit, y.n AS train_rows, y.mean AS mean_target,
+                   list(slope ORDER BY t.i) AS slopes, y.mean - sum(slope * t.mean) AS intercept
             FROM terms t JOIN scaling y USING (fit) WHERE y.i > {width} GROUP BY fit, y.n, y.mean),
         scored AS (SELECT *, {PREDICTED} AS predicted FROM sides JOIN models USING (fit))"""
 

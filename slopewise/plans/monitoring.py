@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.evaluation import decisions, diagnostics
+from slopewise.evaluation.score_tables import to_long
+from slopewise.evaluation.scores import score
 from slopewise.execution import cached, checkpoint
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.periods import month_start
-from slopewise.operators import decisions, diagnostics, outcomes
+from slopewise.operators import outcomes
 from slopewise.operators.drift import distribution_gaps
-from slopewise.operators.evaluation import score
-from slopewise.operators.score_tables import to_long
-from slopewise.plans.inputs import logged_pairs, logged_predictions, outcome_reports
+from slopewise.plans.inputs import (
+    distinct_requests,
+    logged_pairs,
+    logged_predictions,
+    outcome_reports,
+)
 from slopewise.sources.tables import FEATURES, read_table, replace_table
 from slopewise.sources.workspace import Workspace
 
@@ -29,7 +35,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every logged model against the outcomes, as rows of metric and value."""
     scores = score(logged_pairs(spark, data_dir), ["model_name"], count_as="n_pairs")
-    long = to_long(scores, {"mae": "mae", "r2": "r2"}, keep=["model_name", "n_pairs"])
+    long = to_long(scores, keep=["model_name", "n_pairs"])
     return long.select("model_name", "metric", "value", "n_pairs")
 
 
@@ -79,13 +85,15 @@ def review_budget_list(spark: SparkSession, data_dir: str) -> DataFrame:
     picked = decisions.within_budget(
         monthly, budgets, "site_id", "request_id", per=["model_name", "month_start"]
     )
-    return picked.select("model_name", "request_id", "site_id", "month_start", "priority", "predicted")
+    return picked.select(
+        "model_name", "request_id", "site_id", "month_start", "priority", "predicted"
+    )
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each month's requests lie from the distribution of the patient records."""
     base = read_table(spark, data_dir, "patient_records", *FEATURES)
-    requests = read_table(spark, data_dir, "score_requests", "request_id", "requested_at", *FEATURES)
-    monthly = requests.distinct().select(month_start("requested_at").alias("month_start"), *FEATURES)
+    requests = distinct_requests(spark, data_dir, "requested_at")
+    monthly = requests.select(month_start("requested_at").alias("month_start"), *FEATURES)
     gaps = distribution_gaps(base, monthly, "month_start", FEATURES)
     return gaps.withColumnRenamed("mean", "month_mean")

@@ -1,7 +1,6 @@
 """What the jobs of :mod:`slopewise.plans.monitoring` return, in DuckDB's SQL."""
 
 from slopewise.plans.inputs_sql import (
-    BIAS,
     CURRENT_OUTCOMES,
     FEATURE_LIST,
     FEATURE_NAMES,
@@ -9,6 +8,8 @@ from slopewise.plans.inputs_sql import (
     MEASURED_VALUES,
     PAIRS,
     R2,
+    bands,
+    grid,
 )
 
 ALIGN_PREDICTIONS = f"""
@@ -24,23 +25,9 @@ LOGGED_MODEL_METRICS = f"""
            count(*) AS n_pairs
     FROM pairs GROUP BY model_name"""
 
-_BIN = "if(hi = lo, 0, least(floor(({1} * ({0} - lo)) / (hi - lo)), {1} - 1))::BIGINT"
+OBSERVED_VS_PREDICTED_GRID = f"WITH {PAIRS} {grid('pairs', 'model_name')}"
 
-OBSERVED_VS_PREDICTED_GRID = f"""
-    WITH {PAIRS}
-    SELECT model_name, {_BIN.format("observed", 20)} AS observed_bin,
-           {_BIN.format("predicted", 20)} AS predicted_bin, count(*) AS n_pairs, {MAE} AS mae, lo, hi
-    FROM (SELECT *, min(least(observed, predicted)) OVER (PARTITION BY model_name) AS lo,
-                 max(greatest(observed, predicted)) OVER (PARTITION BY model_name) AS hi FROM pairs)
-    GROUP BY ALL"""
-
-RESIDUAL_PROFILE = f"""
-    WITH {PAIRS}
-    SELECT model_name, {_BIN.format("predicted", 10)} AS band, count(*) AS n_pairs, {BIAS} AS bias,
-           stddev_pop(observed - predicted) AS spread, {MAE} AS mae
-    FROM (SELECT *, min(predicted) OVER (PARTITION BY model_name) AS lo,
-                 max(predicted) OVER (PARTITION BY model_name) AS hi FROM pairs)
-    GROUP BY ALL"""
+RESIDUAL_PROFILE = f"WITH {PAIRS} {bands('pairs', 'model_name')}"
 
 PAIRED_MODEL_COMPARISON = f"""
     WITH {PAIRS}, errors AS (SELECT *, abs(observed - predicted) AS miss FROM pairs)
@@ -61,7 +48,8 @@ THRESHOLD_TRADEOFFS = f"""
     SELECT *, true_pos / nullif(true_pos + false_neg, 0) AS sensitivity,
            true_neg / nullif(true_neg + false_pos, 0) AS specificity,
            false_pos + 4 * false_neg AS cost,
-           row_number() OVER (PARTITION BY model_name ORDER BY cost, threshold DESC) = 1 AS is_cheapest
+           row_number() OVER (PARTITION BY model_name ORDER BY cost, threshold DESC) = 1
+           AS is_cheapest
     FROM counts"""
 
 REVIEW_BUDGET_LIST = """
@@ -69,7 +57,8 @@ REVIEW_BUDGET_LIST = """
            row_number() OVER (PARTITION BY model_name, site_id, month_start
                               ORDER BY predicted DESC, request_id) AS priority,
            predicted
-    FROM (SELECT DISTINCT * FROM prediction_log WHERE isfinite(predicted)) JOIN sites USING (site_id)
+    FROM (SELECT DISTINCT * FROM prediction_log WHERE isfinite(predicted))
+    JOIN sites USING (site_id)
     QUALIFY priority <= review_budget"""
 
 FEATURE_DRIFT = f"""

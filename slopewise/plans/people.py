@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.features.encoding import Vocabulary
+from slopewise.features.imputation import MedianImputer
+from slopewise.features.scaling import StandardScaler
 from slopewise.functions.numeric import ratio
 from slopewise.operators import profile
-from slopewise.operators.encoding import Vocabulary
-from slopewise.operators.imputation import MedianImputer
-from slopewise.operators.scaling import StandardScaler
 from slopewise.plans import stages
+from slopewise.plans.inputs import people_for_modelling
 from slopewise.sources.tables import read_table
 from slopewise.sources.workspace import Workspace
 
 
-def export_people_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_people_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the people table as a CSV folder and return it as later jobs will read it."""
     return stages.export_people(read_table(spark, data_dir, "people"), Workspace(spark, output_dir))
 
@@ -23,8 +26,7 @@ def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make the model-ready table: scaled numbers, city indicators, a ratio and the target."""
-    people = read_table(spark, data_dir, "people", "person_id", "age", "income", "city", "purchased")
-    return stages.feature_table(people, Workspace(spark, output_dir))
+    return stages.feature_table(people_for_modelling(spark, data_dir), Workspace(spark, output_dir))
 
 
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     Cities are few and spelt out as digits. Postcodes are many, so only the place of the 1 is given.
     """
     people = read_table(spark, data_dir, "people", "person_id", "city", "postcode", "purchased")
-    cities, postcodes = Vocabulary.learn(people.where("purchased IS NOT NULL"), ["city", "postcode"])
+    labelled = people.where("purchased IS NOT NULL")
+    cities, postcodes = Vocabulary.learn(labelled, ["city", "postcode"])
     coded = postcodes.with_code(cities.with_code(people, "city_slot"), "postcode_slot")
     return coded.withColumn("city_flags", cities.flags("city_slot")).selectExpr(
         "person_id", "city_flags", "postcode_slot", f"bigint({postcodes.size}) AS postcode_width"

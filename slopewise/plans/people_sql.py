@@ -17,9 +17,9 @@ def _levels(learned_from: str) -> str:
     return each(template, ["city", "postcode"])
 
 
-EXPORT_PEOPLE_CSV = f"""
-    SELECT * REPLACE ({each("nullif({0}, '') AS {0}", ["person_id", "city", "postcode", "remarks"])})
-    FROM people"""
+_EMPTY_AS_NULL = each("nullif({0}, '') AS {0}", ["person_id", "city", "postcode", "remarks"])
+
+EXPORT_PEOPLE_CSV = f"SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM people"
 
 BUILD_FEATURE_TABLE = f"""
     WITH {_SCALED}, {_levels("true")}

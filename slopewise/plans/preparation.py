@@ -5,25 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.diagnostics import fold_shifts
+from slopewise.evaluation.limits import shared_with_training
+from slopewise.features.imputation import MedianImputer
+from slopewise.features.roles import Roles
 from slopewise.functions.numeric import finite_columns
 from slopewise.operators import splits
-from slopewise.operators.diagnostics import fold_shifts
-from slopewise.operators.imputation import MedianImputer
 from slopewise.operators.joins import side_by_side
 from slopewise.operators.outcomes import current_outcomes
-from slopewise.operators.scaling import StandardScaler
-from slopewise.plans.inputs import outcome_reports, patient_study
-from slopewise.sources.tables import FEATURES, TARGET, read_table
+from slopewise.plans.inputs import distinct_requests, outcome_reports, patient_study
+from slopewise.sources.tables import FEATURES, MEASURES, TARGET, read_table
 
 MEDIAN_RANK_ERROR = 0.001
 
 
+def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rows that models learn from: the key, each numeric predictor and the target."""
+    records = read_table(spark, data_dir, "patient_records")
+    roles = Roles.infer(records, "record_id", TARGET, ignore=["patient_id", "site_id"])
+    complete = roles.complete_rows(records).select(roles.key, *roles.measures)
+    return complete.withColumnRenamed(TARGET, f"target_{TARGET}")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark exactly a fifth of all records, rounded up, for testing and the rest for training."""
     records = read_table(spark, data_dir, "patient_records", "record_id")
     return splits.exact_split(records, "record_id").labelled()
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test rows whose patient, or whose very measurements, the model was trained on."""
+    holdout = patient_study(spark, data_dir, "patient_id").holdout
+
+    def leaks(shared: str, *columns: str) -> DataFrame:
+        return shared_with_training(holdout, columns).select(F.lit(shared).alias("shared"), "*")
+
+    return leaks("patient", "patient_id").union(leaks("measurements", *MEASURES))
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign all records, in id order, to five contiguous folds of nearly equal size."""
     records = read_table(spark, data_dir, "patient_records", "record_id")
@@ -44,9 +63,10 @@ def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the scaling from the training rows alone and apply it to both sides of the split."""
-    holdout = patient_study(spark, data_dir).holdout
-    scaler = StandardScaler(inputCols=list(FEATURES)).fit(holdout.train)
-    return scaler.transform(holdout.labelled()).select("record_id", "split", *scaler.output_columns)
+    study = patient_study(spark, data_dir)
+    scaler = study.fit_scaler()
+    scaled = scaler.transform(study.holdout.labelled())
+    return scaled.select("record_id", "split", *scaler.output_columns)
 
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +78,10 @@ def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the features of new cases beside their outcomes, by id, as a table for retraining."""
-    requests = read_table(spark, data_dir, "score_requests", "request_id", *FEATURES)
+    requests = distinct_requests(spark, data_dir)
     outcomes = current_outcomes(outcome_reports(spark, data_dir))
     blocks = {
-        "features": requests.select("request_id", *finite_columns(FEATURES)).distinct(),
+        "features": requests.select("request_id", *finite_columns(FEATURES)),
         "target": outcomes.selectExpr("request_id", f"observed AS {TARGET}"),
     }
     aligned = side_by_side(blocks, "request_id", found_in="blocks")

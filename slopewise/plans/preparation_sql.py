@@ -3,12 +3,30 @@
 from slopewise.plans.inputs_sql import COMPLETE, CURRENT_OUTCOMES, FINITE, HOLDOUT, each
 from slopewise.sources.tables import FEATURES, MEASURES
 
+FEATURES_AND_TARGET = f"""
+    WITH {COMPLETE}
+    SELECT record_id, {each("{0}", FEATURES)}, observed AS target_disease_progression
+    FROM complete"""
+
 TRAIN_TEST_SPLIT = """
     SELECT record_id,
            CASE WHEN row_number() OVER (ORDER BY md5('42:' || record_id))
                      <= (count(*) OVER () + 4) // 5 THEN 'test' ELSE 'train' END AS split
     FROM patient_records"""
 
+SPLIT_LEAKAGE_AUDIT = f"""
+    WITH {HOLDOUT}, train AS (SELECT * FROM holdout WHERE NOT is_test), checked AS (
+        SELECT 'patient' AS shared,
+               EXISTS (FROM train WHERE train.patient_id = test.patient_id) AS is_leaked
+        FROM holdout test WHERE is_test
+        UNION ALL
+        SELECT 'measurements',
+               EXISTS (FROM train WHERE train.x = test.x AND train.observed = test.observed)
+        FROM holdout test WHERE is_test)
+    SELECT shared, count(*) AS test_rows, count(*) FILTER (is_leaked) AS leaked_rows,
+           leaked_rows / test_rows AS leaked_share
+    FROM checked GROUP BY shared"""
+
 KFOLD_ASSIGN = "SELECT record_id, ntile(5) OVER (ORDER BY record_id) AS fold FROM patient_records"
 
 FOLD_BALANCE = f"""

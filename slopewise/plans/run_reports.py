@@ -21,7 +21,7 @@ def stack_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count over all runs how often each feature is among the strongest, the highest or the lowest."""
+    """Count over all runs how often each feature is among the strongest, highest or lowest."""
     return saved_reports.feature_votes(_reports(spark, data_dir))
 
 

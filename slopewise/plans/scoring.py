@@ -6,17 +6,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.decisions import REVIEW_THRESHOLD, is_flagged
+from slopewise.evaluation.interpretation import strongest_contributions
+from slopewise.evaluation.limits import outside_training_range
+from slopewise.evaluation.scores import score
+from slopewise.features.imputation import MedianImputer
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.periods import month_start
+from slopewise.ml_stage import load_model, save_model
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.models.stage import load_model, save_model
-from slopewise.operators.decisions import REVIEW_THRESHOLD, is_flagged
-from slopewise.operators.evaluation import score
-from slopewise.operators.imputation import MedianImputer
-from slopewise.operators.interpretation import strongest_contributions
 from slopewise.operators.outcomes import current_outcomes
-from slopewise.plans.inputs import outcome_reports, patient_study, scored_requests
-from slopewise.plans.stages import BASELINE_MODEL
+from slopewise.plans.inputs import (
+    distinct_requests,
+    outcome_reports,
+    patient_study,
+    scored_requests,
+)
 from slopewise.plans.training import RIDGE_ALPHA
 from slopewise.sources.csv_folders import replace_csv
 from slopewise.sources.tables import FEATURES, MEASURES, TARGET, read_table
@@ -27,7 +32,7 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the baseline model, load it again and score every request with the loaded copy."""
-    path = Workspace(spark, output_dir).model(BASELINE_MODEL)
+    path = Workspace(spark, output_dir).model("baseline")
     save_model(patient_study(spark, data_dir).fit_linear(), path)
     return scored_requests(spark, data_dir, load_model(spark, LinearModel, path))
 
@@ -35,7 +40,7 @@ def score_with_saved_model(
 def score_with_saved_preprocessing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save median filling, scaling and ridge regression as one unit that scores incomplete cases."""
+    """Save median filling, scaling and ridge as one unit, which scores incomplete cases too."""
     records = read_table(spark, data_dir, "patient_records", *MEASURES).where(is_finite(TARGET))
     features = list(FEATURES)
     steps = [
@@ -73,8 +78,13 @@ def decision_review_flags(
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each prediction by the three features that move it furthest from the average."""
     model = patient_study(spark, data_dir).fit_linear()
-    requests = read_table(spark, data_dir, "score_requests", "request_id", *FEATURES).distinct()
-    return strongest_contributions(model, requests, "request_id")
+    return strongest_contributions(model, distinct_requests(spark, data_dir), "request_id")
+
+
+def training_range_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per feature the requests beyond the training range, where the model extrapolates."""
+    train = patient_study(spark, data_dir).holdout.train
+    return outside_training_range(train, distinct_requests(spark, data_dir), FEATURES)
 
 
 def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:

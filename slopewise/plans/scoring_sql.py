@@ -3,10 +3,14 @@
 from slopewise.plans.inputs_sql import (
     BIAS,
     CURRENT_OUTCOMES,
+    FEATURE_LIST,
+    FEATURE_NAMES,
     FINITE,
+    HOLDOUT,
     MAE,
     PREDICTED,
     R2,
+    REQUESTS,
     SCORED_REQUESTS,
     each,
     fitted,
@@ -21,7 +25,8 @@ _FILLED_RECORDS = f"""
     FROM labelled, medians"""
 
 SCORE_WITH_SAVED_PREPROCESSING = f"""
-    WITH labelled AS (SELECT {each(FINITE)} FROM patient_records WHERE isfinite(disease_progression)),
+    WITH labelled AS (
+        SELECT {each(FINITE)} FROM patient_records WHERE isfinite(disease_progression)),
     medians AS (SELECT {each("median({0}) AS {0}_median", FEATURES)} FROM labelled),
     {fitted(_FILLED_RECORDS, alpha="1")}
     SELECT request_id, {each("({0} IS NULL)::BIGINT", FEATURES, " + ")} AS n_filled,
@@ -32,18 +37,31 @@ SCORE_WITH_SAVED_PREPROCESSING = f"""
 
 DECISION_REVIEW_FLAGS = f"""
     WITH {SCORED_REQUESTS}
-    SELECT request_id, site_id, requested_at, predicted FROM scored_requests WHERE predicted > 200"""
+    SELECT request_id, site_id, requested_at, predicted
+    FROM scored_requests WHERE predicted > 200"""
 
 PREDICTION_CONTRIBUTIONS = f"""
     WITH {SCORED_REQUESTS}
     SELECT request_id,
-           row_number() OVER (PARTITION BY request_id ORDER BY abs(slope * (x[i] - mean)) DESC, i) - 1
-           AS contribution_rank,
+           row_number() OVER (PARTITION BY request_id ORDER BY abs(slope * (x[i] - mean)) DESC, i)
+           - 1 AS contribution_rank,
            feature, slope * (x[i] - mean) AS contribution, predicted
     FROM scored_requests, terms WHERE x IS NOT NULL QUALIFY contribution_rank < 3"""
 
+_BY_FEATURE = f"SELECT unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_LIST}) AS v"
+
+TRAINING_RANGE_REVIEW = f"""
+    WITH {HOLDOUT}, {REQUESTS}, ranges AS (
+        SELECT feature, min(v) AS train_min, max(v) AS train_max
+        FROM ({_BY_FEATURE} FROM holdout WHERE NOT is_test) GROUP BY feature)
+    SELECT ranges.*, count(v) AS n_values, count(*) FILTER (v < train_min) AS n_below,
+           count(*) FILTER (v > train_max) AS n_above
+    FROM ranges LEFT JOIN ({_BY_FEATURE} FROM requests) cases
+    ON cases.feature = ranges.feature AND isfinite(v) GROUP BY ALL"""
+
 EXTERNAL_VALIDATION = f"""
     WITH {SCORED_REQUESTS}, {CURRENT_OUTCOMES}
     SELECT date_trunc('month', requested_at)::DATE AS month_start, count(*) AS n_cases,
            {MAE} AS mae, {R2} AS r2, {BIAS} AS bias
-    FROM scored_requests JOIN current_outcomes USING (request_id) WHERE x IS NOT NULL GROUP BY ALL"""
+    FROM scored_requests JOIN current_outcomes USING (request_id)
+    WHERE x IS NOT NULL GROUP BY ALL"""

@@ -12,87 +12,88 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.evaluation import interpretation, score_tables
+from slopewise.evaluation.scores import fit_each, score, score_each
+from slopewise.evaluation.selection import compare_variants
+from slopewise.evaluation.study import Study
 from slopewise.execution import concurrently, local_table, settled
+from slopewise.features.encoding import OneHotEncoder
+from slopewise.features.scaling import StandardScaler
 from slopewise.functions.numeric import finite_columns, ratio
-from slopewise.functions.sql_text import array, number, quote_all
-from slopewise.models.stage import save_model
-from slopewise.operators import evaluation, interpretation, saved_reports, score_tables
-from slopewise.operators.encoding import OneHotEncoder
+from slopewise.functions.sql_text import array, number, quote, quote_all
+from slopewise.ml_stage import save_model
+from slopewise.operators import saved_reports
 from slopewise.operators.matrices import has_width, name_columns
 from slopewise.operators.rounding import rounded
-from slopewise.operators.scaling import StandardScaler
-from slopewise.operators.selection import compare_variants
-from slopewise.operators.study import Study
 from slopewise.sources.csv_folders import publish_csv, replace_csv
-from slopewise.sources.tables import FEATURES, MEASURES
+from slopewise.sources.tables import FEATURES, MEASURES, replace_table
 from slopewise.sources.workspace import Workspace
 
-# Outputs that later steps read.
-RAW_PEOPLE = "people"
-FEATURE_TABLE = "model_ready_people"
-COHORT = "cohort"
-BASELINE_MODEL = "baseline"
-BASELINE_METRICS = "baseline_metrics"
-BASELINE_COEFFICIENTS = "baseline_coefficients"
-
 
 def export_people(people: DataFrame, workspace: Workspace) -> DataFrame:
-    return publish_csv(people, workspace.data(RAW_PEOPLE))
+    """Write ``data/people`` and return it as read back."""
+    return publish_csv(people, workspace.data("people"))
 
 
 def feature_table(people: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write one column per city; return those columns spelt as the digits of ``city_flags``."""
+    """Write ``data/model_ready_people`` with a column per city.
+
+    The result spells those columns as the digits of ``city_flags``, so that its schema is fixed.
+    """
     steps = [StandardScaler(inputCols=["age", "income"]), OneHotEncoder(inputCol="city")]
     fitted = Pipeline(stages=steps).fit(people)
-    scaled, cities = fitted.stages[0].output_columns, quote_all(fitted.stages[1]["outputCols"])
+    scaler, encoder = fitted.stages
+    scaled, cities = scaler.output_columns, quote_all(encoder["outputCols"])
     derived = {"income_per_age": ratio("income", "age"), "target_purchased": F.col("purchased")}
     features = fitted.transform(people).withColumns(derived)
+
     model_ready = features.select("person_id", *scaled, *cities, *derived)
-    publish_csv(model_ready, workspace.data(FEATURE_TABLE))
+    publish_csv(model_ready, workspace.data("model_ready_people"))
     flags = F.concat_ws("", *cities).alias("city_flags")
     return features.select("person_id", *scaled, flags, *derived)
 
 
 def cohort_dataset(matrix: DataFrame, workspace: Workspace) -> DataFrame:
-    """Name the matrix's columns. Rows of the wrong width go to quarantine as they are."""
+    """Write ``data/cohort``. Rows of the wrong width go to ``quarantine/cohort`` as they are."""
+    named = name_columns(matrix, "feature_values", FEATURES)
+    cohort = named.select("row_id", *finite_columns(MEASURES))
     misfits = matrix.where(~has_width("feature_values", len(FEATURES)))
-    named = name_columns(matrix, "feature_values", FEATURES).select("row_id", *finite_columns(MEASURES))
-    quarantine = partial(misfits.write.mode("overwrite").parquet, workspace.quarantine(COHORT))
-    saved, _ = concurrently(
-        workspace.spark, [partial(publish_csv, named, workspace.data(COHORT)), quarantine]
-    )
+    writes = [
+        partial(publish_csv, cohort, workspace.data("cohort")),
+        partial(replace_table, misfits, workspace.quarantine("cohort")),
+    ]
+    saved, _ = concurrently(workspace.spark, writes)
     return saved
 
 
 def baseline(study: Study, workspace: Workspace) -> DataFrame:
+    """Save ``models/baseline`` with its test predictions, metrics and slopes."""
     model = study.fit_linear()
-    errors = study.tested(model).selectExpr(
-        study.roles.key, "observed", "predicted", "abs(observed - predicted) AS absolute_error"
-    )
-    scores, *_ = concurrently(
-        study.spark,
-        [
-            evaluation.score(errors).first,
-            partial(workspace.write_reports, baseline_predictions=errors),
-            partial(save_model, model, workspace.model(BASELINE_MODEL)),
-        ],
-    )
-    sides = model["trainRows"], scores["test_rows"]
+    error = "abs(observed - predicted) AS absolute_error"
+    tested = study.tested(model).selectExpr(quote(study.roles.key), "observed", "predicted", error)
+    writes = [
+        partial(replace_csv, tested, workspace.report("baseline_predictions")),
+        partial(save_model, model, workspace.model("baseline")),
+    ]
+    written, _ = concurrently(study.spark, writes)
+
+    scores = score(written).first()
+    sides = model["trainRows"], scores.test_rows
     metrics = local_table(
         study.spark,
-        [("MAE", scores["mae"], *sides), ("R-squared", scores["r2"], *sides)],
+        [("MAE", scores.mae, *sides), ("R-squared", scores.r2, *sides)],
         "metric STRING, value DOUBLE, train_rows BIGINT, test_rows BIGINT",
     )
+    slopes = interpretation.coefficients(study.spark, model).select("feature", "coefficient")
     workspace.write_reports(
-        **{
-            BASELINE_METRICS: rounded(metrics.select("metric", "value")),
-            BASELINE_COEFFICIENTS: interpretation.coefficients(study.spark, model),
-        }
+        baseline_metrics=rounded(metrics.select("metric", "value")),
+        baseline_coefficients=slopes.orderBy(F.desc("coefficient")),
     )
     return metrics
 
 
 def repeated_splits(study: Study, workspace: Workspace) -> DataFrame:
+    """Report the scores of each repeated split, and their distribution."""
     scores = study.repeated_scores().select("random_state", "mae", "r2", "train_rows", "test_rows")
     workspace.write_reports(
         repeated_split_scores=rounded(scores),
@@ -102,6 +103,7 @@ def repeated_splits(study: Study, workspace: Workspace) -> DataFrame:
 
 
 def linear_folds(study: Study, workspace: Workspace) -> DataFrame:
+    """Report the plain linear model's R-squared per fold, and its summary."""
     scores = study.fold_scores()
     labels = {name: f"{name}_r2" for name in ("mean", "std", "min", "max")}
     summary = score_tables.to_long(score_tables.summarise(scores, ["r2"]), labels)
@@ -113,52 +115,61 @@ def linear_folds(study: Study, workspace: Workspace) -> DataFrame:
 
 
 def residuals(study: Study, workspace: Workspace) -> DataFrame:
-    errors = evaluation.residuals(study.tested(study.fit_linear()), study.roles.key)
+    """Report each test row's error, which is positive where the baseline is too low."""
+    errors = study.tested(study.fit_linear()).selectExpr(
+        quote(study.roles.key),
+        "observed",
+        "predicted",
+        "observed - predicted AS residual",
+        "abs(observed - predicted) AS absolute_residual",
+    )
     return replace_csv(errors, workspace.report("residuals"))
 
 
 def model_comparison(study: Study, workspace: Workspace) -> DataFrame:
+    """Report the model variants, best first."""
     ranking = compare_variants(study)
     workspace.write_reports(model_comparison=ranking.select("model", "mae", "r2"))
     return ranking
 
 
 def scaled_folds(study: Study, workspace: Workspace, shown: str = "bmi") -> DataFrame:
-    """Each fold's scores, with the scaling that it applied to the feature ``shown``."""
+    """Report the scaled model per fold. The result adds how each fold scaled feature ``shown``."""
     estimator = study.linear(standardize=True)
-    models = evaluation.fit_each(estimator, study.folds)
-    scores = evaluation.score_each(models, estimator, study.folds)
+    models = fit_each(estimator, study.folds)
+    scores = score_each(models, estimator, study.folds)
     workspace.write_reports(
         scaled_folds=scores.select("fold", "mae", "r2"),
         scaled_fold_summary=score_tables.summarise(scores).select("metric", "mean", "std"),
     )
-    at = study.roles.features.index(shown)
-    scaling = [
-        f"{array(number(model[learned][at]) for model in models.values())}[fold - 1] AS {shown}_{name}"
-        for learned, name in (("means", "mean"), ("stds", "std"))
-    ]
+    position = study.roles.features.index(shown)
+    means = array(number(model["means"][position]) for model in models.values())
+    stds = array(number(model["stds"][position]) for model in models.values())
+    scaling = f"{means}[fold - 1] AS {shown}_mean", f"{stds}[fold - 1] AS {shown}_std"
     return scores.selectExpr("fold", "test_rows", "mae", "r2", *scaling)
 
 
 def feature_influence(study: Study, workspace: Workspace) -> DataFrame:
-    rankings = interpretation.influence(study.spark, study.fit_linear(), study.fit_tree().importances())
+    """Report the features by the size of their slopes, and by their importance to a tree."""
+    importances = study.fit_tree().importances()
+    rankings = interpretation.influence(study.spark, study.fit_linear(), importances)
+    by_slope, by_tree = rankings.orderBy("coefficient_rank"), rankings.orderBy("importance_rank")
     workspace.write_reports(
-        coefficient_ranking=rankings.orderBy("coefficient_rank").select(
-            "feature", "coefficient", "absolute_coefficient"
-        ),
-        tree_importance=rankings.orderBy("importance_rank").select("feature", "importance"),
+        coefficient_ranking=by_slope.select("feature", "coefficient", "absolute_coefficient"),
+        tree_importance=by_tree.select("feature", "importance"),
     )
     return rankings
 
 
 def claims(study: Study, workspace: Workspace) -> DataFrame:
+    """Report which claims about the features the baseline supports."""
     graded = interpretation.review_claims(study.spark, study.fit_linear(), study.roles.target)
     workspace.write_reports(claim_review=graded)
     return graded
 
 
 def communication_summary(reports: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each run's digest. The written copy also puts it in sentences, leaving out what is unknown."""
+    """Report each run's digest. The file also puts it in sentences, omitting what is unknown."""
     sentences = F.expr(
         """concat_ws(' ',
             'The model accounts for ' || r2_text || ' of the variation in the outcome.',
@@ -170,26 +181,30 @@ def communication_summary(reports: DataFrame, workspace: Workspace) -> DataFrame
 
 
 def case_summary(study: Study, workspace: Workspace) -> DataFrame:
-    def test_holdout() -> DataFrame:
-        return settled(evaluation.score(study.tested(study.fit_linear(standardize=True))))
+    """Report the scaled model's folds, holdout and slopes, and one row that sums them up."""
+
+    def test_on_holdout() -> DataFrame:
+        return settled(score(study.tested(study.fit_linear(standardize=True))))
 
     cross_validate = partial(study.fold_scores, standardize=True)
-    folds, tested = concurrently(study.spark, [cross_validate, test_holdout])
+    folds, tested = concurrently(study.spark, [cross_validate, test_on_holdout])
     model = study.fit_linear(standardize=True)
-    fold_summary = settled(score_tables.summarise(folds))
-    test_metrics = score_tables.to_long(tested, {"mae": "mae", "r2": "r2"})
-    findings = {
-        **{f"cv_{row.metric}": row.mean for row in fold_summary.collect()},
-        **{f"test_{row.metric}": row.value for row in test_metrics.collect()},
-        **interpretation.extreme_coefficients(model),
-    }
-    types = [f"{name} {'STRING' if isinstance(v, str) else 'DOUBLE'}" for name, v in findings.items()]
-    summary = local_table(study.spark, [list(findings.values())], ", ".join(types))
+
+    fold_summary = score_tables.summarise(folds)
+    cv, test = {row.metric: row.mean for row in fold_summary.collect()}, tested.first()
+    highest, lowest = interpretation.extreme_coefficients(model)
+    summary = local_table(
+        study.spark,
+        [(cv["mae"], cv["r2"], test.mae, test.r2, *highest, *lowest)],
+        "cv_mae DOUBLE, cv_r2 DOUBLE, test_mae DOUBLE, test_r2 DOUBLE,"
+        " strongest_positive STRING, highest_coefficient DOUBLE,"
+        " strongest_negative STRING, lowest_coefficient DOUBLE",
+    )
     coefficients = interpretation.standardized_coefficients(study.spark, model)
     workspace.write_reports(
         case_folds=folds.select("fold", "mae", "r2"),
         case_fold_summary=fold_summary,
-        case_test_metrics=test_metrics,
+        case_test_metrics=score_tables.to_long(tested),
         case_coefficients=coefficients.select("feature", "coefficient"),
         case_summary=rounded(summary),
     )

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
+from slopewise.evaluation import selection
+from slopewise.evaluation.scores import predictions
 from slopewise.execution import local_table
+from slopewise.features.scaling import StandardScaler
 from slopewise.functions.numeric import is_finite, ratio
 from slopewise.models import indicators
 from slopewise.models.least_squares import best_slopes
 from slopewise.models.propensity import PropensityModel
-from slopewise.operators import matrices, selection
-from slopewise.operators.evaluation import predictions
-from slopewise.operators.moments import moments_of
-from slopewise.operators.scaling import StandardScaler
+from slopewise.operators import matrices
+from slopewise.operators.moment_aggregation import moments_of
 from slopewise.operators.splits import share_split
 from slopewise.plans import stages
-from slopewise.plans.inputs import patient_study
+from slopewise.plans.inputs import patient_study, people_for_modelling
 from slopewise.sources.tables import TARGET, read_table
 from slopewise.sources.workspace import Workspace
 
@@ -79,8 +80,8 @@ def full_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_panel_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ridge regression on the standardized markers of the laboratory panels."""
     panels = read_table(spark, data_dir, "assay_panels", "marker_levels", TARGET)
-    complete = panels.where(matrices.is_complete("marker_levels", PANEL_MARKERS) & is_finite(TARGET))
-    moments = moments_of(complete, ["marker_levels", TARGET])
+    is_complete = matrices.is_complete("marker_levels", PANEL_MARKERS) & is_finite(TARGET)
+    moments = moments_of(panels.where(is_complete), ["marker_levels", TARGET])
     if not moments.count:
         raise NotEnoughRowsError("There are no complete panels to fit a model on.")
     slopes = best_slopes(moments, RIDGE_ALPHA, standardize=True) * moments.std[:-1]
@@ -90,7 +91,7 @@ def wide_panel_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collinear_indicator_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit purchases on the model-ready features, keeping an indicator for every city."""
-    people = read_table(spark, data_dir, "people", "age", "income", "city", "purchased")
+    people = people_for_modelling(spark, data_dir)
     usable = people.where(is_finite("income", "purchased") & F.expr("age != 0 AND city != ''"))
     scaler = StandardScaler(inputCols=["age", "income"]).fit(usable)
     features = scaler.transform(usable).withColumn("income_per_age", ratio("income", "age"))
@@ -116,7 +117,7 @@ def purchase_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ages and incomes that are not positive are placeholders and count as missing.
     """
-    people = read_table(spark, data_dir, "people", "person_id", "age", "income", "city", "purchased")
+    people = people_for_modelling(spark, data_dir)
     labelled = people.where("purchased IN (0, 1)").selectExpr(
         "person_id", "purchased", "city", "ln(age) AS log_age", "ln(income) AS log_income"
     )

@@ -11,16 +11,16 @@ from pyspark.ml.regression import LinearRegression as ElasticNet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.evaluation import by_group, diagnostics, score_tables, scores, selection
+from slopewise.evaluation.scores import evaluate, evaluate_holdout, predictions
 from slopewise.execution import cached, checkpoint, concurrently, measure, settled
+from slopewise.features.imputation import ImputedFolds
 from slopewise.functions.metrics import Scores
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.periods import month_start
-from slopewise.models import by_group
 from slopewise.models.linear import LinearRegression
-from slopewise.operators import diagnostics, evaluation, score_tables, selection
-from slopewise.operators.imputation import ImputedFolds
 from slopewise.operators.joins import look_up
-from slopewise.operators.splits import contiguous_folds, share_split
+from slopewise.operators.splits import contiguous_folds, grouped_folds, share_split
 from slopewise.plans import stages
 from slopewise.plans.inputs import patient_study
 from slopewise.sources.tables import FEATURES, MEASURES, TARGET, read_table
@@ -53,10 +53,21 @@ def cross_validate_linear(
 def cross_validate_scaled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cross-validate scaling and regression as one unit, so that no fold informs its own scaling."""
+    """Cross-validate scaling and regression as one unit; no fold informs its own scaling."""
     return stages.scaled_folds(patient_study(spark, data_dir), Workspace(spark, output_dir))
 
 
+def cross_validate_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the linear model with each patient's records kept in one fold."""
+    study = patient_study(spark, data_dir, "patient_id")
+    return evaluate(study.linear(), grouped_folds(study.rows, "patient_id", "record_id"), TARGET)
+
+
+def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean, deviation and extremes of the scaled model's scores over the five folds."""
+    return score_tables.summarise(patient_study(spark, data_dir).fold_scores(standardize=True))
+
+
 def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each fold's score lies from the mean, and which fold is worst."""
     return score_tables.stability(patient_study(spark, data_dir).fold_scores(), "fold")
@@ -65,10 +76,11 @@ def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate on incomplete records too, filled with each training side's medians."""
     records = read_table(spark, data_dir, "patient_records", "record_id", *MEASURES)
-    folds = ImputedFolds.learn(contiguous_folds(records.where(is_finite(TARGET)), "record_id"), FEATURES)
+    labelled = records.where(is_finite(TARGET))
+    folds = ImputedFolds.learn(contiguous_folds(labelled, "record_id"), FEATURES)
     estimator = LinearRegression(inputCols=list(FEATURES), labelCol=TARGET)
     scores = [F.sum("n_filled").alias("n_filled"), "mae", "r2"]
-    return evaluation.evaluate(estimator, folds, TARGET, scores).drop("train_rows")
+    return evaluate(estimator, folds, TARGET, scores).drop("train_rows")
 
 
 def evaluate_custom_model(
@@ -86,7 +98,7 @@ def evaluate_custom_model(
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         lasso = ElasticNet(labelCol=TARGET, elasticNetParam=1.0, regParam=0.1, solver="normal")
         estimator = Pipeline(stages=[assembler, lasso])
-    return patient_study(spark, data_dir).evaluate(estimator, scores, seeds)
+    return patient_study(spark, data_dir).all_scores(estimator, scores, seeds)
 
 
 def residual_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,6 +106,16 @@ def residual_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stages.residuals(patient_study(spark, data_dir), Workspace(spark, output_dir))
 
 
+def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the grid behind the baseline's observed-versus-predicted chart, for train and test."""
+    return diagnostics.prediction_grid(_baseline_pairs(spark, data_dir), "split")
+
+
+def residual_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the baseline's errors curve or fan out along its predictions."""
+    return diagnostics.residual_bands(_baseline_pairs(spark, data_dir), "split")
+
+
 def segment_error_review(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,7 +140,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 90% range from the training errors around each test prediction, and check it."""
     study = patient_study(spark, data_dir)
     model = study.fit_linear()
-    calibration = evaluation.predictions(model, study.holdout.train, TARGET)
+    calibration = predictions(model, study.holdout.train, TARGET)
     tested = study.tested(model).select("record_id", "observed", "predicted")
     return diagnostics.with_intervals(tested, calibration, INTERVAL_TAILS)
 
@@ -131,7 +153,8 @@ def tree_depth_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_site_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each site in turn, to see how the model carries over to a new setting."""
     study = patient_study(spark, data_dir, "site_id")
-    return by_group.leave_one_group_out(study.linear(), study.rows, "site_id", ["mae", "r2", "bias"])
+    scores = ["mae", "r2", "bias"]
+    return by_group.leave_one_group_out(study.linear(), study.rows, "site_id", scores)
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +167,9 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_revenue_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how well an order's line count, quantity and discount predict its revenue."""
     amounts = ("l_quantity", "l_extendedprice", "l_discount")
-    lines = read_table(spark, data_dir, "lineitem", "l_orderkey", *amounts).where(is_finite(*amounts))
-    orders = lines.groupBy("l_orderkey").agg(
+    lines = read_table(spark, data_dir, "lineitem", "l_orderkey", *amounts)
+    priced = lines.where(is_finite(*amounts))
+    orders = priced.groupBy("l_orderkey").agg(
         F.count("*").alias("n_lines"),
         F.sum("l_quantity").alias("quantity"),
         F.avg("l_discount").alias("discount"),
@@ -154,4 +178,9 @@ def order_revenue_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     estimator = LinearRegression(inputCols=["n_lines", "quantity", "discount"], labelCol="revenue")
     with cached(orders):
         split = share_split(orders, "l_orderkey")
-        return settled(evaluation.evaluate_holdout(estimator, split, "revenue"))
+        return settled(evaluate_holdout(estimator, split, "revenue"))
+
+
+def _baseline_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = patient_study(spark, data_dir)
+    return predictions(study.fit_linear(), study.holdout.labelled(), TARGET)

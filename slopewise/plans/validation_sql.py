@@ -10,16 +10,18 @@ from slopewise.plans.inputs_sql import (
     R2,
     REPEAT_SCORES,
     TEST_SCORES,
+    bands,
     each,
     fitted,
+    grid,
 )
 from slopewise.sources.tables import FEATURES
 
 REPEATED_SPLIT_EVALUATION = f"""
     WITH {REPEAT_SCORES} SELECT fit AS random_state, mae, r2, train_rows, test_rows FROM scores"""
 
-_DISTRIBUTION = """unnest([count({0}), avg({0}), stddev_samp({0}), min({0}), quantile_cont({0}, 0.25),
-    quantile_cont({0}, 0.5), quantile_cont({0}, 0.75), max({0})]) AS {0}"""
+_DISTRIBUTION = """unnest([count({0}), avg({0}), stddev_samp({0}), min({0}),
+    quantile_cont({0}, 0.25), median({0}), quantile_cont({0}, 0.75), max({0})]) AS {0}"""
 
 REPEATED_SPLIT_SUMMARY = f"""
     WITH {REPEAT_SCORES}
@@ -40,13 +42,22 @@ CROSS_VALIDATE_SCALED = f"""
     SELECT fit AS fold, test_rows, mae, r2, mean AS bmi_mean, std AS bmi_std
     FROM scores JOIN terms USING (fit) WHERE feature = 'bmi'"""
 
+_IF_ALL_KNOWN = "CASE WHEN count(score) = 5 THEN {0}(score) END"
+
+SCORE_SUMMARY = f"""
+    WITH {FOLD_SCORES}
+    FROM (SELECT metric, {each(_IF_ALL_KNOWN, ["avg", "stddev_pop", "min", "max"])}
+          FROM (SELECT unnest(['mae', 'r2']) AS metric, unnest([mae, r2]) AS score FROM scores)
+          GROUP BY metric) summary(metric, mean, std, min, max)"""
+
 FOLD_STABILITY = f"""
     WITH {FOLD_SCORES}
     SELECT metric, fold, score, avg(score) OVER own AS mean_score,
            stddev_pop(score) OVER own AS std_score, score - avg(score) OVER own AS deviation,
-           row_number() OVER (PARTITION BY metric ORDER BY if(metric = 'r2', score, -score), fold) = 1
-           AS is_worst
-    FROM (SELECT fit AS fold, unnest(['mae', 'r2']) AS metric, unnest([mae, r2]) AS score FROM scores)
+           row_number() OVER (PARTITION BY metric ORDER BY if(metric = 'r2', score, -score), fold)
+           = 1 AS is_worst
+    FROM (SELECT fit AS fold, unnest(['mae', 'r2']) AS metric, unnest([mae, r2]) AS score
+          FROM scores)
     WHERE score IS NOT NULL WINDOW own AS (PARTITION BY metric)"""
 
 _FILLED = "coalesce({0}, median({0}) FILTER (fold != fit) OVER (PARTITION BY fit), 0)"
@@ -68,6 +79,12 @@ RESIDUAL_REPORT = f"""
            abs(residual) AS absolute_residual
     FROM scored WHERE is_test"""
 
+_BOTH_SIDES = "(SELECT *, if(is_test, 'test', 'train') AS split FROM scored)"
+
+PREDICTION_GRID = f"WITH {BASELINE} {grid(_BOTH_SIDES, 'split')}"
+
+RESIDUAL_BANDS = f"WITH {BASELINE} {bands(_BOTH_SIDES, 'split')}"
+
 SEGMENT_ERROR_REVIEW = f"""
     WITH {BASELINE}, members AS (
         SELECT observed, predicted,
@@ -106,4 +123,5 @@ _ORDERS = """
     GROUP BY l_orderkey"""
 
 ORDER_REVENUE_HOLDOUT = f"""
-    WITH {fitted(_ORDERS, width=3)}, {TEST_SCORES} SELECT train_rows, test_rows, mae, r2 FROM scores"""
+    WITH {fitted(_ORDERS, width=3)}, {TEST_SCORES}
+    SELECT train_rows, test_rows, mae, r2 FROM scores"""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.errors import MissingInputError
+from slopewise.evaluation.study import Study
 from slopewise.execution import cached, local_table
+from slopewise.features.roles import Roles
 from slopewise.operators import saved_reports
-from slopewise.operators.roles import Roles
-from slopewise.operators.study import Study
 from slopewise.plans import stages
 from slopewise.sources import paths
 from slopewise.sources.csv_folders import read_csv
@@ -40,20 +40,20 @@ class _Inputs:
 
     @contextmanager
     def exported_people(self) -> Iterator[DataFrame]:
-        yield self._handed_over(stages.RAW_PEOPLE, made_by="export_people_csv")
+        yield self._handed_over("people", made_by="export_people_csv")
 
     @contextmanager
     def study(self) -> Iterator[Study]:
         """The saved cohort, parsed once for all the passes of one stage."""
-        with cached(self._handed_over(stages.COHORT, made_by="save_cohort_dataset")) as cohort:
+        with cached(self._handed_over("cohort", made_by="save_cohort_dataset")) as cohort:
             yield Study(cohort, Roles.infer(cohort, "row_id", TARGET))
 
     @contextmanager
     def baseline_reports(self) -> Iterator[DataFrame]:
         """The baseline's reports as whole texts; the run has a row even if both are absent."""
         names = {
-            saved_reports.METRICS: stages.BASELINE_METRICS,
-            saved_reports.COEFFICIENTS: stages.BASELINE_COEFFICIENTS,
+            saved_reports.METRICS: "baseline_metrics",
+            saved_reports.COEFFICIENTS: "baseline_coefficients",
         }
         reports = local_table(self.spark, [("", "")], "report_kind STRING, csv_text STRING")
         for kind, name in names.items():
@@ -103,7 +103,7 @@ STAGES = {
 
 # Where a stage states the test error: a report and an aggregate over it.
 _STATED_MAE = {
-    "train_baseline_model": (stages.BASELINE_METRICS, "max(value) FILTER (WHERE metric = 'MAE')"),
+    "train_baseline_model": ("baseline_metrics", "max(value) FILTER (WHERE metric = 'MAE')"),
     "results_digest": ("communication_summary", "max(mae)"),
     "case_study": ("case_summary", "max(test_mae)"),
 }

@@ -56,7 +56,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 def read_feed(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30
 ) -> DataFrame:
-    """A table as a stream with its declared schema; files added to its folder arrive as new rows."""
+    """A table as a stream with its declared schema; new files in its folder bring new rows."""
     path = _table_path(spark, data_dir, name)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"

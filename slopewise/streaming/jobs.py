@@ -9,14 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopewise.evaluation.decisions import REVIEW_THRESHOLD, is_flagged
 from slopewise.execution import local_table
+from slopewise.features.scaling import StandardScaler
+from slopewise.ml_stage import is_saved, load_model, save_model
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.models.stage import is_saved, load_model, save_model
-from slopewise.operators.decisions import REVIEW_THRESHOLD, is_flagged
 from slopewise.operators.outcomes import REPORT_PRECEDENCE, current_outcomes
-from slopewise.operators.scaling import StandardScaler
 from slopewise.plans.inputs import patient_study
-from slopewise.plans.stages import BASELINE_MODEL
 from slopewise.sources.keyed_table import KeyedTable
 from slopewise.sources.tables import FEATURES, TARGET, read_feed, read_table
 from slopewise.sources.workspace import Workspace
@@ -32,14 +31,14 @@ def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     The model is trained first if the output folder has none, and is then kept across restarts.
     """
     workspace = Workspace(spark, output_dir)
-    model_path, table = workspace.model(BASELINE_MODEL), workspace.data("scored_requests")
+    model_path, table = workspace.model("baseline"), workspace.data("scored_requests")
     if not is_saved(spark, model_path):
         save_model(patient_study(spark, data_dir).fit_linear(), model_path)
     model = load_model(spark, LinearModel, model_path)
 
     scored = model.transform(read_feed(spark, data_dir, "score_requests"))
-    once = first_deliveries(scored.select("request_id", "requested_at", "predicted"), ["request_id"])
-    flagged = once.withColumn("is_flagged", is_flagged())
+    answers = scored.select("request_id", "requested_at", "predicted")
+    flagged = first_deliveries(answers, ["request_id"]).withColumn("is_flagged", is_flagged())
     writer = flagged.writeStream.format("parquet").option("path", table)
     catch_up(spark, writer, workspace.progress("scored_requests"))
     return spark.read.schema(flagged.schema).parquet(table)
@@ -72,9 +71,9 @@ def stream_error_monitor(
     changes = monitors.changed_pairs(
         read_feed(spark, data_dir, "prediction_log"), read_feed(spark, data_dir, "outcomes")
     )
-    day = ["scored_day", "model_name"]
+    day, day_schema = ["scored_day", "model_name"], monitors.daily_errors(changes).schema
     pairs = KeyedTable(spark, workspace.data("current_pairs"), changes.schema, [*day, "request_id"])
-    days = KeyedTable(spark, workspace.data("daily_errors"), monitors.daily_errors(changes).schema, day)
+    days = KeyedTable(spark, workspace.data("daily_errors"), day_schema, day)
     writer = changes.writeStream.outputMode("update")
     update = monitors.daily_error_updater(pairs, days)
     catch_up(spark, writer.foreachBatch(update), workspace.progress("daily_errors"))
@@ -96,7 +95,8 @@ def stream_review_load(
 ) -> DataFrame:
     """Count over sliding seven-day windows how many cases each model would send to review."""
     load = monitors.review_load(read_feed(spark, data_dir, "prediction_log"), REVIEW_THRESHOLD)
-    return _maintain(load, ["window_start", "model_name"], Workspace(spark, output_dir), "review_load")
+    keys = ["window_start", "model_name"]
+    return _maintain(load, keys, Workspace(spark, output_dir), "review_load")
 
 
 def stream_model_refresh(

@@ -15,14 +15,16 @@ from slopewise.plans.inputs_sql import (
 
 STREAM_SCORING = f"""
     WITH {SCORED_REQUESTS}
-    SELECT request_id, requested_at, predicted, predicted > 200 AS is_flagged FROM scored_requests"""
+    SELECT request_id, requested_at, predicted, predicted > 200 AS is_flagged
+    FROM scored_requests"""
 
 STREAM_OUTCOME_UPSERT = f"WITH {CURRENT_OUTCOMES} SELECT * FROM current_outcomes"
 
 STREAM_ERROR_MONITOR = f"""
     WITH {PAIRS}
     SELECT model_name, scored_at::DATE AS scored_day, count(*) AS n_pairs,
-           avg(observed) AS mean_observed, avg(predicted) AS mean_predicted, {MAE} AS mae, {R2} AS r2
+           avg(observed) AS mean_observed, avg(predicted) AS mean_predicted,
+           {MAE} AS mae, {R2} AS r2
     FROM pairs GROUP BY ALL"""
 
 STREAM_FEATURE_DRIFT = f"""

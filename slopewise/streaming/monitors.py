@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.evaluation.decisions import is_flagged
 from slopewise.execution import cached
+from slopewise.features.scaling import StandardScalerModel
 from slopewise.functions.metrics import score_columns
 from slopewise.functions.numeric import finite_columns, is_finite
 from slopewise.functions.periods import week_start
-from slopewise.functions.sql_text import array, number, quote, text
-from slopewise.operators.decisions import is_flagged
+from slopewise.functions.sql_text import number, quote, row_each, text
 from slopewise.operators.outcomes import winning_report
-from slopewise.operators.scaling import StandardScalerModel
 from slopewise.sources.keyed_table import KeyedTable
 from slopewise.streaming.copies import first_deliveries
 
@@ -22,21 +22,20 @@ from slopewise.streaming.copies import first_deliveries
 def weekly_shifts(requests: DataFrame, base: StandardScalerModel) -> DataFrame:
     """Per week and feature: missing values, and the mean's distance from the base in deviations."""
     features = base["inputCols"]
-    summaries = array(
-        f"struct({text(name)} AS feature, count({quote(name)}) AS n_values,"
-        f" count(*) - count({quote(name)}) AS n_missing, avg({quote(name)}) AS week_mean,"
-        f" try_divide(avg({quote(name)}) - {number(mean)}, {number(std)}) AS shift)"
+    summaries = row_each(
+        {
+            "feature": text(name),
+            "n_values": f"count({quote(name)})",
+            "n_missing": f"count(*) - count({quote(name)})",
+            "week_mean": f"avg({quote(name)})",
+            "shift": f"try_divide(avg({quote(name)}) - {number(mean)}, {number(std)})",
+        }
         for name, mean, std in zip(features, base["means"], base["stds"])
     )
     weekly = requests.select(
         "request_id", week_start("requested_at").alias("week_start"), *finite_columns(features)
     )
-    return (
-        first_deliveries(weekly, ["request_id"])
-        .groupBy("week_start")
-        .agg(F.expr(f"{summaries} AS summaries"))
-        .selectExpr("week_start", "inline_outer(summaries)")
-    )
+    return first_deliveries(weekly, ["request_id"]).groupBy("week_start").agg(F.expr(summaries))
 
 
 def review_load(log: DataFrame, threshold: float, days: int = 7) -> DataFrame:
@@ -87,7 +86,7 @@ def daily_errors(pairs: DataFrame) -> DataFrame:
 def daily_error_updater(pairs: KeyedTable, days: KeyedTable) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores :func:`changed_pairs` and rescores their days.
 
-    Days are scored anew from their pairs; subtracting a corrected outcome would let errors build up.
+    Days are scored anew from their pairs; taking old outcomes out of sums would cost precision.
     """
 
     def update(changes: DataFrame, batch_id: int) -> None:

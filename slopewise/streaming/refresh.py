@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.execution import local_table
 from slopewise.functions.numeric import is_finite
+from slopewise.ml_stage import is_saved, load_model, save_model
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.models.moments import Moments
-from slopewise.models.stage import is_saved, load_model, save_model
-from slopewise.operators.moments import moments_of
+from slopewise.operators.moment_aggregation import moments_of
+from slopewise.operators.moments import Moments
 from slopewise.sources import paths
 
 _MOMENTS_SCHEMA = "n_rows BIGINT, mean ARRAY<DOUBLE>, scatter ARRAY<DOUBLE>"

@@ -55,7 +55,8 @@ def test_approximate_medians_fill_every_gap(spark, folder):
 
 
 def test_error_quantiles(spark, folder):
-    statement = f"WITH {PAIRS} SELECT model_name, list(abs(observed - predicted)) FROM pairs GROUP BY 1"
+    statement = f"""WITH {PAIRS} SELECT model_name, list(abs(observed - predicted))
+                    FROM pairs GROUP BY ALL"""
     expected = dict(rows_of(run_sql(folder, statement)))
     rows = JOBS["error_quantiles_approx"](spark, folder).collect()
     assert len(rows) == len(expected)

@@ -2,12 +2,12 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from slopewise.errors import MissingColumnError, TooManyLevelsError
-from slopewise.models.stage import load_model, save_model
+from slopewise.features.encoding import OneHotEncoder, Vocabulary
+from slopewise.features.imputation import MedianImputer
+from slopewise.features.roles import Roles
+from slopewise.features.scaling import StandardScaler
+from slopewise.ml_stage import load_model, save_model
 from slopewise.operators import matrices, profile
-from slopewise.operators.encoding import OneHotEncoder, Vocabulary
-from slopewise.operators.imputation import MedianImputer
-from slopewise.operators.roles import Roles
-from slopewise.operators.scaling import StandardScaler
 from slopewise.plans import stages
 from slopewise.sources.csv_folders import read_csv
 from slopewise.sources.workspace import Workspace
@@ -36,7 +36,7 @@ def test_worked_example_of_the_feature_table(spark, tmp_path):
     ]
     workspace = Workspace(spark, tmp_path)
     stages.feature_table(frame(spark, people, PEOPLE_SCHEMA), workspace)
-    written = read_csv(spark, workspace.data(stages.FEATURE_TABLE))
+    written = read_csv(spark, workspace.data("model_ready_people"))
     assert " ".join(written.columns) == (
         "person_id age_scaled income_scaled city_A city_B city_C income_per_age target_purchased"
     )

@@ -52,8 +52,9 @@ def test_text_and_number_literals_survive_parsing(spark):
 
 def test_formatting_matches_python(spark):
     values = (np.arange(-3000, 3001) / 200).tolist() + [-0.0, -0.004, 1e-30, 1234567.25, 1e15 + 0.5]
-    assert apply(spark, values, "DOUBLE", fixed_point(F.col("v"), 1)) == [f"{v:.1f}" for v in values]
-    assert apply(spark, values, "DOUBLE", percentage(F.col("v"))) == [f"{v:.0%}" for v in values]
+    formats = {".1f": fixed_point(F.col("v"), 1), ".0%": percentage(F.col("v"))}
+    for spec, expression in formats.items():
+        assert apply(spark, values, "DOUBLE", expression) == [format(v, spec) for v in values]
 
 
 @pytest.mark.parametrize(

@@ -74,7 +74,8 @@ def test_depth_gap_follows_the_best_tree(run, records, best_tree):
     assert sorted(row.max_depth for row in rows) == [0, 2, 4, 6, 8, 10, 12]
     for row in rows:
         predicted = brute_force.tree_predictions(best_tree, records.x, row.max_depth)
-        train, test = (r2(records.y[side], predicted[side]) for side in (records.train, records.test))
+        train = r2(records.y[records.train], predicted[records.train])
+        test = r2(records.y[records.test], predicted[records.test])
         assert (row.train_rows, row.test_rows) == (records.train.sum(), records.test.sum())
         assert row.train_r2 == pytest.approx(train, abs=1e-3)
         assert row.test_r2 == pytest.approx(test, abs=0.1)
@@ -134,6 +135,16 @@ def test_each_site_is_left_out(run, records):
     assert_same_rows(run("leave_one_site_out"), expected)
 
 
+def test_patients_are_cross_validated_whole(run, records):
+    fold_of = {row.record_id: row.fold for row in run("patient_grouped_folds")}
+    expected = []
+    for fold in range(1, 6):
+        own = np.array([fold_of[key] == fold for key in records.ids])
+        pair = records.y[own], line_predictions(records.x, records.y, ~own)[own]
+        expected.append((fold, (~own).sum(), own.sum(), mae(*pair), r2(*pair)))
+    assert_same_rows(run("cross_validate_by_patient"), expected)
+
+
 def test_custom_model_is_evaluated_three_ways(run, records):
     estimator = LinearRegression(inputCols=["bmi"], labelCol=TARGET)
     rows = run("evaluate_custom_model", estimator=estimator, scores=["mae"], seeds=[7, 42])
@@ -159,11 +170,12 @@ def test_ridge_with_fewer_panels_than_markers(run, tables):
 
 
 def test_fit_with_every_city_indicator(run, tables):
-    people = load(tables, "people").to_pylist()
-    usable = [p for p in people if p["age"] and p["city"] and None not in (p["income"], p["purchased"])]
+    people = [p for p in load(tables, "people").to_pylist() if p["age"] and p["city"]]
+    usable = [p for p in people if None not in (p["income"], p["purchased"])]
     age, income, city, purchased = columns(usable, "age", "income", "city", "purchased")
     cities = sorted(set(city))
-    x = np.column_stack([standardized(age), standardized(income), income / age, city[:, None] == cities])
+    in_city = city[:, None] == cities
+    x = np.column_stack([standardized(age), standardized(income), income / age, in_city])
     intercept, slopes = line(x, purchased)
     terms = ["intercept", "age_scaled", "income_scaled", "income_per_age"]
     terms += [f"city_{name}" for name in cities]

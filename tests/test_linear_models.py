@@ -5,11 +5,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from slopewise.errors import MissingColumnError, MissingInputError, NotEnoughRowsError
-from slopewise.models import by_group, indicators
+from slopewise.evaluation import by_group, score_tables, scores
+from slopewise.evaluation.interpretation import review_claims
+from slopewise.evaluation.scores import evaluate, predictions, score
+from slopewise.ml_stage import load_model, save_model
+from slopewise.models import indicators
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.models.stage import load_model, save_model
-from slopewise.operators import evaluation, moments, score_tables
-from slopewise.operators.interpretation import review_claims
+from slopewise.operators import moment_aggregation
 from slopewise.operators.splits import contiguous_folds
 from tests import brute_force
 from tests.support import INF, NAN, assert_same_rows, frame, rows_of
@@ -42,23 +44,24 @@ def table_of(spark, x, y, **others):
 def test_fits_equal_numpy(spark, kind):
     x, y = design(kind)
     table, names = table_of(spark, x, y)
-    summary = moments.moments_of(table, [*names, "y"])
+    summary = moment_aggregation.moments_of(table, [*names, "y"])
     for alpha in (0.0, 7.0):
         estimator = LinearRegression(inputCols=names, labelCol="y", alpha=alpha)
         model = estimator.fit_moments(summary)
         intercept, slopes = brute_force.line(x, y, alpha)
-        assert [model["intercept"], *model["slopes"]] == pytest.approx([intercept, *slopes], 1e-7, 1e-7)
+        assert model["intercept"] == pytest.approx(intercept, rel=1e-7, abs=1e-7)
+        assert model["slopes"] == pytest.approx(slopes, rel=1e-7, abs=1e-7)
 
         scaled = estimator.copy({estimator.standardize: True}).fit_moments(summary)
         _, slopes = brute_force.line(brute_force.standardized(x), y, alpha)
-        assert scaled.standardized_slopes() == pytest.approx(slopes, 1e-7, 1e-7)
+        assert scaled.standardized_slopes() == pytest.approx(slopes, rel=1e-7, abs=1e-7)
 
 
 def test_constant_target_is_fitted_perfectly_and_supports_no_claim(spark):
     x, _ = design("plain")
     table, names = table_of(spark, x, np.full(len(x), 0.3))
     model = LinearRegression(inputCols=names, labelCol="y").fit(table)
-    assert tuple(evaluation.score(evaluation.predictions(model, table, "y")).first()) == (200, 0, 1)
+    assert tuple(score(predictions(model, table, "y")).first()) == (200, 0, 1)
     supported = review_claims(spark, model, "y").where("supported_by_this_workflow != 'no'")
     assert set(rows_of(supported.select("claim_strength", "direction"))) == {("descriptive", None)}
 
@@ -94,8 +97,8 @@ def test_short_cut_agrees_with_refitting_an_mllib_estimator(spark):
     general = Pipeline(stages=[assembler, regression.LinearRegression(labelCol="y")])
     scores = ["mae", "r2", F.max("predicted").alias("highest")]
     assert_same_rows(
-        evaluation.evaluate(LinearRegression(inputCols=names, labelCol="y"), folds, "y", scores),
-        evaluation.evaluate(general, folds, "y", scores),
+        evaluate(LinearRegression(inputCols=names, labelCol="y"), folds, "y", scores),
+        evaluate(general, folds, "y", scores),
     )
 
 
@@ -110,8 +113,8 @@ def test_fold_summary_uses_the_population_deviation(spark):
 @pytest.mark.parametrize("groups_per_block", [2, by_group.MIN_GROUPS_PER_BLOCK])
 def test_left_out_group_leaves_no_trace(spark, monkeypatch, as_if_huge, groups_per_block):
     monkeypatch.setattr(by_group, "MIN_GROUPS_PER_BLOCK", groups_per_block)
-    monkeypatch.setattr(moments, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(moments, "MAX_OPEN_GROUPS", 2)
+    monkeypatch.setattr(moment_aggregation, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(moment_aggregation, "MAX_OPEN_GROUPS", 2)
     x, y = design("plain")
     sites = np.array(["wild", *(None if i % 9 == 0 else f"site{i % 9}" for i in range(199))])
     y[0] = 1e15
@@ -123,7 +126,8 @@ def test_left_out_group_leaves_no_trace(spark, monkeypatch, as_if_huge, groups_p
         own = sites == site
         predicted = brute_force.line_predictions(x, y, ~own)[own]
         expected.append((site, int((~own).sum()), int(own.sum()), float(predicted.mean())))
-    assert_same_rows(by_group.leave_one_group_out(estimator, table, "site", mean_prediction), expected)
+    scored = by_group.leave_one_group_out(estimator, table, "site", mean_prediction)
+    assert_same_rows(scored, expected)
 
 
 def test_only_group_cannot_be_left_out(spark):

@@ -22,6 +22,7 @@ def awkward_columns(n: int) -> dict[str, np.ndarray]:
 @pytest.mark.parametrize("cells", [4, module.CELLS_PER_BRACKET])
 def test_quantiles_equal_numpy(spark, monkeypatch, cells):
     monkeypatch.setattr(module, "CELLS_PER_BRACKET", cells)
+    monkeypatch.setattr(module, "MAX_LISTED_VALUES", cells)
     columns = awkward_columns(1000)
     table = frame(spark, zip(*columns.values()), ", ".join(f"{name} DOUBLE" for name in columns))
     for name, found in quantiles(table, list(columns), PROBABILITIES).items():

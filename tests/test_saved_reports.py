@@ -16,7 +16,7 @@ from tests.support import arrow_table, assert_same_rows, load, rows_of, store
 # Made-up reports, deliberately corrupted.
 ODD_REPORTS = [
     (-1, "metrics", "\nmetric,value,r2\r\nMAE,oops,-0.004\nmae,3,1\n\n,7,2\n"),
-    (-1, "coefficients", 'Variable,FEATURE,coef\nv,"two\nlines",2\nv,,9\nv,"a ""b""",-2\nv,c,2\nv,d,2'),
+    (-1, "coefficients", 'Variable,FEATURE,coef\nv,"a\nb",2\nv,,9\nv,"a ""b""",-2\nv,c,2\nv,d,2'),
     (-2, "metrics", "Fold,mae,,R-Squared\n1,0.25\n2,0.25,1,1e999\n"),
     (-2, "coefficients", "feature,coefficient\nage,NaN\nbmi"),
     (-3, "notes", "metric,value\nmae,1\n"),
@@ -82,7 +82,8 @@ def test_features_collect_their_votes(spark, folder):
         values = np.array([value for _, value in usable])
         strongest = np.argsort(-abs(values), kind="stable")[:3]
         for i, (name, value) in enumerate(usable):
-            votes[name].append((1, i in strongest, i == values.argmax(), i == values.argmin(), abs(value)))
+            marks = i in strongest, i == values.argmax(), i == values.argmin()
+            votes[name].append((1, *marks, abs(value)))
     expected = [
         (name, *np.sum(marks, axis=0)[:4].astype(int).tolist(), float(np.mean(marks, axis=0)[4]))
         for name, marks in votes.items()
@@ -97,7 +98,7 @@ def test_runs_are_digested(spark, folder, tmp_path):
         for name in ("mae", "r2"):
             cells = [line[header.index(name)] for line in lines if name in header]
             if None not in (metric_at, value_at):
-                cells = [line[value_at] for line in lines if metric(line[metric_at]) == name] + cells
+                cells[:0] = [line[value_at] for line in lines if metric(line[metric_at]) == name]
             found[run_id][name] = number(cells[0]) if cells else None
     for run_id, header, lines in reports(folder, "coefficients"):
         ranked = sorted(entries(header, lines), key=lambda entry: -abs(entry[1]))

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from slopewise.errors import NotEnoughRowsError
+from slopewise.ml_stage import load_model, save_model
 from slopewise.models import tree, tree_trunk
-from slopewise.models.stage import load_model, save_model
 from slopewise.models.tree import RegressionTree, TreeModel
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, frame, rows_of
@@ -52,7 +52,7 @@ def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_pa
     loaded = load_model(spark, TreeModel, str(tmp_path / "tree"))
     depths = {"root": 0, "middle": 2, "whole": None}
     scored = loaded.predict_at_depths(table_of(spark, x * 1.01, y), depths).select("id", *depths)
-    by_depth = [brute_force.tree_predictions(expected, x * 1.01, d).tolist() for d in depths.values()]
+    by_depth = [brute_force.tree_predictions(expected, x * 1.01, d) for d in depths.values()]
     assert_same_rows(scored, zip(range(len(y)), *by_depth))
 
 
@@ -62,7 +62,8 @@ def test_binned_trunk_still_grows_in_full(spark, sample, monkeypatch):
     table = table_of(spark, x, y)
     model = grown(table, branchPoints=150, seed=42)
     assert len(model.trunk) > 1
-    assert predictions(model.transform(table)) == pytest.approx([y[:200].mean()] * 200 + list(y[200:]))
+    own_means = [y[:200].mean()] * 200 + list(y[200:])
+    assert predictions(model.transform(table)) == pytest.approx(own_means)
     shares = model.importances()
     assert sum(shares) == pytest.approx(1) and shares[3] == 0
     assert shares[0] + shares[2] > shares[1] > 0

@@ -11,8 +11,8 @@ from slopewise.__main__ import main
 from slopewise.catalog import JOBS
 from slopewise.errors import MissingColumnError, MissingInputError, SlopewiseError
 from slopewise.execution import shared_folder
+from slopewise.ml_stage import load_model
 from slopewise.models.linear import LinearModel
-from slopewise.models.stage import load_model
 from slopewise.plans.workflow import STAGES, end_to_end_workflow
 from slopewise.sources.csv_folders import read_csv
 from slopewise.sources.tables import TARGET, read_table
