@@ -12,7 +12,6 @@ from slopewise.catalog import JOBS
 from slopewise.errors import SlopewiseError
 from slopewise.plans.workflow import STAGES
 from slopewise.session import build_session
-from slopewise.sources.tables import replace_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -32,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"{arguments.job} failed: {error}", file=sys.stderr)
         return 1
     if arguments.save:
-        result = replace_table(result, arguments.save)
+        result.write.parquet(arguments.save)
+        result = result.sparkSession.read.parquet(arguments.save)
     result.show(truncate=40)
     return 0
 
@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder that holds <table>.parquet")
     parser.add_argument("--output-dir", help="folder for the job's tables, models and reports")
-    parser.add_argument("--save", metavar="PATH", help="write the job's result there as Parquet")
+    parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument(
         "--only", nargs="+", choices=STAGES, metavar="STAGE", help="run just these workflow stages"
     )

@@ -13,6 +13,10 @@ class MissingColumnError(SlopewiseError, ValueError):
     """A table lacks a column that a job needs."""
 
 
+class OccupiedOutputError(SlopewiseError, FileExistsError):
+    """An output path holds something other than an earlier output."""
+
+
 class NotEnoughRowsError(SlopewiseError, ValueError):
     """There are too few usable rows to split or fit."""
 

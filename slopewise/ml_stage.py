@@ -61,7 +61,9 @@ class StageWriter(MLWriter):
 
 def save_model(model: MLWritable, path: str) -> None:
     """Save a fitted model or ``PipelineModel``, replacing an earlier one."""
-    model.write().overwrite().save(path)
+    writer = model.write()
+    paths.require_replaceable(writer.sparkSession, path, "metadata", "data")
+    writer.overwrite().save(path)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

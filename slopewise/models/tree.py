@@ -217,19 +217,19 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
 
 class _TreeWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
-        self.stage.branches.write.parquet(paths.join(path, "branches"))
+        self.stage.branches.write.parquet(paths.join(path, "data", "branches"))
         for depth, level in enumerate(self.stage.trunk):
-            level.table.write.parquet(paths.join(path, "trunk", str(depth)))
+            level.table.write.parquet(paths.join(path, "data", "trunk", str(depth)))
         super().saveImpl(path)
 
 
 class _TreeReader(DefaultParamsReader):
     def load(self, path: str) -> TreeModel:
         read = self.sparkSession.read.parquet
-        n_levels = len(paths.children(self.sparkSession, paths.join(path, "trunk")))
-        levels = [read(paths.join(path, "trunk", str(depth))) for depth in range(n_levels)]
+        n_levels = len(paths.children(self.sparkSession, paths.join(path, "data", "trunk")))
+        levels = [read(paths.join(path, "data", "trunk", str(depth))) for depth in range(n_levels)]
         trunk = [Measured.of_numbers(level, level.count()) for level in levels]
-        return super().load(path).with_nodes(trunk, read(paths.join(path, "branches")))
+        return super().load(path).with_nodes(trunk, read(paths.join(path, "data", "branches")))
 
 
 def _vector(features: Sequence[str]) -> str:

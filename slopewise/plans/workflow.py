@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slopewise.errors import MissingInputError
 from slopewise.evaluation.study import Study
-from slopewise.execution import cached, local_table
+from slopewise.execution import cached, concurrently, local_table
 from slopewise.features.roles import Roles
 from slopewise.operators import saved_reports
 from slopewise.plans import stages
@@ -124,19 +125,19 @@ def end_to_end_workflow(
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}.")
     workspace = Workspace(spark, output_dir)
     inputs = _Inputs(data_dir, workspace)
-    account = []
-    for stage_no, (name, stage) in enumerate(STAGES.items(), start=1):
-        if only is None or name in only:
-            log.info("Stage %d: %s", stage_no, name)
-            with stage.reads(inputs) as source:
-                stage.run(source, workspace)
-            n_rows = read_csv(spark, paths.join(workspace.root, stage.main_output)).count()
-            account.append((stage_no, name, n_rows, _stated_mae(workspace, name)))
+    chosen = [name for name in STAGES if only is None or name in only]
+    for name in chosen:
+        log.info("Running stage %s", name)
+        with STAGES[name].reads(inputs) as source:
+            STAGES[name].run(source, workspace)
+    account = concurrently(spark, [partial(_read_back, workspace, name) for name in chosen])
     return local_table(spark, account, "stage_no BIGINT, stage STRING, n_rows BIGINT, mae DOUBLE")
 
 
-def _stated_mae(workspace: Workspace, stage: str) -> float | None:
-    if stage not in _STATED_MAE:
-        return None
-    report, aggregate = _STATED_MAE[stage]
-    return read_csv(workspace.spark, workspace.report(report)).selectExpr(aggregate).first()[0]
+def _read_back(workspace: Workspace, name: str) -> tuple[int, str, int, float | None]:
+    spark, mae = workspace.spark, None
+    n_rows = read_csv(spark, paths.join(workspace.root, STAGES[name].main_output)).count()
+    if name in _STATED_MAE:
+        report, aggregate = _STATED_MAE[name]
+        (mae,) = read_csv(spark, workspace.report(report)).selectExpr(aggregate).first()
+    return list(STAGES).index(name) + 1, name, n_rows, mae

@@ -34,6 +34,7 @@ _WRITE_OPTIONS = {
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace the folder with one file per partition of ``table``, and declare its schema there."""
+    paths.require_replaceable(table.sparkSession, path)
     table.write.mode("overwrite").options(**_DIALECT, **_WRITE_OPTIONS).csv(path)
     paths.write_note(table.sparkSession, paths.join(path, SCHEMA_FILE), table.schema.json())
 

@@ -6,9 +6,10 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from slopewise.errors import MissingInputError
+from slopewise.errors import MissingInputError, OccupiedOutputError
 
-COMMIT_MARKER = "_SUCCESS"
+_COMMIT_MARKER = "_SUCCESS"
+_UNFINISHED_MARKER = "_temporary"
 
 
 def join(folder: str, *parts: str) -> str:
@@ -22,7 +23,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, join(folder, COMMIT_MARKER))
+    return exists(spark, join(folder, _COMMIT_MARKER))
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -38,6 +39,16 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}.")
 
 
+def require_replaceable(spark: SparkSession, folder: str, *own_parts: str) -> None:
+    """Fail unless ``folder`` is absent, empty, or shows the marks of an earlier Spark write.
+
+    Replacing an output removes the folder, so a mistyped path must not get that far.
+    """
+    marks = (_COMMIT_MARKER, _UNFINISHED_MARKER, *own_parts)
+    if not any(exists(spark, join(folder, mark)) for mark in marks) and children(spark, folder):
+        raise OccupiedOutputError(f"{folder} is not an earlier output, so it is not replaced.")
+
+
 def write_note(spark: SparkSession, path: str, content: str) -> None:
     """Replace a small text file, such as a schema, without running a job."""
     file_system, location = _locate(spark, path)

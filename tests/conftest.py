@@ -6,7 +6,9 @@ import pytest
 from slopewise import execution
 from slopewise.operators import joins, ordering
 from slopewise.session import build_session
-from tests.rough_tables import write_rough_tables
+from tests.made_up_tables import made_up_tables
+from tests.rough_tables import DAMAGED, write_rough_tables
+from tests.support import load
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +27,15 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def tables(data_root, tmp_path_factory) -> str:
-    """The smallest tables with extra nulls, copies, hot keys and 64-bit ids, in random order."""
-    return write_rough_tables(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+    """The smallest shared tables, with extra damage."""
+    given = {name: load(data_root / "sf0.001", name) for name in DAMAGED}
+    return write_rough_tables(given, tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(scope="session")
+def made_up(tmp_path_factory) -> str:
+    """Tables built here from scratch, with the same damage."""
+    return write_rough_tables(made_up_tables(2000), tmp_path_factory.mktemp("made_up"))
 
 
 @pytest.fixture

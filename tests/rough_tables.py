@@ -1,4 +1,4 @@
-"""A copy of the test tables with made-up damage on top of the dirt that they already have."""
+"""Made-up damage for test tables: nulls, infinities, copies, hot keys, 64-bit ids, any order."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from slopewise.sources.tables import FEATURES, MEASURES, TARGET
-from tests.support import INF, NAN, load, store
+from tests.support import INF, NAN, store
 
 # Neighbouring ids this large are equal as doubles.
 LARGE_IDS = 2**62
@@ -29,30 +29,31 @@ DAMAGED = {
 MAY_REPEAT = {"people", "score_requests", "prediction_log", "outcomes", "lineitem"}
 
 
-def write_rough_tables(source, folder) -> str:
+def write_rough_tables(tables: dict[str, pa.Table], folder) -> str:
     random = np.random.default_rng(0)
-    sites = load(source, "sites").to_pylist()
-    busy_site = next(site["site_id"] for site in sites if site["review_budget"])
-    for name, damaged in DAMAGED.items():
-        table = load(source, name)
-        # Rows with the same id are damaged alike, so that copies stay copies.
-        ids = table.column(0).combine_chunks().dictionary_encode().indices.to_numpy()
-        columns = dict(zip(table.column_names, table.columns))
-        for column in damaged:
-            values = columns[column]
-            spoilers = [(None, 0.01)]
-            if pa.types.is_floating(values.type):
-                spoilers += [(NAN, 0.002), (INF, 0.002), (-INF, 0.002)]
-            if column == "site_id":
-                spoilers.append((busy_site, 0.33))
-            for spoiler, share in spoilers:
-                is_hit = random.random(len(ids))[ids] < share
-                values = pc.if_else(is_hit, pa.scalar(spoiler, values.type), values)
-            columns[column] = values
-        for column in ID_COLUMNS & columns.keys():
-            columns[column] = pc.add(columns[column], LARGE_IDS)
-        rows = np.arange(table.num_rows)
-        if name in MAY_REPEAT:
-            rows = np.concatenate([rows, rows[::20], np.full(len(rows) // 2, 7)])
-        store(folder, name, pa.table(columns).take(random.permutation(rows)))
+    for name, table in tables.items():
+        store(folder, name, _roughen(name, table, random))
     return str(folder)
+
+
+def _roughen(name: str, table: pa.Table, random) -> pa.Table:
+    # Rows with the same id are damaged alike, so that copies stay copies.
+    ids = table.column(0).combine_chunks().dictionary_encode().indices.to_numpy()
+    columns = dict(zip(table.column_names, table.columns))
+    for column in DAMAGED[name]:
+        values = columns[column]
+        spoilers = [(None, 0.01)]
+        if pa.types.is_floating(values.type):
+            spoilers += [(NAN, 0.002), (INF, 0.002), (-INF, 0.002)]
+        if column == "site_id":
+            spoilers.append((pc.mode(values)[0]["mode"].as_py(), 0.33))
+        for spoiler, share in spoilers:
+            is_hit = random.random(len(ids))[ids] < share
+            values = pc.if_else(is_hit, pa.scalar(spoiler, values.type), values)
+        columns[column] = values
+    for column in ID_COLUMNS & columns.keys():
+        columns[column] = pc.add(columns[column], LARGE_IDS)
+    rows = np.arange(table.num_rows)
+    if name in MAY_REPEAT:
+        rows = np.concatenate([rows, rows[::20], np.full(len(rows) // 2, 7)])
+    return pa.table(columns).take(random.permutation(rows))

@@ -11,12 +11,17 @@ from slopewise.operators import profile
 from slopewise.plans.inputs_sql import MEASURED_VALUES, PAIRS
 from slopewise.sources.tables import FEATURES
 from tests.brute_force import is_finite
+from tests.made_up_tables import made_up_tables
+from tests.rough_tables import write_rough_tables
 from tests.support import load, rows_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["shared", "made_up"])
+def folder(request, data_root, tmp_path_factory):
+    """Tables large enough that the sketches have to drop values."""
+    if request.param == "shared":
+        return str(data_root / "sf0.01")
+    return write_rough_tables(made_up_tables(30_000), tmp_path_factory.mktemp("large"))
 
 
 def assert_near_quantile(value: float, ascending, q: float, error: float) -> None:
@@ -67,10 +72,11 @@ def test_error_quantiles(spark, folder):
             assert_near_quantile(value, errors, q, 0.005)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_level_estimates(spark, data_root, scale):
-    people = load(data_root / scale, "people")
-    rows = JOBS["category_levels_approx"](spark, str(data_root / scale)).collect()
+@pytest.mark.parametrize("scale", [None, "sf0.001", "sf0.1"])
+def test_level_estimates(spark, made_up, data_root, scale):
+    source = str(data_root / scale) if scale else made_up
+    people = load(source, "people")
+    rows = JOBS["category_levels_approx"](spark, source).collect()
     assert [row.column_name for row in rows] == ["person_id", "city", "postcode", "remarks"]
     for name, n_values, estimate in rows:
         values = [value for value in people[name].to_pylist() if value]

@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from slopewise.errors import MissingInputError
+from slopewise.errors import MissingInputError, OccupiedOutputError
 from slopewise.sources.csv_folders import read_csv, read_optional_csv, replace_csv, write_csv
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -36,6 +36,14 @@ def test_foreign_file_is_inferred_or_checked(spark, tmp_path):
         read_csv(spark, str(path), "v DOUBLE, id DOUBLE, note STRING").collect()
 
 
+def test_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedOutputError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_absent_input(spark, tmp_path):
     path = str(tmp_path / "absent")
     with pytest.raises(MissingInputError, match="absent"):

@@ -115,14 +115,13 @@ def test_types_are_inferred(spark, folder):
     assert_same_rows(cohorts.infer_csv_types(spark, folder), expected)
 
 
-def test_matrix_rows_are_saved_or_quarantined(spark, data_root, tmp_path):
-    source = str(data_root / "sf0.01")
-    rows = rows_of(load(source, "cohort_matrix"))
+def test_matrix_rows_are_saved_or_quarantined(spark, made_up, tmp_path):
+    rows = rows_of(load(made_up, "cohort_matrix"))
     expected = [
         (row_id, *(value if is_finite(value) else None for value in [*values, target]))
         for row_id, values, target in rows
         if values is not None and len(values) == 10
     ]
-    assert_same_rows(cohorts.save_cohort_dataset(spark, source, tmp_path), expected, tolerance=0)
+    assert_same_rows(cohorts.save_cohort_dataset(spark, made_up, tmp_path), expected, tolerance=0)
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine/cohort").count()
     assert set_aside == len(rows) - len(expected) > 0

@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, load, rows_of
 
 
 @pytest.fixture(scope="module")
-def records(tables):
-    return brute_force.Records(tables)
+def records(made_up):
+    return brute_force.Records(made_up)
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +25,8 @@ def best_tree(records):
 
 
 @pytest.fixture
-def run(spark, tables):
-    return lambda name, **options: JOBS[name](spark, tables, **options).collect()
+def run(spark, made_up):
+    return lambda name, **options: JOBS[name](spark, made_up, **options).collect()
 
 
 def columns(rows: list[dict], *names: str) -> list[np.ndarray]:
@@ -157,10 +157,10 @@ def test_custom_model_is_evaluated_three_ways(run, records):
     assert holdout.mae < from_bmi
 
 
-def test_ridge_with_fewer_panels_than_markers(run, tables):
+def test_ridge_with_fewer_panels_than_markers(run, made_up):
     panels = [
         (*levels, target)
-        for _, levels, target in rows_of(load(tables, "assay_panels"))
+        for _, levels, target in rows_of(load(made_up, "assay_panels"))
         if levels and len(levels) == 120 and all(map(is_finite, [*levels, target]))
     ]
     _, slopes = line(standardized(np.array(panels)[:, :-1]), np.array(panels)[:, -1], alpha=1)
@@ -169,8 +169,8 @@ def test_ridge_with_fewer_panels_than_markers(run, tables):
     assert sum(row.coefficient == 0 for row in rows) == 1
 
 
-def test_fit_with_every_city_indicator(run, tables):
-    people = [p for p in load(tables, "people").to_pylist() if p["age"] and p["city"]]
+def test_fit_with_every_city_indicator(run, made_up):
+    people = [p for p in load(made_up, "people").to_pylist() if p["age"] and p["city"]]
     usable = [p for p in people if None not in (p["income"], p["purchased"])]
     age, income, city, purchased = columns(usable, "age", "income", "city", "purchased")
     cities = sorted(set(city))
@@ -182,8 +182,8 @@ def test_fit_with_every_city_indicator(run, tables):
     assert_same_rows(run("collinear_indicator_fit"), zip(terms, [intercept, *slopes.tolist()]))
 
 
-def test_ridge_with_every_postcode(run, tables):
-    usable = [p for p in load(tables, "people").to_pylist() if None not in (p["age"], p["income"])]
+def test_ridge_with_every_postcode(run, made_up):
+    usable = [p for p in load(made_up, "people").to_pylist() if None not in (p["age"], p["income"])]
     age, income, city, postcode = columns(usable, "age", "income", "city", "postcode")
     cities, postcodes = (sorted(set(values) - {None, ""}) for values in (city, postcode))
     in_postcode = postcode[:, None] == postcodes
@@ -198,15 +198,16 @@ def area_under_curve(labels: np.ndarray, scores: np.ndarray) -> float:
     return float((np.sign(gaps).mean() + 1) / 2)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_purchase_probabilities_beat_simple_rules(spark, data_root, scale):
+@pytest.mark.parametrize("scale", [None, "sf0.001", "sf0.01"])
+def test_purchase_probabilities_beat_simple_rules(spark, made_up, data_root, scale):
+    folder = str(data_root / scale) if scale else made_up
     sides = {True: [], False: []}
-    for person in load(data_root / scale, "people").to_pylist():
+    for person in load(folder, "people").to_pylist():
         if person["purchased"] in (0, 1):
             digest = hashlib.md5(f"42:{person['person_id']}".encode()).hexdigest()
             sides[digest < "33333333"].append(person)
     test, train = sides[True], sides[False]
-    rows = JOBS["purchase_classifier"](spark, str(data_root / scale)).collect()
+    rows = JOBS["purchase_classifier"](spark, folder).collect()
     assert_same_rows([row[:2] for row in rows], [(p["person_id"], p["purchased"]) for p in test])
 
     labels, probabilities = columns(rows, "purchased", "probability")

@@ -26,18 +26,19 @@ def report(folder: Path, name: str) -> list[list[str]]:
 
 
 @pytest.fixture(scope="module")
-def finished(spark, tables, tmp_path_factory):
+def finished(spark, made_up, tmp_path_factory):
     folder = tmp_path_factory.mktemp("workflow")
-    return folder, end_to_end_workflow(spark, tables, str(folder)).collect()
+    return folder, end_to_end_workflow(spark, made_up, str(folder)).collect()
 
 
-def test_every_stage_accounts_for_its_output(tables, finished):
-    cohort = [row for row in rows_of(load(tables, "cohort_matrix")) if row[1] and len(row[1]) == 10]
+def test_every_stage_accounts_for_its_output(made_up, finished):
+    matrix = rows_of(load(made_up, "cohort_matrix"))
+    cohort = [row for row in matrix if row[1] and len(row[1]) == 10]
     usable = [row for row in cohort if all(map(brute_force.is_finite, [*row[1], row[2]]))]
     ids, x, y = map(np.array, zip(*usable))
     test = np.isin(ids, list(brute_force.held_out_keys(ids)))
     mae = round(brute_force.mae(y[test], brute_force.line_predictions(x, y, ~test)[test]), 3)
-    n_people, n_test = len(load(tables, "people")), test.sum()
+    n_people, n_test = len(load(made_up, "people")), test.sum()
     sizes = [n_people, n_people, len(cohort), n_test, 20, 5, n_test, 4, 5, 10, 50, 1, 1]
     stating = ("train_baseline_model", "results_digest", "case_study")
     expected = [
@@ -81,22 +82,22 @@ def test_stages_rerun_alone_from_the_files(spark, finished, tmp_path):
     assert again.collect() == [row for row in account if row.stage in chosen]
 
 
-def test_missing_hand_over_names_its_stage_and_stops_the_run(spark, tables, tmp_path):
+def test_missing_hand_over_names_its_stage_and_stops_the_run(spark, made_up, tmp_path):
     with pytest.raises(MissingInputError, match="save_cohort_dataset"):
-        end_to_end_workflow(spark, tables, str(tmp_path), only=["claim_review", "results_digest"])
+        end_to_end_workflow(spark, made_up, str(tmp_path), only=["claim_review", "results_digest"])
     assert not (tmp_path / "reports").exists()
 
 
-def test_digest_carries_on_without_reports(spark, tables, tmp_path):
-    account = end_to_end_workflow(spark, tables, str(tmp_path), only=["results_digest"])
+def test_digest_carries_on_without_reports(spark, made_up, tmp_path):
+    account = end_to_end_workflow(spark, made_up, str(tmp_path), only=["results_digest"])
     assert rows_of(account) == [(12, "results_digest", 1, None)]
 
 
-def test_saved_baseline_gives_the_written_predictions(spark, tables, tmp_path):
-    JOBS["train_baseline_model"](spark, tables, str(tmp_path))
+def test_saved_baseline_gives_the_written_predictions(spark, made_up, tmp_path):
+    JOBS["train_baseline_model"](spark, made_up, str(tmp_path))
     written = read_csv(spark, f"{tmp_path}/reports/baseline_predictions")
     model = load_model(spark, LinearModel, f"{tmp_path}/models/baseline")
-    tested = read_table(spark, tables, "patient_records").join(written, "record_id", "semi")
+    tested = read_table(spark, made_up, "patient_records").join(written, "record_id", "semi")
     again = model.transform(tested).select("record_id", "predicted")
     assert_same_rows(again, written.select("record_id", "predicted"), tolerance=0)
 
@@ -107,8 +108,8 @@ def test_absent_input_fails_clearly(spark, tmp_path, name):
         JOBS[name](spark, str(tmp_path))
 
 
-def test_absent_target_fails_clearly(spark, tables, tmp_path):
-    store(tmp_path, "patient_records", load(tables, "patient_records").drop_columns(TARGET))
+def test_absent_target_fails_clearly(spark, made_up, tmp_path):
+    store(tmp_path, "patient_records", load(made_up, "patient_records").drop_columns(TARGET))
     with pytest.raises(MissingColumnError, match=TARGET):
         JOBS["case_study"](spark, str(tmp_path))
 
@@ -119,10 +120,10 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_command_line(spark, tables, tmp_path, capsys):
-    assert main(["head_rows", tables, "--save", str(tmp_path / "head")]) == 0
+def test_command_line(spark, made_up, tmp_path, capsys):
+    assert main(["head_rows", made_up, "--save", str(tmp_path / "head")]) == 0
     assert spark.read.parquet(str(tmp_path / "head")).count() == 5
     assert main(["head_rows", str(tmp_path)]) == 1
     assert "patient_records.parquet" in capsys.readouterr().err
     with pytest.raises(SystemExit):
-        main(["head_rows", tables, "--output-dir", str(tmp_path)])
+        main(["head_rows", made_up, "--output-dir", str(tmp_path)])
