@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.evaluation.scores import score_by_label, score_joined
-from slopewise.execution import Measured, measure
+from slopewise.execution import measure
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores
 from slopewise.models import least_squares
 from slopewise.models.linear import LinearRegression
@@ -68,8 +68,8 @@ def leave_one_group_out(
 
     with_others = moments.table.where(F.lit(moments.n_rows > 1)).withColumn("block", block)
     models = with_others.groupBy("block").applyInArrow(solve, _model_schema(moments.table))
-    lookup = Measured(models.withColumnRenamed("key", group), moments.n_rows, moments.n_bytes)
-    joined = look_up(rows, lookup, [group], "inner")
+    lines = measure(models.select(F.col("key").alias(group), "train_rows", "intercept", "slopes"))
+    joined = look_up(rows, lines, [group], "inner")
     return score_joined(joined, [group, "train_rows"], estimator, scores)
 
 

@@ -7,15 +7,14 @@ sample that one would plot. Inputs have the columns ``observed`` and ``predicted
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.evaluation.scores import score
-from slopewise.execution import checkpoint, local_table, measure
+from slopewise.execution import local_table, measure
 from slopewise.functions.numeric import equal_width_bin
-from slopewise.functions.sql_text import array, number, row_each
+from slopewise.functions.sql_text import array, number
 from slopewise.operators.joins import look_up
 from slopewise.operators.moment_aggregation import moments_by
 from slopewise.operators.moments import all_but_each, pooled
@@ -105,49 +104,6 @@ def with_intervals(
     return bounded.withColumn("is_covered", F.expr("observed BETWEEN lower_bound AND upper_bound"))
 
 
-def head_to_head(pairs: DataFrame, model: str, key: str, group: str) -> DataFrame:
-    """Compare every two models on the cases that both scored, per group.
-
-    A case stays one row, with one error per model in slots that are ordered by model name.
-    Slots are compared inside the aggregation over all cases with the same line-up of models, so
-    pairs of models first appear among those totals, never per case.
-    """
-    entry = F.struct(F.col(model).alias("name"), F.expr("abs(observed - predicted) AS error"))
-    cases = checkpoint(
-        pairs.where(F.col(group).isNotNull())
-        .groupBy(key, group)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(group, "entries.name AS lineup", "entries.error AS errors")
-    )
-    (n_slots,) = cases.selectExpr("greatest(max(size(lineup)), 2)").first()
-    duels = row_each(
-        {
-            "model_a": f"get(lineup, {a})",
-            "model_b": f"get(lineup, {b})",
-            "n": "count(*)",
-            "error_a": f"sum(get(errors, {a}))",
-            "error_b": f"sum(get(errors, {b}))",
-            "wins_a": f"count_if(get(errors, {a}) < get(errors, {b}))",
-            "wins_b": f"count_if(get(errors, {b}) < get(errors, {a}))",
-        }
-        for a, b in combinations(range(n_slots), 2)
-    )
-    totals = (
-        "sum(n) AS n_cases",
-        "sum(error_a) / sum(n) AS mae_a",
-        "sum(error_b) / sum(n) AS mae_b",
-        "sum(wins_a) AS wins_a",
-        "sum(wins_b) AS wins_b",
-    )
-    return (
-        cases.groupBy(group, "lineup")
-        .agg(F.expr(duels))
-        .where("model_b IS NOT NULL")
-        .groupBy("model_a", "model_b", group)
-        .agg(*map(F.expr, totals))
-    )
-
-
 def fold_shifts(folds: Folds, columns: Sequence[str]) -> DataFrame:
     """How far each fold's column means lie from the other folds', in overall deviations."""
     by_fold = moments_by(folds.rows, columns, folds.label)

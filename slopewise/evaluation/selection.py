@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,11 @@ def select_forward(study: Study) -> DataFrame:
         candidates = {name: study.fit_linear([*path, name]) for name in unused}
         best = _near_lowest({name: model["trainMse"] for name, model in candidates.items()})[0]
         path[best] = candidates[best]
+    # A useless feature must not seem to raise the error by a rounding difference.
+    errors = accumulate((model["trainMse"] for model in path.values()), min)
     steps = local_table(
         study.spark,
-        [(step, name, path[name]["trainMse"]) for step, name in enumerate(path, start=1)],
+        zip(count(1), path, errors),
         "step BIGINT, feature STRING, train_mse DOUBLE",
     )
     tested = score_variants(study.holdout.test, path, study.roles.target, "feature", ["mae"])

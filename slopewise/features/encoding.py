@@ -8,7 +8,7 @@ none is dropped. :class:`Vocabulary` keeps them in a table and takes any number
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCol, HasOutputCols
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slopewise.errors import TooManyLevelsError
 from slopewise.execution import CELL_BYTES, Measured, checkpoint
-from slopewise.functions.sql_text import quote, text
+from slopewise.functions.sql_text import array, quote, text
 from slopewise.ml_stage import Stage, param
 from slopewise.operators.joins import look_up
 from slopewise.operators.levels import level_sql, stacked_levels
@@ -44,8 +44,10 @@ class Vocabulary:
             n_levels, n_bytes = size_of.get(position, (0, 0))
             own = levels.where(f"position = {position}")
             numbered = with_position(own, "_code", ["level"], ["position"], n_levels)
-            codes = numbered.selectExpr("level AS _level", "_code")
-            vocabularies.append(cls(column, Measured(codes, n_levels, n_bytes)))
+            codes = Measured(numbered.selectExpr("level AS _level", "_code"), n_levels, n_bytes)
+            if not codes.fits_broadcast:
+                codes = replace(codes, table=checkpoint(codes.table))
+            vocabularies.append(cls(column, codes))
         return vocabularies
 
     @property
@@ -60,11 +62,7 @@ class Vocabulary:
 
     def flags(self, code: str) -> Column:
         """The indicators for a code, spelt as one digit per level."""
-        slot = f"int({quote(code)})"
-        return F.expr(
-            f"coalesce(repeat('0', {slot}) || '1' || repeat('0', {self.size - 1} - {slot}),"
-            f" repeat('0', {self.size}))"
-        )
+        return _digits(f"int({quote(code)})", self.size)
 
 
 class OneHotEncoder(Stage, Estimator, HasInputCol):
@@ -92,9 +90,23 @@ class OneHotEncoderModel(Stage, Model, HasInputCol, HasOutputCols):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, [self["inputCol"]])
-        value = f"string({quote(self['inputCol'])})"
-        indicators = [F.expr(f"int({value} <=> {text(level)})") for level in self["levels"]]
-        return dataset.withColumns(dict(zip(self["outputCols"], indicators)))
+        indicators = [F.expr(f"int(_slot <=> {slot})") for slot in range(len(self["levels"]))]
+        with_slot = dataset.withColumn("_slot", F.expr(self._slot()))
+        return with_slot.withColumns(dict(zip(self["outputCols"], indicators))).drop("_slot")
+
+    def flags(self) -> Column:
+        """A row's indicators, spelt as one digit per level."""
+        return _digits(self._slot(), len(self["levels"]))
+
+    def _slot(self) -> str:
+        levels, value = array(map(text, self["levels"])), f"string({quote(self['inputCol'])})"
+        return f"int(nullifzero(array_position({levels}, {value})) - 1)"
+
+
+def _digits(slot: str, width: int) -> Column:
+    """Zeros with a 1 at ``slot``, or only zeros where that is null."""
+    with_one = f"repeat('0', {slot}) || '1' || repeat('0', {width - 1} - {slot})"
+    return F.expr(f"coalesce({with_one}, repeat('0', {width}))")
 
 
 def _distinct_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:

@@ -108,7 +108,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     columns = headers.selectExpr("file_id", "posexplode_outer(names) AS (position, column_name)")
     return (
         columns.where("position IS NOT NULL")
-        .join(evidence, ["file_id", "position"], "left")
+        .join(evidence.hint("merge"), ["file_id", "position"], "left")
         .selectExpr(
             "file_id",
             "position + 1L AS column_no",

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import batched, chain, combinations, combinations_with_replacement, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ MAX_SUMMED_COLUMNS = 12
 MIN_SURVIVING_SHARE = 1e-5
 # Summaries of this many tasks are merged before the final merge sees them.
 MERGE_FAN_IN = 512
+# A task hands its summaries on whenever it holds this many.
 MAX_OPEN_GROUPS = 10_000
 
+# Cuts a batch into matrices, each under the key whose moments it adds to.
 Pieces = Callable[[pa.RecordBatch], Iterable[tuple[Hashable, np.ndarray]]]
 
 
@@ -53,8 +56,8 @@ def moments_by(
 
     if sums := power_sums(rows, columns):
         grouped = rows.groupBy(quote(key)) if key else rows.groupBy()
-        found = grouped.agg(F.expr(array(sums))).collect()
-        parts = {row[0] if key else 0: row[-1] for row in found if row[-1][0]}
+        found = grouped.agg(F.expr(f"{array(sums)} AS sums")).collect()
+        parts = {row[0] if key else 0: row.sums for row in found if row.sums[0] > 0}
         summed = {name: from_power_sums(members) for name, members in gather(parts).items()}
         if all(moments is not None for moments in summed.values()):
             return summed
@@ -81,6 +84,7 @@ def from_power_sums(parts: Sequence[Sequence[float]]) -> Moments | None:
     """The moments of all rows behind some :func:`power_sums`; None if too many digits cancel."""
     if not len(parts):
         return Moments.empty()
+    # The sums are the upper triangle of the products of a constant 1 and the columns.
     packed = np.sum(parts, axis=0)
     size = math.isqrt(2 * len(packed))
     gram = np.zeros((size, size))
@@ -132,16 +136,21 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def merge_by_key(summaries: DataFrame, *also_by: str) -> DataFrame:
-    """Merge the rows of a moments table that share ``key``, streaming through each group."""
+    """Merge the rows of a moments table that share ``key``, streaming through each group.
 
-    def merge(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = pooled(moments for batch in batches for _, moments in unpack(batch))
-        yield _pack({key[0].as_py(): total}, key[0].type)
+    With ``also_by``, a key's rows are dealt to several tasks and merged only within each.
+    """
+    key_type = summaries.schema["key"].dataType
+    arrow_key = to_arrow_type(key_type)
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby(chain.from_iterable(map(unpack, batches)), key=itemgetter(0))
+        merged = ((key, pooled(moments for _, moments in run)) for key, run in runs)
+        for some in batched(merged, MAX_OPEN_GROUPS):
+            yield _pack(dict(some), arrow_key)
 
-    schema = _schema(summaries.schema["key"].dataType)
-    return summaries.groupBy("key", *also_by).applyInArrow(merge, schema)
+    in_runs = summaries.repartition("key", *also_by).sortWithinPartitions("key")
+    return in_runs.mapInArrow(merge_runs, _schema(key_type))
 
 
 def unpack(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[Hashable, Moments]]:

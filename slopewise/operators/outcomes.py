@@ -30,13 +30,19 @@ def current_outcomes(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(cases: DataFrame, reports: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each case, of which a request has only a few, to its current ``observed`` value."""
+    # Both sides grow with the data, so Spark must not broadcast one on an estimate of its size.
+    outcomes = current_outcomes(reports).drop("reported_at").hint("merge")
+    return cases.join(outcomes, "request_id", how)
+
+
 def aligned(log: DataFrame, reports: DataFrame) -> DataFrame:
     """Every distinct prediction with its outcome; either value is null where it is unknown."""
     predictions = log.withColumn("predicted", finite("predicted")).distinct()
-    return predictions.join(current_outcomes(reports).drop("reported_at"), "request_id", "left")
+    return with_outcome(predictions, reports, "left")
 
 
 def paired(log: DataFrame, reports: DataFrame) -> DataFrame:
     """The distinct finite predictions that have an outcome, with it as ``observed``."""
-    predictions = log.where(is_finite("predicted")).distinct()
-    return predictions.join(current_outcomes(reports).drop("reported_at"), "request_id")
+    return with_outcome(log.where(is_finite("predicted")).distinct(), reports)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.evaluation.study import Study
@@ -21,20 +20,21 @@ def patient_study(spark: SparkSession, data_dir: str, *also: str) -> Study:
     return Study(records, Roles("record_id", FEATURES, TARGET))
 
 
-def distinct_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """One row per request with its features; repeated deliveries are exact copies."""
-    return read_table(spark, data_dir, "score_requests", "request_id", *also, *FEATURES).distinct()
+def delivered_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """Every delivery of a request, with its features; repeated deliveries are exact copies."""
+    return read_table(spark, data_dir, "score_requests", "request_id", *also, *FEATURES)
 
 
-def scored_requests(
-    spark: SparkSession, data_dir: str, model: Transformer, *also: str
-) -> DataFrame:
-    """One row per request with its ``predicted`` value.
+def once_each(deliveries: DataFrame) -> DataFrame:
+    """One row per request, partitioned as a join on ``request_id`` needs it.
 
-    Copies are dropped after scoring, so the features never enter the shuffle.
+    Only the columns that are used afterwards enter the shuffle, so it pays to score first.
     """
-    requests = read_table(spark, data_dir, "score_requests")
-    return model.transform(requests).select("request_id", *also, "predicted").distinct()
+    return deliveries.dropDuplicates(["request_id"])
+
+
+def distinct_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return once_each(delivered_requests(spark, data_dir, *also))
 
 
 def logged_predictions(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:

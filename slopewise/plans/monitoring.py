@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.evaluation import decisions, diagnostics
+from slopewise.evaluation.head_to_head import head_to_head
 from slopewise.evaluation.score_tables import to_long
 from slopewise.evaluation.scores import score
 from slopewise.execution import cached, checkpoint
@@ -69,7 +70,7 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged models on the very same cases, site by site."""
     log = logged_predictions(spark, data_dir, "site_id")
     pairs = outcomes.paired(log, outcome_reports(spark, data_dir))
-    return diagnostics.head_to_head(pairs, "model_name", "request_id", "site_id")
+    return head_to_head(pairs, "model_name", "request_id", "site_id")
 
 
 def threshold_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from slopewise.functions.numeric import is_finite
 from slopewise.functions.periods import month_start
 from slopewise.ml_stage import load_model, save_model
 from slopewise.models.linear import LinearModel, LinearRegression
-from slopewise.operators.outcomes import current_outcomes
+from slopewise.operators.outcomes import with_outcome
 from slopewise.plans.inputs import (
+    delivered_requests,
     distinct_requests,
+    once_each,
     outcome_reports,
     patient_study,
-    scored_requests,
 )
 from slopewise.plans.training import RIDGE_ALPHA
 from slopewise.sources.csv_folders import replace_csv
@@ -34,7 +35,8 @@ def score_with_saved_model(
     """Save the baseline model, load it again and score every request with the loaded copy."""
     path = Workspace(spark, output_dir).model("baseline")
     save_model(patient_study(spark, data_dir).fit_linear(), path)
-    return scored_requests(spark, data_dir, load_model(spark, LinearModel, path))
+    scored = load_model(spark, LinearModel, path).transform(delivered_requests(spark, data_dir))
+    return once_each(scored.select("request_id", "predicted"))
 
 
 def score_with_saved_preprocessing(
@@ -49,7 +51,8 @@ def score_with_saved_preprocessing(
     ]
     path = Workspace(spark, output_dir).model("imputed_ridge")
     save_model(Pipeline(stages=steps).fit(records), path)
-    return scored_requests(spark, data_dir, load_model(spark, PipelineModel, path), "n_filled")
+    scored = load_model(spark, PipelineModel, path).transform(delivered_requests(spark, data_dir))
+    return once_each(scored.select("request_id", "n_filled", "predicted"))
 
 
 def decision_review_flags(
@@ -61,8 +64,9 @@ def decision_review_flags(
     """List for a person to look at the requests whose prediction exceeds the threshold."""
     workspace = Workspace(spark, output_dir)
     model = patient_study(spark, data_dir).fit_linear()
-    scored = scored_requests(spark, data_dir, model, "site_id", "requested_at")
-    flagged = replace_csv(scored.where(is_flagged(threshold)), workspace.report("review_list"))
+    scored = model.transform(delivered_requests(spark, data_dir, "site_id", "requested_at"))
+    above = once_each(scored.where(is_flagged(threshold)).drop(*FEATURES))
+    flagged = replace_csv(above, workspace.report("review_list"))
     summary = flagged.agg(
         F.lit(threshold).alias("threshold"),
         F.count("*").alias("n_flagged"),
@@ -90,7 +94,8 @@ def training_range_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the baseline model month by month on new cases whose outcome has become known."""
     model = patient_study(spark, data_dir).fit_linear()
-    scored = scored_requests(spark, data_dir, model, "requested_at").where("predicted IS NOT NULL")
-    cases = scored.join(current_outcomes(outcome_reports(spark, data_dir)), "request_id")
-    monthly = cases.withColumn("month_start", month_start("requested_at"))
-    return score(monthly, ["month_start"], ["mae", "r2", "bias"], "n_cases")
+    complete = delivered_requests(spark, data_dir, "requested_at").where(is_finite(*FEATURES))
+    month = month_start("requested_at").alias("month_start")
+    scored = once_each(model.transform(complete).select("request_id", month, "predicted"))
+    cases = with_outcome(scored, outcome_reports(spark, data_dir))
+    return score(cases, ["month_start"], ["mae", "r2", "bias"], "n_cases")

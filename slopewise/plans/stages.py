@@ -9,14 +9,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.evaluation import interpretation, score_tables
 from slopewise.evaluation.scores import fit_each, score, score_each
 from slopewise.evaluation.selection import compare_variants
 from slopewise.evaluation.study import Study
-from slopewise.execution import concurrently, local_table, settled
+from slopewise.execution import concurrently, local_table, settled, spread
 from slopewise.features.encoding import OneHotEncoder
 from slopewise.features.scaling import StandardScaler
 from slopewise.functions.numeric import finite_columns, ratio
@@ -43,14 +43,15 @@ def feature_table(people: DataFrame, workspace: Workspace) -> DataFrame:
     steps = [StandardScaler(inputCols=["age", "income"]), OneHotEncoder(inputCol="city")]
     fitted = Pipeline(stages=steps).fit(people)
     scaler, encoder = fitted.stages
-    scaled, cities = scaler.output_columns, quote_all(encoder["outputCols"])
     derived = {"income_per_age": ratio("income", "age"), "target_purchased": F.col("purchased")}
-    features = fitted.transform(people).withColumns(derived)
 
-    model_ready = features.select("person_id", *scaled, *cities, *derived)
-    publish_csv(model_ready, workspace.data("model_ready_people"))
-    flags = F.concat_ws("", *cities).alias("city_flags")
-    return features.select("person_id", *scaled, flags, *derived)
+    def model_ready(rows: DataFrame, *cities: str | Column) -> DataFrame:
+        features = fitted.transform(rows).withColumns(derived)
+        return features.select("person_id", *scaler.output_columns, *cities, *derived)
+
+    wide = model_ready(spread(people), *quote_all(encoder["outputCols"]))
+    publish_csv(wide, workspace.data("model_ready_people"))
+    return model_ready(people, encoder.flags().alias("city_flags"))
 
 
 def cohort_dataset(matrix: DataFrame, workspace: Workspace) -> DataFrame:
