@@ -19,13 +19,14 @@ LEVEL_SCHEMA = (
 )
 
 _LEFT, _RIGHT, _DONE = 0, 1, 2
+_NO_CUT = -1
 
 
 def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
     """Grow the branch under one node over all thresholds, a whole level at a time.
 
     ``order`` lists the unfinished points once per feature, sorted by node and then by that
-    feature. Moving left children before right ones keeps both orders, so nothing is sorted again.
+    feature. ``sizes`` says how many of its places each node takes.
     """
     root, root_depth = points["_node"][0].as_py(), points["_depth"][0].as_py()
     values = to_matrix([points["_x"]])
@@ -34,25 +35,17 @@ def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
     sums = weight + 1j * total
     random = None if seed is None else np.random.default_rng([seed, root % 2**64])
 
-    order = np.argsort(values, axis=1)
-    sizes, numbers = np.array([len(sums)]), np.array([root])
-    side, levels = np.empty(len(sums), np.int8), []
+    order, sizes, numbers = np.argsort(values, axis=1), np.array([len(sums)]), np.array([root])
+    levels = []
     for depth in count(root_depth):
-        starts, places = np.cumsum(sizes) - sizes, np.arange(order.shape[1])
+        starts = np.cumsum(sizes) - sizes
         node_sums = np.add.reduceat(sums[order[0]], starts)
         lowest = np.minimum.reduceat(least[order[0]], starts)
         is_pure = lowest == np.maximum.reduceat(most[order[0]], starts)
-
         gains = _gains(values, sums, order, sizes, node_sums)
-        by_feature = np.maximum.reduceat(gains, starts, axis=1)
-        gain = by_feature.max(axis=0)
-        preference = 1 if random is None else 1 + random.random(by_feature.shape)
-        feature = np.argmax((by_feature == gain) * preference, axis=0)
-        along_best = feature.repeat(sizes) * len(places) + places
-        is_best = gains.take(along_best) == gain.repeat(sizes)
-        last_left = np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
-
-        splits = ~is_pure & (gain >= 0) & (depth != max_depth)
+        gain, feature, last_left = _best_cuts(gains, sizes, random)
+        splits = ~is_pure & (gain != _NO_CUT) & (depth != max_depth)
+
         below = values[feature, order[feature, last_left]]
         above = values[feature, order[feature, last_left + splits]]
         middle = below / 2 + above / 2
@@ -69,20 +62,29 @@ def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
         if not splits.any():
             return pa.concat_tables(levels)
 
-        goes_right = places > last_left.repeat(sizes)
-        side[order.take(along_best)] = np.where(splits.repeat(sizes), goes_right, _DONE)
-        sides = side.take(order)
-        children = [order.take(np.flatnonzero(sides == way)) for way in (_LEFT, _RIGHT)]
-        order = np.hstack([members.reshape(len(order), -1) for members in children])
-        left_sizes = (last_left + 1 - starts)[splits]
-        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        order, sizes = _divide(order, sizes, splits, feature, last_left)
         numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
 
 
+def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
+    """Walk each column of ``values`` down a branch, no deeper than ``max_depth``."""
+    predicted = np.empty(values.shape[1])
+    moving, at = np.arange(len(predicted)), np.zeros(len(predicted), int)
+    levels = branch.select(["depth", "mean_target", "feature", "threshold"]).sort_by("depth")
+    for depth, *nodes in zip(*levels.columns):
+        mean, feature, threshold = (listed.values.fill_null(-1).to_numpy() for listed in nodes)
+        predicted[moving] = mean[at]
+        splits = (feature >= 0) & (max_depth is None or depth.as_py() < max_depth)
+        moving, at = moving[splits[at]], at[splits[at]]
+        goes_right = values[feature[at], moving] > threshold[at]
+        at = np.cumsum(splits)[at] - 1 + goes_right * splits.sum()
+    return predicted
+
+
 def _gains(
     values: np.ndarray, sums: np.ndarray, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray
 ) -> np.ndarray:
-    """Squared error removed, times the node's weight, by a cut after each place; -1 if no cut."""
+    """Squared error removed, times the node's weight, by a cut after each place of ``order``."""
     weight, total = totals.real.repeat(sizes), totals.imag.repeat(sizes)
     ends = np.cumsum(sizes)
     gains = np.empty(order.shape)
@@ -94,21 +96,41 @@ def _gains(
         with np.errstate(divide="ignore", invalid="ignore"):
             np.divide(imbalance**2, left.real * (weight - left.real), out=gain)
         ascending = column.take(members)
-        np.putmask(gain[:-1], ascending[:-1] == ascending[1:], -1)
-        gain[ends - 1] = -1
+        np.putmask(gain[:-1], ascending[:-1] == ascending[1:], _NO_CUT)
+        gain[ends - 1] = _NO_CUT
     return gains
 
 
-def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
-    """Walk each column of ``values`` down a branch, no deeper than ``max_depth``."""
-    predicted = np.empty(values.shape[1])
-    moving, at = np.arange(len(predicted)), np.zeros(len(predicted), int)
-    levels = branch.select(["depth", "mean_target", "feature", "threshold"]).sort_by("depth")
-    for depth, *nodes in zip(*levels.columns):
-        mean, feature, threshold = (listed.values.fill_null(-1).to_numpy() for listed in nodes)
-        predicted[moving] = mean[at]
-        splits = (feature >= 0) & (max_depth is None or depth.as_py() < max_depth)
-        moving, at = moving[splits[at]], at[splits[at]]
-        goes_right = values[feature[at], moving] > threshold[at]
-        at = np.cumsum(splits)[at] - 1 + goes_right * splits.sum()
-    return predicted
+def _best_cuts(
+    gains: np.ndarray, sizes: np.ndarray, random: np.random.Generator | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's highest gain, a feature that reaches it, and the first place where it does."""
+    starts, places = np.cumsum(sizes) - sizes, np.arange(gains.shape[1])
+    by_feature = np.maximum.reduceat(gains, starts, axis=1)
+    gain = by_feature.max(axis=0)
+    preference = 1 if random is None else 1 + random.random(by_feature.shape)
+    feature = np.argmax((by_feature == gain) * preference, axis=0)
+    is_best = gains[feature.repeat(sizes), places] == gain.repeat(sizes)
+    return gain, feature, np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
+
+
+def _divide(
+    order: np.ndarray,
+    sizes: np.ndarray,
+    splits: np.ndarray,
+    feature: np.ndarray,
+    last_left: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The next level's ``order`` and ``sizes``. Points keep their sequence; nothing is sorted."""
+    places = np.arange(order.shape[1])
+    side = np.empty(order[0].max() + 1, np.int8)
+    side[order[feature.repeat(sizes), places]] = np.where(
+        splits.repeat(sizes), places > last_left.repeat(sizes), _DONE
+    )
+    sides = side.take(order)
+    halves = [order.take(np.flatnonzero(sides == way)) for way in (_LEFT, _RIGHT)]
+    right_sizes = (np.cumsum(sizes) - 1 - last_left)[splits]
+    return (
+        np.hstack([half.reshape(len(order), -1) for half in halves]),
+        np.concatenate([sizes[splits] - right_sizes, right_sizes]),
+    )

@@ -23,6 +23,7 @@ EDGE_SAMPLE_POINTS = 10_000
 
 _NODE = ("_node", "node_weight", "node_total", "node_points", "is_pure")
 _SUMS = ("sum(weight) AS weight", "sum(total) AS total", "count(*) AS points")
+_EXTREMES = ("min(value) AS low", "max(value) AS high", "min(least) AS least", "max(most) AS most")
 
 
 def bin_edges(points: DataFrame, n_points: int) -> list[float]:
@@ -70,11 +71,10 @@ def best_splits(points: DataFrame, edges: list[float], exact: bool) -> DataFrame
 
 def _histogram(binned: DataFrame) -> DataFrame:
     """One piece per node, feature and occupied bin, each with the totals of its node."""
-    extremes = ("min(value) low", "max(value) high", "min(least) least", "max(most) most")
     node = "OVER (PARTITION BY _node)"
     return (
         binned.groupBy("_node", "bin")
-        .agg(*map(F.expr, _SUMS + extremes))
+        .agg(*map(F.expr, _SUMS + _EXTREMES))
         .repartition("_node")
         .withColumn("feature", F.shiftright("bin", BIN_BITS))
         .selectExpr(

@@ -1,15 +1,18 @@
-"""Exact order statistics from a few scans, without sorting or shuffling the values.
+"""Exact order statistics from two scans, without sorting or shuffling the values.
 
 The first scan counts values in narrow logarithmic cells, which needs no knowledge of their range.
-Each later scan looks only inside the cells that hold a wanted rank and divides them further.
-Only cell counts leave the executors, and their number does not depend on the table's size.
+The second looks only inside the cells that hold a wanted rank. Where those are still too full, it
+keeps their rows, and further passes over that remainder divide them. Only cell counts leave the
+executors, and their number does not depend on the table's size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from slopewise.execution import cached
 from slopewise.functions.numeric import finite_sql
-from slopewise.functions.sql_text import array, number, quote
+from slopewise.functions.sql_text import array, number, quote, quote_all
 
 CELLS_PER_E_FOLD = 256
 CELLS_PER_BRACKET = 2048
@@ -30,6 +35,9 @@ _LOG_CELL = (
     f"coalesce(4 * floor(ln(abs(double(value))) * {CELLS_PER_E_FOLD}) + if(value < 0, 1, 2), 0)"
 )
 
+# Chooses the wanted ranks, counted from 0, once a column's number of values is known.
+Ranks = Callable[[int], Iterable[int]]
+
 
 @dataclass
 class OrderStatistics:
@@ -48,8 +56,8 @@ class OrderStatistics:
         return float(below) if below == above else below * (1 - share) + above * share
 
 
-def quantile_ranks(probabilities: Sequence[float]) -> Callable[[int], set[int]]:
-    """The ranks, for a given count, that :meth:`OrderStatistics.quantile` will ask for."""
+def quantile_ranks(probabilities: Sequence[float]) -> Ranks:
+    """The ranks that :meth:`OrderStatistics.quantile` will ask for."""
     return lambda count: {
         nearest(probability * (count - 1))
         for probability in probabilities
@@ -66,20 +74,54 @@ def quantiles(
     """Interpolated quantiles of each column's finite values; ``None`` where it has none.
 
     They are exact unless ``rank_error`` allows them to be off by that share of the values, which
-    saves the last scans.
+    saves the last passes.
     """
     found = order_statistics(table, columns, quantile_ranks(probabilities), rank_error)
     return {name: [found[name].quantile(p) for p in probabilities] for name in columns}
 
 
 def order_statistics(
+    table: DataFrame, columns: Sequence[str], ranks: Ranks, rank_error: float = 0.0
+) -> dict[str, OrderStatistics]:
+    """Each column's values at ``ranks(count)``. If all are whole numbers, they keep all 64 bits."""
+    return order_statistics_of_subsets(table, columns, ranks, "0", {"all": [0]}, rank_error)["all"]
+
+
+def order_statistics_of_subsets(
     table: DataFrame,
     columns: Sequence[str],
-    ranks: Callable[[int], Iterable[int]],
+    ranks: Ranks,
+    part: str,
+    subsets: Mapping[Hashable, Collection[int]],
     rank_error: float = 0.0,
-) -> dict[str, OrderStatistics]:
-    """Each column's values at ``ranks(count)``. Whole-number columns alone keep all 64 bits."""
-    return order_statistics_of_subsets(table, columns, ranks, "0", {"all": [0]}, rank_error)["all"]
+) -> dict[Hashable, dict[str, OrderStatistics]]:
+    """:func:`order_statistics` for overlapping subsets of the rows, from the same scans.
+
+    The SQL expression ``part`` puts each row in one of a few numbered parts, such as folds, and
+    every subset is a union of parts.
+    """
+    are_whole = all(isinstance(table.schema[name].dataType, IntegralType) for name in columns)
+    kind = "bigint" if are_whole else "double"
+    values = (f"{kind}({name}) AS {name}" for name in quote_all(columns))
+    rows = table.selectExpr(f"{part} AS _part", *values)
+    cells = _count_cells(rows, [finite_sql(name) for name in columns], _LOG_CELL)
+
+    found, searches = {subset: {} for subset in subsets}, []
+    for (subset, parts), (series, name) in product(subsets.items(), enumerate(columns)):
+        count = pc.sum(_cells_of(cells, series, parts)["n"]).as_py() or 0
+        result = found[subset][name] = OrderStatistics(count)
+        slack = math.floor(rank_error * (count - 1))
+        wanted = [rank for rank in ranks(count) if 0 <= rank < count]
+        searches += [_Search(result, name, parts, rank, slack, series, rank) for rank in wanted]
+
+    if brackets := _narrow_all(searches, cells):
+        open_columns = quote_all(dict.fromkeys(bracket.column for bracket in brackets))
+        remainder = rows.where(_in_any(brackets)).select("_part", *open_columns)
+        is_read_once = rank_error or all(bracket.is_small for bracket in brackets)
+        with nullcontext() if is_read_once else cached(remainder):
+            while brackets:
+                brackets = _narrow_all(searches, _count_inside(remainder, brackets))
+    return found
 
 
 class _Bracket(NamedTuple):
@@ -90,106 +132,83 @@ class _Bracket(NamedTuple):
     high: float
     is_small: bool
 
+    def holds(self) -> str:
+        value = quote(self.column)
+        return f"{value} >= {number(self.low)} AND {value} <= {number(self.high)}"
+
 
-class _Search(NamedTuple):
-    """A wanted rank, how far off it may be, and where it lies in the latest scan's series."""
+@dataclass
+class _Search:
+    """A wanted ``rank``, which lies at ``offset`` in one ``series`` of the latest pass's cells."""
 
-    subset: Hashable
+    result: OrderStatistics
     column: str
+    parts: Collection[int]
     rank: int
     slack: int
     series: int
     offset: int
 
+    def narrow(self, cells: pa.Table) -> _Bracket | None:
+        """Record the value if ``cells`` reveal it; otherwise return where to look next."""
+        merged = (
+            _cells_of(cells, self.series, self.parts)
+            .group_by("cell", use_threads=False)
+            .aggregate([("n", "sum"), ("low", "min"), ("high", "max")])
+            .sort_by("low_min")
+        )
+        ends = np.cumsum(merged["n_sum"].to_numpy())
+        index = int(np.searchsorted(ends, self.offset, side="right"))
+        cell, count, low, high = (
+            merged[name][index].as_py() for name in ("cell", "n_sum", "low_min", "high_max")
+        )
+        self.offset -= int(ends[index]) - count
+        if low == high or self.offset <= self.slack:
+            self.result.at_rank[self.rank] = low
+            return None
+        if count - 1 - self.offset <= self.slack:
+            self.result.at_rank[self.rank] = high
+            return None
+        in_any_part = (pc.field("series") == self.series) & (pc.field("cell") == cell)
+        is_small = pc.sum(cells.filter(in_any_part)["n"]).as_py() <= MAX_LISTED_VALUES
+        return _Bracket(self.column, low, high, is_small)
 
-def order_statistics_of_subsets(
-    table: DataFrame,
-    columns: Sequence[str],
-    ranks: Callable[[int], Iterable[int]],
-    part: str,
-    subsets: Mapping[Hashable, Collection[int]],
-    rank_error: float = 0.0,
-) -> dict[Hashable, dict[str, OrderStatistics]]:
-    """:func:`order_statistics` for overlapping subsets of the rows, from the same scans.
 
-    The SQL expression ``part`` puts each row in one of a few numbered parts, such as folds, and
-    every subset is a union of parts.
-    """
-    cells = _count_cells(table, part, [finite_sql(name) for name in columns], _LOG_CELL)
-    found, searches = {subset: {} for subset in subsets}, []
-    for subset, parts in subsets.items():
-        for series, name in enumerate(columns):
-            count = pc.sum(_cells_of(cells, series, parts)["n"]).as_py() or 0
-            found[subset][name] = OrderStatistics(count)
-            wanted = [rank for rank in ranks(count) if 0 <= rank < count]
-            slack = math.floor(rank_error * (count - 1))
-            searches += [_Search(subset, name, rank, slack, series, rank) for rank in wanted]
-
-    while True:
-        brackets, unresolved = {}, []
-        for search in searches:
-            outcome, offset = _narrow(cells, search, subsets[search.subset])
-            if isinstance(outcome, _Bracket):
-                series = brackets.setdefault(outcome, len(brackets))
-                unresolved.append(search._replace(series=series, offset=offset))
-            else:
-                found[search.subset][search.column].at_rank[search.rank] = outcome
-        if not unresolved:
-            return found
-        cells, searches = _count_inside(table, part, list(brackets)), unresolved
-
-
-def _narrow(
-    cells: pa.Table, search: _Search, parts: Collection[int]
-) -> tuple[float | _Bracket, int]:
-    """The value that ``search`` is after or, if still open, its bracket and its offset there."""
-    merged = (
-        _cells_of(cells, search.series, parts)
-        .group_by("cell", use_threads=False)
-        .aggregate([("n", "sum"), ("low", "min"), ("high", "max")])
-        .sort_by("low_min")
-    )
-    ends = np.cumsum(merged["n_sum"].to_numpy())
-    index = int(np.searchsorted(ends, search.offset, side="right"))
-    cell, count, low, high = (
-        merged[name][index].as_py() for name in ("cell", "n_sum", "low_min", "high_max")
-    )
-    offset = search.offset - (int(ends[index]) - count)
-    if low == high or offset <= search.slack:
-        return low, offset
-    if count - 1 - offset <= search.slack:
-        return high, offset
-    in_all_parts = cells.filter((pc.field("series") == search.series) & (pc.field("cell") == cell))
-    is_small = pc.sum(in_all_parts["n"]).as_py() <= MAX_LISTED_VALUES
-    return _Bracket(search.column, low, high, is_small), offset
+def _narrow_all(searches: Iterable[_Search], cells: pa.Table) -> list[_Bracket]:
+    """Advance the open searches. Each distinct bracket becomes a series of the next pass."""
+    series_of: dict[_Bracket, int] = {}
+    for search in searches:
+        if search.rank not in search.result.at_rank and (bracket := search.narrow(cells)):
+            search.series = series_of.setdefault(bracket, len(series_of))
+    return list(series_of)
 
 
 def _cells_of(cells: pa.Table, series: int, parts: Collection[int]) -> pa.Table:
-    return cells.filter((pc.field("series") == series) & pc.field("part").isin(list(parts)))
+    return cells.filter((pc.field("series") == series) & pc.field("_part").isin(list(parts)))
+
+
+def _in_any(brackets: Sequence[_Bracket]) -> str:
+    return " OR ".join(bracket.holds() for bracket in brackets)
 
 
-def _count_inside(table: DataFrame, part: str, brackets: Sequence[_Bracket]) -> pa.Table:
+def _count_inside(rows: DataFrame, brackets: Sequence[_Bracket]) -> pa.Table:
     """Count each bracket's distinct values if they are few, else its cells of equal width."""
-    inside = [
-        f"{quote(b.column)} >= {number(b.low)} AND {quote(b.column)} <= {number(b.high)}"
-        for b in brackets
-    ]
-    values = [f"if({test}, {quote(b.column)}, NULL)" for test, b in zip(inside, brackets)]
-    low = array(number(b.low) for b in brackets)
-    width = array(number(b.high - b.low) for b in brackets)
-    is_small = array(str(b.is_small) for b in brackets)
+    values = [f"if({bracket.holds()}, {quote(bracket.column)}, NULL)" for bracket in brackets]
+    low = array(number(bracket.low) for bracket in brackets)
+    width = array(number(bracket.high - bracket.low) for bracket in brackets)
+    is_small = array(str(bracket.is_small) for bracket in brackets)
     cell = (
         f"if({is_small}[series], value,"
         f" floor((value - {low}[series]) / {width}[series] * {CELLS_PER_BRACKET}))"
     )
-    return _count_cells(table.where(" OR ".join(inside)), part, values, cell)
+    return _count_cells(rows.where(_in_any(brackets)), values, cell)
 
 
-def _count_cells(table: DataFrame, part: str, values: Sequence[str], cell: str) -> pa.Table:
+def _count_cells(rows: DataFrame, values: Sequence[str], cell: str) -> pa.Table:
     return (
-        table.selectExpr(f"{part} AS part", f"posexplode({array(values)}) AS (series, value)")
+        rows.selectExpr("_part", f"posexplode({array(values)}) AS (series, value)")
         .where("value IS NOT NULL")
-        .groupBy("series", "part", F.expr(f"{cell} AS cell"))
+        .groupBy("series", "_part", F.expr(f"{cell} AS cell"))
         .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .toArrow()
     )

@@ -14,12 +14,14 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType
 
 from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import cached, spread
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.operators import hash_cuts
-from slopewise.operators.quantiles import order_statistics
+from slopewise.operators.ordering import with_position
+from slopewise.operators.quantiles import OrderStatistics, Ranks, order_statistics
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -160,7 +162,7 @@ def repeated_splits(
 
 
 def contiguous_folds(rows: DataFrame, order_by: str, n_folds: int = N_FOLDS) -> Folds:
-    """Cut unshuffled folds along a unique numeric column; the first ``n mod k`` get a row more."""
+    """Cut unshuffled folds along a unique key; the first ``n mod k`` get a row more."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
 
@@ -168,12 +170,16 @@ def contiguous_folds(rows: DataFrame, order_by: str, n_folds: int = N_FOLDS) ->
         size, larger = divmod(count, n_folds)
         return [fold * size + min(fold, larger) for fold in range(1, n_folds)]
 
-    keys = order_statistics(rows, [order_by], first_ranks)[order_by]
+    key_type = rows.schema[order_by].dataType
+    if isinstance(key_type, (IntegralType, DoubleType)):
+        keys = order_statistics(rows, [order_by], first_ranks)[order_by]
+    else:
+        keys = _sorted_keys_at(rows, order_by, first_ranks)
     if keys.count < n_folds:
         raise NotEnoughRowsError(f"Cannot cut {n_folds} folds from {keys.count} rows.")
-    starts = [number(keys.at_rank[rank]) for rank in first_ranks(keys.count)]
-    fold = " + ".join(["1L", *(f"int({quote(order_by)} >= {start})" for start in starts)])
-    return Folds(rows.withColumn(Folds.label, F.expr(fold)), range(1, n_folds + 1))
+    starts = [F.lit(keys.at_rank[rank]).cast(key_type) for rank in first_ranks(keys.count)]
+    fold = sum(((F.col(quote(order_by)) >= start).cast("int") for start in starts), F.expr("1L"))
+    return Folds(rows.withColumn(Folds.label, fold), range(1, n_folds + 1))
 
 
 def grouped_folds(
@@ -183,3 +189,11 @@ def grouped_folds(
     identity = f"coalesce('group:' || {quote(group)}, 'row:' || {quote(key)})"
     fold = F.expr(f"1 + pmod(xxhash64({number(seed)}, {identity}), {n_folds})")
     return Folds(rows.withColumn(Folds.label, fold), range(1, n_folds + 1))
+
+
+def _sorted_keys_at(rows: DataFrame, key: str, ranks: Ranks) -> OrderStatistics:
+    """Order statistics, spelt as text, of keys that are not numbers; this sorts the keys."""
+    keys = rows.selectExpr(f"{quote(key)} AS value")
+    count = keys.count()
+    wanted = with_position(keys, "rank", ["value"]).where(F.col("rank").isin(*ranks(count)))
+    return OrderStatistics(count, dict(wanted.selectExpr("rank", "string(value)").collect()))

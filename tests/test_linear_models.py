@@ -110,6 +110,15 @@ def test_fold_summary_uses_the_population_deviation(spark):
     assert_same_rows(score_tables.summarise(scores), expected, tolerance=1e-6)
 
 
+def test_distribution_uses_the_sample_deviation_and_interpolates(spark):
+    # Twenty split errors whose description is known to three decimals.
+    errors = [46.174, 41.975, 45.213, 44.848, 42.781, 44.66, 42.551, 42.098, 44.442, 38.258]
+    errors += [42.796, 45.342, 45.834, 45.384, 44.21, 44.416, 44.174, 45.9, 47.081, 45.65]
+    described = score_tables.distribution(frame(spark, zip(errors), "mae DOUBLE"), ["mae"])
+    expected = [20, 44.189, 1.996, 38.258, 42.792, 44.551, 45.451, 47.081]
+    assert [row.mae for row in described.collect()] == pytest.approx(expected, abs=1e-3)
+
+
 @pytest.mark.parametrize("groups_per_block", [2, by_group.MIN_GROUPS_PER_BLOCK])
 def test_left_out_group_leaves_no_trace(spark, monkeypatch, as_if_huge, groups_per_block):
     monkeypatch.setattr(by_group, "MIN_GROUPS_PER_BLOCK", groups_per_block)

@@ -3,8 +3,7 @@ import pytest
 
 from slopewise.errors import NotEnoughRowsError
 from slopewise.ml_stage import load_model, save_model
-from slopewise.models import tree, tree_trunk
-from slopewise.models.tree import RegressionTree, TreeModel
+from slopewise.models.tree import RegressionTree, TreeModel, estimator, routing, trunk
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, frame, rows_of
 
@@ -40,8 +39,8 @@ def test_branch_equals_exhaustive_search(spark, sample):
 
 
 def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_path):
-    monkeypatch.setattr(tree, "LEVELS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(tree, "SCORED_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(estimator, "LEVELS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr("slopewise.models.tree.model.SCORED_ROWS_PER_TASK", 50)
     x, y = sample
     expected = brute_force.tree(x, y, 3)
     model = grown(table_of(spark, x, y), maxDepth=3, exact=True, branchPoints=60)
@@ -57,7 +56,7 @@ def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_pa
 
 
 def test_binned_trunk_still_grows_in_full(spark, sample, monkeypatch):
-    monkeypatch.setattr(tree, "MAX_NUMBERED_DEPTH", 1)
+    monkeypatch.setattr(routing, "MAX_NUMBERED_DEPTH", 1)
     x, y = sample
     table = table_of(spark, x, y)
     model = grown(table, branchPoints=150, seed=42)
@@ -69,8 +68,16 @@ def test_binned_trunk_still_grows_in_full(spark, sample, monkeypatch):
     assert shares[0] + shares[2] > shares[1] > 0
 
 
+def test_trunk_that_is_too_large_to_broadcast(spark, sample, as_if_huge):
+    x, y = sample
+    table = table_of(spark, x, y)
+    model = grown(table, maxDepth=2, exact=True, branchPoints=200)
+    expected = brute_force.tree_predictions(brute_force.tree(x, y, 2), x)
+    assert predictions(model.transform(table)) == pytest.approx(expected)
+
+
 def test_node_inside_one_bin_is_split_exactly(spark, sample, monkeypatch):
-    monkeypatch.setattr(tree_trunk, "bin_edges", lambda *_: [1e9] * 4 * tree_trunk.N_BINS)
+    monkeypatch.setattr(trunk, "bin_edges", lambda *_: [1e9] * 4 * trunk.N_BINS)
     nodes = grown(table_of(spark, *sample), maxDepth=1, branchPoints=10).nodes().drop("gain")
     assert_same_rows(nodes, brute_force.tree_rules(brute_force.tree(*sample, 1), FEATURES))
 
