@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -49,6 +50,22 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def new_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/slopewise/{uuid.uuid4().hex}"
+
+
+def written(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, whose real size Spark knows.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop that joins
+    all its earlier results, their number of digits would double each time until planning stalls.
+    """
+    path = new_folder(table.sparkSession)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table together with upper bounds on its size."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import Measured, cached, checkpoint
+from slopewise.execution import Measured, cached, checkpoint, written
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import number, quote, quote_all
 from slopewise.ml_stage import Stage, param
@@ -106,7 +106,7 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
     def _split_level(self, rows: DataFrame, edges: list[float]) -> tuple[Measured, int]:
         """The splits of all open nodes, and the number of points in the largest child."""
         for exact in (self["exact"], True):
-            nodes = checkpoint(trunk.best_splits(rows, edges, exact))
+            nodes = written(trunk.best_splits(rows, edges, exact))
             n_splits, largest, is_stuck = nodes.selectExpr(
                 "count(feature)", "max(greatest(left_points, right_points, 0))", "any(is_stuck)"
             ).first()

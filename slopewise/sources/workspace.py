@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.execution import concurrently, shared_folder
+from slopewise.execution import concurrently, new_folder
 from slopewise.sources import paths
 from slopewise.sources.csv_folders import write_csv
 
@@ -20,7 +19,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         if root is None:
-            root = paths.join(shared_folder(spark), "slopewise", uuid.uuid4().hex)
+            root = new_folder(spark)
             log.info("Outputs go to %s", root)
         self.spark = spark
         self.root = str(root)

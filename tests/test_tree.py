@@ -45,6 +45,8 @@ def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_pa
     expected = brute_force.tree(x, y, 3)
     model = grown(table_of(spark, x, y), maxDepth=3, exact=True, branchPoints=60)
     assert len(model.trunk) == 3
+    deepest = model.trunk[-1].table._jdf.queryExecution().optimizedPlan()
+    assert deepest.stats().sizeInBytes() < 2**20, "size estimates must not compound by level"
     assert_same_rows(model.nodes().drop("gain"), brute_force.tree_rules(expected, FEATURES))
 
     save_model(model, str(tmp_path / "tree"))
