@@ -12,7 +12,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,6 +27,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 # What a cell is taken to need in a broadcast table, besides its text.
 CELL_BYTES = 16
 MAX_CONCURRENT_ACTIONS = 8
+TASKS_PER_BLOCK = 512
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise SlopewiseError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
         folder = tempfile.mkdtemp(prefix="slopewise-")
     if not context.getCheckpointDir():
@@ -115,6 +122,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_block() -> Column:
+    """Numbers blocks of tasks, as an extra key for a first merge of their large summaries."""
+    return F.expr(f"spark_partition_id() DIV {TASKS_PER_BLOCK}")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of heavy work per row.
 

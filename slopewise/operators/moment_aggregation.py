@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
+from slopewise.execution import task_block
 from slopewise.functions.numeric import finite_sql
 from slopewise.functions.sql_text import array, quote
 from slopewise.operators.arrow import chunks, to_matrix
@@ -28,8 +29,6 @@ from slopewise.operators.moments import Moments, pooled
 MAX_SUMMED_COLUMNS = 12
 # Plain sums are trusted while every direction keeps this share of its uncentred magnitude.
 MIN_SURVIVING_SHARE = 1e-5
-# Summaries of this many tasks are merged before the final merge sees them.
-MERGE_FAN_IN = 512
 # A task hands its summaries on whenever it holds this many.
 MAX_OPEN_GROUPS = 10_000
 
@@ -176,8 +175,8 @@ def _summarise(rows: DataFrame, key_type: DataType, pieces: Pieces) -> DataFrame
             yield _pack(held, arrow_key)
 
     by_task = rows.mapInArrow(summarise_task, _schema(key_type))
-    branched = by_task.withColumn("branch", F.expr(f"spark_partition_id() DIV {MERGE_FAN_IN}"))
-    return merge_by_key(merge_by_key(branched, "branch"))
+    by_block = merge_by_key(by_task.withColumn("block", task_block()), "block")
+    return merge_by_key(by_block)
 
 
 def _schema(key_type: DataType) -> StructType:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from slopewise.execution import task_block
 from slopewise.functions.numeric import finite, finite_columns
-from slopewise.functions.sql_text import array, number, quote, row_each, text
+from slopewise.functions.sql_text import array, number, quote, row_each, struct, text
 from slopewise.operators.levels import stacked_levels
 from slopewise.operators.moment_aggregation import pairwise_moments
 from slopewise.operators.ordering import with_position
@@ -62,25 +63,35 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_groups(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Describe each column per group, with quartiles from mergeable sketches of bounded size."""
+    """Describe each column per group, with quartiles from mergeable sketches of bounded size.
+
+    Sketches are merged in two steps, so that no task receives one from every other task.
+    """
     probabilities = array(map(number, QUARTILES.values()))
 
-    def summary(name: str) -> dict[str, str]:
+    def partial_summary(name: str) -> str:
         value = f"double({quote(name)})"
-        sketch = f"if(count({value}) > 0, kll_sketch_agg_double({value}, {SKETCH_SIZE}), NULL)"
-        found = f"kll_sketch_get_quantile_double({sketch}, {probabilities})"
+        parts = {kind: f"{kind}({value})" for kind in ("count", "sum", "min", "max")}
+        return struct({**parts, "sketch": f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"})
+
+    def summary(name: str) -> dict[str, str]:
+        part = quote(name)
+        count, sketch = f"sum({part}.count)", f"kll_merge_agg_double({part}.sketch, {SKETCH_SIZE})"
+        found = f"kll_sketch_get_quantile_double(if({count} > 0, {sketch}, NULL), {probabilities})"
         return {
             "column_name": text(name),
-            "n_values": f"count({value})",
-            "mean": f"avg({value})",
-            "min_value": f"min({value})",
+            "n_values": count,
+            "mean": f"try_divide(sum({part}.sum), {count})",
+            "min_value": f"min({part}.min)",
             **{label: f"get({found}, {index})" for index, label in enumerate(QUARTILES)},
-            "max_value": f"max({value})",
+            "max_value": f"max({part}.max)",
         }
 
     return (
         table.where(f"{quote(group)} IS NOT NULL")
-        .select(quote(group), *finite_columns(columns))
+        .select(quote(group), *finite_columns(columns), task_block().alias("_block"))
+        .groupBy(quote(group), "_block")
+        .agg(*(F.expr(partial_summary(name)).alias(name) for name in columns))
         .groupBy(quote(group))
         .agg(F.expr(row_each(map(summary, columns))))
         .where("n_values > 0")

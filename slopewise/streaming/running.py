@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from slopewise.execution import is_local, shuffle_partitions
+
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,8 +22,9 @@ STATE_DEFAULTS = {
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     """Process all input that the offsets in the folder ``progress`` have not yet covered."""
     # A stream keeps its first number of state partitions for good, and cannot merge small ones.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _where_unset(spark, {**STATE_DEFAULTS, **partitions}):
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    with _where_unset(spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -42,6 +42,7 @@ def made_up(tmp_path_factory) -> str:
 def as_if_huge(monkeypatch):
     """Send small tables down the paths that only large ones normally take."""
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(execution, "TASKS_PER_BLOCK", 3)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
     monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 10)

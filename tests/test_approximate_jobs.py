@@ -44,6 +44,14 @@ def test_site_quartiles(spark, folder):
             assert_near_quantile(row[name], values, q, 0.01)
 
 
+def test_sketches_of_many_tasks_are_merged(spark, as_if_huge):
+    table = spark.range(90_000, numPartitions=9).selectExpr("1 AS g", "if(id < 5e4, id, NULL) AS v")
+    (row,) = profile.describe_groups(table, "g", ["v"]).collect()
+    assert (row.n_values, row.mean, row.min_value, row.max_value) == (50_000, 24_999.5, 0, 49_999)
+    for name, q in profile.QUARTILES.items():
+        assert_near_quantile(row[name], range(50_000), q, 0.01)
+
+
 def test_approximate_medians_fill_every_gap(spark, folder):
     given = load(folder, "patient_records").sort_by("record_id")
     filled = JOBS["impute_median_approx"](spark, folder).toArrow().sort_by("record_id")

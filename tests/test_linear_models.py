@@ -122,7 +122,6 @@ def test_distribution_uses_the_sample_deviation_and_interpolates(spark):
 @pytest.mark.parametrize("groups_per_block", [2, by_group.MIN_GROUPS_PER_BLOCK])
 def test_left_out_group_leaves_no_trace(spark, monkeypatch, as_if_huge, groups_per_block):
     monkeypatch.setattr(by_group, "MIN_GROUPS_PER_BLOCK", groups_per_block)
-    monkeypatch.setattr(moment_aggregation, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(moment_aggregation, "MAX_OPEN_GROUPS", 2)
     x, y = design("plain")
     sites = np.array(["wild", *(None if i % 9 == 0 else f"site{i % 9}" for i in range(199))])
