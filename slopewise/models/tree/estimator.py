@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import Measured, cached, checkpoint, written
+from slopewise.execution import Measured, cached, checkpoint, settled, written
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import number, quote, quote_all
 from slopewise.ml_stage import Stage, param
@@ -23,6 +23,8 @@ MIN_BRANCH_VALUES = 1_000_000
 MAX_BRANCH_VALUES = 10_000_000
 MIN_BRANCHES = 8
 LEVELS_PER_CHECKPOINT = 8
+# A level with at most this many nodes is held in the query plan and not written out.
+MAX_INLINE_NODES = 256
 
 
 class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
@@ -94,7 +96,7 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
                 rows = checkpoint(rows.repartition("_node", portion))
                 finished.append(rows.where(~is_open))
                 rows = rows.where(is_open)
-            level, largest = self._split_level(rows.where(is_open), edges)
+            level, largest = self._split_level(rows.where(is_open), edges, depth)
             levels.append(level)
             changes = {
                 "_size": "coalesce(if(_goes_right, _right_points, _left_points), _size)",
@@ -103,10 +105,11 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
             rows = routing.descend(rows, level, depth, changes)
         return levels, reduce(DataFrame.unionByName, finished, rows)
 
-    def _split_level(self, rows: DataFrame, edges: list[float]) -> tuple[Measured, int]:
+    def _split_level(self, rows: DataFrame, edges: list[float], depth: int) -> tuple[Measured, int]:
         """The splits of all open nodes, and the number of points in the largest child."""
+        keep = settled if 2**depth <= MAX_INLINE_NODES else written
         for exact in (self["exact"], True):
-            nodes = written(trunk.best_splits(rows, edges, exact))
+            nodes = keep(trunk.best_splits(rows, edges, exact))
             n_splits, largest, is_stuck = nodes.selectExpr(
                 "count(feature)", "max(greatest(left_points, right_points, 0))", "any(is_stuck)"
             ).first()

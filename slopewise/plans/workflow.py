@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -25,32 +25,29 @@ from slopewise.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-class _Inputs:
+class _Inputs(ExitStack):
     """What stages read: the raw tables, and the files that earlier stages left."""
 
     def __init__(self, data_dir: str, workspace: Workspace):
+        super().__init__()
         self.spark, self.data_dir, self.workspace = workspace.spark, data_dir, workspace
 
-    @contextmanager
-    def people(self) -> Iterator[DataFrame]:
-        yield read_table(self.spark, self.data_dir, "people")
+    def people(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "people")
 
-    @contextmanager
-    def matrix(self) -> Iterator[DataFrame]:
-        yield read_table(self.spark, self.data_dir, "cohort_matrix")
+    def matrix(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "cohort_matrix")
 
-    @contextmanager
-    def exported_people(self) -> Iterator[DataFrame]:
-        yield self._handed_over("people", made_by="export_people_csv")
+    def exported_people(self) -> DataFrame:
+        return self._handed_over("people", made_by="export_people_csv")
 
-    @contextmanager
-    def study(self) -> Iterator[Study]:
-        """The saved cohort, parsed once for all the passes of one stage."""
-        with cached(self._handed_over("cohort", made_by="save_cohort_dataset")) as cohort:
-            yield Study(cohort, Roles.infer(cohort, "row_id", TARGET))
+    def study(self) -> Study:
+        """A fresh study of the saved cohort, whose files are parsed only once per run."""
+        cohort = self._handed_over("cohort", made_by="save_cohort_dataset")
+        self.enter_context(cached(cohort))
+        return Study(cohort, Roles.infer(cohort, "row_id", TARGET))
 
-    @contextmanager
-    def baseline_reports(self) -> Iterator[DataFrame]:
+    def baseline_reports(self) -> DataFrame:
         """The baseline's reports as whole texts; the run has a row even if both are absent."""
         names = {
             saved_reports.METRICS: "baseline_metrics",
@@ -61,7 +58,7 @@ class _Inputs:
             if paths.is_committed(self.spark, folder := self.workspace.report(name)):
                 files = self.spark.read.text(folder, wholetext=True)
                 reports = reports.union(files.select(F.lit(kind), "value"))
-        yield reports.withColumn("run_id", F.expr("1L"))
+        return reports.withColumn("run_id", F.expr("1L"))
 
     def _handed_over(self, name: str, made_by: str) -> DataFrame:
         folder = self.workspace.data(name)
@@ -71,7 +68,7 @@ class _Inputs:
 
 
 class _Stage(NamedTuple):
-    reads: Callable[[_Inputs], AbstractContextManager]
+    reads: Callable[[_Inputs], DataFrame | Study]
     run: Callable[[Any, Workspace], DataFrame]
     main_output: str
 
@@ -124,12 +121,11 @@ def end_to_end_workflow(
     if unknown := [name for name in only or () if name not in STAGES]:
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}.")
     workspace = Workspace(spark, output_dir)
-    inputs = _Inputs(data_dir, workspace)
     chosen = [name for name in STAGES if only is None or name in only]
-    for name in chosen:
-        log.info("Running stage %s", name)
-        with STAGES[name].reads(inputs) as source:
-            STAGES[name].run(source, workspace)
+    with _Inputs(data_dir, workspace) as inputs:
+        for name in chosen:
+            log.info("Running stage %s", name)
+            STAGES[name].run(STAGES[name].reads(inputs), workspace)
     account = concurrently(spark, [partial(_read_back, workspace, name) for name in chosen])
     return local_table(spark, account, "stage_no BIGINT, stage STRING, n_rows BIGINT, mae DOUBLE")
 
