@@ -110,32 +110,36 @@ def score_each(
 
 
 def evaluate_holdout(
-    estimator: Estimator, split: Split, target: str, scores: Scores = DEFAULT_SCORES
+    estimator: Estimator,
+    split: Split,
+    target: str,
+    scores: Scores = DEFAULT_SCORES,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Fit on the training side and return one row: ``train_rows``, ``test_rows`` and the scores."""
-    if isinstance(estimator, LinearRegression):
-        model = estimator.fit(split.train)
-        train_rows = model["trainRows"]
-    elif train_rows := split.train.count():
-        model = estimator.fit(split.train)
-    else:
-        raise NotEnoughRowsError("There are no training rows to fit a model on.")
-    tested = score(predictions(model, split.test, target), scores=scores)
-    return tested.selectExpr(f"{number(train_rows)} AS train_rows", "*")
+    """Fit on the training side and return one row: ``train_rows``, ``test_rows`` and the scores.
+
+    The rows must be complete. Pass their number as ``n_rows`` if it is known, to save a scan.
+    """
+    n_rows = split.rows.count() if n_rows is None else n_rows
+    if not n_rows:
+        raise NotEnoughRowsError("There are no rows to fit a model on.")
+    tested = score(predictions(estimator.fit(split.train), split.test, target), scores=scores)
+    return tested.selectExpr(f"{number(n_rows)} - test_rows AS train_rows", "*")
 
 
 def evaluate(
     estimator: Estimator, resampling: Resampling, target: str, scores: Scores = DEFAULT_SCORES
 ) -> DataFrame:
-    """One row per fold or seed, like :func:`evaluate_holdout`. The rows must be complete.
+    """One row per fold or seed, like :func:`evaluate_holdout`.
 
     The whole estimator is fitted anew per split, so a ``Pipeline`` leaks nothing into its test.
     """
     if isinstance(estimator, LinearRegression):
         return score_each(fit_each(estimator, resampling), estimator, resampling, scores)
+    n_rows = resampling.rows.count()
 
     def evaluate_split(split: int) -> DataFrame:
-        scored = evaluate_holdout(estimator.copy(), resampling.split(split), target, scores)
+        scored = evaluate_holdout(estimator.copy(), resampling.split(split), target, scores, n_rows)
         return settled(scored.selectExpr(f"{number(split)} AS {resampling.label}", "*"))
 
     actions = [partial(evaluate_split, split) for split in resampling.numbers]

@@ -24,7 +24,10 @@ from slopewise.operators.joins import look_up
 from slopewise.sources import paths
 from slopewise.sources.tables import require_columns
 
-SCORED_ROWS_PER_TASK = 500_000
+# The limit on the rows that one task scores lies between these: higher for large tables.
+MIN_SHARE_ROWS = 50_000
+MAX_SHARE_ROWS = 1_000_000
+MIN_SHARES = 16
 
 _NODE_COLUMNS = ("node", "n_rows", "mean_target", "feature", "threshold", "gain")
 
@@ -114,12 +117,14 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
 
 def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Divide the rows of each branch into bounded shares, each with its own copy of the rules."""
-    needed = F.expr(f"ceil(count(*) / {SCORED_ROWS_PER_TASK}) AS _n_shares")
-    loads = checkpoint(rows.groupBy("_node").agg(needed))
-    n_reached, n_shares = loads.selectExpr("count(*)", "coalesce(sum(_n_shares), 1)").first()
+    loads = checkpoint(rows.groupBy("_node").count())
+    n_reached, n_rows = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    size = min(max(n_rows // MIN_SHARES, MIN_SHARE_ROWS), MAX_SHARE_ROWS)
+    needed = loads.selectExpr("_node", f"ceil(count / {size}) AS _n_shares")
+    n_shares = max(n_reached + n_rows // size, 1)
 
     def by_share(table: DataFrame, share: str) -> GroupedData:
-        joined = look_up(table, Measured.of_numbers(loads, n_reached), ["_node"], "inner")
+        joined = look_up(table, Measured.of_numbers(needed, n_reached), ["_node"], "inner")
         numbered = joined.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
         return routing.spread_groups(numbered, ["_node", "_share"], n_shares)
 

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression as ElasticNet
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +91,12 @@ def evaluate_custom_model(
 ) -> DataFrame:
     """Score any ``pyspark.ml`` estimator on the holdout, on repeated splits and on the folds.
 
-    Without one, MLlib's lasso stands in. ``split`` is the seed or the fold.
+    Without one, a linear model with one added interaction stands in. ``split`` is the seed or fold.
     """
     if estimator is None:
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        lasso = ElasticNet(labelCol=TARGET, elasticNetParam=1.0, regParam=0.1, solver="normal")
-        estimator = Pipeline(stages=[assembler, lasso])
+        interaction = SQLTransformer(statement="SELECT *, bmi * s5 AS bmi_by_s5 FROM __THIS__")
+        line = LinearRegression(inputCols=[*FEATURES, "bmi_by_s5"], labelCol=TARGET)
+        estimator = Pipeline(stages=[interaction, line])
     return patient_study(spark, data_dir).all_scores(estimator, scores, seeds)
 
 

@@ -154,7 +154,9 @@ def test_custom_model_is_evaluated_three_ways(run, records):
     assert [row.mae for row in rows if row.split == 42] == pytest.approx([from_bmi] * 2)
 
     (holdout,) = [row for row in run("evaluate_custom_model", seeds=[0]) if row.method == "holdout"]
-    assert holdout.mae < from_bmi
+    widened = np.column_stack([records.x, records.x[:, 2] * records.x[:, 8]])
+    predicted = line_predictions(widened, records.y, records.train)
+    assert holdout.mae == pytest.approx(mae(records.y[records.test], predicted[records.test]))
 
 
 def test_ridge_with_fewer_panels_than_markers(run, made_up):

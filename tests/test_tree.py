@@ -41,7 +41,7 @@ def test_branch_equals_exhaustive_search(spark, sample):
 def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_path):
     monkeypatch.setattr(estimator, "LEVELS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(estimator, "MAX_INLINE_NODES", 1)
-    monkeypatch.setattr("slopewise.models.tree.model.SCORED_ROWS_PER_TASK", 50)
+    monkeypatch.setattr("slopewise.models.tree.model.MAX_SHARE_ROWS", 50)
     x, y = sample
     expected = brute_force.tree(x, y, 3)
     model = grown(table_of(spark, x, y), maxDepth=3, exact=True, branchPoints=60)
