@@ -10,7 +10,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.evaluation import by_group, diagnostics, score_tables, scores, selection
+from slopewise.evaluation import by_group, diagnostics, score_tables, selection
 from slopewise.evaluation.scores import evaluate, evaluate_holdout, predictions
 from slopewise.execution import cached, checkpoint, concurrently, measure, settled
 from slopewise.features.imputation import ImputedFolds

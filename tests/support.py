@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import math
 from contextlib import redirect_stdout
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slopewise.catalog import JOBS
+
 NAN, INF = math.nan, math.inf
 
 
@@ -37,6 +40,14 @@ def store(folder, name: str, table: pa.Table) -> str:
     return str(folder)
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a job, if it has any."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def run_sql(folder, statement: str) -> pa.Table:
     """Run DuckDB in this process, with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -6,6 +6,7 @@ from slopewise.features.encoding import OneHotEncoder, Vocabulary
 from slopewise.features.imputation import MedianImputer
 from slopewise.features.roles import Roles
 from slopewise.features.scaling import StandardScaler
+from slopewise.functions.sql_text import quote_all
 from slopewise.ml_stage import load_model, save_model
 from slopewise.operators import matrices, profile
 from slopewise.plans import stages
@@ -58,12 +59,13 @@ def test_constant_column_is_only_centred(spark):
 
 
 def test_awkward_levels_get_distinct_columns(spark):
-    levels = ["A", "a", "a_2", "o'x `b`", "St. Y", "Ｚ", "𠮷"]
+    levels = ["A", "a", "a_2", "o'x `b`", "St. Y", "Iz", "İz", "ız", "Ｚ", "𠮷"]
     train = frame(spark, zip([*levels, "", None]), "c STRING")
     model = OneHotEncoder(inputCol="c").fit(train)
     assert model["levels"] == sorted(levels)
     assert len({name.lower() for name in model["outputCols"]}) == len(levels)
-    for value, *flags in rows_of(model.transform(train.union(frame(spark, [["new"]], "c STRING")))):
+    encoded = model.transform(train.union(frame(spark, [["new"]], "c STRING")))
+    for value, *flags in rows_of(encoded.select("c", *quote_all(model["outputCols"]))):
         assert flags == [int(value == level) for level in sorted(levels)]
     with pytest.raises(TooManyLevelsError):
         OneHotEncoder(inputCol="c", maxLevels=3).fit(train)

@@ -1,23 +1,13 @@
 """Every job that has a SQL statement returns what that statement does, by a plan that scales."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from slopewise.catalog import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, statement_of
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
 def test_job_matches_its_statement(spark, tables, name):
     result = JOBS[name](spark, tables)

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from slopewise.errors import MissingColumnError, MissingInputError, NotEnoughRowsError
-from slopewise.evaluation import by_group, score_tables, scores
+from slopewise.evaluation import by_group, score_tables
 from slopewise.evaluation.interpretation import review_claims
 from slopewise.evaluation.scores import evaluate, predictions, score
 from slopewise.ml_stage import load_model, save_model

@@ -47,6 +47,9 @@ def test_three_runs_with_a_crash_equal_the_batch_result(spark, tables, tmp_path,
     run(0)
     if name == "stream_scoring":
         run(1)
+        # Without its commit record, the written batch looks interrupted and is replayed.
+        for record in (tmp_path / "out/progress/scored_requests/commits").glob("*1*"):
+            record.unlink()
     else:
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
             broken.setattr(KeyedTable, "upsert", then_crash(KeyedTable.upsert))
