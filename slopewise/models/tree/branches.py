@@ -1,18 +1,24 @@
 """The part of tree growing and scoring that runs inside one task, on one bounded branch.
 
-A branch is stored as one row per level, with a list entry per node. The next level lists the left
-children of all split nodes and then their right children, so no pointers need to be kept.
+A branch is stored as one row per level, with a list entry per node. The next level lists the two
+children of each split node in turn, so no pointers need to be kept.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from slopewise.operators.arrow import to_matrix
 
+# The halves of a larger node are finished one after the other, to work inside the CPU's cache.
+CACHED_POINTS = 40_000
+MAX_HALVINGS = 20
+
 LEVEL_SCHEMA = (
     "root BIGINT, depth BIGINT, node ARRAY<BIGINT>, n_rows ARRAY<BIGINT>,"
     " mean_target ARRAY<DOUBLE>, feature ARRAY<BIGINT>, threshold ARRAY<DOUBLE>, gain ARRAY<DOUBLE>"
@@ -22,48 +28,34 @@ _LEFT, _RIGHT, _DONE = 0, 1, 2
 _NO_CUT = -1
 
 
-def grow(points: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
-    """Grow the branch under one node over all thresholds, a whole level at a time.
+class _Points(NamedTuple):
+    """Weight and total travel as one complex number, which halves the gathering and summing."""
 
-    ``order`` lists the unfinished points once per feature, sorted by node and then by that
-    feature. ``sizes`` says how many of its places each node takes.
-    """
-    root, root_depth = points["_node"][0].as_py(), points["_depth"][0].as_py()
-    values = to_matrix([points["_x"]])
-    weight, total, least, most = to_matrix(points.select(["weight", "total", "least", "most"]))
-    # Weight and total travel as one complex number, which halves the gathering and summing.
-    sums = weight + 1j * total
-    random = None if seed is None else np.random.default_rng([seed, root % 2**64])
+    values: np.ndarray
+    sums: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
 
-    order, sizes, numbers = np.argsort(values, axis=1), np.array([len(sums)]), np.array([root])
-    levels = []
-    for depth in count(root_depth):
-        starts = np.cumsum(sizes) - sizes
-        node_sums = np.add.reduceat(sums[order[0]], starts)
-        lowest = np.minimum.reduceat(least[order[0]], starts)
-        is_pure = lowest == np.maximum.reduceat(most[order[0]], starts)
-        gains = _gains(values, sums, order, sizes, node_sums)
-        gain, feature, last_left = _best_cuts(gains, sizes, random)
-        splits = ~is_pure & (gain != _NO_CUT) & (depth != max_depth)
-
-        below = values[feature, order[feature, last_left]]
-        above = values[feature, order[feature, last_left + splits]]
-        middle = below / 2 + above / 2
-        nodes = {
-            "node": pa.array(numbers),
-            "n_rows": pa.array(node_sums.real.astype(np.int64)),
-            "mean_target": pa.array(np.where(is_pure, lowest, node_sums.imag / node_sums.real)),
-            "feature": pa.array(feature, mask=~splits),
-            "threshold": pa.array(np.where(middle < above, middle, below), mask=~splits),
-            "gain": pa.array(gain / node_sums.real, mask=~splits),
-        }
-        lists = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in nodes.items()}
-        levels.append(pa.table({"root": [root], "depth": [depth], **lists}))
-        if not splits.any():
-            return pa.concat_tables(levels)
 
-        order, sizes = _divide(order, sizes, splits, feature, last_left)
-        numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
+class _Settings(NamedTuple):
+    max_depth: int | None
+    halve_until_depth: int
+    random: np.random.Generator | None
+
+
+def grow(table: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
+    """Grow the branch under one node over all thresholds."""
+    root, root_depth = table["_node"][0].as_py(), table["_depth"][0].as_py()
+    weight, total, least, most = to_matrix(table.select(["weight", "total", "least", "most"]))
+    points = _Points(to_matrix([table["_x"]]), weight + 1j * total, least, most)
+    random = None if seed is None else np.random.default_rng([seed, root % 2**64])
+    settings = _Settings(max_depth, root_depth + MAX_HALVINGS, random)
+
+    levels = list(_levels(points, np.argsort(points.values, axis=1), root, root_depth, settings))
+    nodes, offsets = pa.concat_batches(levels), np.cumsum([0, *map(len, levels)])
+    lists = {name: pa.ListArray.from_arrays(offsets, nodes[name]) for name in nodes.column_names}
+    depths = root_depth + np.arange(len(levels))
+    return pa.table({"root": [root] * len(levels), "depth": depths, **lists})
 
 
 def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
@@ -77,19 +69,71 @@ def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.n
         splits = (feature >= 0) & (max_depth is None or depth.as_py() < max_depth)
         moving, at = moving[splits[at]], at[splits[at]]
         goes_right = values[feature[at], moving] > threshold[at]
-        at = np.cumsum(splits)[at] - 1 + goes_right * splits.sum()
+        at = 2 * (np.cumsum(splits)[at] - 1) + goes_right
     return predicted
 
 
-def _gains(
-    values: np.ndarray, sums: np.ndarray, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
+def _levels(
+    points: _Points, order: np.ndarray, root: int, root_depth: int, settings: _Settings
+) -> Iterator[pa.RecordBatch]:
+    """The nodes under ``root``, a whole level at a time.
+
+    ``order`` lists the unfinished points once per feature, sorted by node and then by that
+    feature. ``sizes`` says how many of its places each node takes, and ``listed`` in which
+    sequence the nodes are stored.
+    """
+    sizes, numbers, listed = np.array([order.shape[1]]), np.array([root]), np.array([0])
+    for depth in count(root_depth):
+        starts = np.cumsum(sizes) - sizes
+        totals = np.add.reduceat(points.sums[order[0]], starts)
+        lowest = np.minimum.reduceat(points.least[order[0]], starts)
+        is_pure = lowest == np.maximum.reduceat(points.most[order[0]], starts)
+        gain, feature, last_left = _best_cuts(_gains(points, order, sizes, totals), sizes, settings)
+        splits = ~is_pure & (gain != _NO_CUT) & (depth != settings.max_depth)
+
+        below = points.values[feature, order[feature, last_left]]
+        above = points.values[feature, order[feature, last_left + splits]]
+        middle = below / 2 + above / 2
+        nodes = {
+            "node": numbers,
+            "n_rows": totals.real.astype(np.int64),
+            "mean_target": np.where(is_pure, lowest, totals.imag / totals.real),
+            "feature": pa.array(feature, mask=~splits),
+            "threshold": pa.array(np.where(middle < above, middle, below), mask=~splits),
+            "gain": pa.array(gain / totals.real, mask=~splits),
+        }
+        yield pa.record_batch(nodes).take(listed)
+        if not splits.any():
+            return
+
+        order, sizes = _divide(order, sizes, splits, feature, last_left)
+        numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
+        left_children = (np.cumsum(splits) - 1)[listed[splits[listed]]]
+        listed = np.column_stack([left_children, left_children + splits.sum()]).ravel()
+        if order.shape[1] > CACHED_POINTS and depth < settings.halve_until_depth:
+            halves = [
+                list(_levels(*_only(points, half), child, depth + 1, settings))
+                for half, child in zip(np.hsplit(order, sizes[:1]), numbers)
+            ]
+            for pair in zip_longest(*halves):
+                yield pa.concat_batches([level for level in pair if level is not None])
+            return
+
+
+def _only(points: _Points, order: np.ndarray) -> tuple[_Points, np.ndarray]:
+    """The points that ``order`` lists, side by side in memory, and their order there."""
+    renumbered = np.empty(len(points.sums), order.dtype)
+    renumbered[order[0]] = np.arange(order.shape[1])
+    return _Points(*(part.take(order[0], axis=-1) for part in points)), renumbered.take(order)
+
+
+def _gains(points: _Points, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Squared error removed, times the node's weight, by a cut after each place of ``order``."""
     weight, total = totals.real.repeat(sizes), totals.imag.repeat(sizes)
     ends = np.cumsum(sizes)
     gains = np.empty(order.shape)
-    for gain, members, column in zip(gains, order, values):
-        left = sums.take(members)
+    for gain, members, column in zip(gains, order, points.values):
+        left = points.sums.take(members)
         left[ends[:-1]] -= totals[:-1]
         np.cumsum(left, out=left)
         imbalance = left.imag * weight - total * left.real
@@ -102,13 +146,13 @@ def _gains(
 
 
 def _best_cuts(
-    gains: np.ndarray, sizes: np.ndarray, random: np.random.Generator | None
+    gains: np.ndarray, sizes: np.ndarray, settings: _Settings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's highest gain, a feature that reaches it, and the first place where it does."""
     starts, places = np.cumsum(sizes) - sizes, np.arange(gains.shape[1])
     by_feature = np.maximum.reduceat(gains, starts, axis=1)
     gain = by_feature.max(axis=0)
-    preference = 1 if random is None else 1 + random.random(by_feature.shape)
+    preference = 1 if settings.random is None else 1 + settings.random.random(by_feature.shape)
     feature = np.argmax((by_feature == gain) * preference, axis=0)
     is_best = gains[feature.repeat(sizes), places] == gain.repeat(sizes)
     return gain, feature, np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
@@ -121,7 +165,7 @@ def _divide(
     feature: np.ndarray,
     last_left: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The next level's ``order`` and ``sizes``. Points keep their sequence; nothing is sorted."""
+    """The next ``order`` and ``sizes``, left children first. Points keep their sequence."""
     places = np.arange(order.shape[1])
     side = np.empty(order[0].max() + 1, np.int8)
     side[order[feature.repeat(sizes), places]] = np.where(

@@ -1,5 +1,7 @@
 """The arithmetic that runs inside tasks, on generated inputs that are full of ties."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,12 +47,15 @@ def test_slopes_have_the_smallest_norm_and_shrink_with_alpha(table):
 
 
 @repeatable
-@given(small_tables, st.sampled_from([0, 2, None]))
-def test_branch_predicts_like_an_exhaustive_tree(table, max_depth):
+@given(small_tables, st.sampled_from([0, 2, None]), st.sampled_from([1, 8, 100]))
+def test_branch_predicts_like_an_exhaustive_tree(table, max_depth, cached_points):
     x, y = table[:, :-1], table[:, -1].copy()
     root = {"_node": [1] * len(y), "_depth": [0] * len(y), "weight": [1] * len(y)}
     points = pa.table({**root, "_x": x.tolist(), "total": y, "least": y, "most": y})
-    branch = branches.grow(points, max_depth, seed=None)
+    with mock.patch.object(branches, "CACHED_POINTS", cached_points):
+        branch = branches.grow(points, max_depth, seed=None)
+    nodes = brute_force.tree(x, y, max_depth)
+    assert branch["node"].combine_chunks().flatten().to_pylist() == sorted(nodes)
     probes = np.vstack([x, x[::-1] * [1, -1, 0.5]])
-    expected = brute_force.tree_predictions(brute_force.tree(x, y, max_depth), probes)
+    expected = brute_force.tree_predictions(nodes, probes)
     assert branches.predict(branch, probes.T, None) == pytest.approx(expected)

@@ -33,7 +33,8 @@ def sample():
     return np.column_stack([a, b, -a, np.ones(600)]), y
 
 
-def test_branch_equals_exhaustive_search(spark, sample):
+def test_branch_equals_exhaustive_search(spark, sample, monkeypatch):
+    monkeypatch.setattr("slopewise.models.tree.branches.CACHED_POINTS", 100)
     nodes = grown(table_of(spark, *sample)).nodes().drop("gain")
     assert_same_rows(nodes, brute_force.tree_rules(brute_force.tree(*sample, None), FEATURES))
 
