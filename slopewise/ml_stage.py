@@ -7,11 +7,10 @@ import time
 from typing import Any, TypeVar
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, MLReadable, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
-from slopewise.errors import MissingInputError
-from slopewise.execution import local_table
+from slopewise.errors import MissingInputError, OccupiedOutputError
 from slopewise.sources import paths
 
 Loaded = TypeVar("Loaded", bound=MLReadable)
@@ -21,8 +20,11 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-class Stage(Params, DefaultParamsReadable, MLWritable):
-    """A stage whose settings and fitted state are JSON values, given as keyword arguments."""
+class Stage(Params, MLReadable, MLWritable):
+    """A stage whose settings and fitted state are JSON values, given as keyword arguments.
+
+    One whose state also includes tables overrides :meth:`write_tables` and :meth:`read_tables`.
+    """
 
     defaults: dict[str, Any] = {}
 
@@ -37,9 +39,19 @@ class Stage(Params, DefaultParamsReadable, MLWritable):
     def write(self) -> MLWriter:
         return StageWriter(self)
 
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return StageReader(cls)
+
+    def write_tables(self, folder: str) -> None:
+        pass
+
+    def read_tables(self, spark: SparkSession, folder: str) -> None:
+        pass
+
 
 class StageWriter(MLWriter):
-    """Writes the usual ``pyspark.ml`` metadata, without the Python tasks of the default writer."""
+    """Writes the usual ``pyspark.ml`` metadata, with no job, and then the stage's tables."""
 
     def __init__(self, stage: Stage):
         super().__init__()
@@ -55,19 +67,30 @@ class StageWriter(MLWriter):
             "paramMap": {key.name: value for key, value in self.stage.extractParamMap().items()},
             "defaultParamMap": {},
         }
-        line = local_table(self.sparkSession, [[json.dumps(metadata)]], "value STRING")
-        line.write.text(paths.join(path, "metadata"))
+        file = paths.join(path, "metadata", "part-00000")
+        paths.write_note(self.sparkSession, file, json.dumps(metadata))
+        self.stage.write_tables(paths.join(path, "data"))
+
+
+class StageReader(DefaultParamsReader):
+    def load(self, path: str) -> Stage:
+        stage = super().load(path)
+        stage.read_tables(self.sparkSession, paths.join(path, "data"))
+        return stage
 
 
 def save_model(model: MLWritable, path: str) -> None:
-    """Save a fitted model or ``PipelineModel``, replacing an earlier one."""
+    """Save a fitted model or ``PipelineModel``. Only an earlier model is ever replaced."""
     writer = model.write()
-    paths.require_replaceable(writer.sparkSession, path, "metadata", "data")
+    spark = writer.sparkSession
+    if (inside := set(paths.children(spark, path))) and not _holds_model(spark, path, inside):
+        raise OccupiedOutputError(f"{path} is not a saved model, so it is not replaced.")
     writer.overwrite().save(path)
+    paths.commit(spark, path)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
-    return paths.is_committed(spark, paths.join(path, "metadata"))
+    return paths.is_committed(spark, path)
 
 
 def load_model(spark: SparkSession, kind: type[Loaded], path: str) -> Loaded:
@@ -75,3 +98,16 @@ def load_model(spark: SparkSession, kind: type[Loaded], path: str) -> Loaded:
     if not is_saved(spark, path):
         raise MissingInputError(f"No saved model at {path}.")
     return kind.read().session(spark).load(path)
+
+
+def _holds_model(spark: SparkSession, path: str, inside: set[str]) -> bool:
+    """Whether the folder has readable model metadata, and nothing that a model would not have."""
+    if {name for name in inside if not name.startswith("_")} - {"metadata", "data", "stages"}:
+        return False
+    folder = paths.join(path, "metadata")
+    parts = [name for name in paths.children(spark, folder) if name.startswith("part-")]
+    try:
+        metadata = json.loads("".join(paths.read_note(spark, paths.join(folder, n)) for n in parts))
+    except ValueError:
+        return False
+    return isinstance(metadata, dict) and {"class", "uid", "paramMap"} <= metadata.keys()

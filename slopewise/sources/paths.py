@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from slopewise.errors import MissingInputError, OccupiedOutputError
 
-_COMMIT_MARKER = "_SUCCESS"
-_UNFINISHED_MARKER = "_temporary"
+# Spark's own _SUCCESS file can be switched off, so finished outputs get a record of their own.
+_COMMIT_RECORD = "_COMMITTED"
+_SPARK_MARKERS = ("_SUCCESS", "_temporary")
 
 
 def join(folder: str, *parts: str) -> str:
@@ -21,9 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Record that everything in ``folder`` has been written."""
+    write_note(spark, join(folder, _COMMIT_RECORD), "")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, join(folder, _COMMIT_MARKER))
+    return exists(spark, join(folder, _COMMIT_RECORD))
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -34,17 +40,30 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def folder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes under each name inside a folder."""
+    file_system, location = _locate(spark, folder)
+    inside = [status.getPath() for status in file_system.listStatus(location)]
+    return {path.getName(): file_system.getContentSummary(path).getLength() for path in inside}
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Only for a file or folder that the caller has made itself, in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def require(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise MissingInputError(f"Input not found: {path}.")
 
 
-def require_replaceable(spark: SparkSession, folder: str, *own_parts: str) -> None:
+def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless ``folder`` is absent, empty, or shows the marks of an earlier Spark write.
 
     Replacing an output removes the folder, so a mistyped path must not get that far.
     """
-    marks = (_COMMIT_MARKER, _UNFINISHED_MARKER, *own_parts)
+    marks = (_COMMIT_RECORD, *_SPARK_MARKERS)
     if not any(exists(spark, join(folder, mark)) for mark in marks) and children(spark, folder):
         raise OccupiedOutputError(f"{folder} is not an earlier output, so it is not replaced.")
 
@@ -56,6 +75,14 @@ def write_note(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
 
 
+def publish_note(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    write_note(spark, draft := f"{path}.{uuid.uuid4().hex}", content)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise OccupiedOutputError(f"{path} was written by another job at the same time.")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:

@@ -68,6 +68,7 @@ def replace_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at ``path`` and return the table as read from there."""
     paths.require_replaceable(table.sparkSession, path)
     table.write.mode("overwrite").parquet(path)
+    paths.commit(table.sparkSession, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

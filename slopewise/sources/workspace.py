@@ -13,11 +13,18 @@ from slopewise.sources.csv_folders import write_csv
 
 log = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.slopewise.output.dir"
+
 
 class Workspace:
-    """An output folder. Without ``root``, a new one is taken inside the cluster's shared folder."""
+    """An output folder: ``root``, or else the one that :data:`OUTPUT_SETTING` names.
+
+    With neither, a new one is taken inside the cluster's shared folder, so nothing is replaced and
+    no stream resumes.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        root = root or spark.conf.get(OUTPUT_SETTING, None)
         if root is None:
             root = new_folder(spark)
             log.info("Outputs go to %s", root)
