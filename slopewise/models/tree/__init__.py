@@ -4,7 +4,7 @@ An unpruned tree has about as many leaves as training rows, so it cannot be gath
 as MLlib's trees are, which also stop at depth 30. Here the *trunk*, the nodes with more points
 than one task should hold, is split level by level with Spark aggregations. Every node that is
 small enough then becomes a *branch*, which a single task finishes. Scoring routes rows through
-the trunk by joins and then meets each branch in a task.
+the trunk and then meets each branch in a task. Where the trunk ends does not affect the tree.
 """
 
 from slopewise.models.tree.estimator import RegressionTree

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from slopewise.models.tree import ties
 from slopewise.operators.arrow import to_matrix
 
 # The halves of a larger node are finished one after the other, to work inside the CPU's cache.
@@ -40,7 +41,7 @@ class _Points(NamedTuple):
 class _Settings(NamedTuple):
     max_depth: int | None
     halve_until_depth: int
-    random: np.random.Generator | None
+    seed: int | None
 
 
 def grow(table: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
@@ -48,8 +49,7 @@ def grow(table: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
     root, root_depth = table["_node"][0].as_py(), table["_depth"][0].as_py()
     weight, total, least, most = to_matrix(table.select(["weight", "total", "least", "most"]))
     points = _Points(to_matrix([table["_x"]]), weight + 1j * total, least, most)
-    random = None if seed is None else np.random.default_rng([seed, root % 2**64])
-    settings = _Settings(max_depth, root_depth + MAX_HALVINGS, random)
+    settings = _Settings(max_depth, root_depth + MAX_HALVINGS, seed)
 
     levels = list(_levels(points, np.argsort(points.values, axis=1), root, root_depth, settings))
     nodes, offsets = pa.concat_batches(levels), np.cumsum([0, *map(len, levels)])
@@ -87,8 +87,12 @@ def _levels(
         starts = np.cumsum(sizes) - sizes
         totals = np.add.reduceat(points.sums[order[0]], starts)
         lowest = np.minimum.reduceat(points.least[order[0]], starts)
-        is_pure = lowest == np.maximum.reduceat(points.most[order[0]], starts)
-        gain, feature, last_left = _best_cuts(_gains(points, order, sizes, totals), sizes, settings)
+        span = np.maximum.reduceat(points.most[order[0]], starts) - lowest
+        is_pure, n_rows = span == 0, totals.real.astype(np.int64)
+        gains = _gains(points, order, sizes, totals, np.where(is_pure, 1, span))
+        features = np.arange(len(order))[:, None]
+        ranks = ties.feature_rank(features, len(order), n_rows, depth, settings.seed)
+        gain, feature, last_left = _best_cuts(gains, sizes, n_rows, ranks)
         splits = ~is_pure & (gain != _NO_CUT) & (depth != settings.max_depth)
 
         below = points.values[feature, order[feature, last_left]]
@@ -96,11 +100,11 @@ def _levels(
         middle = below / 2 + above / 2
         nodes = {
             "node": numbers,
-            "n_rows": totals.real.astype(np.int64),
+            "n_rows": n_rows,
             "mean_target": np.where(is_pure, lowest, totals.imag / totals.real),
             "feature": pa.array(feature, mask=~splits),
             "threshold": pa.array(np.where(middle < above, middle, below), mask=~splits),
-            "gain": pa.array(gain / totals.real, mask=~splits),
+            "gain": pa.array(gain * span**2, mask=~splits),
         }
         yield pa.record_batch(nodes).take(listed)
         if not splits.any():
@@ -127,18 +131,27 @@ def _only(points: _Points, order: np.ndarray) -> tuple[_Points, np.ndarray]:
     return _Points(*(part.take(order[0], axis=-1) for part in points)), renumbered.take(order)
 
 
-def _gains(points: _Points, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Squared error removed, times the node's weight, by a cut after each place of ``order``."""
-    weight, total = totals.real.repeat(sizes), totals.imag.repeat(sizes)
-    ends = np.cumsum(sizes)
+def _gains(
+    points: _Points, order: np.ndarray, sizes: np.ndarray, totals: np.ndarray, units: np.ndarray
+) -> np.ndarray:
+    """The squared error removed by a cut after each place of ``order``, in its node's ``units``.
+
+    Targets are centred and scaled per node, so that one running sum serves all nodes precisely.
+    """
+    own = points.sums.take(order[0])
+    own.imag -= own.real * (totals.imag / totals.real).repeat(sizes)
+    own.imag /= units.repeat(sizes)
+    centred = np.empty_like(points.sums)
+    centred[order[0]] = own
+    ends, weight = np.cumsum(sizes), totals.real.repeat(sizes)
+    mean = np.add.reduceat(own.imag, ends - sizes).repeat(sizes) / weight
     gains = np.empty(order.shape)
     for gain, members, column in zip(gains, order, points.values):
-        left = points.sums.take(members)
-        left[ends[:-1]] -= totals[:-1]
-        np.cumsum(left, out=left)
-        imbalance = left.imag * weight - total * left.real
+        left = np.cumsum(centred.take(members))
+        left[sizes[0] :] -= left[ends[:-1] - 1].repeat(sizes[1:])
+        surplus = left.imag - mean * left.real
         with np.errstate(divide="ignore", invalid="ignore"):
-            np.divide(imbalance**2, left.real * (weight - left.real), out=gain)
+            np.divide(surplus**2 * weight, left.real * (weight - left.real), out=gain)
         ascending = column.take(members)
         np.putmask(gain[:-1], ascending[:-1] == ascending[1:], _NO_CUT)
         gain[ends - 1] = _NO_CUT
@@ -146,16 +159,16 @@ def _gains(points: _Points, order: np.ndarray, sizes: np.ndarray, totals: np.nda
 
 
 def _best_cuts(
-    gains: np.ndarray, sizes: np.ndarray, settings: _Settings
+    gains: np.ndarray, sizes: np.ndarray, n_rows: np.ndarray, ranks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's highest gain, a feature that reaches it, and the first place where it does."""
+    """Each node's highest gain, the first-ranked feature that ties with it, and its first place."""
     starts, places = np.cumsum(sizes) - sizes, np.arange(gains.shape[1])
     by_feature = np.maximum.reduceat(gains, starts, axis=1)
     gain = by_feature.max(axis=0)
-    preference = 1 if settings.random is None else 1 + settings.random.random(by_feature.shape)
-    feature = np.argmax((by_feature == gain) * preference, axis=0)
-    is_best = gains[feature.repeat(sizes), places] == gain.repeat(sizes)
-    return gain, feature, np.minimum.reduceat(np.where(is_best, places, len(places)), starts)
+    lowest = np.minimum(gain, ties.lowest_tied(gain, n_rows, target_range=1))
+    feature = np.where(by_feature >= lowest, ranks, len(gains)).argmin(axis=0)
+    is_tied = gains[feature.repeat(sizes), places] >= lowest.repeat(sizes)
+    return gain, feature, np.minimum.reduceat(np.where(is_tied, places, len(places)), starts)
 
 
 def _divide(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
@@ -18,41 +19,35 @@ from slopewise.models.tree import branches, routing, trunk
 from slopewise.models.tree.model import TreeModel
 from slopewise.sources.tables import require_columns
 
-# The limit on a branch's points, times the features, lies between these: higher for large tables.
-MIN_BRANCH_VALUES = 1_000_000
+# A branch holds at most as many points as this many cores would each get. That limit, times the
+# features, is kept between the two bounds.
+CORES_PER_BRANCH = 3
+MIN_CORES = 8
+MIN_BRANCH_VALUES = 20_000
 MAX_BRANCH_VALUES = 10_000_000
-MIN_BRANCHES = 8
 LEVELS_PER_CHECKPOINT = 8
-# A level with at most this many nodes is held in the query plan and not written out.
-MAX_INLINE_NODES = 256
 
 
 class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
     """Splits until a node has one target value or identical features, or lies at ``maxDepth``.
 
-    Branches try every midpoint between neighbouring values. The trunk tries quantile bin edges,
-    or with ``exact`` every midpoint too, at the price of a second scan per level.
+    Every node takes the best of all midpoints between neighbouring values, with ties settled by
+    :mod:`~slopewise.models.tree.ties`. So the same rows give the same tree in any order, on any
+    cluster and with any ``branchPoints``.
     """
 
     maxDepth = param("maxDepth", "depth of the deepest leaves; None grows the tree in full")
-    exact = param("exact", "whether the trunk also considers every threshold")
-    seed = param("seed", "picks among equally good features in branches; None takes the first")
-    branchPoints = param("branchPoints", "most points in one branch; None chooses by table size")
-    defaults = {
-        "maxDepth": None,
-        "exact": False,
-        "seed": None,
-        "branchPoints": None,
-        "predictionCol": "predicted",
-    }
+    seed = param("seed", "varies which of equally good features wins; None takes the first")
+    branchPoints = param("branchPoints", "most points in one branch; None chooses by the cores")
+    defaults = {"maxDepth": None, "seed": None, "branchPoints": None, "predictionCol": "predicted"}
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
         with cached(self._points(dataset)) as points:
-            n_points = points.count()
+            n_points, mean = points.selectExpr("count(*)", "sum(total) / sum(weight)").first()
             if not n_points:
                 raise NotEnoughRowsError("There are no complete training rows to grow a tree on.")
-            limit = self["branchPoints"] or self._default_branch_points(n_points)
-            levels, placed = self._grow_trunk(points, n_points, limit)
+            limit = self["branchPoints"] or self._default_branch_points(dataset, n_points)
+            levels, placed = self._grow_trunk(points, n_points, mean, limit)
             n_branches = 1 + sum(level.n_rows for level in levels)
             grown = checkpoint(self._grow_branches(placed, limit, n_branches))
         model = TreeModel(inputCols=self["inputCols"], predictionCol=self["predictionCol"])
@@ -76,47 +71,44 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
             .selectExpr(*routing.at_root(self["inputCols"]), "_sums.*")
         )
 
-    def _default_branch_points(self, n_points: int) -> int:
+    def _default_branch_points(self, dataset: DataFrame, n_points: int) -> int:
         width = len(self["inputCols"])
-        wanted = max(n_points * width // MIN_BRANCHES, MIN_BRANCH_VALUES)
+        n_cores = max(dataset.sparkSession.sparkContext.defaultParallelism, MIN_CORES)
+        wanted = max(n_points * width * CORES_PER_BRANCH // n_cores, MIN_BRANCH_VALUES)
         return max(min(wanted, MAX_BRANCH_VALUES) // width, 1)
 
     def _grow_trunk(
-        self, points: DataFrame, n_points: int, limit: int
+        self, points: DataFrame, n_points: int, mean: float, limit: int
     ) -> tuple[list[Measured], DataFrame]:
         """The trunk's splits by level, and each point's last node with its depth and size."""
-        rows = points.selectExpr("*", "0 AS _depth", f"{number(n_points)} AS _size")
+        rows = at_root = points.selectExpr(
+            "*", "0L AS _depth", f"{number(n_points)} AS _size", f"{number(mean)} AS _centre"
+        )
         edges = trunk.bin_edges(points, n_points) if n_points > limit else []
-        levels, finished, largest = [], [], n_points
+        levels, top, finished, largest = [], {}, [], n_points
         while largest > limit and (depth := len(levels)) != self["maxDepth"]:
             is_open = F.expr(f"_size > {limit} AND _depth = {depth}")
-            if depth and depth % LEVELS_PER_CHECKPOINT == 0:
+            is_top = depth < routing.TOP_LEVELS
+            if not is_top and depth % LEVELS_PER_CHECKPOINT == 0:
                 # With few nodes in each task, its histograms stay much smaller than its points.
                 portion = F.expr(f"pmod(xxhash64(_x), ceil(_size / {limit}))")
                 rows = checkpoint(rows.repartition("_node", portion))
                 finished.append(rows.where(~is_open))
                 rows = rows.where(is_open)
-            level, largest = self._split_level(rows.where(is_open), edges, depth)
-            levels.append(level)
-            changes = {
-                "_size": "coalesce(if(_goes_right, _right_points, _left_points), _size)",
-                "_depth": f"nvl2(_feature, {depth + 1}, _depth)",
-            }
-            rows = routing.descend(rows, level, depth, changes)
-        return levels, reduce(DataFrame.unionByName, finished, rows)
-
-    def _split_level(self, rows: DataFrame, edges: list[float], depth: int) -> tuple[Measured, int]:
-        """The splits of all open nodes, and the number of points in the largest child."""
-        keep = settled if 2**depth <= MAX_INLINE_NODES else written
-        for exact in (self["exact"], True):
-            nodes = keep(trunk.best_splits(rows, edges, exact))
-            n_splits, largest, is_stuck = nodes.selectExpr(
-                "count(feature)", "max(greatest(left_points, right_points, 0))", "any(is_stuck)"
+            keep = settled if is_top else written
+            splits = keep(trunk.best_splits(rows.where(is_open), edges, depth, self["seed"], keep))
+            n_splits, largest = splits.selectExpr(
+                "count(*)", "coalesce(max(greatest(left_points, right_points)), 0)"
             ).first()
-            if not is_stuck:
+            if not n_splits:
                 break
-        splits = nodes.where("feature IS NOT NULL").drop("is_stuck")
-        return Measured.of_numbers(splits, n_splits), largest
+            levels.append(Measured.of_numbers(splits, n_splits))
+            if is_top:
+                top |= {split.node: split for split in splits.collect()}
+                rows = _through_top(at_root, top)
+            else:
+                rows = _descend(rows, levels[-1], depth)
+        return levels, reduce(DataFrame.unionByName, finished, rows).drop("_centre")
 
     def _grow_branches(self, points: DataFrame, limit: int, n_branches: int) -> DataFrame:
         """Finish each node below the trunk. One that is still large is a leaf, and is summed."""
@@ -134,3 +126,24 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         return routing.spread_groups(bounded, ["_node"], n_branches).applyInArrow(
             lambda branch: branches.grow(branch, max_depth, seed), branches.LEVEL_SCHEMA
         )
+
+
+def _through_top(at_root: DataFrame, top: Mapping[int, Row]) -> DataFrame:
+    def from_parent(measure: str, node: int) -> float:
+        return top[node // 2][f"{'right' if node % 2 else 'left'}_{measure}"]
+
+    changes = {
+        "_size": partial(from_parent, "points"),
+        "_centre": partial(from_parent, "mean"),
+        "_depth": lambda node: node.bit_length() - 1,
+    }
+    return routing.through_top(at_root, top, changes)
+
+
+def _descend(rows: DataFrame, level: Measured, depth: int) -> DataFrame:
+    changes = {
+        "_size": "coalesce(if(_goes_right, _right_points, _left_points), _size)",
+        "_centre": "coalesce(if(_goes_right, _right_mean, _left_mean), _centre)",
+        "_depth": f"nvl2(_feature, {depth + 1}, _depth)",
+    }
+    return routing.descend(rows, level, depth, changes)

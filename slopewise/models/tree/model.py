@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReader, MLWriter
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from slopewise.execution import Measured, checkpoint
 from slopewise.functions.numeric import is_finite
 from slopewise.functions.sql_text import array, quote_all, text
-from slopewise.ml_stage import Stage, StageWriter
+from slopewise.ml_stage import Stage
 from slopewise.models.tree import branches, routing
 from slopewise.operators.arrow import to_matrix
 from slopewise.operators.joins import look_up
@@ -89,7 +88,8 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
     ) -> DataFrame:
         unknown = (f"double(NULL) AS {name}" for name in depths)
         rows = rows.selectExpr("*", *unknown, *routing.at_root(features))
-        for depth, level in enumerate(self.trunk):
+        rows = _through_top(rows, self.trunk[: routing.TOP_LEVELS], depths)
+        for depth, level in enumerate(self.trunk[routing.TOP_LEVELS :], routing.TOP_LEVELS):
             ending_here = {name: "_mean_target" for name in depths if depths[name] == depth}
             rows = routing.descend(rows, level, depth, ending_here)
         rows = rows.drop("_x")
@@ -107,12 +107,33 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
         is_complete = is_finite(*features)
         return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in depths})
 
-    def write(self) -> MLWriter:
-        return _TreeWriter(self)
+    def write_tables(self, folder: str) -> None:
+        self.branches.write.parquet(paths.join(folder, "branches"))
+        for depth, level in enumerate(self.trunk):
+            level.table.write.parquet(paths.join(folder, "trunk", str(depth)))
+
+    def read_tables(self, spark: SparkSession, folder: str) -> None:
+        read, trunk = spark.read.parquet, paths.join(folder, "trunk")
+        depths = range(len(paths.children(spark, trunk)))
+        tables = [read(paths.join(trunk, str(depth))) for depth in depths]
+        levels = [Measured.of_numbers(table, table.count()) for table in tables]
+        self.with_nodes(levels, read(paths.join(folder, "branches")))
+
+
+def _through_top(
+    rows: DataFrame, levels: Sequence[Measured], depths: Mapping[str, int | None]
+) -> DataFrame:
+    if not levels:
+        return rows
+    top = reduce(DataFrame.union, (level.table for level in levels))
+    splits = {split.node: split for split in top.collect()}
 
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _TreeReader(cls)
+    def mean_passed(depth: int | None, node: int) -> float | None:
+        n_steps_up = 0 if depth is None else node.bit_length() - 1 - depth
+        return splits[node >> n_steps_up].mean_target if n_steps_up > 0 else None
+
+    means = {name: partial(mean_passed, depth) for name, depth in depths.items()}
+    return routing.through_top(rows, splits, means)
 
 
 def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[GroupedData, GroupedData]:
@@ -135,20 +156,3 @@ def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[GroupedData, GroupedD
         by_share(rows, f"pmod({draw}, _n_shares)"),
         by_share(rules, "explode(sequence(0L, _n_shares - 1))"),
     )
-
-
-class _TreeWriter(StageWriter):
-    def saveImpl(self, path: str) -> None:
-        self.stage.branches.write.parquet(paths.join(path, "data", "branches"))
-        for depth, level in enumerate(self.stage.trunk):
-            level.table.write.parquet(paths.join(path, "data", "trunk", str(depth)))
-        super().saveImpl(path)
-
-
-class _TreeReader(DefaultParamsReader):
-    def load(self, path: str) -> TreeModel:
-        read, data = self.sparkSession.read.parquet, paths.join(path, "data")
-        n_levels = len(paths.children(self.sparkSession, paths.join(data, "trunk")))
-        tables = [read(paths.join(data, "trunk", str(depth))) for depth in range(n_levels)]
-        levels = [Measured.of_numbers(table, table.count()) for table in tables]
-        return super().load(path).with_nodes(levels, read(paths.join(data, "branches")))

@@ -6,18 +6,20 @@ node 1, and node k has the children 2k and 2k + 1.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from slopewise.execution import Measured, checkpoint, shuffle_partitions
-from slopewise.functions.sql_text import array, quote
+from slopewise.functions.sql_text import array, number, quote
 from slopewise.operators.joins import look_up
 
 # Deeper than this, node numbers no longer fit 64 bits and the trunk names nodes by hashes.
 MAX_NUMBERED_DEPTH = 62
+# The splits of this many levels are few enough to be applied as one expression.
+TOP_LEVELS = 4
 TASKS_PER_GROUP = 4
 MAX_TASKS_PER_PARTITION = 32
 
@@ -27,6 +29,30 @@ def at_root(features: Sequence[str]) -> list[str]:
     return [f"{array(f'double({quote(name)})' for name in features)} AS _x", "1L AS _node"]
 
 
+def through_top(
+    rows: DataFrame, splits: Mapping[int, Row], changes: Mapping[str, Callable[[int], float | None]]
+) -> DataFrame:
+    """Move rows from the root past the ``splits`` of the first :data:`TOP_LEVELS` levels.
+
+    ``changes`` give further columns their value from the number of the node that a row reaches.
+    """
+    reached = []
+
+    def path_from(node: int) -> str:
+        if node not in splits:
+            reached.append(node)
+            return number(node)
+        test = f"_x[{splits[node].feature}] > {number(splits[node].threshold)}"
+        return f"if({test}, {path_from(2 * node + 1)}, {path_from(2 * node)})"
+
+    def by_node(value_at: Callable[[int], float | None]) -> str:
+        values = (number(value_at(n)) if n in reached else "NULL" for n in range(max(reached) + 1))
+        return f"{array(values)}[int(_node)]"
+
+    moved = rows.withColumn("_node", F.expr(path_from(1)))
+    return moved.withColumns({name: F.expr(by_node(change)) for name, change in changes.items()})
+
+
 def descend(rows: DataFrame, level: Measured, depth: int, changes: Mapping[str, str]) -> DataFrame:
     """Move the rows whose node is split at this level to a child.
 

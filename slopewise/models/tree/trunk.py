@@ -1,18 +1,23 @@
 """Choosing the splits of tree nodes that are too large for one task, a level at a time.
 
 A *point* is a feature vector ``_x`` in a ``_node``, with the ``weight``, ``total``, ``least`` and
-``most`` of the targets of the rows that it stands for. As in PLANET (Panda et al., 2009), points
-are summed into histograms and only those are shuffled.
+``most`` of the targets of the rows that it stands for; ``_centre`` is its node's mean target. As in
+PLANET (Panda et al., 2009), points are summed into histograms. These only rule out the bins that
+cannot hold the best cut, and a second scan tries every threshold in the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from slopewise.execution import checkpoint, measure
+from slopewise.execution import Measured, checkpoint, measure
+from slopewise.models.tree import ties
+from slopewise.operators import ordering
 from slopewise.operators.arrow import to_matrix
 from slopewise.operators.joins import look_up
 from slopewise.operators.ordering import Running, accumulate, bisect
@@ -21,50 +26,57 @@ BIN_BITS = 6
 N_BINS = 2**BIN_BITS
 EDGE_SAMPLE_POINTS = 10_000
 
-_NODE = ("_node", "node_weight", "node_total", "node_points", "is_pure")
+_NODE = ("_node", "_centre", "node_weight", "node_total", "node_points", "node_range")
 _SUMS = ("sum(weight) AS weight", "sum(total) AS total", "count(*) AS points")
 _EXTREMES = ("min(value) AS low", "max(value) AS high", "min(least) AS least", "max(most) AS most")
 
 
 def bin_edges(points: DataFrame, n_points: int) -> list[float]:
-    """Where each feature's quantile bins start, from a hashed sample of the distinct points."""
+    """Where each feature's quantile bins start. The sample affects the work, never the tree."""
     one_in = max(n_points // EDGE_SAMPLE_POINTS, 1)
     sample = points.where(f"pmod(xxhash64(_x), {one_in}) = 0").select("_x").toArrow()
     edges = np.quantile(to_matrix(sample.columns), np.arange(N_BINS) / N_BINS, axis=1)
     return edges.T.ravel().tolist()
 
 
-def best_splits(points: DataFrame, edges: list[float], exact: bool) -> DataFrame:
-    """One row per node with its best cut between bins or, if ``exact``, between any two values.
-
-    ``feature`` is null for a node that is not split. ``is_stuck`` marks one that could be, but
-    not between bins. Ties go to the earlier feature and then to the lower threshold.
-    """
-    values = points.selectExpr("* EXCEPT (_x)", "posexplode(_x) AS (feature, value)")
+def best_splits(
+    points: DataFrame,
+    edges: list[float],
+    depth: int,
+    seed: int | None,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """One row for each node that can be split, with its best cut; ``keep`` stores the histogram."""
+    values = points.selectExpr(
+        "* EXCEPT (_x, total)",
+        "total - weight * _centre AS total",
+        "posexplode(_x) AS (feature, value)",
+    )
     binned = bisect(values, "bin", F.col("value"), edges, DoubleType(), BIN_BITS, F.col("feature"))
-    histogram = _with_gain(_histogram(binned), N_BINS)
-    pieces = _refined(binned, checkpoint(_judged(histogram))) if exact else histogram
+    judged = keep(_judged(_with_gain(_histogram(binned), N_BINS)))
+    tied = _refined(binned, judged).where(F.col("gain") >= _lowest_tied(F.col("best_gain")))
+
+    n_features = len(edges) // N_BINS
+    rank = ties.feature_rank(F.col("feature"), n_features, F.col("node_weight"), depth, seed)
     middle = "below / 2 + low / 2"
-    cut = (
-        f"struct(-gain AS loss, feature, if({middle} < low, {middle}, below) AS threshold,"
-        " left_points)"
-    )
+    threshold = F.expr(f"if({middle} < low, {middle}, below) AS threshold")
+    left = ("left_points", "left_weight", "left_total")
+    cut = F.struct(rank.alias("rank"), threshold, "feature", "gain", *left)
     return (
-        pieces.groupBy(*_NODE)
-        .agg(
-            F.expr(f"min({cut}) FILTER (WHERE gain IS NOT NULL) AS cut"),
-            F.expr("any(low < high) AS varies"),
-        )
+        tied.groupBy(*_NODE)
+        .agg(F.min(cut).alias("cut"))
         .selectExpr(
             "_node AS node",
             "node_weight AS n_rows",
-            "node_total / node_weight AS mean_target",
+            "_centre + node_total / node_weight AS mean_target",
             "cut.feature",
             "cut.threshold",
-            "-cut.loss / node_weight AS gain",
+            "cut.gain",
             "cut.left_points",
             "node_points - cut.left_points AS right_points",
-            "cut IS NULL AND varies AND NOT is_pure AS is_stuck",
+            "_centre + cut.left_total / cut.left_weight AS left_mean",
+            "_centre + (node_total - cut.left_total) / (node_weight - cut.left_weight)"
+            " AS right_mean",
         )
     )
 
@@ -74,7 +86,7 @@ def _histogram(binned: DataFrame) -> DataFrame:
     node = "OVER (PARTITION BY _node)"
     return (
         binned.groupBy("_node", "bin")
-        .agg(*map(F.expr, _SUMS + _EXTREMES))
+        .agg(*map(F.expr, _SUMS + _EXTREMES), F.max("_centre").alias("_centre"))
         .repartition("_node")
         .withColumn("feature", F.shiftright("bin", BIN_BITS))
         .selectExpr(
@@ -83,7 +95,7 @@ def _histogram(binned: DataFrame) -> DataFrame:
                 f"sum(if(feature = 0, {name}, 0)) {node} AS node_{name}"
                 for name in ("weight", "total", "points")
             ),
-            f"min(least) {node} = max(most) {node} AS is_pure",
+            f"max(most) {node} - min(least) {node} AS node_range",
         )
     )
 
@@ -94,44 +106,61 @@ def _with_gain(pieces: DataFrame, max_pieces: int) -> DataFrame:
     left["below"] = Running(F.max, F.col("high"))
     located = accumulate(pieces, left, ["low"], ["_node", "feature"], max_pieces)
     gain = _gain("left_weight", "left_total")
-    return located.withColumn("gain", F.expr(f"if(is_pure, NULL, {gain})"))
+    return located.withColumn("gain", F.expr(f"if(node_range = 0, NULL, {gain})"))
 
 
 def _gain(weight: str, total: str) -> str:
-    """Squared error removed, times the node's weight, if the left child has these sums."""
+    """The squared error removed if the left child has these sums."""
     left, right = f"double({weight})", f"double(node_weight - ({weight}))"
-    imbalance = f"(({total}) * {right} - (node_total - ({total})) * {left})"
-    return f"try_divide({imbalance} * {imbalance}, {left} * {right})"
+    surplus = f"({total} - node_total * {left} / node_weight)"
+    return f"try_divide({surplus} * {surplus} * node_weight, {left} * {right})"
+
+
+def _lowest_tied(best_gain: Column) -> Column:
+    return ties.lowest_tied(best_gain, F.col("node_weight"), F.col("node_range"))
 
 
 def _judged(histogram: DataFrame) -> DataFrame:
-    """Mark as ``is_promising`` the bins inside which a better cut could hide.
+    """Mark as ``is_promising`` the bins inside which a cut as good as the best could hide.
 
     Whatever the order of a bin's targets, its running sums stay inside the parallelogram traced by
     taking all extreme targets of one kind first. The gain is convex in those sums, so the corners
     bound it. The idea of pruning bins by a bound is that of SPIES (Jin and Agrawal, 2003).
     """
-    n_most = "coalesce(try_divide(total - weight * least, most - least), 0)"
+    n_most = "coalesce(try_divide(total - weight * (least - _centre), most - least), 0)"
+    n_least = f"(weight - {n_most})"
+    steps = (
+        (n_most, f"{n_most} * (most - _centre)"),
+        (n_least, f"{n_least} * (least - _centre)"),
+        ("weight", "total"),
+    )
     corners = [
-        _gain(f"coalesce(left_weight, 0) + {n}", f"coalesce(left_total, 0) + {n} * {target}")
-        for n, target in ((n_most, "most"), (f"(weight - {n_most})", "least"))
+        _gain(f"coalesce(left_weight, 0) + {weight}", f"coalesce(left_total, 0) + {total}")
+        for weight, total in steps
     ]
-    bound = F.expr(f"greatest(0, {', '.join(corners)}) * (1 + 1e-9)")
-    to_beat = F.coalesce(F.max("gain").over(Window.partitionBy("_node")), F.lit(0))
-    return histogram.withColumn(
-        "is_promising", F.expr("low < high AND NOT is_pure") & (bound >= to_beat)
-    )
+    bound = F.expr(f"greatest(0, gain, {', '.join(corners)}) * (1 + 1e-9)")
+    to_match = _lowest_tied(F.coalesce(F.max("gain").over(Window.partitionBy("_node")), F.lit(0)))
+    is_promising = F.expr("low < high AND node_range > 0") & (bound >= to_match)
+    return histogram.withColumn("is_promising", is_promising)
 
 
 def _refined(binned: DataFrame, judged: DataFrame) -> DataFrame:
-    """The histogram with its promising bins broken into single values."""
-    promising = measure(judged.where("is_promising").select(*_NODE, "bin"))
+    """The histogram with promising bins broken into single values, and ``best_gain``."""
+    n_promising, max_pieces = judged.selectExpr(
+        "count_if(is_promising)", "sum(if(is_promising, points, 1))"
+    ).first()
+    promising = Measured.of_numbers(judged.where("is_promising").select(*_NODE, "bin"), n_promising)
     single_values = (
-        look_up(binned, promising, ["_node", "bin"], "inner")
+        look_up(binned.drop("_centre"), promising, ["_node", "bin"], "inner")
         .groupBy(*_NODE, "feature", F.expr("value AS low"))
         .agg(*map(F.expr, _SUMS))
         .withColumn("high", F.col("low"))
     )
-    whole_bins = judged.where("NOT is_promising").select(single_values.columns)
-    pieces = measure(whole_bins.union(single_values))
-    return _with_gain(pieces.table, pieces.n_rows)
+    pieces = judged.where("NOT is_promising").select(single_values.columns).union(single_values)
+    if max_pieces <= ordering.ONE_TASK_ROWS:
+        best = F.max("gain").over(Window.partitionBy("_node"))
+        return _with_gain(pieces.repartition("_node"), max_pieces).withColumn("best_gain", best)
+    counted = measure(pieces)
+    scored = checkpoint(_with_gain(counted.table, counted.n_rows))
+    bests = scored.groupBy("_node").agg(F.max("gain").alias("best_gain"))
+    return look_up(scored, measure(bests), ["_node"])

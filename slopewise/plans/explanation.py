@@ -54,7 +54,7 @@ def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_top_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the regression tree's first four levels as rules, each the best of all thresholds."""
-    tree = patient_study(spark, data_dir).fit_tree(maxDepth=RULE_DEPTH, exact=True, seed=None)
+    tree = patient_study(spark, data_dir).fit_tree(maxDepth=RULE_DEPTH, seed=None)
     return tree.nodes().drop("gain")
 
 

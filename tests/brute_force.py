@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 
@@ -64,15 +66,19 @@ def r2(observed: np.ndarray, predicted: np.ndarray) -> float | None:
 
 
 def tree(x: np.ndarray, y: np.ndarray, max_depth: int | None, node: int = 1) -> dict[int, tuple]:
-    """Nodes as ``(depth, n_rows, mean, feature, threshold)``, trying every threshold."""
+    """Nodes as ``(depth, n_rows, mean, feature, threshold)``, trying every threshold.
+
+    Cuts are compared in exact arithmetic on the targets as they are written.
+    """
     depth, cuts = node.bit_length() - 1, []
     if depth != max_depth and np.ptp(y) > 0:
+        exact = np.array([Fraction(str(target)) for target in y])
         for feature, column in enumerate(x.T):
-            values = np.unique(column)
-            thresholds = (values[:-1] + values[1:]) / 2
-            is_left = column <= thresholds[:, None]
-            kept = sum((side @ y) ** 2 / side.sum(axis=1) for side in (is_left, ~is_left))
-            cuts += zip(np.round(y @ y - kept, 6), [feature] * len(thresholds), thresholds)
+            values, sums = np.sort(column), list(accumulate(exact[np.argsort(column)]))
+            for last in np.flatnonzero(np.diff(values)).tolist():
+                n_left, on_left = last + 1, sums[last]
+                kept = on_left**2 / n_left + (sums[-1] - on_left) ** 2 / (len(y) - n_left)
+                cuts.append((-kept, feature, (values[last] + values[last + 1]) / 2))
     if not cuts:
         return {node: (depth, len(y), float(y.mean()), None, None)}
     _, feature, threshold = min(cuts)

@@ -1,11 +1,15 @@
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from slopewise.errors import NotEnoughRowsError
 from slopewise.ml_stage import load_model, save_model
 from slopewise.models.tree import RegressionTree, TreeModel, estimator, routing, trunk
+from slopewise.plans.inputs import patient_study
+from slopewise.plans.training import full_tree_predictions
+from slopewise.sources.tables import TARGET
 from tests import brute_force
-from tests.support import NAN, assert_same_rows, frame, rows_of
+from tests.support import NAN, assert_same_rows, frame, load, rows_of, store
 
 FEATURES = ["a", "b", "mirror", "flat"]
 
@@ -39,13 +43,13 @@ def test_branch_equals_exhaustive_search(spark, sample, monkeypatch):
     assert_same_rows(nodes, brute_force.tree_rules(brute_force.tree(*sample, None), FEATURES))
 
 
-def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_path):
+def test_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_path):
     monkeypatch.setattr(estimator, "LEVELS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(estimator, "MAX_INLINE_NODES", 1)
+    monkeypatch.setattr(routing, "TOP_LEVELS", 2)
     monkeypatch.setattr("slopewise.models.tree.model.MAX_SHARE_ROWS", 50)
     x, y = sample
     expected = brute_force.tree(x, y, 3)
-    model = grown(table_of(spark, x, y), maxDepth=3, exact=True, branchPoints=60)
+    model = grown(table_of(spark, x, y), maxDepth=3, branchPoints=60)
     assert len(model.trunk) == 3
     deepest = model.trunk[-1].table._jdf.queryExecution().optimizedPlan()
     assert deepest.stats().sizeInBytes() < 2**20, "size estimates must not compound by level"
@@ -59,7 +63,8 @@ def test_exact_trunk_equals_exhaustive_search(spark, sample, monkeypatch, tmp_pa
     assert_same_rows(scored, zip(range(len(y)), *by_depth))
 
 
-def test_binned_trunk_still_grows_in_full(spark, sample, monkeypatch):
+def test_trunk_beyond_its_node_numbers_still_grows_in_full(spark, sample, monkeypatch):
+    monkeypatch.setattr(routing, "TOP_LEVELS", 1)
     monkeypatch.setattr(routing, "MAX_NUMBERED_DEPTH", 1)
     x, y = sample
     table = table_of(spark, x, y)
@@ -72,14 +77,52 @@ def test_binned_trunk_still_grows_in_full(spark, sample, monkeypatch):
     assert shares[0] + shares[2] > shares[1] > 0
 
 
-def test_trunk_that_is_too_large_to_broadcast(spark, sample, as_if_huge):
+def test_trunk_that_is_too_large_to_broadcast(spark, sample, as_if_huge, monkeypatch):
+    monkeypatch.setattr(routing, "TOP_LEVELS", 0)
     x, y = sample
     table = table_of(spark, x, y)
-    model = grown(table, maxDepth=2, exact=True, branchPoints=200)
+    model = grown(table, maxDepth=2, branchPoints=200)
     expected = brute_force.tree_predictions(brute_force.tree(x, y, 2), x)
     assert predictions(model.transform(table)) == pytest.approx(expected)
 
 
+def test_where_the_trunk_ends_does_not_change_the_tree(spark, sample):
+    table = table_of(spark, sample[0], sample[1] / 10 + 1000)
+    whole, *others = (grown(table, branchPoints=n, seed=42).nodes() for n in (1000, 300, 130))
+    for nodes in others:
+        assert_same_rows(nodes, whole)
+
+
+@pytest.mark.parametrize("branch_points", [1000, 1])
+@pytest.mark.parametrize("n_rows", [80, 200])
+def test_ties_with_fractional_targets_go_by_column_order(
+    spark, data_root, tmp_path, n_rows, branch_points
+):
+    first_rows = load(data_root / "sf0.001", "patient_records").slice(0, n_rows)
+    records = brute_force.Records(store(tmp_path, "patient_records", first_rows))
+    x, y = records.x[records.train], records.y[records.train] / 10
+    names = [f"x{index}" for index in range(x.shape[1])]
+    table = frame(spark, zip(*x.T, y), ", ".join(f"{name} DOUBLE" for name in [*names, "y"]))
+    tree = RegressionTree(inputCols=names, labelCol="y", maxDepth=4, branchPoints=branch_points)
+    expected = brute_force.tree_rules(brute_force.tree(x, y, 4), names)
+    assert_same_rows(tree.fit(table).nodes().drop("gain"), expected)
+
+
+def test_row_order_does_not_change_a_tree_with_fractional_targets(spark, data_root, tmp_path):
+    records = load(data_root / "sf0.001", "patient_records")
+    records = records.drop_columns(TARGET).append_column(TARGET, pc.divide(records[TARGET], 10))
+    shuffled = records.take(np.random.default_rng(1).permutation(len(records)))
+    folders = (
+        store(tmp_path / name, "patient_records", t) for name, t in zip("ab", [records, shuffled])
+    )
+    assert_same_rows(*(full_tree_predictions(spark, folder) for folder in folders))
+
+
+def test_a_modest_table_is_already_grown_by_several_tasks(spark, data_root):
+    tree = patient_study(spark, str(data_root / "sf0.01")).fit_tree(maxDepth=3)
+    assert tree.branches.select("root").distinct().count() > 2
+
+
 def test_node_inside_one_bin_is_split_exactly(spark, sample, monkeypatch):
     monkeypatch.setattr(trunk, "bin_edges", lambda *_: [1e9] * 4 * trunk.N_BINS)
     nodes = grown(table_of(spark, *sample), maxDepth=1, branchPoints=10).nodes().drop("gain")
