@@ -19,7 +19,3 @@ class OccupiedOutputError(SlopewiseError, FileExistsError):
 
 class NotEnoughRowsError(SlopewiseError, ValueError):
     """There are too few usable rows to split or fit."""
-
-
-class TooManyLevelsError(SlopewiseError, ValueError):
-    """A category has more levels than a table can hold as separate columns."""

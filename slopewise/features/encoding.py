@@ -15,7 +15,6 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.errors import TooManyLevelsError
 from slopewise.execution import CELL_BYTES, Measured, checkpoint
 from slopewise.functions.sql_text import array, quote, text
 from slopewise.ml_stage import Stage, param
@@ -60,25 +59,25 @@ class Vocabulary:
         coded = look_up(keyed, self.codes, ["_level"])
         return coded.drop("_level").withColumnRenamed("_code", name)
 
+    def indicator_names(self, beside: Iterable[str]) -> list[str]:
+        """A column name ``<column>_<level>`` per code, distinct from those ``beside`` them."""
+        levels = self.codes.table.toArrow().sort_by("_code")["_level"].to_pylist()
+        return _distinct_names((f"{self.column}_{level}" for level in levels), beside)
+
     def flags(self, code: str) -> Column:
         """The indicators for a code, spelt as one digit per level."""
-        return _digits(f"int({quote(code)})", self.size)
+        slot = f"int({quote(code)})"
+        with_one = f"repeat('0', {slot}) || '1' || repeat('0', {self.size - 1} - {slot})"
+        return F.expr(f"coalesce({with_one}, repeat('0', {self.size}))")
 
 
 class OneHotEncoder(Stage, Estimator, HasInputCol):
     """Learns the levels of one column from the rows passed to ``fit``."""
 
-    maxLevels = param("maxLevels", "number of indicator columns beyond which fitting fails")
-    defaults = {"maxLevels": 10_000}
-
     def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
-        column, most = self["inputCol"], self["maxLevels"]
+        column = self["inputCol"]
         distinct = stacked_levels(dataset, [column]).select("level").distinct()
-        levels = [level for (level,) in distinct.orderBy("level").limit(most + 1).collect()]
-        if len(levels) > most:
-            raise TooManyLevelsError(
-                f"{column!r} has more than {most} levels; encode it with a Vocabulary instead."
-            )
+        levels = sorted(level for (level,) in distinct.collect())
         names = _distinct_names((f"{column}_{level}" for level in levels), dataset.columns)
         return OneHotEncoderModel(inputCol=column, levels=levels, outputCols=names)
 
@@ -94,21 +93,11 @@ class OneHotEncoderModel(Stage, Model, HasInputCol, HasOutputCols):
         with_slot = dataset.withColumn("_slot", F.expr(self._slot()))
         return with_slot.withColumns(dict(zip(self["outputCols"], indicators))).drop("_slot")
 
-    def flags(self) -> Column:
-        """A row's indicators, spelt as one digit per level."""
-        return _digits(self._slot(), len(self["levels"]))
-
     def _slot(self) -> str:
         levels, value = array(map(text, self["levels"])), f"string({quote(self['inputCol'])})"
         return f"int(nullifzero(array_position({levels}, {value})) - 1)"
 
 
-def _digits(slot: str, width: int) -> Column:
-    """Zeros with a 1 at ``slot``, or only zeros where that is null."""
-    with_one = f"repeat('0', {slot}) || '1' || repeat('0', {width - 1} - {slot})"
-    return F.expr(f"coalesce({with_one}, repeat('0', {width}))")
-
-
 def _distinct_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
     """Number the names that Spark, which ignores case, would take for an earlier one."""
     taken, names = {name.casefold() for name in existing}, []

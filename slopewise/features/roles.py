@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from slopewise.functions.numeric import is_finite
 from slopewise.sources.tables import require_columns
@@ -14,20 +14,37 @@ from slopewise.sources.tables import require_columns
 
 @dataclass(frozen=True)
 class Roles:
+    """``features`` are the numeric predictors, and ``categories`` those with levels."""
+
     key: str
     features: tuple[str, ...]
     target: str
+    categories: tuple[str, ...] = ()
 
     @classmethod
-    def infer(cls, table: DataFrame, key: str, target: str, ignore: Sequence[str] = ()) -> Roles:
-        """Take every other numeric column as a feature, in table order.
+    def infer(
+        cls,
+        table: DataFrame,
+        key: str,
+        target: str,
+        ignore: Sequence[str] = (),
+        categories: Sequence[str] = (),
+    ) -> Roles:
+        """Take the other columns in table order: numbers as features, and as categories text,
+        booleans and those named in ``categories``.
 
         A misspelt name in ``ignore`` fails, where ``DataFrame.drop`` would keep the column.
         """
         taken = [key, target, *ignore]
-        require_columns(table, taken)
-        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-        return cls(key, tuple(name for name in numeric if name not in taken), target)
+        require_columns(table, [*taken, *categories])
+        types = {field.name: field.dataType for field in table.schema if field.name not in taken}
+        levelled = tuple(
+            name
+            for name, kind in types.items()
+            if name in categories or isinstance(kind, (StringType, BooleanType))
+        )
+        numeric = (name for name, kind in types.items() if isinstance(kind, NumericType))
+        return cls(key, tuple(name for name in numeric if name not in levelled), target, levelled)
 
     @property
     def measures(self) -> list[str]:
@@ -35,5 +52,5 @@ class Roles:
 
     def complete_rows(self, table: DataFrame) -> DataFrame:
         """The rows whose features and target are all finite."""
-        require_columns(table, [self.key, *self.measures])
+        require_columns(table, [self.key, *self.measures, *self.categories])
         return table.where(is_finite(*self.measures))

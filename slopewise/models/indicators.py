@@ -2,56 +2,142 @@
 
 The indicators of one category never overlap, so their block of the normal equations is diagonal
 and can be eliminated level by level. No indicator column is ever built, and the coefficients of
-the levels stay a table. Inputs must be complete in their numeric columns.
+the levels stay a table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import checkpoint, local_table
-from slopewise.functions.sql_text import array, number, quote, text
+from slopewise.execution import checkpoint, local_table, measure
+from slopewise.features.encoding import Vocabulary
+from slopewise.features.roles import Roles
+from slopewise.functions.numeric import is_finite
+from slopewise.functions.sql_text import array, number, quote, quote_all, text
+from slopewise.ml_stage import Stage, param
 from slopewise.models.least_squares import solution_space
 from slopewise.models.sparse_system import solve_sparse
+from slopewise.operators.joins import look_up
 from slopewise.operators.levels import level_sql
 from slopewise.operators.moment_aggregation import moments_of, moments_table
 from slopewise.operators.moments import Moments
-
-# With up to this many levels in the smaller category, ridge regression is solved directly.
-MAX_DENSE_LEVELS = 512
+from slopewise.sources.tables import require_columns
 
 _LEVEL_SCHEMA = "category STRING, level STRING, n_rows BIGINT, coefficient DOUBLE"
 
 
-@dataclass(frozen=True)
-class IndicatorFit:
-    """``levels`` has the columns ``category, level, n_rows, coefficient``."""
+class IndicatorModel(Stage, Model, HasInputCols, HasPredictionCol):
+    """A line plus a coefficient for the row's level of each category.
+
+    ``levels`` has the columns ``category, level, n_rows, coefficient``. A missing or unseen level
+    adds nothing, and a row with a missing number gets null.
+    """
+
+    categoryCols = param("categoryCols", "columns whose levels have coefficients")
+    intercept = param("intercept", "prediction where all numbers are zero and no level is known")
+    slopes = param("slopes", "change of the prediction per original unit of each number")
+    defaults = {"predictionCol": "predicted"}
 
-    intercept: float
-    slopes: dict[str, float]
     levels: DataFrame
 
+    def with_levels(self, levels: DataFrame) -> IndicatorModel:
+        self.levels = levels
+        return self
+
     def terms(self) -> DataFrame:
         """All coefficients as ``term, coefficient``; a level's term is ``<category>_<level>``."""
         fixed = local_table(
             self.levels.sparkSession,
-            [("intercept", self.intercept), *self.slopes.items()],
+            [("intercept", self["intercept"]), *zip(self["inputCols"], self["slopes"])],
             "term STRING, coefficient DOUBLE",
         )
         return fixed.union(self.levels.selectExpr("category || '_' || level", "coefficient"))
 
+    def write_tables(self, folder: str) -> None:
+        self.levels.write.parquet(folder)
+
+    def read_tables(self, spark: SparkSession, folder: str) -> None:
+        self.levels = spark.read.schema(_LEVEL_SCHEMA).parquet(folder)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, [*self["inputCols"], *self["categoryCols"]], "The table to score")
+        rows = dataset.withColumn("_offset", F.lit(0.0))
+        for category in self["categoryCols"]:
+            own = self.levels.where(F.col("category") == category)
+            lookup = measure(own.selectExpr("level AS _level", "coefficient AS _coefficient"))
+            keyed = rows.withColumn("_level", F.expr(level_sql(category)))
+            found = look_up(keyed, lookup, ["_level"])
+            added = found.withColumn("_offset", F.expr("_offset + coalesce(_coefficient, 0)"))
+            rows = added.drop("_level", "_coefficient")
+        predicted = self._prediction(F.col("_offset"))
+        return rows.withColumn(self["predictionCol"], predicted).drop("_offset")
+
+    def _prediction(self, offset: Column) -> Column:
+        is_complete = is_finite(*self["inputCols"]) if self["inputCols"] else F.lit(True)
+        return F.when(is_complete, self._line(quote_all(self["inputCols"])) + offset)
+
+    def _line(self, values: Sequence[str]) -> Column:
+        terms = (f"{number(slope)} * {value}" for slope, value in zip(self["slopes"], values))
+        return F.expr(" + ".join([number(self["intercept"]), *terms]))
+
+
+class IndicatorRidge(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
+    """Ridge regression on standardized numbers and unscaled indicators of any number of categories.
+
+    It learns from the rows whose numbers and target are finite; a row may lack any level. The
+    category with the most levels is eliminated, and only the remaining unknowns are solved for.
+    """
+
+    categoryCols = param("categoryCols", "columns whose levels get coefficients")
+    alpha = param("alpha", "weight of the squared coefficients beside the summed squared errors")
+    defaults = {"alpha": 1.0, "predictionCol": "predicted"}
+
+    @classmethod
+    def of(cls, roles: Roles, **settings: float) -> IndicatorRidge:
+        columns = {"inputCols": list(roles.features), "categoryCols": list(roles.categories)}
+        return cls(**columns, labelCol=roles.target, **settings)
+
+    def _fit(self, dataset: DataFrame) -> IndicatorModel:
+        if self["alpha"] <= 0:
+            raise ValueError("alpha must be positive.")
+        measures, categories = [*self["inputCols"], self["labelCol"]], self["categoryCols"]
+        require_columns(dataset, [*measures, *categories])
+        rows = dataset.where(is_finite(*measures))
+        moments = moments_of(rows, measures)
+        if not moments.count:
+            raise NotEnoughRowsError("There are no complete rows to fit a model on.")
+        scales = np.array([*(1 / std if std else 0.0 for std in moments.std[:-1]), 1.0])
+        values = [
+            f"(({quote(name)} - {number(mean)}) * {number(scale)})"
+            for name, mean, scale in zip(measures, moments.mean, scales)
+        ]
+        equations = checkpoint(_normal_equations(rows, values, categories, self["alpha"]))
+        solution = _solve_reduced(equations)
+
+        slopes = solution[1 : len(measures)] * scales[:-1]
+        model = IndicatorModel(
+            inputCols=self["inputCols"],
+            categoryCols=categories,
+            predictionCol=self["predictionCol"],
+            intercept=float(solution[0] + moments.mean[-1] - moments.mean[:-1] @ slopes),
+            slopes=slopes.tolist(),
+        )
+        return model.with_levels(_level_coefficients(equations, solution))
+
 
 def fit_least_squares(
     rows: DataFrame, numeric: Sequence[str], category: str, target: str
-) -> IndicatorFit:
-    """Least squares where every row has a level, so the indicators sum to the intercept.
+) -> IndicatorModel:
+    """Least squares on complete rows that all have a level, so the indicators sum to the intercept.
 
     The slopes come from the variation within levels. Of the equally good fits, the one with the
     smallest sum of squared coefficients is taken, in which the levels' coefficients sum to 0.
@@ -83,133 +169,81 @@ def fit_least_squares(
         "n_rows",
         f"{own_intercept} - {number(intercept)} AS coefficient",
     )
-    return IndicatorFit(intercept, dict(zip(numeric, slopes.tolist())), levels)
+    line = {"inputCols": list(numeric), "intercept": intercept, "slopes": slopes.tolist()}
+    return IndicatorModel(categoryCols=[category], **line).with_levels(levels)
 
 
-def fit_ridge(
-    rows: DataFrame, numeric: Sequence[str], few: str, many: str, target: str, alpha: float
-) -> IndicatorFit:
-    """Ridge regression on numbers and two categories; a row may lack a level of either.
+def _normal_equations(
+    rows: DataFrame, values: Sequence[str], categories: Sequence[str], alpha: float
+) -> DataFrame:
+    """One row per unknown: ``category, level, slot, n_rows, diagonal, goal, entries``.
 
-    ``few`` should be the category with fewer levels. If it has at most :data:`MAX_DENSE_LEVELS`,
-    the other is eliminated and the rest solved directly; otherwise the same optimum is reached
-    by conjugate gradients on tables.
+    ``values`` are the numbers and then the target. Slots number the intercept, the numbers, and the
+    levels that are not eliminated. ``entries`` lists the equation's coefficients in those slots.
     """
-    if alpha <= 0:
-        raise ValueError("alpha must be positive.")
-    problem = _RidgeProblem(rows, [*numeric, target], few, many, alpha)
-    margins = problem.totals_by_few().limit(MAX_DENSE_LEVELS + 1).collect()
-    if not margins:
-        raise NotEnoughRowsError("There are no complete rows to fit a model on.")
-    if len(margins) <= MAX_DENSE_LEVELS:
-        (intercept, *slopes), levels = problem.solve_directly(margins)
-    else:
-        (intercept, *slopes), levels = problem.solve_iteratively()
-    return IndicatorFit(intercept, dict(zip(numeric, slopes)), levels)
-
-
-class _RidgeProblem:
-    """The rows reduced to one *cell* per occupied pair of levels.
+    # A cell is an occupied combination of levels. Its gram[i][j] sums the products of the intercept
+    # or number i with the intercept or number j or, in the last place, with the target.
+    factors, n_fixed = ["1D", *values], len(values)
+    gram = array(array(f"sum({a} * {b})" for b in factors) for a in factors[:-1])
+    names = {f"level_{index}": category for index, category in enumerate(categories)}
+    levels = [F.expr(f"{level_sql(category)} AS {name}") for name, category in names.items()]
+    cells = checkpoint(rows.groupBy(levels).agg(F.expr(f"{gram} AS gram")))
+
+    # Each unknown as its category, level, slot and place in the gram.
+    unknowns = [("string(NULL)", "string(NULL)", number(i), i) for i in range(n_fixed)]
+    by_size = sorted(Vocabulary.learn(cells, list(names)) if names else [], key=lambda v: v.size)
+    first_slot = n_fixed
+    for vocabulary in by_size:
+        name, slot = vocabulary.column, "bigint(NULL)"
+        if vocabulary is not by_size[-1]:
+            cells, slot = vocabulary.with_code(cells, f"{name}_code"), f"{first_slot} + {name}_code"
+            first_slot += vocabulary.size
+        unknowns.append((text(names[name]), name, slot, 0))
+
+    products = array(
+        f"struct({category} AS category, {level} AS level, {slot} AS slot, {other} AS other,"
+        f" gram[{i}][{j}] AS value, gram[{i}][{i}] AS square, gram[{i}][{n_fixed}] AS goal)"
+        for (category, level, slot, i), (_, _, other, j) in product(unknowns, unknowns)
+    )
+    penalty = f"if(slot <=> 0, 0, {number(float(alpha))})"
+    entry = f"struct(other AS slot, value + if(other <=> slot, {penalty}, 0) AS value)"
+    return (
+        cells.selectExpr(f"inline({products})")
+        .where("other IS NOT NULL AND (category IS NULL OR level IS NOT NULL)")
+        .groupBy("category", "level", "slot", "other")
+        .agg(*(F.sum(name).alias(name) for name in ("value", "square", "goal")))
+        .groupBy("category", "level", "slot")
+        .agg(
+            F.expr("bigint(sum(square) FILTER (WHERE other = 0)) AS n_rows"),
+            F.expr(f"sum(square) FILTER (WHERE other = 0) + {penalty} AS diagonal"),
+            F.expr("sum(goal) FILTER (WHERE other = 0) AS goal"),
+            F.expr(f"collect_list({entry}) AS entries"),
+        )
+    )
 
-    The *fixed* terms are the intercept and the numeric columns. A cell's ``gram[i][j]`` sums the
-    products of fixed term i with fixed term j or, in the last place, with the target. So
-    ``gram[0]`` holds the cell's row count and its plain sums.
-    """
 
-    def __init__(self, rows: DataFrame, measures: Sequence[str], few: str, many: str, alpha: float):
-        self.few, self.many, self.alpha, self.n_fixed = few, many, alpha, len(measures)
-        values = ["1D", *(f"double({quote(name)})" for name in measures)]
-        gram = array(array(f"sum({a} * {b})" for b in values) for a in values[:-1])
-        pair = F.expr(f"{level_sql(few)} AS few"), F.expr(f"{level_sql(many)} AS many")
-        self.cells = checkpoint(rows.groupBy(*pair).agg(F.expr(f"{gram} AS gram")))
-
-    def totals_by_few(self) -> DataFrame:
-        rows, columns = range(self.n_fixed), range(self.n_fixed + 1)
-        gram = array(array(f"sum(gram[{i}][{j}])" for j in columns) for i in rows)
-        return self.cells.groupBy("few").agg(F.expr(f"{gram} AS gram"))
-
-    def solve_directly(self, margins: Sequence[Row]) -> tuple[list[float], DataFrame]:
-        """Solve the Schur complement, whose unknowns are ``few``'s levels and the fixed terms."""
-        sums = {level: gram[0] for level, gram in margins if level is not None}
-        by_level = np.reshape(list(sums.values()), (len(sums), self.n_fixed + 1))
-        overall = np.sum([gram for _, gram in margins], axis=0)
-        equations = np.block([[np.diag(by_level[:, 0]), by_level], [by_level[:, :-1].T, overall]])
-
-        profiles = checkpoint(self._profiles(list(sums)))
-        equations -= self._absorbed_by_many(profiles)
-        is_penalised = np.arange(len(equations)) != len(sums)
-        matrix, goals = equations[:, :-1] + np.diag(self.alpha * is_penalised), equations[:, -1]
-        solution = np.linalg.solve(matrix, goals).tolist()
-
-        of_few = [
-            (self.few, level, int(sums[level][0]), coefficient)
-            for level, coefficient in zip(sums, solution)
-        ]
-        levels = self._substitute_back(profiles, solution).union(
-            local_table(profiles.sparkSession, of_few, _LEVEL_SCHEMA)
-        )
-        return solution[len(sums) :], levels
-
-    def _profiles(self, few_levels: Sequence[str]) -> DataFrame:
-        """Per level of ``many``: its rows in each level of ``few``, then its count and sums."""
-        entries = "collect_list(struct(few, gram[0][0])) FILTER (WHERE few IS NOT NULL)"
-        sums = array(f"sum(gram[0][{j}])" for j in range(self.n_fixed + 1))
-        names = f"CAST({array(map(text, few_levels))} AS ARRAY<STRING>)"
-        return (
-            self.cells.where("many IS NOT NULL")
-            .groupBy("many")
-            .agg(F.expr(f"map_from_entries({entries}) AS counts"), F.expr(f"{sums} AS sums"))
-            .selectExpr(
-                "many",
-                "bigint(sums[0]) AS n_rows",
-                f"sums[0] + {number(self.alpha)} AS diagonal",
-                f"transform({names}, name -> coalesce(counts[name], 0)) || sums AS profile",
-            )
-        )
+def _solve_reduced(equations: DataFrame) -> np.ndarray:
+    """Solve the Schur complement: each eliminated level takes away one outer product."""
+    absorbed = "transform(entries, e -> struct(e.slot AS slot, -e.value / diagonal AS value))"
+    terms = equations.selectExpr(
+        f"if(slot IS NULL, {absorbed}, array(struct(slot, 1D AS value))) AS left", "entries AS right"
+    )
+    taken = (
+        "transform(entries, e -> struct(e.slot AS slot, -e.value * e.value / diagonal AS diagonal,"
+        " -e.value * goal / diagonal AS goal))"
+    )
+    parts = equations.selectExpr(
+        f"inline(if(slot IS NULL, {taken}, array(struct(slot, diagonal, goal))))"
+    )
+    _, diagonal, goals = parts.groupBy("slot").sum("diagonal", "goal").toArrow().sort_by("slot")
+    return solve_sparse(terms, diagonal.to_numpy(), goals.to_numpy())
 
-    @staticmethod
-    def _absorbed_by_many(profiles: DataFrame) -> np.ndarray | float:
-        """The sum of every profile's outer product with itself, each over its diagonal."""
-        scaled = profiles.selectExpr("transform(profile, part -> part / sqrt(diagonal)) AS scaled")
-        moments = moments_of(scaled, ["scaled"])
-        if not moments.count:
-            return 0.0
-        return (moments.scatter + moments.count * np.outer(moments.mean, moments.mean))[:-1]
-
-    def _substitute_back(self, profiles: DataFrame, solution: Sequence[float]) -> DataFrame:
-        weights = array(map(number, [*np.negative(solution), 1.0]))
-        parts = f"zip_with(profile, {weights}, (part, weight) -> part * weight)"
-        return profiles.selectExpr(
-            f"{text(self.many)} AS category",
-            "many AS level",
-            "n_rows",
-            f"aggregate({parts}, 0D, (total, part) -> total + part) / diagonal AS coefficient",
-        )
 
-    def solve_iteratively(self) -> tuple[list[float], DataFrame]:
-        """Solve the normal equations as a sparse system with one unknown per term."""
-        fixed = [f"struct('' AS category, '{i}' AS level)" for i in range(self.n_fixed)]
-        few = f"struct({text(self.few)} AS category, few AS level)"
-        many = f"struct({text(self.many)} AS category, many AS level)"
-        # An indicator is 1 throughout a cell, so it shares the intercept's place in the gram.
-        terms = [*zip(fixed, range(self.n_fixed)), (few, 0), (many, 0)]
-        products = array(
-            f"struct({row} AS row, {column} AS column, gram[{i}][{j}] AS value,"
-            f" gram[{i}][{self.n_fixed}] AS goal)"
-            for (row, i), (column, j) in product(terms, terms)
-        )
-        entries = checkpoint(
-            self.cells.selectExpr(f"inline({products})")
-            .where("row.level IS NOT NULL AND column.level IS NOT NULL")
-            .groupBy("row", "column")
-            .agg(F.sum("value").alias("value"), F.sum("goal").alias("goal"))
-        )
-        alpha = number(self.alpha)
-        unknowns = entries.where("row = column").selectExpr(
-            "row", f"value + if(row = {fixed[0]}, 0, {alpha}) AS diagonal", "goal"
-        )
-        solved = solve_sparse(unknowns, entries.where("row != column")).selectExpr(
-            "row.*", f"bigint(rint(diagonal - {alpha})) AS n_rows", "solution AS coefficient"
-        )
-        found = {row.level: row.coefficient for row in solved.where("category = ''").collect()}
-        return [found[str(i)] for i in range(self.n_fixed)], solved.where("category != ''")
+def _level_coefficients(equations: DataFrame, solution: np.ndarray) -> DataFrame:
+    solved = F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>")
+    explained = F.aggregate(
+        "entries", F.lit(0.0), lambda total, e: total + e.value * solved[e.slot]
+    )
+    coefficient = F.coalesce(solved[F.col("slot")], (F.col("goal") - explained) / F.col("diagonal"))
+    levels = equations.where("category IS NOT NULL")
+    return levels.select("category", "level", "n_rows", coefficient.alias("coefficient"))

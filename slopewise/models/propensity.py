@@ -1,65 +1,70 @@
-"""The probability of a 0/1 label, by MLlib's logistic regression."""
+"""The probability of a 0/1 label: MLlib's logistic regression, corrected for each level."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import Measured, measure
+from slopewise.execution import checkpoint
 from slopewise.functions.numeric import finite_sql
-from slopewise.functions.sql_text import array, number, quote, quote_all
-from slopewise.operators.joins import look_up
+from slopewise.functions.sql_text import array, number, quote
+from slopewise.ml_stage import param
+from slopewise.models.indicators import IndicatorModel
+from slopewise.operators.levels import level_sql
 
-# A level's own rate of the label is trusted as a predictor from this many rows.
-MIN_LEVEL_ROWS = 100
+# Each level is pulled towards the overall rate as if it had this many more ordinary rows.
+PRIOR_ROWS = 100
 # Weight of the squared standardized coefficients beside the summed log loss.
 PENALTY = 1.0
 
 
-@dataclass(frozen=True)
-class PropensityModel:
-    """Predicts from numbers and from the label's training rate in the row's level of a category.
+class PropensityModel(IndicatorModel):
+    """Adds the ``probability`` of a 1. The log-odds are a line plus an offset for the row's level.
 
-    That rate takes one coefficient however many levels there are. A missing number counts as the
-    training mean, and a missing, rare or unseen level as the overall rate.
+    A missing number counts as the training mean, and a missing or unseen level has no offset.
     """
 
-    category: str
-    level_rates: Measured
-    inputs: Sequence[str]
-    weights: Sequence[float] = ()
-    intercept: float = 0.0
+    fills = param("fills", "training mean of each number")
+    defaults = {"predictionCol": "probability"}
 
     @classmethod
     def fit(
         cls, train: DataFrame, numeric: Sequence[str], category: str, label: str
     ) -> PropensityModel:
-        means = (f"coalesce(avg({finite_sql(name)}), 0)" for name in [*numeric, label])
-        n_rows, *fills = train.selectExpr("count(*)", *means).first()
+        """Fit the line, then give every level, however rare, one damped Newton step."""
+        means = (f"coalesce(avg({finite_sql(name)}), 0D)" for name in [label, *numeric])
+        n_rows, rate, *fills = train.selectExpr("count(*)", *means).first()
         if not n_rows:
             raise NotEnoughRowsError("There are no labelled training rows to fit a model on.")
-        rate = F.expr(f"if(count(*) >= {MIN_LEVEL_ROWS}, avg({quote(label)}), NULL) AS _rate")
-        rates = measure(train.groupBy(quote(category)).agg(rate).where("_rate IS NOT NULL"))
-        values = [*map(finite_sql, numeric), "_rate"]
-        model = cls(category, rates, [f"coalesce({v}, {number(f)})" for v, f in zip(values, fills)])
-
-        examples = look_up(train, rates, [category]).select(
-            array_to_vector(F.expr(array(model.inputs))).alias("features"),
+        examples = train.select(
+            array_to_vector(F.expr(array(_filled(numeric, fills)))).alias("features"),
             F.col(quote(label)).alias("label"),
         )
-        fitted = LogisticRegression(family="binomial", regParam=PENALTY / n_rows).fit(examples)
-        return replace(model, weights=list(fitted.coefficients), intercept=fitted.intercept)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``probability`` that the label is 1, as one generated expression."""
-        terms = (f"{number(weight)} * {value}" for weight, value in zip(self.weights, self.inputs))
-        log_odds = " + ".join([number(self.intercept), *terms])
-        return look_up(rows, self.level_rates, [self.category]).selectExpr(
-            *quote_all(rows.columns), f"1 / (1 + exp(-({log_odds}))) AS probability"
+        line = LogisticRegression(family="binomial", regParam=PENALTY / n_rows).fit(examples)
+        model = cls(
+            inputCols=list(numeric),
+            categoryCols=[category],
+            intercept=line.intercept,
+            slopes=line.coefficients.toArray().tolist(),
+            fills=fills,
         )
+
+        expected = model._prediction(F.lit(0.0))
+        surplus, variance = F.sum(F.col(quote(label)) - expected), F.sum(expected * (1 - expected))
+        offset = F.try_divide(surplus, variance + PRIOR_ROWS * rate * (1 - rate))
+        by_level = train.groupBy(F.expr(f"{level_sql(category)} AS level"))
+        levels = by_level.agg(F.count("*").alias("n_rows"), offset.alias("coefficient"))
+        named = levels.where("level IS NOT NULL").select(F.lit(category).alias("category"), "*")
+        return model.with_levels(checkpoint(named))
+
+    def _prediction(self, offset: Column) -> Column:
+        return 1 / (1 + F.exp(-self._line(_filled(self["inputCols"], self["fills"])) - offset))
+
+
+def _filled(numeric: Sequence[str], fills: Sequence[float]) -> list[str]:
+    return [f"coalesce({finite_sql(name)}, {number(fill)})" for name, fill in zip(numeric, fills)]

@@ -1,61 +1,77 @@
-"""Normal equations with too many unknowns to gather, solved by joins and aggregations."""
+"""Linear equations whose matrix is a table, solved in a few scans of it with no join."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.errors import SlopewiseError
-from slopewise.execution import checkpoint, measure
-from slopewise.functions.sql_text import number
-from slopewise.operators.joins import look_up
-
 RELATIVE_RESIDUAL = 1e-13
-MAX_ITERATIONS = 1000
-
-_STATE = ("diagonal", "solution", "residual", "direction")
+DIRECTIONS_PER_SCAN = 64
+# The search starts afresh from its last solution once its directions hold this many numbers.
+MAX_BASIS_VALUES = 1 << 24
+MIN_NEW_LENGTH = 1e-8
 
 
-def solve_sparse(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by the diagonal, for a symmetric positive definite system.
+def solve_sparse(terms: DataFrame, diagonal: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """Solve a symmetric positive definite system, given the ``diagonal`` of its matrix.
 
-    ``unknowns`` has the columns ``row, diagonal, goal`` and ``entries`` has ``row, column, value``
-    for every element off the diagonal. The result has ``row, diagonal, solution``.
+    The matrix is the sum, over ``terms``, of the outer product of ``left`` and ``right``; both are
+    arrays of ``slot, value``. As in enlarged conjugate gradients (Grigori et al., 2016), each scan
+    splits the residual into many directions, and the best solution within all directions so far is
+    taken. A system with no more unknowns than one scan has directions is solved by the first scan.
     """
-    start = measure(
-        unknowns.selectExpr(
-            "row", "diagonal", "0D AS solution", "goal AS residual", "goal / diagonal AS direction"
-        )
-    )
-    state, good_enough = start.table, None
-    for _ in range(MAX_ITERATIONS):
-        directions = replace(start, table=state.selectExpr("row AS column", "direction"))
-        pushes = look_up(entries, directions, ["column"], "inner")
-        state = checkpoint(
-            state.selectExpr("row", *_STATE, "diagonal * direction AS push")
-            .unionByName(pushes.selectExpr("row", "value * direction AS push"), True)
-            .groupBy("row")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "push")))
-        )
-        error, curvature, overlap, strength = state.selectExpr(
-            "sum(residual * residual / diagonal)",
-            "sum(direction * push)",
-            "sum(residual * push / diagonal)",
-            "sum(push * push / diagonal)",
-        ).first()
-        good_enough = good_enough or error * RELATIVE_RESIDUAL**2
-        if error <= good_enough:
-            return state.select("row", "diagonal", "solution")
-        step = error / curvature
-        carried = max(error - 2 * step * overlap + step**2 * strength, 0.0) / error
-        residual = f"(residual - {number(step)} * push)"
-        state = state.selectExpr(
-            "row",
-            "diagonal",
-            f"solution + {number(step)} * direction AS solution",
-            f"{residual} AS residual",
-            f"{residual} / diagonal + {number(carried)} * direction AS direction",
-        )
-    raise SlopewiseError(f"The fit did not converge in {MAX_ITERATIONS} iterations; raise alpha.")
+    n_unknowns, scale = len(goals), 1 / np.sqrt(diagonal)[:, None]
+    solution, residual = np.zeros((n_unknowns, 1)), scale * goals[:, None]
+    good_enough = RELATIVE_RESIDUAL * np.linalg.norm(residual)
+    shares = np.arange(n_unknowns)[:, None] % DIRECTIONS_PER_SCAN == np.arange(DIRECTIONS_PER_SCAN)
+    basis = images = np.empty((n_unknowns, 0))
+    while np.linalg.norm(residual) > good_enough:
+        directions = _new_directions(residual * shares, basis)
+        if not directions.size:
+            break
+        basis = np.hstack([basis, directions])
+        images = np.hstack([images, scale * _multiply(terms, scale * directions)])
+        amounts = np.linalg.solve(basis.T @ images, basis.T @ residual)
+        step, pushed = basis @ amounts, images @ amounts
+        solution, residual = solution + step, residual - pushed
+        if basis.size > MAX_BASIS_VALUES:
+            basis, images = step / np.linalg.norm(step), pushed / np.linalg.norm(step)
+    return (scale * solution).ravel()
+
+
+def _new_directions(wanted: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what ``wanted`` adds to the span of an orthonormal ``basis``."""
+    lengths = np.linalg.norm(wanted, axis=0)
+    directions = wanted[:, lengths > 0] / lengths[lengths > 0]
+    # The second pass removes what rounding has left of the basis.
+    for _ in range(2):
+        outside = directions - basis @ (basis.T @ directions)
+        axes, lengths, _ = np.linalg.svd(outside, full_matrices=False)
+        directions = axes[:, lengths > MIN_NEW_LENGTH]
+    return directions
+
+
+def _multiply(terms: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    def entries(side: pa.ListArray) -> Iterator[np.ndarray]:
+        for part in (pc.list_parent_indices(side), *side.flatten().flatten()):
+            yield part.to_numpy()
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros(vectors.shape)
+        for batch in batches:
+            left_term, left_slot, left_value = entries(batch["left"])
+            right_term, right_slot, right_value = entries(batch["right"])
+            for vector, product in zip(vectors.T, products.T):
+                dots = np.bincount(right_term, right_value * vector[right_slot], batch.num_rows)
+                product += np.bincount(left_slot, left_value * dots[left_term], len(vector))
+        cells = np.flatnonzero(products)
+        yield pa.record_batch({"cell": cells, "value": products.ravel()[cells]})
+
+    partial = terms.mapInArrow(multiply, "cell BIGINT, value DOUBLE")
+    cells, values = partial.groupBy("cell").agg(F.sum("value")).toArrow().columns
+    return np.bincount(cells.to_numpy(), values.to_numpy(), vectors.size).reshape(vectors.shape)

@@ -8,24 +8,29 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.evaluation import interpretation, score_tables
+from slopewise.evaluation import diagnostics, interpretation, score_tables
 from slopewise.evaluation.scores import fit_each, score, score_each
 from slopewise.evaluation.selection import compare_variants
 from slopewise.evaluation.study import Study
 from slopewise.execution import concurrently, local_table, settled, spread
-from slopewise.features.encoding import OneHotEncoder
+from slopewise.features.encoding import Vocabulary
 from slopewise.features.scaling import StandardScaler
 from slopewise.functions.numeric import finite_columns, ratio
-from slopewise.functions.sql_text import array, number, quote, quote_all
+from slopewise.functions.sql_text import array, number, quote
 from slopewise.ml_stage import save_model
 from slopewise.operators import saved_reports
 from slopewise.operators.matrices import has_width, name_columns
 from slopewise.operators.rounding import rounded
-from slopewise.sources.csv_folders import publish_csv, replace_csv
+from slopewise.sources.csv_folders import (
+    publish_csv,
+    read_csv,
+    replace_csv,
+    report_shape,
+    write_indicator_csv,
+)
 from slopewise.sources.tables import FEATURES, MEASURES, replace_table
 from slopewise.sources.workspace import Workspace
 
@@ -40,18 +45,22 @@ def feature_table(people: DataFrame, workspace: Workspace) -> DataFrame:
 
     The result spells those columns as the digits of ``city_flags``, so that its schema is fixed.
     """
-    steps = [StandardScaler(inputCols=["age", "income"]), OneHotEncoder(inputCol="city")]
-    fitted = Pipeline(stages=steps).fit(people)
-    scaler, encoder = fitted.stages
+    fits = [
+        partial(StandardScaler(inputCols=["age", "income"]).fit, people),
+        partial(Vocabulary.learn, people, ["city"]),
+    ]
+    scaler, (cities,) = concurrently(workspace.spark, fits)
     derived = {"income_per_age": ratio("income", "age"), "target_purchased": F.col("purchased")}
 
-    def model_ready(rows: DataFrame, *cities: str | Column) -> DataFrame:
-        features = fitted.transform(rows).withColumns(derived)
-        return features.select("person_id", *scaler.output_columns, *cities, *derived)
+    def model_ready(rows: DataFrame) -> DataFrame:
+        features = cities.with_code(scaler.transform(rows), "slot").withColumns(derived)
+        return features.select("person_id", *scaler.output_columns, "slot", *derived)
 
-    wide = model_ready(spread(people), *quote_all(encoder["outputCols"]))
-    publish_csv(wide, workspace.data("model_ready_people"))
-    return model_ready(people, encoder.flags().alias("city_flags"))
+    coded, path = model_ready(people), workspace.data("model_ready_people")
+    names = cities.indicator_names(beside=coded.columns)
+    write_indicator_csv(model_ready(spread(people)), "slot", names, path)
+    report_shape(read_csv(workspace.spark, path), path)
+    return coded.withColumn("slot", cities.flags("slot")).withColumnRenamed("slot", "city_flags")
 
 
 def cohort_dataset(matrix: DataFrame, workspace: Workspace) -> DataFrame:
@@ -127,6 +136,18 @@ def residuals(study: Study, workspace: Workspace) -> DataFrame:
     return replace_csv(errors, workspace.report("residuals"))
 
 
+def chart_grid(tested: DataFrame) -> DataFrame:
+    """The cells of one model's observed-versus-predicted chart."""
+    cells = diagnostics.prediction_grid(tested.withColumn("_model", F.lit("")), "_model")
+    return settled(cells.drop("_model")).orderBy("observed_bin", "predicted_bin")
+
+
+def chart_bands(tested: DataFrame) -> DataFrame:
+    """The bands of one model's residual chart."""
+    bands = diagnostics.residual_bands(tested.withColumn("_model", F.lit("")), "_model")
+    return settled(bands.drop("_model")).orderBy("band")
+
+
 def model_comparison(study: Study, workspace: Workspace) -> DataFrame:
     """Report the model variants, best first."""
     ranking = compare_variants(study)

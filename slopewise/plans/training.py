@@ -102,13 +102,12 @@ def collinear_indicator_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_level_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each postcode's income level by ridge regression, allowing for age and city."""
     people = read_table(spark, data_dir, "people", "age", "income", "city", "postcode")
-    usable = people.where(is_finite("age", "income"))
-    scaled = StandardScaler(inputCols=["age"]).fit(usable).transform(usable)
-    fit = indicators.fit_ridge(scaled, ["age_scaled"], "city", "postcode", "income", RIDGE_ALPHA)
+    columns = {"inputCols": ["age"], "categoryCols": ["city", "postcode"], "labelCol": "income"}
+    fit = indicators.IndicatorRidge(**columns, alpha=RIDGE_ALPHA).fit(people)
     return fit.levels.where("category = 'postcode'").select(
         F.col("level").alias("postcode"),
         "n_rows",
-        (F.col("coefficient") + fit.intercept).alias("level_income"),
+        (F.col("coefficient") + fit["intercept"]).alias("level_income"),
     )
 
 

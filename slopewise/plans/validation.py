@@ -19,7 +19,7 @@ from slopewise.functions.numeric import is_finite
 from slopewise.functions.periods import month_start
 from slopewise.models.linear import LinearRegression
 from slopewise.operators.joins import look_up
-from slopewise.operators.splits import contiguous_folds, grouped_folds, share_split
+from slopewise.operators.splits import SEEDS, contiguous_folds, grouped_folds, share_split
 from slopewise.plans import stages
 from slopewise.plans.inputs import patient_study
 from slopewise.sources.tables import FEATURES, MEASURES, TARGET, read_table
@@ -87,7 +87,7 @@ def evaluate_custom_model(
     data_dir: str,
     estimator: Estimator | None = None,
     scores: Scores = ("mae", "rmse", "r2"),
-    seeds: Sequence[int] = range(5),
+    seeds: Sequence[int] = SEEDS,
 ) -> DataFrame:
     """Score any ``pyspark.ml`` estimator on the holdout, on repeated splits and on the folds.
 

@@ -18,7 +18,7 @@ from slopewise.features.roles import Roles
 from slopewise.operators import saved_reports
 from slopewise.plans import stages
 from slopewise.sources import paths
-from slopewise.sources.csv_folders import read_csv
+from slopewise.sources.csv_folders import read_csv, write_csv
 from slopewise.sources.tables import TARGET, read_table
 from slopewise.sources.workspace import Workspace
 
@@ -60,6 +60,13 @@ class _Inputs(ExitStack):
                 reports = reports.union(files.select(F.lit(kind), "value"))
         return reports.withColumn("run_id", F.expr("1L"))
 
+    def report(self, name: str) -> DataFrame:
+        return read_csv(self.spark, self.workspace.report(name))
+
+    def scaled_predictions(self) -> DataFrame:
+        study = self.study()
+        return study.tested(study.fit_linear(standardize=True))
+
     def _handed_over(self, name: str, made_by: str) -> DataFrame:
         folder = self.workspace.data(name)
         if not paths.is_committed(self.spark, folder):
@@ -99,6 +106,19 @@ STAGES = {
     "case_study": _Stage(_Inputs.study, stages.case_summary, "reports/case_summary"),
 }
 
+# The stages that also leave the data of a chart: the report's name and how it is made.
+_CHARTS: dict[str, tuple[str, Callable[[_Inputs], DataFrame]]] = {
+    "train_baseline_model": (
+        "baseline_grid",
+        lambda inputs: stages.chart_grid(inputs.report("baseline_predictions")),
+    ),
+    "residual_report": (
+        "residual_bands",
+        lambda inputs: stages.chart_bands(inputs.report("residuals")),
+    ),
+    "case_study": ("case_grid", lambda inputs: stages.chart_grid(inputs.scaled_predictions())),
+}
+
 # Where a stage states the test error: a report and an aggregate over it.
 _STATED_MAE = {
     "train_baseline_model": ("baseline_metrics", "max(value) FILTER (WHERE metric = 'MAE')"),
@@ -126,6 +146,9 @@ def end_to_end_workflow(
         for name in chosen:
             log.info("Running stage %s", name)
             STAGES[name].run(STAGES[name].reads(inputs), workspace)
+            if name in _CHARTS:
+                report, chart = _CHARTS[name]
+                write_csv(chart(inputs), workspace.report(report))
     account = concurrently(spark, [partial(_read_back, workspace, name) for name in chosen])
     return local_table(spark, account, "stage_no BIGINT, stage STRING, n_rows BIGINT, mae DOUBLE")
 

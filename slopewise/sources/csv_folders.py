@@ -5,17 +5,27 @@ The one exception is empty text, which CSV cannot tell from null.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from slopewise.functions.sql_text import quote, quote_all
 from slopewise.sources import paths
 
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
+SHAPE_FILE = "_shape.json"
+# Spark's default bound on the fields of a line; a known schema's own fields are added to it.
+SPARE_COLUMNS = 20_480
+# monotonically_increasing_id counts the rows of a task in its lower bits.
+_ROW_NUMBER_MASK = (1 << 33) - 1
 
 _DIALECT = {
     "header": True,
@@ -36,7 +46,35 @@ def write_csv(table: DataFrame, path: str) -> None:
     """Replace the folder with one file per partition of ``table``, and declare its schema there."""
     paths.require_replaceable(table.sparkSession, path)
     table.write.mode("overwrite").options(**_DIALECT, **_WRITE_OPTIONS).csv(path)
-    paths.write_note(table.sparkSession, paths.join(path, SCHEMA_FILE), table.schema.json())
+    _declare(table.sparkSession, path, table.schema)
+
+
+def write_indicator_csv(table: DataFrame, slot: str, names: Sequence[str], path: str) -> None:
+    """Like :func:`write_csv`, with 0/1 columns ``names`` in the place of column ``slot``.
+
+    ``slot`` says from 0 which of them is 1, or is null. All their cells are spelt by one
+    expression, so the plan is the same for ten names as for a hundred thousand.
+    """
+    spark, place = table.sparkSession, table.columns.index(slot)
+    before, after = table.schema[:place], table.schema[place + 1 :]
+    schema = StructType([*before, *(StructField(name, IntegerType()) for name in names), *after])
+
+    def cells(fields: StructType) -> Column:
+        """Each cell with a comma before it, which is what remains of a leading dummy cell."""
+        options = {**_DIALECT, **_WRITE_OPTIONS, "header": False}
+        return F.substr(F.to_csv(F.struct(F.lit(0), *quote_all(fields.names)), options), F.lit(2))
+
+    own, width = f"int({quote(slot)})", len(names)
+    with_one = f"repeat(',0', {own}) || ',1' || repeat(',0', {width - 1} - {own})"
+    indicators = F.expr(f"coalesce({with_one}, repeat(',0', {width}))")
+    line = F.substr(F.concat(cells(before), indicators, cells(after)), F.lit(2))
+    csv.writer(header := io.StringIO()).writerow(schema.names)
+    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK) == 0
+    headed = F.concat_ws("\n", F.when(starts_file, header.getvalue().removesuffix("\r\n")), line)
+
+    paths.require_replaceable(spark, path)
+    table.select(headed).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    _declare(spark, path, schema)
 
 
 def replace_csv(table: DataFrame, path: str) -> DataFrame:
@@ -46,12 +84,20 @@ def replace_csv(table: DataFrame, path: str) -> DataFrame:
 
 
 def publish_csv(table: DataFrame, path: str) -> DataFrame:
-    """Like :func:`replace_csv`, and log the table's shape."""
-    written, names = replace_csv(table, path), table.columns
-    log.info("Wrote %d rows and %d columns to %s: %s", table.count(), len(names), path, names)
+    """Like :func:`replace_csv`, and report the table's shape."""
+    written = replace_csv(table, path)
+    report_shape(written, path)
     return written
 
 
+def report_shape(written: DataFrame, path: str) -> None:
+    """Store beside a written table its row count, as read back, and its columns."""
+    names = written.columns
+    shape = {"n_rows": written.count(), "n_columns": len(names), "columns": names}
+    paths.write_note(written.sparkSession, paths.join(path, SHAPE_FILE), json.dumps(shape))
+    log.info("Wrote %d rows and %d columns to %s", shape["n_rows"], shape["n_columns"], path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder by ``schema``, else by the one it declares, else by inference.
 
@@ -66,11 +112,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         return reader.csv(path, inferSchema=True, multiLine=True)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_text = any(isinstance(field.dataType, StringType) for field in struct)
-    return reader.csv(path, schema=struct, multiLine=has_text)
+    return reader.csv(path, struct, multiLine=has_text, maxColumns=len(struct) + SPARE_COLUMNS)
 
 
-def read_optional_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Like :func:`read_csv`, but an absent path gives a table without rows."""
-    if paths.exists(spark, path):
-        return read_csv(spark, path, schema)
-    return spark.createDataFrame([], schema).limit(0)
+def _declare(spark: SparkSession, path: str, schema: StructType) -> None:
+    paths.write_note(spark, paths.join(path, SCHEMA_FILE), schema.json())
+    paths.commit(spark, path)

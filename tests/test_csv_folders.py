@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 from slopewise.errors import MissingInputError, OccupiedOutputError
-from slopewise.sources.csv_folders import read_csv, read_optional_csv, replace_csv, write_csv
+from slopewise.sources.csv_folders import read_csv, replace_csv, write_csv, write_indicator_csv
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -48,5 +48,16 @@ def test_absent_input(spark, tmp_path):
     path = str(tmp_path / "absent")
     with pytest.raises(MissingInputError, match="absent"):
         read_csv(spark, path)
-    optional = read_optional_csv(spark, path, "metric STRING, value DOUBLE")
-    assert (optional.columns, optional.count()) == (["metric", "value"], 0)
+
+
+@pytest.mark.parametrize("names", [[], ["plain", 'a,"b"', "two\nlines", " ${x} "]])
+def test_indicator_columns_read_back_from_every_file(spark, tmp_path, names):
+    slots = [*range(len(names)), None]
+    pairs = ((' x,"\n', 0.1), (None, None))
+    rows = [(key, slot, value, value) for key, value in pairs for slot in slots]
+    table = frame(spark, rows, "key STRING, slot BIGINT, a DOUBLE, b DOUBLE").repartition(3)
+    write_indicator_csv(table, "slot", names, str(tmp_path / "t"))
+    written = read_csv(spark, str(tmp_path / "t"))
+    assert written.columns == ["key", *names, "a", "b"]
+    expected = [(key, *(int(slot == n) for n in slots[:-1]), *rest) for key, slot, *rest in rows]
+    assert_same_rows(written, expected)

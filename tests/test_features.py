@@ -1,7 +1,7 @@
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from slopewise.errors import MissingColumnError, TooManyLevelsError
+from slopewise.errors import MissingColumnError, OccupiedOutputError
 from slopewise.features.encoding import OneHotEncoder, Vocabulary
 from slopewise.features.imputation import MedianImputer
 from slopewise.features.roles import Roles
@@ -67,8 +67,6 @@ def test_awkward_levels_get_distinct_columns(spark):
     encoded = model.transform(train.union(frame(spark, [["new"]], "c STRING")))
     for value, *flags in rows_of(encoded.select("c", *quote_all(model["outputCols"]))):
         assert flags == [int(value == level) for level in sorted(levels)]
-    with pytest.raises(TooManyLevelsError):
-        OneHotEncoder(inputCol="c", maxLevels=3).fit(train)
 
 
 def test_empty_vocabulary(spark):
@@ -93,9 +91,22 @@ def test_stages_are_saved_and_loaded_as_one_unit(spark, tmp_path):
     assert transformed[2] == (2.5, None, None, 1, 0.0, 0, 0)
 
 
+@pytest.mark.parametrize("foreign", ["data/people/part-0", "metadata/part-00000", "_SUCCESS"])
+def test_only_a_model_is_replaced_by_a_model(spark, tmp_path, foreign):
+    model, file = StandardScaler(inputCols=["v"]), tmp_path / "other" / foreign
+    file.parent.mkdir(parents=True)
+    file.write_text("{}")
+    with pytest.raises(OccupiedOutputError):
+        save_model(model, str(tmp_path / "other"))
+    assert file.exists()
+    for _ in range(2):
+        save_model(model, str(tmp_path / "model"))
+
+
 def test_roles_are_inferred_and_checked(spark):
     table = frame(spark, [], "id BIGINT, site BIGINT, note STRING, b DOUBLE, a INT, y DOUBLE")
-    assert Roles.infer(table, "id", "y", ignore=["site"]).features == ("b", "a")
+    assert Roles.infer(table, "id", "y", ignore=["site"]) == Roles("id", ("b", "a"), "y", ("note",))
+    assert Roles.infer(table, "id", "y", categories=["site"]).categories == ("site", "note")
     with pytest.raises(MissingColumnError, match="stie"):
         Roles.infer(table, "id", "y", ignore=["stie"])
 

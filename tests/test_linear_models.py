@@ -9,8 +9,9 @@ from slopewise.evaluation import by_group, score_tables
 from slopewise.evaluation.interpretation import review_claims
 from slopewise.evaluation.scores import evaluate, predictions, score
 from slopewise.ml_stage import load_model, save_model
-from slopewise.models import indicators
+from slopewise.models import indicators, sparse_system
 from slopewise.models.linear import LinearModel, LinearRegression
+from slopewise.models.propensity import PropensityModel
 from slopewise.operators import moment_aggregation
 from slopewise.operators.splits import contiguous_folds
 from tests import brute_force
@@ -165,21 +166,54 @@ def test_indicator_fit_has_the_smallest_norm(spark, kind):
     assert_same_rows(fitted.terms(), dense_terms(x, y, 0.0, city=cities), tolerance=1e-7)
 
 
-@pytest.mark.parametrize("dense_levels", [1, indicators.MAX_DENSE_LEVELS])
-def test_direct_and_iterative_ridge_reach_the_optimum(spark, monkeypatch, dense_levels):
-    monkeypatch.setattr(indicators, "MAX_DENSE_LEVELS", dense_levels)
+def assert_ridge_is_optimal(spark, x, y, alpha, **categories):
+    x = brute_force.standardized(x)
+    table, names = table_of(spark, x, y, **categories)
+    ridge = indicators.IndicatorRidge(inputCols=names, categoryCols=[*categories], labelCol="y")
+    fitted = ridge.fit(table, {ridge.alpha: alpha})
+    assert_same_rows(fitted.terms(), dense_terms(x, y, alpha, **categories))
+    return fitted
+
+
+@pytest.mark.parametrize(
+    "n_directions, n_values", [(64, 1 << 24), (6, 100)], ids=["once", "restarted"]
+)
+def test_ridge_with_three_categories_reaches_the_optimum(
+    spark, monkeypatch, n_directions, n_values
+):
+    monkeypatch.setattr(sparse_system, "DIRECTIONS_PER_SCAN", n_directions)
+    monkeypatch.setattr(sparse_system, "MAX_BASIS_VALUES", n_values)
     x, y = design("plain")
     random = np.random.default_rng(5)
     cities = random.choice(["A", "A", "l'B", "", None], len(y)).tolist()
-    codes = random.choice(["01", "01", "01", "1", "2", "3", None], len(y)).tolist()
-    table, names = table_of(spark, x[:, :1], y, city=cities, code=codes)
-    fitted = indicators.fit_ridge(table, names, "city", "code", "y", alpha=1.5)
-    assert_same_rows(fitted.terms(), dense_terms(x[:, :1], y, 1.5, city=cities, code=codes))
+    codes = random.choice(["01", "01", "01", *"123456789", None], len(y)).tolist()
+    kinds = random.choice(list("abcdefghi"), len(y)).tolist()
+    fitted = assert_ridge_is_optimal(spark, x[:, :1], y, 1.5, city=cities, code=codes, kind=kinds)
     assert fitted.levels.where("level = '01'").first().n_rows == codes.count("01")
 
 
-def test_ridge_without_any_level(spark):
-    x, y = design("plain")
-    table, names = table_of(spark, x, y, city=[None] * 200, code=[""] * 200)
-    fitted = indicators.fit_ridge(table, names, "city", "code", "y", alpha=1.0)
-    assert_same_rows(fitted.terms(), dense_terms(x, y, 1.0))
+def test_ridge_with_hundreds_of_levels_in_both_categories(spark):
+    random = np.random.default_rng(7)
+    cities, codes = (random.integers(n, size=3000).astype(str).tolist() for n in (520, 700))
+    x, y = random.normal(size=(3000, 1)), random.normal(100, 10, 3000)
+    assert_ridge_is_optimal(spark, x, y, 1.0, city=cities, code=codes)
+
+
+@pytest.mark.parametrize("categories", [{}, {"city": [None] * 200, "code": [""] * 200}], ids=len)
+def test_ridge_without_any_level(spark, categories):
+    assert_ridge_is_optimal(spark, *design("plain"), 1.0, **categories)
+
+
+def test_every_level_moves_the_probability_and_is_saved_with_the_model(spark, tmp_path):
+    rows = [
+        (1.0, "even", n % 2) for n in range(400)
+    ] + [(1.0, "rare", 1)] + [(None, "sure", 1)] * 40
+    train = frame(spark, rows, "v DOUBLE, city STRING, bought INT")
+    save_model(PropensityModel.fit(train, ["v"], "city", "bought"), str(tmp_path / "model"))
+    cases = frame(
+        spark, [(None, c) for c in ("even", "new", "rare", "sure")], "v DOUBLE, city STRING"
+    )
+    scored = load_model(spark, PropensityModel, str(tmp_path / "model")).transform(cases)
+    found = {row.city: row.probability for row in scored.collect()}
+    assert 0.5 < found["even"] < found["new"] < found["rare"] < found["sure"] < 0.8
+    assert found["new"] == pytest.approx(241 / 441)

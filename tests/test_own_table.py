@@ -3,8 +3,10 @@
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from slopewise.__main__ import main
 from slopewise.evaluation import interpretation, selection
 from slopewise.evaluation.study import Study
 from slopewise.features.roles import Roles
@@ -58,3 +60,28 @@ def test_table_is_described_and_predictions_are_explained(study, homes):
     assert [row.p50 for row in described] == np.median(homes[1], axis=0).tolist()
     explained = interpretation.strongest_contributions(study.fit_linear(), study.rows, "home id", 1)
     assert explained.where("feature = 'area.m2'").count() > 250
+
+
+def test_csv_with_a_text_predictor_is_fitted_saved_and_scored(spark, homes, tmp_path):
+    keys, x, y = homes
+    area, districts, codes = x[:, 1], np.resize(["north", "old, town", ""], 300), ["01", "1"] * 150
+    y = y + 400 * (districts == "north")
+    lines = [
+        f'{k},{a},"{d}",{c},{price}' for k, a, d, c, price in zip(keys, area, districts, codes, y)
+    ]
+    (tmp_path / "homes.csv").write_text("\n".join(["id,area,district,code,price", *lines]))
+    (tmp_path / "new.csv").write_text("code,district,area\n01,north,50\n9,unseen,50\n1,north,\n")
+    shared = ["--output-dir", str(tmp_path / "out")]
+    roles = ["--key", "id", "--target", "price", "--categories", "code"]
+    assert main(["fit_table", str(tmp_path / "homes.csv"), *shared, *roles]) == 0
+    assert main(["score_table", str(tmp_path / "new.csv"), *shared, "--save", f"{tmp_path}/s"]) == 0
+
+    train = ~np.isin(keys, list(brute_force.held_out_keys(keys)))
+    levels = [districts == "north", districts == "old, town", *(np.array(codes) == [["01"], ["1"]])]
+    design = np.column_stack([area / area[train].std(), *levels])
+    intercept, slopes = brute_force.line(design[train], y[train], alpha=1.0)
+    plain = intercept + slopes[0] * 50 / area[train].std()
+    predicted = pq.read_table(tmp_path / "s")["predicted"].to_pylist()
+    assert predicted == pytest.approx([plain + slopes[1] + slopes[3], plain, None])
+    with pytest.raises(SystemExit):
+        main(["fit_table", str(tmp_path / "homes.csv"), "--key", "id"])

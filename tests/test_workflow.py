@@ -1,6 +1,7 @@
 """Jobs that write: their files, their failures, the workflow and the command line."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,8 +17,9 @@ from slopewise.models.linear import LinearModel
 from slopewise.plans.workflow import STAGES, end_to_end_workflow
 from slopewise.sources.csv_folders import read_csv
 from slopewise.sources.tables import TARGET, read_table
+from slopewise.sources.workspace import OUTPUT_SETTING
 from tests import brute_force
-from tests.support import assert_same_rows, load, rows_of, store
+from tests.support import arrow_table, assert_same_rows, load, rows_of, store
 
 
 def report(folder: Path, name: str) -> list[list[str]]:
@@ -75,6 +77,52 @@ def test_published_scores_have_three_decimals(finished, name):
     assert values == [round(value, 3) for value in values]
 
 
+@pytest.mark.parametrize("name", ["baseline_grid", "residual_bands", "case_grid"])
+def test_chart_data_covers_the_test_rows(finished, name):
+    names, *lines = report(finished[0], name)
+    counts, errors = np.array(lines, float).T[[names.index("n_pairs"), names.index("mae")]]
+    (baseline,) = (row for row in finished[1] if row.stage == "train_baseline_model")
+    assert len(lines) > 3 and counts.sum() == baseline.n_rows
+    assert np.average(errors, weights=counts) == pytest.approx(baseline.mae, abs=1e-3)
+
+
+@pytest.mark.parametrize("stage, name", [(0, "people"), (1, "model_ready_people"), (2, "cohort")])
+def test_published_tables_report_their_shape(finished, stage, name):
+    folder = finished[0] / "data" / name
+    with max(folder.glob("part-*"), key=lambda file: file.stat().st_size).open(newline="") as file:
+        header = next(csv.reader(file))
+    expected = {"n_rows": finished[1][stage].n_rows, "n_columns": len(header), "columns": header}
+    assert json.loads((folder / "_shape.json").read_text()) == expected
+
+
+def test_feature_table_has_a_column_for_each_of_very_many_cities(spark, tmp_path):
+    n_cities = 20_500
+    rows = [(str(n), 30, n, f"{n:05d}", 1) for n in range(n_cities)]
+    schema = "person_id STRING, age BIGINT, income BIGINT, city STRING, purchased BIGINT"
+    folder, stages = store(tmp_path, "people", arrow_table(rows, schema)), list(STAGES)[:2]
+    account = end_to_end_workflow(spark, folder, str(tmp_path / "out"), only=stages)
+    assert [row.n_rows for row in account.collect()] == [n_cities] * 2
+    with max((tmp_path / "out/data/model_ready_people").glob("part-*")).open() as file:
+        person = next(csv.DictReader(file))
+    flagged = [name for name, cell in person.items() if name.startswith("city_") and cell != "0"]
+    assert len(person) == n_cities + 5 and flagged == [f"city_{int(person['person_id']):05d}"]
+
+
+def test_review_list_and_summary_go_to_the_configured_folder(spark, tables, tmp_path):
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        flagged = JOBS["decision_review_flags"](spark, tables).collect()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    files = (tmp_path / "reports/review_list").glob("*.csv")
+    listed = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(int(row["request_id"]) for row in listed) == sorted(r.request_id for r in flagged)
+    summary = dict(zip(*report(tmp_path, "decision_summary")))
+    assert (float(summary["threshold"]), int(summary["n_flagged"])) == (200, len(flagged))
+    assert int(summary["n_sites"]) == len({row.site_id for row in flagged} - {None})
+    assert float(summary["highest_predicted"]) == max(row.predicted for row in flagged)
+
+
 def test_stages_rerun_alone_from_the_files(spark, finished, tmp_path):
     folder, account = finished
     chosen = ["build_feature_table", "residual_report", "results_digest"]
