@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +15,27 @@ from pyspark.sql.types import StructType
 from slopewise.execution import local_table
 from slopewise.sources import paths
 
-_CHANGES, _SNAPSHOTS, _BATCH = "changes", "snapshots", "_batch"
+MIN_MERGED_FOLDERS = 4
+
+_COMMITS, _ROWS, _BATCH, _PARTITION = "commits", "rows", "_batch", "part"
+
+
+class _Folder(NamedTuple):
+    partition: int
+    path: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each batch writes only its changed rows, to a folder that a replay simply replaces.
+    """Each batch writes only its changed rows, then a commit record that lists the live folders.
 
-    Readers keep the row that is greatest by ``precedence``, or else the one written last. Every
-    ``snapshot_every`` batches the current rows are written out, and earlier folders are no longer
-    read. Nothing is deleted here; old folders can be left to the storage's retention rules.
+    Readers keep the row that is greatest by ``precedence``, or else the one written last, so a
+    replayed batch changes nothing. ``partition`` is an integer SQL expression over the keys. Within
+    a partition, a folder is merged with the later ones once they are as large as it is.
+
+    A table object removes the superseded folders that it wrote itself. Those of earlier runs are
+    not touched; whatever the last commit record does not list can be left to retention rules.
     """
 
     spark: SparkSession
@@ -29,46 +43,75 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    snapshot_every: int = 16
+    partition: str | None = None
+    _made_here: set[str] = field(default_factory=set, init=False, repr=False)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> set[int]:
+        """Store rows with distinct keys and return their partitions; fit for ``foreachBatch``."""
+        version, earlier = self._last_commit()
+        added = self._write(changes.selectExpr(*self.schema.names, f"{batch_id:d}L AS {_BATCH}"))
+        live, touched = [*earlier, *added], {folder.partition for folder in added}
+        superseded = [folder for partition in touched for folder in _due(live, partition)]
+        if superseded:
+            merged = self._write(self._current(superseded))
+            live = [folder for folder in live if folder not in superseded] + merged
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch of rows with distinct keys; fit for ``foreachBatch``."""
-        stamped = changes.selectExpr(*self.schema.names, f"{batch_id:d}L AS {_BATCH}")
-        self._write(stamped, _CHANGES, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._write(self._current(snapshots_before=batch_id), _SNAPSHOTS, batch_id)
+        self._made_here.add(record := paths.join(_COMMITS, str(version + 1)))
+        paths.publish_note(self.spark, paths.join(self.path, record), json.dumps(live))
+        unused = {paths.join(_COMMITS, str(version)), *(folder.path for folder in superseded)}
+        for path in unused & self._made_here:
+            paths.remove(self.spark, paths.join(self.path, path))
+        self._made_here.difference_update(unused)
+        return touched
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the keys reaches the Parquet scan."""
-        return self._current().drop(_BATCH)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. A filter on the keys reaches the scan."""
+        _, live = self._last_commit()
+        wanted = [folder for folder in live if partitions is None or folder.partition in partitions]
+        return self._current(wanted).drop(_BATCH)
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    def _last_commit(self) -> tuple[int, list[_Folder]]:
+        names = paths.children(self.spark, paths.join(self.path, _COMMITS))
+        version = max((int(name) for name in names if name.isdigit()), default=0)
+        if not version:
+            return 0, []
+        record = paths.read_note(self.spark, paths.join(self.path, _COMMITS, str(version)))
+        return version, [_Folder(*entry) for entry in json.loads(record)]
+
+    def _write(self, rows: DataFrame) -> list[_Folder]:
+        rows = rows.withColumn(_PARTITION, F.expr(self.partition or "0"))
+        if self.partition:
+            rows = rows.hint("rebalance", _PARTITION)
         # Sorted files let a filter on the first key skip row groups.
-        ordered = rows.sortWithinPartitions(self.keys[0])
-        ordered.write.mode("overwrite").parquet(self._folder(kind, batch_id))
-
-    def _current(self, snapshots_before: float = float("inf")) -> DataFrame:
-        snapshots = [n for n in self._written(_SNAPSHOTS) if n < snapshots_before]
-        since = snapshots[-1] if snapshots else -1
-        folders = [self._folder(_SNAPSHOTS, n) for n in snapshots[-1:]]
-        folders += [self._folder(_CHANGES, n) for n in self._written(_CHANGES) if n > since]
+        ordered = rows.sortWithinPartitions(_PARTITION, self.keys[0])
+        fresh = paths.join(_ROWS, uuid.uuid4().hex)
+        ordered.write.partitionBy(_PARTITION).parquet(location := paths.join(self.path, fresh))
+        folders = [
+            _Folder(int(name.removeprefix(f"{_PARTITION}=")), paths.join(fresh, name), n_bytes)
+            for name, n_bytes in paths.folder_sizes(self.spark, location).items()
+            if name.startswith(_PARTITION)
+        ]
+        self._made_here.update(folder.path for folder in folders)
+        return folders
+
+    def _current(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = f"{self.schema.toDDL()}, {_BATCH} BIGINT"
         if not folders:
             return local_table(self.spark, [], stored)
-        versions = self.spark.read.schema(stored).parquet(*folders)
-        if len(folders) == 1:
+        locations = [paths.join(self.path, folder.path) for folder in folders]
+        versions = self.spark.read.schema(stored).parquet(*locations, recursiveFileLookup=True)
+        if len(folders) == len({folder.partition for folder in folders}):
             return versions
         deciding = [*self.precedence, _BATCH]
         rest = [name for name in self.schema.names if name not in (*self.keys, *deciding)]
         latest = versions.groupBy(*self.keys).agg(F.max(F.struct(*deciding, *rest)).alias("_row"))
         return latest.select(*self.keys, "_row.*").select(*self.schema.names, _BATCH)
 
-    def _written(self, kind: str) -> list[int]:
-        """Ascending batch ids. Only the last can be unfinished, as a failed batch is replayed."""
-        ids = sorted(map(int, paths.children(self.spark, paths.join(self.path, kind))))
-        if ids and not paths.is_committed(self.spark, self._folder(kind, ids[-1])):
-            ids.pop()
-        return ids
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return paths.join(self.path, kind, str(batch_id))
+def _due(live: Iterable[_Folder], partition: int) -> list[_Folder]:
+    """A partition's folders from the oldest one that the later ones together rival."""
+    own = [folder for folder in live if folder.partition == partition]
+    for start in range(len(own) - MIN_MERGED_FOLDERS + 1):
+        if own[start].n_bytes <= sum(folder.n_bytes for folder in own[start + 1 :]):
+            return own[start:]
+    return []

@@ -71,11 +71,19 @@ def stream_error_monitor(
     changes = monitors.changed_pairs(
         read_feed(spark, data_dir, "prediction_log"), read_feed(spark, data_dir, "outcomes")
     )
-    day, day_schema = ["scored_day", "model_name"], monitors.daily_errors(changes).schema
-    pairs = KeyedTable(spark, workspace.data("current_pairs"), changes.schema, [*day, "request_id"])
-    days = KeyedTable(spark, workspace.data("daily_errors"), day_schema, day)
+    by_cell, cell = monitors.cell_errors(changes), ["cell", "model_name"]
+    by_day, day = monitors.daily_errors(by_cell), ["scored_day", "model_name"]
+    pairs = KeyedTable(
+        spark,
+        workspace.data("current_pairs"),
+        changes.schema,
+        [*cell, "request_id"],
+        partition=monitors.CELL_WEEK,
+    )
+    cells = KeyedTable(spark, workspace.data("cell_errors"), by_cell.schema, cell)
+    days = KeyedTable(spark, workspace.data("daily_errors"), by_day.schema, day)
     writer = changes.writeStream.outputMode("update")
-    update = monitors.daily_error_updater(pairs, days)
+    update = monitors.daily_error_updater(pairs, cells, days)
     catch_up(spark, writer.foreachBatch(update), workspace.progress("daily_errors"))
     return days.read()
 
@@ -83,11 +91,16 @@ def stream_error_monitor(
 def stream_feature_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch requests week by week for missing values and for means that leave the training data."""
+    """Watch requests week by week for missing values and for means that leave the training data.
+
+    Only counts and means are stored, so every week is measured against today's patient records.
+    """
     records = read_table(spark, data_dir, "patient_records", *FEATURES)
     base = StandardScaler(inputCols=list(FEATURES)).fit(records)
-    weeks = monitors.weekly_shifts(read_feed(spark, data_dir, "score_requests"), base)
-    return _maintain(weeks, ["week_start", "feature"], Workspace(spark, output_dir), "weekly_drift")
+    means = monitors.weekly_means(read_feed(spark, data_dir, "score_requests"), FEATURES)
+    keys = ["week_start", "feature"]
+    weeks = _maintain(means, keys, Workspace(spark, output_dir), "weekly_drift")
+    return monitors.with_shift(weeks, base)
 
 
 def stream_review_load(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.evaluation.decisions import is_flagged
@@ -13,24 +13,28 @@ from slopewise.features.scaling import StandardScalerModel
 from slopewise.functions.metrics import score_columns
 from slopewise.functions.numeric import finite_columns, is_finite
 from slopewise.functions.periods import week_start
-from slopewise.functions.sql_text import number, quote, row_each, text
+from slopewise.functions.sql_text import array, number, quote, row_each, text
 from slopewise.operators.outcomes import winning_report
 from slopewise.sources.keyed_table import KeyedTable
 from slopewise.streaming.copies import first_deliveries
 
+# A cell is a day's pairs in one hash bucket of the requests. Cells are stored week by week.
+CELLS_PER_DAY = 64
+CELL_WEEK = f"cell DIV {7 * CELLS_PER_DAY}"
+# Beyond this many touched cells, their whole weeks are scored again instead of listing them.
+MAX_LISTED_CELLS = 4096
 
-def weekly_shifts(requests: DataFrame, base: StandardScalerModel) -> DataFrame:
-    """Per week and feature: missing values, and the mean's distance from the base in deviations."""
-    features = base["inputCols"]
+
+def weekly_means(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per week and feature: the numbers of finite and of missing values, and the mean."""
     summaries = row_each(
         {
             "feature": text(name),
             "n_values": f"count({quote(name)})",
             "n_missing": f"count(*) - count({quote(name)})",
             "week_mean": f"avg({quote(name)})",
-            "shift": f"try_divide(avg({quote(name)}) - {number(mean)}, {number(std)})",
         }
-        for name, mean, std in zip(features, base["means"], base["stds"])
+        for name in features
     )
     weekly = requests.select(
         "request_id", week_start("requested_at").alias("week_start"), *finite_columns(features)
@@ -38,6 +42,13 @@ def weekly_shifts(requests: DataFrame, base: StandardScalerModel) -> DataFrame:
     return first_deliveries(weekly, ["request_id"]).groupBy("week_start").agg(F.expr(summaries))
 
 
+def with_shift(weeks: DataFrame, base: StandardScalerModel) -> DataFrame:
+    """Add to :func:`weekly_means` each mean's distance from the base, in the base's deviations."""
+    place = f"int(array_position({array(map(text, base['inputCols']))}, feature)) - 1"
+    mean, std = (f"get({array(map(number, base[name]))}, {place})" for name in ("means", "stds"))
+    return weeks.withColumn("shift", F.expr(f"try_divide(week_mean - {mean}, {std})"))
+
+
 def review_load(log: DataFrame, threshold: float, days: int = 7) -> DataFrame:
     """Per model and sliding window of whole days: the cases scored and the cases flagged."""
     scored = log.where(is_finite("predicted")).select(
@@ -65,36 +76,67 @@ def changed_pairs(log: DataFrame, reports: DataFrame) -> DataFrame:
     """
     prediction = F.struct(F.to_date("scored_at").alias("scored_day"), "model_name", "predicted")
     predictions = log.where(is_finite("predicted")).select("request_id", prediction.alias("entry"))
+    bucket = F.pmod(F.xxhash64("request_id"), CELLS_PER_DAY)
     return (
         predictions.unionByName(reports.where(is_finite("observed")), allowMissingColumns=True)
         .groupBy("request_id")
         .agg(winning_report().alias("report"), F.collect_set("entry").alias("entries"))
         .selectExpr("request_id", "report.observed", "inline(entries)")
         .where("observed IS NOT NULL")
+        .withColumn("cell", F.unix_date("scored_day") * CELLS_PER_DAY + bucket)
     )
 
 
-def daily_errors(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("model_name", "scored_day").agg(
+def cell_errors(pairs: DataFrame) -> DataFrame:
+    """Per cell and model, the totals from which :func:`daily_errors` are merged."""
+    return pairs.groupBy("cell", "model_name", "scored_day").agg(
         F.count("*").alias("n_pairs"),
         F.avg("observed").alias("mean_observed"),
         F.avg("predicted").alias("mean_predicted"),
-        *score_columns(),
+        F.var_pop("observed").alias("variance"),
+        F.min("observed").alias("lowest"),
+        F.max("observed").alias("highest"),
+        *score_columns(["mae", "mse"]),
+    )
+
+
+def daily_errors(cells: DataFrame) -> DataFrame:
+    day = ["model_name", "scored_day"]
+    own_day = Window.partitionBy(*day)
+    day_mean = F.expr("sum(n_pairs * mean_observed)").over(own_day) / F.sum("n_pairs").over(own_day)
+    r2 = """
+        CASE WHEN sum(n_pairs) < 2 THEN NULL
+             WHEN min(lowest) = max(highest) THEN if(max(mse) = 0, 1D, 0D)
+             ELSE 1 - try_divide(sum(n_pairs * mse), sum(n_pairs * (variance + apart * apart)))
+        END"""
+    means = (
+        F.expr(f"sum(n_pairs * {name}) / sum(n_pairs) AS {name}")
+        for name in ("mean_observed", "mean_predicted", "mae")
+    )
+    centred = cells.withColumn("apart", F.col("mean_observed") - day_mean)
+    return centred.groupBy(day).agg(
+        F.sum("n_pairs").alias("n_pairs"), *means, F.expr(f"{r2} AS r2")
     )
 
 
-def daily_error_updater(pairs: KeyedTable, days: KeyedTable) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores :func:`changed_pairs` and rescores their days.
+def daily_error_updater(
+    pairs: KeyedTable, cells: KeyedTable, days: KeyedTable
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores :func:`changed_pairs` and rescores their cells.
 
-    Days are scored anew from their pairs; taking old outcomes out of sums would cost precision.
+    Cells are scored anew from their pairs; taking old outcomes out of sums would cost precision.
     """
 
     def update(changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            pairs.upsert(changes, batch_id)
-            (touched,) = changes.agg(F.collect_set("scored_day")).first()
-        if touched:
-            listed = ", ".join(f"DATE '{day}'" for day in touched)
-            days.upsert(daily_errors(pairs.read().where(f"scored_day IN ({listed})")), batch_id)
+            weeks = pairs.upsert(changes, batch_id)
+            touched = changes.select("cell").distinct().orderBy("cell").take(MAX_LISTED_CELLS + 1)
+        if not weeks:
+            return
+        stale = pairs.read(weeks)
+        if len(touched) <= MAX_LISTED_CELLS:
+            stale = stale.where(f"cell IN ({', '.join(number(row.cell) for row in touched)})")
+        cells.upsert(cell_errors(stale), batch_id)
+        days.upsert(daily_errors(cells.read().where(F.expr(CELL_WEEK).isin(weeks))), batch_id)
 
     return update

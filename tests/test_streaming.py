@@ -1,13 +1,17 @@
 """Arrival order, batch boundaries, restarts and replays do not change a stream's result."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from slopewise.sources.keyed_table import KeyedTable
-from slopewise.streaming import jobs, jobs_sql
+from slopewise.sources.tables import FEED_SCHEMAS
+from slopewise.streaming import jobs, jobs_sql, monitors
 from slopewise.streaming.refresh import ModelRefresher
-from tests.support import assert_matches_sql, assert_same_rows, frame, load, store
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, load, store
 
 FEEDS = {
     "stream_scoring": ["score_requests"],
@@ -65,12 +69,60 @@ def test_feeds_without_rows_give_no_rows(spark, tables, tmp_path, name):
     assert getattr(jobs, name)(spark, str(tmp_path)).count() == 0
 
 
-def test_keyed_table_across_snapshots_and_replays(spark, tmp_path):
+def test_resumed_drift_uses_the_base_as_it_now_stands(spark, tables, tmp_path):
+    for part in range(2):
+        deliver(tables, tmp_path / "inbox", ["patient_records", "score_requests"][: 2 - part], part)
+        resumed = jobs.stream_feature_drift(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert_matches_sql(resumed, tmp_path / "inbox", jobs_sql.STREAM_FEATURE_DRIFT)
+
+
+def test_a_correction_rescores_only_its_own_cells(spark, tables, tmp_path, monkeypatch):
+    inbox, out, rescored = tmp_path / "inbox", str(tmp_path / "out"), []
+    for feed in FEEDS["stream_error_monitor"]:
+        store(inbox / f"{feed}.parquet", "all", load(tables, feed))
+    (n_pairs,) = jobs.stream_error_monitor(spark, str(inbox), out).groupBy().sum("n_pairs").first()
+
+    def cell_errors(pairs, original=monitors.cell_errors):
+        if not pairs.isStreaming:
+            rescored.append(
+                (pairs.count(), {Path(file).parent.name for file in pairs.inputFiles()})
+            )
+        return original(pairs)
+
+    monkeypatch.setattr(monitors, "cell_errors", cell_errors)
+    request = load(tables, "prediction_log")["request_id"][0].as_py()
+    correction = arrow_table([(request, datetime(2030, 1, 1), 1.5)], FEED_SCHEMAS["outcomes"])
+    store(inbox / "outcomes.parquet", "correction", correction)
+    corrected = jobs.stream_error_monitor(spark, str(inbox), out)
+    assert_matches_sql(corrected, inbox, jobs_sql.STREAM_ERROR_MONITOR)
+    ((n_rescored, weeks),) = rescored
+    assert n_rescored < n_pairs / 50 and len(weeks) == 1
+
+
+def test_keyed_table_across_replays_restarts_and_unfinished_writes(spark, tmp_path):
     schema = "id INT, v INT"
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["id"], snapshot_every=2)
     batches = {0: [(1, 9), (2, 9), (3, 9)], 1: [(2, 5)], 2: [(3, None), (4, 1)]}
     for batch_id in (0, 1, 1, 2, 2):
+        of_earlier_runs = set(tmp_path.rglob("*"))
+        table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["id"])
         table.upsert(frame(spark, batches[batch_id], schema), batch_id)
-    (tmp_path / "changes" / "3").mkdir()
+        assert of_earlier_runs <= set(tmp_path.rglob("*"))
+    store(tmp_path / "rows" / "unfinished" / "part=0", "rows", arrow_table([(5, 5)], schema))
+    (tmp_path / "commits" / "6.unfinished").write_text("[[0, ")
     assert_same_rows(table.read(), [(1, 9), (2, 5), (3, None), (4, 1)])
-    assert not [path for path in table.read().inputFiles() if "/changes/0/" in path]
+
+
+def test_keyed_table_stays_as_large_as_its_live_rows(spark, tmp_path):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    rows = spark.range(0, 6000, numPartitions=1).selectExpr("id", "xxhash64(id) AS v")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], partition="id DIV 2000")
+    table.upsert(rows, 0)
+    live_bytes, untouched = stored_bytes(), table.read([1, 2]).inputFiles()
+    for batch_id in range(1, 35):
+        changes = rows.where("id < 500").selectExpr("id", f"xxhash64(id, {batch_id}) AS v")
+        assert table.upsert(changes, batch_id) == {0}
+        assert stored_bytes() < 1.5 * live_bytes
+    assert table.read([1, 2]).inputFiles() == untouched
+    assert_same_rows(table.read(), changes.union(rows.where("id >= 500")))
