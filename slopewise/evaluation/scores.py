@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slopewise.errors import NotEnoughRowsError
-from slopewise.execution import concurrently, local_table, settled
+from slopewise.execution import CELL_BYTES, Measured, concurrently, local_table, settled
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores, score_columns
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.models.linear import LinearModel, LinearRegression, joined_prediction
+from slopewise.operators.joins import look_up
 from slopewise.operators.moment_aggregation import moments_by
 from slopewise.operators.splits import Resampling, Split
 
@@ -68,7 +69,7 @@ def score_by_label(
     """Score each row with the models of its fold, seed or month, in one scan.
 
     ``labels`` declares the parts of a model's key, as in ``"fold BIGINT, alpha DOUBLE"``. The
-    first is a column of ``rows``. There is one model per label and setting, so they are broadcast.
+    first is a column of ``rows``.
     """
     names = StructType.fromDDL(labels).names
     lines = local_table(
@@ -76,7 +77,8 @@ def score_by_label(
         [(*key, m["trainRows"], m["intercept"], m["slopes"]) for key, m in models.items()],
         f"{labels}, train_rows BIGINT, intercept DOUBLE, slopes ARRAY<DOUBLE>",
     )
-    joined = rows.join(F.broadcast(lines), names[0])
+    n_bytes = len(models) * (len(lines.columns) + len(estimator["inputCols"])) * CELL_BYTES
+    joined = look_up(rows, Measured(lines, len(models), n_bytes), names[:1], "inner")
     return score_joined(joined, [*names, "train_rows"], estimator, scores)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from slopewise.evaluation.scores import score, score_by_label, score_variants
 from slopewise.evaluation.study import Study
-from slopewise.execution import concurrently, local_table
+from slopewise.execution import Measured, concurrently, local_table
 from slopewise.functions.sql_text import quote
 from slopewise.models.linear import LinearModel
+from slopewise.operators.joins import look_up
 from slopewise.operators.moment_aggregation import moments_by
 from slopewise.operators.moments import all_but_each, pooled
 from slopewise.operators.splits import contiguous_folds
@@ -73,7 +74,8 @@ def select_forward(study: Study) -> DataFrame:
         "step BIGINT, feature STRING, train_mse DOUBLE",
     )
     tested = score_variants(study.holdout.test, path, study.roles.target, "feature", ["mae"])
-    return tested.join(F.broadcast(steps), "feature").selectExpr(*steps.columns, "mae AS test_mae")
+    joined = look_up(tested, Measured.of_numbers(steps, len(path)), ["feature"], "inner")
+    return joined.selectExpr(*steps.columns, "mae AS test_mae")
 
 
 def search_alpha(study: Study, alphas: Sequence[float]) -> DataFrame:

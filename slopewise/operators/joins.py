@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.execution import Measured, checkpoint
+from slopewise.execution import Measured, checkpoint, measure
 from slopewise.functions.sql_text import quote_all
 
 HOT_KEYS = 4096
@@ -17,10 +17,11 @@ _KEY_HASH = "_key_hash"
 
 
 def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join ``rows`` to a table that has one row per key.
+    """Left or inner join ``rows`` to a table that has one row, or a few, per key.
 
     A small lookup is broadcast. Of a large one, only the rows for the :data:`HOT_KEYS` most
     frequent keys are; each other key then holds at most one in that many rows and is shuffled.
+    Should even those rows be too large, the hot keys are left to Spark's adaptive skew join.
     """
     on = list(on)
     if lookup.fits_broadcast:
@@ -32,7 +33,9 @@ def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "le
     def part(table: DataFrame, kind: str) -> DataFrame:
         return table.join(F.broadcast(hot_keys), key_hash == F.col(_KEY_HASH), kind)
 
-    hot = part(rows, "semi").join(F.broadcast(part(lookup.table, "semi")), on, how)
+    of_hot_keys = measure(part(lookup.table, "semi"))
+    strategy = "broadcast" if of_hot_keys.fits_broadcast else "merge"
+    hot = part(rows, "semi").join(of_hot_keys.table.hint(strategy), on, how)
     return hot.unionByName(part(rows, "anti").join(lookup.table.hint("merge"), on, how))
 
 
