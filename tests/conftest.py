@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -6,14 +8,22 @@ import pytest
 from slopewise import execution
 from slopewise.operators import joins, ordering
 from slopewise.session import build_session
+from tests.job_runs import JobRun, event_log_settings, run_job
 from tests.made_up_tables import made_up_tables
 from tests.rough_tables import DAMAGED, write_rough_tables
 from tests.support import load
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "8",
+        # No result may depend on the _SUCCESS files, which clusters often switch off.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -32,6 +42,12 @@ def tables(data_root, tmp_path_factory) -> str:
     return write_rough_tables(given, tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def job_run(spark, tables) -> Callable[[str], JobRun]:
+    """Runs a job on :func:`tables` the first time that its name is asked for."""
+    return cache(partial(run_job, spark, tables))
+
+
 @pytest.fixture(scope="session")
 def made_up(tmp_path_factory) -> str:
     """Tables built here from scratch, with the same damage."""

@@ -80,8 +80,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
         assert all(matches), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, folder, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+def assert_matches_sql(result: DataFrame | pa.Table, folder, statement: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, statement)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

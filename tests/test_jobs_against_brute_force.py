@@ -159,6 +159,11 @@ def test_custom_model_is_evaluated_three_ways(run, records):
     assert holdout.mae == pytest.approx(mae(records.y[records.test], predicted[records.test]))
 
 
+def test_custom_model_gets_as_many_splits_as_the_others(job_run):
+    methods = job_run("evaluate_custom_model").result["method"].to_pylist()
+    assert Counter(methods) == {"holdout": 1, "repeated_split": 20, "fold": 5}
+
+
 def test_ridge_with_fewer_panels_than_markers(run, made_up):
     panels = [
         (*levels, target)

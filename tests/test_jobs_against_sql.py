@@ -5,14 +5,18 @@ import pytest
 from slopewise.catalog import JOBS
 from tests.support import assert_matches_sql, plan_of, statement_of
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_statement(spark, tables, name):
-    result = JOBS[name](spark, tables)
-    assert_matches_sql(result, tables, statement_of(name))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+def test_job_matches_its_statement(job_run, tables, name):
+    assert_matches_sql(job_run(name).result, tables, statement_of(name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_executed_plan_has_a_step_that_does_not_scale(job_run, name):
+    steps = job_run(name).steps
+    assert "Scan parquet" in steps and not steps & UNSCALABLE_STEPS
 
 
 @pytest.mark.parametrize("name", ["category_codes", "feature_drift", "residual_profile"])
