@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Set each row aside as ``document``, so that no column added by an operator replaces its own."""
+    """Set each row aside as ``document``, where an operator's columns cannot replace its own."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
 
 
