@@ -43,9 +43,9 @@ def near_duplicates(
 
     Each row gives its integer key, ``n_links``, ``component_id`` (the smallest key reachable by
     links) and ``kept`` (whether that is its own). A vector that is null, empty or zero, or holds a
-    null or non-finite value, links with nothing; so does a row with a null key. Vectors of different
-    lengths do not link. Repeated rows link with each other, rows that share a key share a component,
-    other columns are ignored, and an empty table gives an empty table.
+    null or non-finite value, links with nothing; so does a row with a null key. Vectors of
+    different lengths do not link. Repeated rows link with each other, rows that share a key share a
+    component, other columns are ignored, and an empty table gives an empty table.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
@@ -97,7 +97,7 @@ def _rotate(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 
 def _principal_axes(distinct: DataFrame, width: int) -> np.ndarray:
-    """The eigenvectors of the covariance of all unit vectors, as columns, largest variance first."""
+    """The eigenvectors of all unit vectors' covariance, as columns, largest variance first."""
 
     def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
@@ -194,7 +194,9 @@ def _compare(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     return tally.to_table()
 
 
-def _strips(rows: np.ndarray, units: np.ndarray, side: np.ndarray, axes: np.ndarray) -> list[_Strip]:
+def _strips(
+    rows: np.ndarray, units: np.ndarray, side: np.ndarray, axes: np.ndarray
+) -> list[_Strip]:
     members = np.flatnonzero(np.isin(rows, side))
     parts = (members[start : start + STRIP_ROWS] for start in range(0, len(members), STRIP_ROWS))
     return [_Strip(rows[part], units[part], axes) for part in parts]

@@ -18,9 +18,9 @@ N_PASSES = 10
 class Feistel:
     """A Feistel network whose two halves are the digits at even and at odd places.
 
-    Each pass adds a SHA-256 stream of one half to the other half, digit by digit. That can be undone
-    whatever the stream is, so different values never get the same image. Each ``domain`` has an
-    unrelated permutation, and ``inverse`` runs it backwards.
+    Each pass adds a SHA-256 stream of one half to the other half, digit by digit. That can be
+    undone whatever the stream is, so different values never get the same image. Each ``domain`` has
+    an unrelated permutation, and ``inverse`` runs it backwards.
     """
 
     key: str = field(repr=False)

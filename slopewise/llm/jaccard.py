@@ -1,13 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by an LSH forest.
 
 Every distinct text has a path of MinHash labels in each tree of the forest. A tree is stored as its
-sorted paths, so the texts under one prefix lie side by side. The search starts with texts that share
-a whole path and verifies them exactly. The similarities found tell how many links that prefix length
-is expected to miss, and the prefix is shortened until the estimate meets the target recall.
+sorted paths, so the texts under one prefix lie side by side. The search starts with texts that
+share a whole path and verifies them exactly. The similarities found tell how many links that prefix
+length is expected to miss, and the prefix is shortened until the estimate meets the target recall.
 
 Candidates are never listed as pairs. They are gathered into blocks of bounded size, and two blocks
-are compared, as one matrix product, if they meet under some prefix. A huge group of near copies thus
-spreads over many tasks, although counting its links exactly remains quadratic work.
+are compared, as one matrix product, if they meet under some prefix. A huge group of near copies
+thus spreads over many tasks, although counting its links exactly remains quadratic work.
 """
 
 from __future__ import annotations
@@ -81,9 +81,10 @@ def similarity_classes(
     signed = written(_with_paths(spread(texts), forest))
     distinct = links.representatives(signed)
     tries = written(_branching_entries(distinct, forest))
+    identities = distinct.select("id", "digest", "n_copies")
 
     for prefix in range(forest.depth, forest.shortest_prefix - 1, -1):
-        routes = _routes(tries, forest, prefix).join(distinct.select("id", "digest", "n_copies"), "id")
+        routes = _routes(tries, forest, prefix).join(identities, "id")
         candidates = look_up(texts, measure(routes), ["id", "digest"], "inner").distinct()
         tallies = written(_verified(links.in_tiles(candidates), forest, prefix))
         recall = _estimated_recall(tallies, forest, prefix)
@@ -130,14 +131,16 @@ def _with_paths(texts: DataFrame, forest: Forest) -> DataFrame:
             signed = batch.select(["id", "digest"]).append_column("n_shingles", pa.array(counts))
             yield signed.append_column("paths", list_array(paths, [forest.n_trees] * len(counts)))
 
-    return texts.mapInArrow(sign, "id BIGINT, digest BINARY, n_shingles BIGINT, paths ARRAY<BIGINT>")
+    return texts.mapInArrow(
+        sign, "id BIGINT, digest BINARY, n_shingles BIGINT, paths ARRAY<BIGINT>"
+    )
 
 
 def _branching_entries(distinct: DataFrame, forest: Forest) -> DataFrame:
     """The entries of the sorted tries that share a usable prefix, with its length as ``matched``.
 
-    The longest prefix that an entry shares is shared with a neighbour. The first and last entries of
-    a batch cannot see both neighbours, so they are kept as if they matched in full.
+    The longest prefix that an entry shares is shared with a neighbour. The first and last entries
+    of a batch cannot see both neighbours, so they are kept as if they matched in full.
     """
 
     def against_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

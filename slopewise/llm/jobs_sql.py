@@ -57,7 +57,8 @@ WITH split AS (
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS words
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS words
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (

@@ -1,9 +1,9 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
-P(word | previous word) = P(class | previous class) * P(word | class). Every word of the corpus keeps
-its own count, in a table. For clustering, the commonest words are units of their own and all other
-words are pooled by their endings, so each bigram of the corpus counts in a matrix of fixed size and
-even an unseen word has a class.
+P(word | previous word) = P(class | previous class) * P(word | class). Every word of the corpus
+keeps its own count, in a table. For clustering, the commonest words are units of their own and all
+other words are pooled by their endings, so each bigram of the corpus counts in a matrix of fixed
+size and even an unseen word has a class.
 """
 
 from __future__ import annotations
@@ -86,11 +86,11 @@ class ClassBigramModel:
         return self.classes[self.lexicon.describe(pa.array(words, pa.string()))[2]].tolist()
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """For every row its key, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the
-        log10 probability), ``perplexity`` and, for comparison, the smoothed ``unigram_score``.
+        """For every row its key, ``n_tokens``, ``n_known`` (tokens seen in training), ``score``
+        (the log10 probability), ``perplexity`` and, for comparison, the smoothed ``unigram_score``.
 
-        A null or empty text is the end token alone. Keys are only carried along, so they may be null
-        or repeated. Other columns are ignored, and an empty table gives an empty table.
+        A null or empty text is the end token alone. Keys are only carried along, so they may be
+        null or repeated. Other columns are ignored, and an empty table gives an empty table.
         """
         texts = spread(docs.select(column(key).alias("key"), column(text).alias("text")))
         scored = _score_frequent(texts, self).withColumn("row", F.monotonically_increasing_id())

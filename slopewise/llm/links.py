@@ -44,7 +44,8 @@ class LinkTally:
         smallest = ids.copy()
         np.minimum.at(smallest, self._leader, ids)
         columns = {"id": ids, "digest": self._tile["digest"], "n_links": self._n_links}
-        return pa.table({**columns, "root": smallest[self._leader], **more}).filter(self._n_links > 0)
+        table = pa.table({**columns, "root": smallest[self._leader], **more})
+        return table.filter(self._n_links > 0)
 
 
 def representatives(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def representatives(rows: DataFrame) -> DataFrame:
 
 
 def in_tiles(rows: DataFrame) -> DataFrame:
-    """Copy each row into the tiles ``(low, high)`` that its ``block`` forms with its ``partners``."""
+    """Copy each row into the tiles ``(low, high)`` of its ``block`` with its ``partners``."""
     ends = {"low": F.least("block", "partners"), "high": F.greatest("block", "partners")}
     return rows.withColumn("partners", F.explode("partners")).withColumns(ends).drop("partners")
 

@@ -93,7 +93,7 @@ def arrange(
     """
     ticket, positions = unused_name(docs, "ticket"), unused_name(docs, "positions")
     placed = _place(docs, curriculum, key, text, source).where("size(positions) > 0")
-    uses = measure(placed.select(F.col("ticket").alias(ticket), F.col("positions").alias(positions)))
+    uses = measure(placed.select("ticket", "positions").toDF(ticket, positions))
     ticketed = docs.withColumn(ticket, _ticket(curriculum, key, text, source))
     mixed = look_up(ticketed, uses, [ticket], "inner").withColumn("position", F.explode(positions))
     return mixed.orderBy("position", ticket).drop(ticket, positions)

@@ -1,9 +1,9 @@
 """Packing pieces into as few training sequences as possible, with a certificate.
 
-The pieces are dealt into partitions of bounded size, each packed by best-fit decreasing. A partition
-whose number of sequences equals its lower bound is provably optimal. The others meet in small
-groups, pool their pieces and pack them again, keeping the new packing only where it is shorter.
-Only lengths take part; tokens and other columns are joined back at the end.
+The pieces are dealt into partitions of bounded size, each packed by best-fit decreasing. A
+partition whose number of sequences equals its lower bound is provably optimal. The others meet in
+small groups, pool their pieces and pack them again, keeping the new packing only where it is
+shorter. Only lengths take part; tokens and other columns are joined back at the end.
 """
 
 from __future__ import annotations
@@ -72,11 +72,13 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end and the ``offsets`` at which its pieces start."""
+    """One row per sequence: its ``ids`` end to end and the ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets")
+    )
 
 
 def _groups(partitions: DataFrame, n_partitions: int, seed: int) -> Measured:
@@ -109,7 +111,8 @@ def _repack(group: pa.Table, capacity: int) -> pa.Table:
         len(firsts[home :: len(partitions)]) - lower_bound(lengths[homes == home], capacity)
         for home in range(len(partitions))
     ]
-    added = (rows[firsts][bins], ahead - ahead[firsts][bins], partitions[homes], np.take(gaps, homes))
+    sequence_ids, offsets = rows[firsts][bins], ahead - ahead[firsts][bins]
+    added = (sequence_ids, offsets, partitions[homes], np.take(gaps, homes))
     return pa.table([rows, lengths, *added], ["row", "length", *_ADDED])
 
 

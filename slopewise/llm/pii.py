@@ -38,7 +38,8 @@ _SMALL_LETTERS = (
 )
 NAME_ALPHABETS = (string.digits, *_SMALL_LETTERS, *(each.upper() for each in _SMALL_LETTERS))
 # Split after f, so that hexadecimal stays hexadecimal.
-SECRET_ALPHABETS = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
+_SPLIT_LETTERS = (string.ascii_lowercase[:6], string.ascii_lowercase[6:])
+SECRET_ALPHABETS = (string.digits, *_SPLIT_LETTERS, *(each.upper() for each in _SPLIT_LETTERS))
 
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _LOCAL_PART = r"[\p{L}\p{N}._%+-]"
@@ -157,7 +158,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
     def rewrite(read: Column) -> Column:
         digits = F.array(F.floor(read["n"] / low), read["n"] % low)
         number = let(cipher.permute(digits, F.lit([high, low])), lambda d: d[0] * low + d[1])
-        spelled = F.call_function("date_format", F.date_add(F.lit(FIRST_DAY), number), read["format"])
+        day = F.date_add(F.lit(FIRST_DAY), number)
+        spelled = F.call_function("date_format", day, read["format"])
         return F.when(read["n"].between(0, high * low - 1), spelled)
 
     return let(F.coalesce(*map(reading, DATE_FORMATS)), rewrite)

@@ -47,8 +47,10 @@ def minhashes(shingles: np.ndarray, counts: np.ndarray, n_hashes: int, seed: int
     return signatures * SPREAD
 
 
-def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, n_words: int) -> np.ndarray:
-    """The exact similarity between the shingle sets of the texts numbered ``left`` and ``right``."""
+def jaccard_matrix(
+    texts: pa.Array, left: np.ndarray, right: np.ndarray, n_words: int
+) -> np.ndarray:
+    """The exact similarities between the texts numbered ``left`` and ``right``."""
     shingles, counts = shingles_of(texts, n_words)
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], np.repeat(np.arange(len(texts)), counts)[order]

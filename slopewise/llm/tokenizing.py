@@ -112,7 +112,7 @@ def cut_into_pieces(
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
-    """Whether the file only splits by :data:`BYTE_LEVEL_SPLIT` and merges in the order of its ids."""
+    """Whether the file only splits by :data:`BYTE_LEVEL_SPLIT` and merges in order of id."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel":
         return False

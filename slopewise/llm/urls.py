@@ -44,10 +44,11 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How branches are merged and templates judged.
 
-    A branch joins its parent's wildcard if it has fewer than ``min_urls`` URLs, or if its labels lie
-    within ``z_score`` standard errors of the parent's. Branches that stand out are merged with those
-    whose bad share is in the same of ``n_bands`` bands. Segments beyond ``max_depth`` stay together
-    as the last level. Purity is smoothed with ``prior_labels`` labels at the overall bad share.
+    A branch joins its parent's wildcard if it has fewer than ``min_urls`` URLs, or if its labels
+    lie within ``z_score`` standard errors of the parent's. Branches that stand out are merged with
+    those whose bad share is in the same of ``n_bands`` bands. Segments beyond ``max_depth`` stay
+    together as the last level. Purity is smoothed with ``prior_labels`` labels at the overall bad
+    share.
     """
 
     min_urls: int = 3
@@ -155,7 +156,7 @@ def judge(
 
 
 def _shape(path: Column) -> Column:
-    """The path without empty segments, with ``{id}`` for long hexadecimals and ``{n}`` for numbers."""
+    """The non-empty segments, with ``{id}`` for long hexadecimals and ``{n}`` for numbers."""
     tidy = F.array_join(find_all(path, "[^/]+"), "/")
     ids = r"\b(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,})\b"
     return F.regexp_replace(F.regexp_replace(tidy, ids, "{id}"), r"\d+", "{n}")

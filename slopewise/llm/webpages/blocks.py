@@ -56,7 +56,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A leaf of the page. ``n_closed`` and ``n_opened`` elements lie between it and the last one."""
+    """A leaf of the page. ``n_closed`` and ``n_opened`` elements lead to it from the last."""
 
     text: str
     element: Element

@@ -66,7 +66,9 @@ def fit_labeller(examples: Sequence[LabelledPage], training: Training = Training
     return labeller
 
 
-def extract(pages: DataFrame, labeller: BiLstm, html: str = "html", text: str = "text") -> DataFrame:
+def extract(
+    pages: DataFrame, labeller: BiLstm, html: str = "html", text: str = "text"
+) -> DataFrame:
     """Add or replace column ``text``: the blocks labelled as main text, joined by blank lines.
 
     Whole pages are read, however long or broken. A null or empty page, or one without main text,

@@ -24,7 +24,9 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 def _tag_paths(blocks: Sequence[Block]) -> list[np.ndarray]:
     """Indicators of the block's own tag, all tags above it, its nearest region and all regions."""
     elements = (block.element for block in blocks)
-    sets = np.array([(TAG_BITS.get(e.tag, 0), e.tags, e.nearest_region, e.regions) for e in elements])
+    sets = np.array(
+        [(TAG_BITS.get(e.tag, 0), e.tags, e.nearest_region, e.regions) for e in elements]
+    )
     widths = (len(TAG_BITS), len(TAG_BITS), len(REGION_BITS), len(REGION_BITS))
     return [(bits[:, None] >> np.arange(width) & 1) > 0 for bits, width in zip(sets.T, widths)]
 
@@ -38,7 +40,8 @@ def _shapes(blocks: Sequence[Block], page_chars: np.ndarray) -> np.ndarray:
     around = [block.element for block in blocks]
     for _ in range(2):
         around = [element.parent or element for element in around]
-        total, linked, n_blocks = np.array([(e.n_chars, e.n_link_chars, e.n_blocks) for e in around]).T
+        contents = [(each.n_chars, each.n_link_chars, each.n_blocks) for each in around]
+        total, linked, n_blocks = np.transpose(contents)
         columns += [total / page_chars, linked / total, np.log(np.minimum(n_blocks, 50)) / 2 - 1]
     return np.column_stack(columns)
 
@@ -47,5 +50,6 @@ def _hashed_words(blocks: Sequence[Block]) -> np.ndarray:
     """The share of the block's words in each bucket."""
     words = split_words(pa.array([block.text for block in blocks], pa.large_string()))
     buckets = (hashes_of(words.vocabulary) % WORD_BUCKETS).astype(np.intp)[words.codes]
-    counts = np.bincount(words.owners * WORD_BUCKETS + buckets, minlength=len(blocks) * WORD_BUCKETS)
+    cells = words.owners * WORD_BUCKETS + buckets
+    counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS)
     return counts.reshape(len(blocks), WORD_BUCKETS) / np.maximum(words.per_text, 1)[:, None]

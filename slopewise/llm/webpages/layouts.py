@@ -1,8 +1,8 @@
 """Labelled training pages, made by setting a corpus's own words into varied layouts.
 
-A crawl has no block labels, and the pages that mark their article with a tag say nothing about those
-that do not. Here each region is marked by a tag, by a class name, or not at all, so the labeller also
-learns to go by order, length and links. All regions draw on the same words.
+A crawl has no block labels, and the pages that mark their article with a tag say nothing about
+those that do not. Here each region is marked by a tag, by a class name, or not at all, so the
+labeller also learns to go by order, length and links. All regions draw on the same words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,11 @@ PHRASES = {
     "menu": ("Home", "About us", "Contact", "News", "Skip to content", "Next page"),
     "footer": ("© All rights reserved.", "Privacy policy", "Terms of use", "Copyright ©"),
     "related": ("Related articles", "Read more", "Most popular", "Share this"),
-    "notice": ("We use cookies to improve your experience.", "Accept all", "Please enable scripts."),
+    "notice": (
+        "We use cookies to improve your experience.",
+        "Accept all",
+        "Please enable scripts.",
+    ),
     "advert": ("Advertisement", "Sponsored", "Buy now"),
     "form": ("Subscribe to our newsletter", "Sign in", "Your email", "Search", "Send"),
     "comments": ("Comments", "Reply", "says:", "2 days ago", "Leave a comment"),
@@ -116,7 +120,8 @@ class _Composer:
 
     def _footer(self) -> str:
         lines = self._several(lambda: self._loose(self._text(3, 40, "footer")), 1, 2)
-        return self._region("footer", self._some(lambda: self._links(3, "footer"), chance=0.4) + lines)
+        links = self._some(lambda: self._links(3, "footer"), chance=0.4)
+        return self._region("footer", links + lines)
 
     def _notice(self, styles: Sequence[str] = _STYLES) -> str:
         button = f"<button>{self._text(1, 2, 'notice')}</button>" * self._chance(0.6)
@@ -145,14 +150,17 @@ class _Composer:
         return self._region("sidebar", inner, styles)
 
     def _comments(self, styles: Sequence[str] = _STYLES) -> str:
-        tag = self._random.choice(("div", "div", "li", "article" if self._style == "tagged" else "div"))
+        own_tag = "article" if self._style == "tagged" else "div"
+        tag = self._random.choice(("div", "div", "li", own_tag))
         has_author, has_reply, is_linked = (self._chance(chance) for chance in (0.7, 0.4, 0.5))
         body = self._random.choice(("{}", "{}", '<div class="comment-text">{}</div>'))
         body = "{}" if self._style == "bare" else body
 
         def comment() -> str:
             name = self._link(2, "comments") if is_linked else self._text(1, 4, "comments")
-            said = self._several(lambda: self._paragraph(self._text(4, 90)), 1, 1 + self._chance(0.3))
+            said = self._several(
+                lambda: self._paragraph(self._text(4, 90)), 1, 1 + self._chance(0.3)
+            )
             reply = self._link(1, "comments") * has_reply
             return f"<{tag}>{f'<div>{name}</div>' * has_author}{body.format(said)}{reply}</{tag}>"
 
@@ -193,7 +201,8 @@ class _Composer:
         body = self._prose() + "".join(part() for part in chosen)
         title = self._heading(self._main(1, 12), "1112") * self._chance(0.9)
         if self._style != "bare" and self._chance(0.3):
-            body = self._region("content", body) + self._some(lambda: self._comments(marked), chance=0.4)
+            body = self._region("content", body)
+            body += self._some(lambda: self._comments(marked), chance=0.4)
             end = self._region("footer", self._loose(self._text(2, 15, "related")), marked)
             inner = self._region("header", title) + body + end * self._chance(0.4)
             return self._region("article", inner, marked)

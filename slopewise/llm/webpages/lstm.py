@@ -49,8 +49,10 @@ class BiLstm:
         embedded = np.hsplit(joined, 3)[0]
         to_embedded, *to_states = np.hsplit(np.outer(errors, self.weights["out"]), 3)
         for way, trace, to_state in zip(DIRECTIONS, traces, to_states):
-            to_gates, found[f"{way}_state"] = _unroll_back(self.weights[f"{way}_state"], trace, to_state)
-            found[f"{way}_input"], found[f"{way}_bias"] = embedded.T @ to_gates, to_gates.sum(axis=0)
+            recurrent = self.weights[f"{way}_state"]
+            to_gates, found[f"{way}_state"] = _unroll_back(recurrent, trace, to_state)
+            found[f"{way}_input"] = embedded.T @ to_gates
+            found[f"{way}_bias"] = to_gates.sum(axis=0)
             to_embedded = to_embedded + to_gates @ self.weights[f"{way}_input"].T
         to_sums = to_embedded * (1 - embedded**2)
         return found | {"embed": inputs.T @ to_sums, "embed_bias": to_sums.sum(axis=0)}

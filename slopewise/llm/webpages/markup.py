@@ -5,10 +5,11 @@ UNSEEN_TAGS = ("script", "style", "title", "textarea", "noscript", "template", "
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that start a new block of text.
 BLOCK_TAGS = (
-    "html", "body", "main", "article", "section", "div", "center", "header", "footer", "nav", "aside",
-    "menu", "dialog", "details", "summary", "address", "form", "fieldset", "legend", "label", "button",
-    "select", "option", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote", "figure",
-    "figcaption", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th", "td",
+    "html", "body", "main", "article", "section", "div", "center", "header", "footer", "nav",
+    "aside", "menu", "dialog", "details", "summary", "address", "form", "fieldset", "legend",
+    "label", "button", "select", "option", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre",
+    "blockquote", "figure", "figcaption", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption",
+    "tr", "th", "td",
 )
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
@@ -29,8 +30,27 @@ REGION_WORDS = {
     "header": ("header", "masthead", "topbar", "top", "head", "logo", "brand"),
     "footer": ("footer", "foot", "bottom", "copyright", "legal", "contentinfo", "colophon"),
     "sidebar": ("sidebar", "side", "aside", "widget", "rail", "secondary", "complementary"),
-    "related": ("related", "recommended", "popular", "trending", "teaser", "share", "social", "more"),
-    "notice": ("cookie", "consent", "gdpr", "notice", "alert", "popup", "modal", "dialog", "overlay"),
+    "related": (
+        "related",
+        "recommended",
+        "popular",
+        "trending",
+        "teaser",
+        "share",
+        "social",
+        "more",
+    ),
+    "notice": (
+        "cookie",
+        "consent",
+        "gdpr",
+        "notice",
+        "alert",
+        "popup",
+        "modal",
+        "dialog",
+        "overlay",
+    ),
     "advert": ("ad", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner"),
     "form": ("form", "newsletter", "subscribe", "signup", "login", "search"),
     "comments": ("comment", "reply", "replies", "discussion", "respond", "response", "feedback"),

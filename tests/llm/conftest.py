@@ -7,7 +7,8 @@ from tests.support import load, store
 # Made-up addresses that tend to break URL parsing.
 ODD_URLS = (
     None, "", "example.org/es/1", "HTTP://WWW.Example.ORG/es/x?y#z", "https://example.org",
-    "https://notexample.org/es/", "x://com/de/", "https://a.com?u=http://b.org/", "://İ.org/en/1\n2",
+    "https://notexample.org/es/", "x://com/de/", "https://a.com?u=http://b.org/",
+    "://İ.org/en/1\n2",
 )
 
 

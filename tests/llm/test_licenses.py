@@ -45,7 +45,9 @@ def test_overlapping_places_all_count(spark):
 
 
 def test_common_words_weigh_less(spark):
-    idf = licenses.inverse_frequencies(documents(spark, ["by mit", "BY by", None]), {"by", "mit"}, "text")
+    idf = licenses.inverse_frequencies(
+        documents(spark, ["by mit", "BY by", None]), {"by", "mit"}, "text"
+    )
     assert 1 < idf["by"] < idf["mit"]
 
 

@@ -6,7 +6,9 @@ NOTICE = "We use cookies, 2024!"
 
 
 def test_statistics_match_their_statement(spark, corpus):
-    assert_leading_columns_match(jobs.quality_rules(spark, corpus), corpus, jobs_sql.TEXT_STATISTICS)
+    assert_leading_columns_match(
+        jobs.quality_rules(spark, corpus), corpus, jobs_sql.TEXT_STATISTICS
+    )
 
 
 def test_boilerplate_goes_by_host_and_copies_are_not_boilerplate(spark):
@@ -29,14 +31,20 @@ def test_boilerplate_goes_by_host_and_copies_are_not_boilerplate(spark):
 
 
 def test_a_line_must_also_exceed_its_share_of_the_host(spark, as_if_huge):
-    texts = [f"{'common' if n < 11 else 'rarer' if n < 21 else ''}\n{prose(n, 9)}" for n in range(40)]
+    texts = [
+        f"{'common' if n < 11 else 'rarer' if n < 21 else ''}\n{prose(n, 9)}" for n in range(40)
+    ]
     reviewed = quality.review(documents(spark, texts), quality.QualityLimits(line_share=0.25))
     assert {row.doc_id for row in reviewed.collect() if row.n_removed_lines} == set(range(11))
 
 
 def test_odd_rows_and_clashing_columns(spark):
     long = f"{prose(1, 50_000)}\n" * 2
-    rows = [(None, None, None, "mine", "old"), (1, "", "a", "mine", "old"), (2, long, "a", None, None)]
+    rows = [
+        (None, None, None, "mine", "old"),
+        (1, "", "a", "mine", "old"),
+        (2, long, "a", None, None),
+    ]
     docs = frame(spark, rows, f"{DOCUMENTS}, _host STRING, kept STRING")
     found = quality.review(docs).select("doc_id", "_host", "kept", "clean_text", "n_repeat_words")
     assert set(map(tuple, found.collect())) == {

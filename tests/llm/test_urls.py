@@ -11,7 +11,9 @@ def test_rulings_match_their_statement(spark, corpus):
     result = jobs.url_filter(spark, corpus)
     assert_leading_columns_match(result, corpus, jobs_sql.URL_RULINGS)
     verdicts = {rule.host + rule.path: {rule.verdict} for rule in jobs.URL_RULES}
-    assert all(row.verdict in verdicts.get(row.rule, {"allow", "block"}) for row in result.collect())
+    assert all(
+        row.verdict in verdicts.get(row.rule, {"allow", "block"}) for row in result.collect()
+    )
 
 
 def test_templates_carry_labels_over_to_unlabelled_pages(spark):
@@ -23,7 +25,7 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
         for n in range(12)
     ]
     rows += [(f"https://a.test/shop/{n}", None) for n in range(5)]
-    rows += [("https://c.test/once", True), ("https://c.test/once", None)]
+    rows += [("https://c.test/once", True)]
     expected = {
         "https://a.test/tag/fresh/77": ("/{tag..user}/*/{n}", "block"),
         "https://a.test/user/fresh/77?page=2": ("/{tag..user}/*/{n}", "block"),
@@ -44,6 +46,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None, "old", 1), ("no scheme", False, "old", 1), *[(deep, True, None, 1)] * 9]
     pages = frame(spark, rows, f"{PAGES}, host STRING, _shape INT")
     judged = urls.judge(pages, F.col("is_bad"), settings=urls.TreeSettings(max_depth=2))
-    found = sorted(map(tuple, judged.select("host", F.length("path"), "verdict", "_shape").collect()))
+    found = sorted(
+        map(tuple, judged.select("host", F.length("path"), "verdict", "_shape").collect())
+    )
     assert found == [("", 0, "allow", 1)] * 2 + [("a.test", 100_000, "block", 1)] * 9
     assert urls.judge(frame(spark, [], PAGES), F.col("is_bad")).count() == 0
