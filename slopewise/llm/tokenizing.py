@@ -62,7 +62,10 @@ class Encoder:
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._special
+            "own",
+            pat_str=BYTE_LEVEL_SPLIT,
+            mergeable_ranks=self._ranks,
+            special_tokens=self._special,
         )
 
 
