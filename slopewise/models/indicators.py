@@ -226,7 +226,8 @@ def _solve_reduced(equations: DataFrame) -> np.ndarray:
     """Solve the Schur complement: each eliminated level takes away one outer product."""
     absorbed = "transform(entries, e -> struct(e.slot AS slot, -e.value / diagonal AS value))"
     terms = equations.selectExpr(
-        f"if(slot IS NULL, {absorbed}, array(struct(slot, 1D AS value))) AS left", "entries AS right"
+        f"if(slot IS NULL, {absorbed}, array(struct(slot, 1D AS value))) AS left",
+        "entries AS right",
     )
     taken = (
         "transform(entries, e -> struct(e.slot AS slot, -e.value * e.value / diagonal AS diagonal,"
