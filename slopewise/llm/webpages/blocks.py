@@ -68,7 +68,8 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Stray end tags are ignored, and whatever is left open ends with the page.
+    One line break is a space, and two end a block. Stray end tags are ignored, and whatever is left
+    open ends with the page.
     """
     page, parts = _Page(), iter(_MARKUP.split(html))
     page.add_text(next(parts))
@@ -98,13 +99,14 @@ class _Page:
     def __init__(self) -> None:
         self._top, self._open = Element("", "", None), Counter()
         self._blocks, self._pending = [], []
-        self._in_link, self._n_link_chars = False, 0
+        self._in_link, self._after_break, self._n_link_chars = False, False, 0
         self._last_depth = self._lowest_depth = 0
 
     def add_text(self, text: str) -> None:
         if not self._top.is_hidden:
             self._pending.append(_decode(text))
             self._n_link_chars += len(text) * self._in_link
+            self._after_break &= text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in TAG_BITS:
@@ -112,10 +114,11 @@ class _Page:
             while self._top.tag == "p" or self._top.tag in markup.ENDED_BY.get(tag, ()):
                 self._pop()
             self._push(tag, attributes)
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_block()
         elif tag == "br":
             self._pending.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._after_break = True
         elif tag not in markup.VOID_TAGS:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             may_hide = "hidden" in attributes or "none" in attributes

@@ -46,6 +46,7 @@ class _Composer:
         self._words, self._random = words, random
         self._style = random.choice(_STYLES)
         self._paragraph_tag = random.choice(("p", "p", "p", "div"))
+        (self._prose_form,) = random.choices((None, "<div><p>{}</div>", "{}<br><br>"), (8, 1, 1))
 
     def page(self) -> str:
         before = self._some(self._header, self._menu, self._notice, self._advert, chance=0.6)
@@ -56,9 +57,12 @@ class _Composer:
         columns = [column, self._some(self._sidebar, chance=0.5)]
         self._random.shuffle(columns)
         middle = "".join(columns)
-        if self._chance(0.1):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         ending = self._some(self._footer, chance=0.85) + self._some(self._notice, chance=0.2)
+        if self._chance(0.1):
+            cells = [self._links(3, "menu"), self._article(is_boxed=self._chance(0.3))]
+            self._random.shuffle(cells)
+            middle = f"<table><tr><td>{'<td>'.join(cells)}"
+            ending = f"<tr><td>{self._text(3, 30, 'footer')}</table>"
         wrappers = ("{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>', "<form>{}</form>")
         (wrapper,) = self._random.choices(wrappers, (12, 8, 1, 1))
         return f"<html><body>{wrapper.format(before + middle + ending)}"
@@ -138,7 +142,8 @@ class _Composer:
 
     def _form(self) -> str:
         ask, label, send = (self._text(1, high, "form") for high in (25, 3, 2))
-        fields = f"{self._paragraph(ask)}<label>{label}</label><input><button>{send}</button>"
+        field = self._random.choice(("<input>", f"<select><option>{label}<option>{send}</select>"))
+        fields = f"{self._paragraph(ask)}<label>{label}</label>{field}<button>{send}</button>"
         return self._region("form", fields, ("tagged", "named"))
 
     def _sidebar(self, styles: Sequence[str] = _STYLES) -> str:
@@ -172,9 +177,10 @@ class _Composer:
 
     def _prose(self) -> str:
         link = f" {self._link(4, 'related')}{self._text(5, 30)}" * self._chance(0.15)
-        return self._paragraph(self._main(*((1, 15) if self._chance(0.25) else (15, 250))) + link)
+        text = self._main(*((1, 15) if self._chance(0.25) else (15, 250))) + link
+        return self._prose_form.format(text) if self._prose_form else self._paragraph(text)
 
-    def _article(self) -> str:
+    def _article(self, is_boxed: bool = True) -> str:
         def cells() -> str:
             return f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 8)}"
 
@@ -200,6 +206,8 @@ class _Composer:
         chosen = self._random.choices(list(parts), list(parts.values()), k=n_parts)
         body = self._prose() + "".join(part() for part in chosen)
         title = self._heading(self._main(1, 12), "1112") * self._chance(0.9)
+        if not is_boxed:
+            return title + body
         if self._style != "bare" and self._chance(0.3):
             body = self._region("content", body)
             body += self._some(lambda: self._comments(marked), chance=0.4)
