@@ -102,7 +102,7 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
             return share.drop_columns("_share")
 
         rules = self.branches.drop("node", "n_rows", "gain").withColumnRenamed("root", "_node")
-        shares, their_rules = _share_out(rows, rules)
+        shares, their_rules = _share_out(rows, rules, has_trunk=bool(self.trunk))
         scored = shares.cogroup(their_rules).applyInArrow(score_share, rows.schema.toNullable())
         is_complete = is_finite(*features)
         return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in depths})
@@ -136,7 +136,9 @@ def _through_top(
     return routing.through_top(rows, splits, means)
 
 
-def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[GroupedData, GroupedData]:
+def _share_out(
+    rows: DataFrame, rules: DataFrame, has_trunk: bool
+) -> tuple[GroupedData, GroupedData]:
     """Divide the rows of each branch into bounded shares, each with its own copy of the rules."""
     loads = checkpoint(rows.groupBy("_node").count())
     n_reached, n_rows = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
@@ -145,7 +147,10 @@ def _share_out(rows: DataFrame, rules: DataFrame) -> tuple[GroupedData, GroupedD
     n_shares = max(n_reached + n_rows // size, 1)
 
     def by_share(table: DataFrame, share: str) -> GroupedData:
-        joined = look_up(table, Measured.of_numbers(needed, n_reached), ["_node"], "inner")
+        if has_trunk:
+            joined = look_up(table, Measured.of_numbers(needed, n_reached), ["_node"], "inner")
+        else:
+            joined = table.withColumn("_n_shares", F.lit(n_shares))
         numbered = joined.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
         return routing.spread_groups(numbered, ["_node", "_share"], n_shares)
 
