@@ -13,10 +13,10 @@ from dataclasses import dataclass, field
 from itertools import accumulate as running_sums
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.execution import Measured, checkpoint, measure
+from slopewise.execution import Measured, checkpoint, measure, shuffle_partitions
 from slopewise.llm.expressions import column, count_all, group_key, let, unused_name
 from slopewise.operators.joins import look_up
 from slopewise.operators.ordering import Running, accumulate, with_position
@@ -116,7 +116,7 @@ def _place(docs: DataFrame, curriculum: Curriculum, key: str, text: str, source:
     n_words = F.col("size") * F.col("n_rows")
     sizes = queue.groupBy("source").agg(F.sum(n_words).alias("source_size"))
     targets = _targets(measure(sizes), curriculum)
-    queued = accumulate(queue, {"ahead": Running(F.sum, n_words)}, ["ticket"], ["source"])
+    queued = _with_words_ahead(queue, n_words)
 
     schedules = curriculum.all_schedules
     weights = F.array(*map(F.lit, schedules))[F.col("schedule")]
@@ -129,12 +129,27 @@ def _place(docs: DataFrame, curriculum: Curriculum, key: str, text: str, source:
 
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(curriculum.max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.coalesce("ahead", F.lit(0)) + n_words / 2,
+        lambda epoch: epoch * F.col("source_size") + F.col("ahead") + n_words / 2,
     )
     due = F.filter(middles, lambda middle: (middle <= F.col("target")) & (n_words > 0))
     return look_up(queued, targets, ["source"]).withColumn("positions", F.transform(due, position))
 
 
+def _with_words_ahead(queue: DataFrame, n_words: Column) -> DataFrame:
+    """Tickets are uniform, so their leading bits cut even the largest source into equal lanes."""
+
+    def before(value: Column, order: str, *groups: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*groups).orderBy(order)) - value
+
+    leading = F.conv(F.hex(F.substring("ticket", 1, 4)), 16, 10).cast("bigint")
+    lane = F.shiftright(leading * shuffle_partitions(queue.sparkSession), 32)
+    laned = queue.withColumn("lane", lane)
+    lanes = laned.groupBy("source", "lane").agg(F.sum(n_words).alias("opening"))
+    openings = lanes.withColumn("opening", before(F.col("opening"), "lane", "source"))
+    ahead = F.col("opening") + before(n_words, "ticket", "source", "lane")
+    return laned.join(openings, ["source", "lane"]).withColumn("ahead", ahead)
+
+
 def _targets(sources: Measured, curriculum: Curriculum) -> Measured:
     """Each source's ``schedule``, mean ``weight`` and ``target``: min(cap, level * weight)."""
     schedule = F.col("rank") % len(curriculum.schedules)
