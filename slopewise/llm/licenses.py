@@ -14,7 +14,8 @@ import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from slopewise.llm.expressions import ascii_lower, column, find_all, let, with_fields
 from slopewise.llm.license_templates import TEMPLATES, Template
 
-# In lower-cased text: a run of digits, a to z, and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits and anything beyond ASCII. Java tests a list of single
+# characters with one table lookup, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 WORDS_PER_ANCHOR = 3
 # A notice may have gained or lost one word in this many.
 WORDS_PER_EDIT = 4
@@ -42,7 +45,8 @@ def words_of(wording: str) -> list[str]:
 
 def inverse_frequencies(docs: DataFrame, vocabulary: set[str], text: str) -> dict[str, float]:
     """The smoothed IDF of each word of a small vocabulary, over all documents."""
-    present = F.array_intersect(_words(text), _constant(sorted(vocabulary), "array<string>"))
+    listed = F.filter(_words(text), lambda word: _is_one_of(word, vocabulary))
+    present = F.array_distinct(F.transform(F.array_distinct(listed), ascii_lower))
     # No word is empty, so the empty string can count the documents themselves.
     held = docs.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = defaultdict(int, held.groupBy("word").count().collect())
@@ -57,9 +61,10 @@ def scan(
 ) -> DataFrame:
     """Add ``n_words`` and ``matches`` to every row, replacing columns of those names.
 
-    A match has the ``template``'s index, its ``label``, the ``start`` word (from 0) and a ``score``:
-    the IDF-weighted share of the template's words that stand there. Every place of a word-for-word
-    template is reported, overlapping ones too. Matches are ordered by template and start.
+    A match has the ``template``'s index, its ``label``, the ``start`` word (from 0) and a
+    ``score``: the IDF-weighted share of the template's words that stand there. Every place of a
+    word-for-word template is reported, overlapping ones too. Matches are ordered by template and
+    start.
 
     A null or empty text has no words and no matches. Rows are matched one by one, so repeated rows
     get equal results, other columns may hold anything, and an empty table gives an empty table.
@@ -84,7 +89,21 @@ def scan(
 
 
 def _words(text: str) -> Column:
-    return find_all(ascii_lower(column(text)), LICENSE_WORD)
+    """The words as written. Only the few that matter are lower-cased later."""
+    return find_all(column(text), LICENSE_WORD)
+
+
+def _is_one_of(word: Column, vocabulary: Iterable[str]) -> Column:
+    """Ignores the case of A to Z only, as Java's patterns do by default."""
+    return word.rlike(f"^(?i){_trie_pattern(sorted(vocabulary))}")
+
+
+def _trie_pattern(ordered: list[str]) -> str:
+    branches = [
+        re.escape(first) + _trie_pattern([word[1:] for word in words]) if first else r"\z"
+        for first, words in groupby(ordered, key=lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -119,7 +138,8 @@ def _votes(words: Column, postings: Mapping[str, list[int]]) -> Column:
     index = _constant(postings, "map<string, array<bigint>>")
 
     def cast_by(word: Column, position: Column) -> Column:
-        return F.when(word.isin(*postings), F.transform(index[word], lambda vote: vote + position))
+        votes = F.transform(index[ascii_lower(word)], lambda vote: vote + position)
+        return F.when(_is_one_of(word, postings), votes)
 
     return F.sort_array(F.flatten(F.array_compact(F.transform(words, cast_by))))
 
@@ -134,6 +154,7 @@ def _verify(words: Column, vote: Column, entries: Column) -> Column:
     entry, start = entries[template], vote % _STRIDE - _ORIGIN
     first = F.greatest(start - entry["slack"], F.lit(0))
     length = start + entry["n_words"] + entry["slack"] - first
+    nearby = F.slice(words, (first + 1).cast("int"), length.cast("int"))
 
     def score(window: Column) -> Column:
         spelled = F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" "))
@@ -146,7 +167,7 @@ def _verify(words: Column, vote: Column, entries: Column) -> Column:
         template.alias("template"),
         entry["label"].alias("label"),
         F.greatest(start, F.lit(0)).alias("start"),
-        let(F.slice(words, (first + 1).cast("int"), length.cast("int")), score).alias("score"),
+        let(F.transform(nearby, ascii_lower), score).alias("score"),
     )
 
 
