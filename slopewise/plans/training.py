@@ -102,8 +102,10 @@ def collinear_indicator_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_level_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each postcode's income level by ridge regression, allowing for age and city."""
     people = read_table(spark, data_dir, "people", "age", "income", "city", "postcode")
-    columns = {"inputCols": ["age"], "categoryCols": ["city", "postcode"], "labelCol": "income"}
-    fit = indicators.IndicatorRidge(**columns, alpha=RIDGE_ALPHA).fit(people)
+    usable = people.where(is_finite("age", "income"))
+    scaled = StandardScaler(inputCols=["age"]).fit(usable).transform(usable)
+    predictors = {"inputCols": ["age_scaled"], "categoryCols": ["city", "postcode"]}
+    fit = indicators.IndicatorRidge(**predictors, labelCol="income", alpha=RIDGE_ALPHA).fit(scaled)
     return fit.levels.where("category = 'postcode'").select(
         F.col("level").alias("postcode"),
         "n_rows",
