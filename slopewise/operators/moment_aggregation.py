@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain, combinations, combinations_with_replacement, groupby
+from itertools import batched, chain, combinations_with_replacement, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from slopewise.execution import task_block
-from slopewise.functions.numeric import finite_sql
 from slopewise.functions.sql_text import array, quote
 from slopewise.operators.arrow import chunks, to_matrix
 from slopewise.operators.moments import Moments, pooled
@@ -116,24 +115,6 @@ def moments_table(rows: DataFrame, columns: Sequence[str], key: str | None) -> D
     return _summarise(keyed, keyed.schema["key"].dataType, groups)
 
 
-def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments of every two columns over the rows where both are finite.
-
-    ``key`` is the pair's position in ``itertools.combinations(columns, 2)``.
-    """
-
-    def pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        values = to_matrix(batch.columns)
-        known = ~np.isnan(values)
-        for pair, (first, second) in enumerate(combinations(range(len(values)), 2)):
-            both = known[first] & known[second]
-            if both.any():
-                yield pair, np.array([values[first][both], values[second][both]])
-
-    values = [f"double({finite_sql(name)}) AS x{index}" for index, name in enumerate(columns)]
-    return _summarise(rows.selectExpr(*values), IntegerType(), pairs)
-
-
 def merge_by_key(summaries: DataFrame, *also_by: str) -> DataFrame:
     """Merge the rows of a moments table that share ``key``, streaming through each group.
 

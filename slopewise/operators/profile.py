@@ -13,7 +13,6 @@ from slopewise.execution import task_block
 from slopewise.functions.numeric import finite, finite_columns
 from slopewise.functions.sql_text import array, number, quote, row_each, struct, text
 from slopewise.operators.levels import stacked_levels
-from slopewise.operators.moment_aggregation import pairwise_moments
 from slopewise.operators.ordering import with_position
 from slopewise.operators.quantiles import quantiles
 
@@ -134,12 +133,25 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(columns, 2))
     first, second = (array(map(text, names)) for names in zip(*pairs))
     every_pair = table.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS key")
-    pearson = "greatest(-1, least(1, scatter[1] / (sqrt(scatter[0]) * sqrt(scatter[3]))))"
-    return every_pair.join(pairwise_moments(table, columns), "key", "left").selectExpr(
+    values = [f"double({quote(name)})" for name in columns]
+    by_pair = row_each(
+        {"key": str(key), "x": x, "y": y} for key, (x, y) in enumerate(combinations(values, 2))
+    )
+    # Merged co-moments of a constant column need not be exactly 0, so its extremes decide.
+    varies = "min(x) < max(x) AND min(y) < max(y)"
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    found = (
+        table.select(finite_columns(columns))
+        .selectExpr(by_pair)
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("key")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"if({varies}, {pearson}, NULL) AS r"))
+    )
+    return every_pair.join(found, "key", "left").selectExpr(
         f"{first}[key] AS column_a",
         f"{second}[key] AS column_b",
         "coalesce(n_rows, 0) AS n_rows",
-        f"if(scatter[0] > 0 AND scatter[3] > 0, {pearson}, NULL) AS correlation",
+        "if(abs(r) > 1, sign(r), r) AS correlation",
     )
 
 
