@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ log = logging.getLogger(__name__)
 PARTITIONS_PER_EXCHANGE = 8
 
 _ADDED = ("sequence_id", "offset", "partition", "gap")
-_SCHEMA = ", ".join(f"`{name}` BIGINT" for name in ("row", "length", *_ADDED))
+_COLUMNS = ("row", "rank", "length", *_ADDED)
+_SCHEMA = ", ".join(f"`{name}` BIGINT" for name in _COLUMNS)
 
 
 def pack(
     pieces: DataFrame,
     capacity: int,
     length: str = "length",
+    order_by: Sequence[str] = (),
     partition_pieces: int = 8192,
     max_exchanges: int = 3,
 ) -> DataFrame:
@@ -44,15 +47,27 @@ def pack(
     bound, so 0 certifies it. Columns of these names are replaced and others pass through. Exchanges
     end when no two partitions have a gap, when one saves nothing, or after ``max_exchanges``.
 
+    With ``order_by``, partitions are stretches of that order and exchange with their neighbours,
+    and ascending sequence ids follow it. Without, pieces are dealt at random, which packs best.
+
     Every row is a piece of its own, repeated or not, and an empty table gives an empty table. A
     length that is null or outside 1 to ``capacity`` cannot be placed, and gets nulls.
     """
     row = unused_name(pieces, "row")
     stored = written(pieces.drop(*_ADDED).withColumn(row, F.monotonically_increasing_id()))
-    n_partitions = max(math.ceil(stored.count() / partition_pieces), 1)
-    items = stored.select(F.col(row).alias("row"), column(length).cast("bigint").alias("length"))
-    dealt = items.where(F.col("length").between(1, capacity)).withColumns(
-        {"partition": F.pmod(F.xxhash64("row"), n_partitions), "sequence_id": F.col("row")}
+    n_pieces = max(stored.count(), 1)
+    n_partitions = math.ceil(n_pieces / partition_pieces)
+    keys = {f"key_{index}": column(name) for index, name in enumerate(order_by)}
+    named = {"row": F.col(row), "length": column(length).cast("bigint"), **keys}
+    items = stored.select(*(value.alias(name) for name, value in named.items()))
+    if keys:
+        ranked = with_position(items, "rank", [*keys, "row"]).drop(*keys)
+        partition = F.expr(f"rank DIV {math.ceil(n_pieces / n_partitions)}")
+    else:
+        ranked = items.withColumn("rank", F.col("row"))
+        partition = F.pmod(F.xxhash64("row"), n_partitions)
+    dealt = ranked.where(F.col("length").between(1, capacity)).withColumns(
+        {"partition": partition, "sequence_id": F.col("rank")}
     )
     placed = checkpoint(_repacked(dealt.withColumn("group", F.col("partition")), capacity))
 
@@ -64,7 +79,7 @@ def pack(
         if n_open < 2 or n_sequences == n_before:
             break
         n_before = n_sequences
-        groups = _groups(partitions.where("gap > 0"), n_open, seed=exchange)
+        groups = _groups(partitions.where("gap > 0"), n_open, is_staggered=exchange % 2 == 1)
         exchanged = _repacked(look_up(placed, groups, ["partition"], "inner"), capacity)
         placed = checkpoint(placed.where("gap = 0").unionByName(exchanged))
     places = measure(placed.select(F.col("row").alias(row), *_ADDED))
@@ -81,12 +96,12 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _groups(partitions: DataFrame, n_partitions: int, seed: int) -> Measured:
-    """Deal partitions into even groups, differently for each seed."""
-    drawn = partitions.select("partition", F.xxhash64("partition", F.lit(seed)).alias("lot"))
-    ranked = with_position(drawn, "rank", ["lot", "partition"], max_group_rows=n_partitions)
-    n_groups = math.ceil(n_partitions / PARTITIONS_PER_EXCHANGE)
-    groups = ranked.select("partition", (F.col("rank") % n_groups).alias("group"))
+def _groups(partitions: DataFrame, n_partitions: int, is_staggered: bool) -> Measured:
+    """Group neighbouring partitions; staggered groups straddle the borders of the plain ones."""
+    ranked = with_position(partitions, "rank", ["partition"], max_group_rows=n_partitions)
+    shift = is_staggered * PARTITIONS_PER_EXCHANGE // 2
+    group = f"(rank + {shift}) DIV {PARTITIONS_PER_EXCHANGE} AS group"
+    groups = ranked.selectExpr("partition", group)
     return Measured.of_numbers(groups, n_partitions)
 
 
@@ -96,24 +111,24 @@ def _repacked(items: DataFrame, capacity: int) -> DataFrame:
 
 def _repack(group: pa.Table, capacity: int) -> pa.Table:
     """Pack a group's pieces anew, and deal whole sequences back to its partitions."""
-    group = group.sort_by("row")
-    rows, lengths = group["row"].to_numpy(), group["length"].to_numpy()
+    group = group.sort_by("rank")
+    rows, ranks, lengths = (group[name].to_numpy() for name in ("row", "rank", "length"))
     bins = np.unique(group["sequence_id"].to_numpy(), return_inverse=True)[1]
     bins = min(bins, best_fit_decreasing(lengths, capacity), key=np.max)
     bins = min(bins, _keeping_full_bins(bins, lengths, capacity), key=np.max)
 
     order = np.argsort(bins, kind="stable")
     firsts, ahead = starts_of(np.bincount(bins)), starts_of(lengths[order])
-    rows, lengths, bins = rows[order], lengths[order], bins[order]
+    rows, ranks, lengths, bins = rows[order], ranks[order], lengths[order], bins[order]
     partitions = np.unique(group["partition"].to_numpy())
     homes = bins % len(partitions)
     gaps = [
         len(firsts[home :: len(partitions)]) - lower_bound(lengths[homes == home], capacity)
         for home in range(len(partitions))
     ]
-    sequence_ids, offsets = rows[firsts][bins], ahead - ahead[firsts][bins]
+    sequence_ids, offsets = ranks[firsts][bins], ahead - ahead[firsts][bins]
     added = (sequence_ids, offsets, partitions[homes], np.take(gaps, homes))
-    return pa.table([rows, lengths, *added], ["row", "length", *_ADDED])
+    return pa.table([rows, ranks, lengths, *added], _COLUMNS)
 
 
 def _keeping_full_bins(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
