@@ -42,8 +42,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, with its token ids and its place in a training sequence."""
-    packed = packing.pack(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
+    """Give every piece of every row, with its token ids and its place in a training sequence.
+
+    Ascending ``sequence_id`` follows the order of the files that the mix wrote, and so the
+    curriculum. A null or empty text is one piece, of the end token alone.
+    """
+    place = {
+        "file": F.input_file_name(),
+        "block": F.input_file_block_start(),
+        "row": F.monotonically_increasing_id(),
+    }
+    origin = F.struct("doc_id", *(value.alias(name) for name, value in place.items()))
+    pieces = jobs.token_pieces(docs.select(origin.alias("doc_id"), "text"))
+    pieces = pieces.select("doc_id.*", *pieces.columns[1:])
+    packed = packing.pack(pieces, jobs.SEQUENCE_TOKENS, order_by=[*place, "piece"]).drop(*place)
     return packed.select(*(name for name in packed.columns if name != "ids"), "ids")
 
 
