@@ -25,33 +25,37 @@ from slopewise.operators.splits import SEED, Folds
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def prediction_grid(pairs: DataFrame, model: str, n_bins: int = 20) -> DataFrame:
+def prediction_grid(pairs: DataFrame, model: str | None, n_bins: int = 20) -> DataFrame:
     """Count and error per cell of an observed-by-predicted grid whose axes share one range.
 
-    ``pairs`` is read twice.
+    ``pairs`` is read twice. Without a ``model`` column, all pairs are of one model.
     """
-    axes = ["observed", "predicted"]
+    axes, by = ["observed", "predicted"], [model] if model else []
     ranged = _with_range(pairs, model, axes)
     bins = {f"{axis}_bin": equal_width_bin(axis, "lo", "hi", n_bins) for axis in axes}
-    cells = score(ranged.withColumns(bins), [model, *bins, "lo", "hi"], ["mae"], "n_pairs")
-    return cells.select(model, *bins, "n_pairs", "mae", "lo", "hi")
+    cells = score(ranged.withColumns(bins), [*by, *bins, "lo", "hi"], ["mae"], "n_pairs")
+    return cells.select(*by, *bins, "n_pairs", "mae", "lo", "hi")
 
 
-def residual_bands(pairs: DataFrame, model: str, n_bands: int = 10) -> DataFrame:
+def residual_bands(pairs: DataFrame, model: str | None, n_bands: int = 10) -> DataFrame:
     """Bias and spread of the errors in equally wide bands of the predictions.
 
-    ``pairs`` is read twice.
+    ``pairs`` is read twice. Without a ``model`` column, all pairs are of one model.
     """
     ranged = _with_range(pairs, model, ["predicted"])
     banded = ranged.withColumn("band", equal_width_bin("predicted", "lo", "hi", n_bands))
-    return score(banded, [model, "band"], ["bias", "spread", "mae"], "n_pairs")
+    by = [model, "band"] if model else ["band"]
+    return score(banded, by, ["bias", "spread", "mae"], "n_pairs")
 
 
-def _with_range(pairs: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
+def _with_range(pairs: DataFrame, model: str | None, columns: Sequence[str]) -> DataFrame:
     """Add ``lo`` and ``hi``, each model's extremes over the columns taken together."""
     lows, highs = F.array(*map(F.min, columns)), F.array(*map(F.max, columns))
-    ranges = pairs.groupBy(model).agg(F.array_min(lows).alias("lo"), F.array_max(highs).alias("hi"))
-    return look_up(pairs, measure(ranges), [model], "inner")
+    extremes = F.array_min(lows).alias("lo"), F.array_max(highs).alias("hi")
+    if model:
+        return look_up(pairs, measure(pairs.groupBy(model).agg(*extremes)), [model], "inner")
+    low, high = pairs.agg(*extremes).first()
+    return pairs.selectExpr("*", f"{number(low)} AS lo", f"{number(high)} AS hi")
 
 
 def segment_errors(scored: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:

@@ -138,14 +138,14 @@ def residuals(study: Study, workspace: Workspace) -> DataFrame:
 
 def chart_grid(tested: DataFrame) -> DataFrame:
     """The cells of one model's observed-versus-predicted chart."""
-    cells = diagnostics.prediction_grid(tested.withColumn("_model", F.lit("")), "_model")
-    return settled(cells.drop("_model")).orderBy("observed_bin", "predicted_bin")
+    cells = diagnostics.prediction_grid(tested, model=None)
+    return settled(cells).orderBy("observed_bin", "predicted_bin")
 
 
 def chart_bands(tested: DataFrame) -> DataFrame:
     """The bands of one model's residual chart."""
-    bands = diagnostics.residual_bands(tested.withColumn("_model", F.lit("")), "_model")
-    return settled(bands.drop("_model")).orderBy("band")
+    bands = diagnostics.residual_bands(tested, model=None)
+    return settled(bands).orderBy("band")
 
 
 def model_comparison(study: Study, workspace: Workspace) -> DataFrame:
