@@ -48,6 +48,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     curriculum. A null or empty text is one piece, of the end token alone.
     """
     place = {
+        # Spark pads part numbers to five digits only, so a longer name comes later.
+        "name_length": F.length(F.input_file_name()),
         "file": F.input_file_name(),
         "block": F.input_file_block_start(),
         "row": F.monotonically_increasing_id(),

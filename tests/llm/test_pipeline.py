@@ -34,3 +34,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     folder = store(tmp_path, "documents", arrow_table([], SCHEMA))
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_sequences_follow_the_files_beyond_five_digit_part_numbers(spark, tmp_path):
+    parts = [7, 20_000, 99_999, 100_000]
+    for part in parts:
+        row = (part, " the" * 1500, None, None, None, None)
+        store(tmp_path, f"part-{part:05d}", arrow_table([row], SCHEMA))
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [row.doc_id for row in packed.orderBy("sequence_id").collect()] == parts
