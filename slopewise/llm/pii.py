@@ -40,6 +40,14 @@ NAME_ALPHABETS = (string.digits, *_SMALL_LETTERS, *(each.upper() for each in _SM
 # Split after f, so that hexadecimal stays hexadecimal.
 _SPLIT_LETTERS = (string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 SECRET_ALPHABETS = (string.digits, *_SPLIT_LETTERS, *(each.upper() for each in _SPLIT_LETTERS))
+# The countries of the IBAN registry by the length of their numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
 
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _LOCAL_PART = r"[\p{L}\p{N}._%+-]"
@@ -49,6 +57,11 @@ _SECRET_LEAD = (
     r"""["']?[ \t]{0,4}[=:][ \t]{0,4}(?:["']|(?=[A-Za-z_/+-]{0,99}\d))"""
     r"|(?:AKIA|gh[pousr]_|sk-|sk_live_|xox[bp]-)(?=[\w-]{16}))"
 )
+# In quotes a credential may hold any sign, unless it is a placeholder such as ${NAME} or <name>.
+_SECRET_BODY = r"""(?:(?<=["'])(?![$<{])[^\s"']{8,}+|[\w/+-]{8,}+)"""
+# The first group of a global, unique local or link-local IPv6 address, and any later group.
+_IPV6_LEAD, _IPV6_GROUP = r"(?:[23]\p{XDigit}|[fF][c-eC-E])\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
+_OCTET = r"\p{XDigit}{2}"
 # A number is not the middle of a longer word or of a decimal fraction.
 _BEFORE, _AFTER = r"(?<!\d\.)", r"(?!\w|\.\d)"
 # Every kind holds one of these, and most texts do not.
@@ -86,12 +99,14 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
+    """The first two digits, which name the network, stay."""
+
     def with_check_digit(body: Column) -> Column:
         return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
     def rewrite(digits: Column) -> Column:
-        account = F.substr(digits, F.lit(2), F.length(digits) - 2)
-        body = F.concat(F.substring(digits, 1, 1), cipher.permute_text(account, [string.digits]))
+        account = F.substr(digits, F.lit(3), F.length(digits) - 3)
+        body = F.concat(F.substring(digits, 1, 2), cipher.permute_text(account, [string.digits]))
         return F.when(_luhn_sum(digits) % 10 == 0, let(body, with_check_digit))
 
     return _in_layout(value, rewrite)
@@ -147,6 +162,16 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(moved, "."))
 
 
+def _hexadecimal(value: Column, cipher: Feistel) -> Column:
+    return _in_layout(value, lambda s: cipher.permute_text(s, SECRET_ALPHABETS), "0-9a-fA-F")
+
+
+def _ipv6(value: Column, cipher: Feistel) -> Column:
+    """The first group stays, and so does the choice of which zeros to leave out."""
+    is_valid = ~value.contains("::") | (F.regexp_count(value, F.lit("[^:]+")) < 8)
+    return F.when(is_valid, _after_lead(value, _IPV6_LEAD, lambda s: _hexadecimal(s, cipher)))
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     high, low = DAY_RADICES
 
@@ -179,6 +204,16 @@ def _number(*spellings: str) -> str:
     return f"{_BEFORE}(?:{'|'.join(spellings)}){_AFTER}"
 
 
+def _iban_pattern() -> str:
+    """A country's length says where its number ends, even if capitals or digits follow."""
+    listed = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    unlisted = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+    return r"(?=[A-Z]{2}\d\d)" + _number(*listed, unlisted)
+
+
 # Where two kinds could start at the same character, the earlier one is taken.
 KINDS = (
     Kind(
@@ -186,15 +221,25 @@ KINDS = (
         rf"(?<!{_LOCAL_PART}){_LOCAL_PART}++@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
         _email,
     ),
-    Kind("secret", rf"{_SECRET_LEAD}[\w/+-]{{8,}}+", _secret),
-    Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
+    Kind("secret", _SECRET_LEAD + _SECRET_BODY, _secret),
+    Kind("iban", _iban_pattern(), _iban),
     Kind(
         "card",
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        # No network's numbers start like a year, which would else be read as the first group.
+        _number(r"\d{13,19}", r"(?!19|20)\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
         _card,
     ),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Kind("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    Kind(
+        "ipv6",
+        _number(
+            f"{_IPV6_LEAD}{_IPV6_GROUP}{{7}}",
+            f"{_IPV6_LEAD}{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}}",
+        ),
+        _ipv6,
+    ),
+    Kind("mac", _number(rf"(?<!\b{_OCTET}:){_OCTET}(?::{_OCTET}){{5}}(?!:\w)"), _hexadecimal),
     Kind(
         "date",
         r"\d{4}-\d\d-\d\d(?=T\d)|"
