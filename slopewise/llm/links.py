@@ -98,18 +98,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("id").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    hopped = edges.join(_lowest(edges).withColumnRenamed("id", "root"), "root", "left")
-    return hopped.selectExpr("id", "coalesce(lowest, root) AS root")
+    """Point every edge past its root. One root may have a large share of all edges."""
+    roots = edges.select(F.col("root").alias("id")).distinct()
+    onward = edges.groupBy("id").agg(F.min("root").alias("lowest")).join(roots, "id", "semi")
+    hopped = look_up(edges, measure(onward.withColumnRenamed("id", "root")), ["root"])
+    return written(hopped.selectExpr("id", "coalesce(lowest, root) AS root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    informed = edges.join(_lowest(edges), "id")
-    return informed.selectExpr("if(root = lowest, id, root) AS id", "lowest AS root").distinct()
+    """Where an id has several roots, point it and the higher ones at the lowest."""
+    forks = edges.groupBy("id").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    informed = look_up(edges, measure(forks.where("lowest < highest").drop("highest")), ["id"])
+    moved = ("if(root > lowest, root, id) AS id", "coalesce(lowest, root) AS root")
+    return informed.selectExpr(*moved).distinct()
 
 
 def _form_stars(edges: DataFrame) -> bool:
