@@ -50,7 +50,7 @@ def near_duplicates(
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
     rows = vectors.select(column(key).cast("bigint").alias("id"), column(vector).alias("vector"))
-    rows = rows.withColumn("digest", F.when(_is_usable(), _digest(F.col("vector"))))
+    rows = rows.withColumn("digest", F.when(_is_usable(), links.digest_of(F.col("vector"))))
     distinct = links.representatives(rows)
 
     lengths = distinct.groupBy(F.size("vector").alias("width")).count()
@@ -75,11 +75,6 @@ def _is_usable() -> Column:
     return F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
 
 
-def _digest(vector: Column) -> Column:
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), vector)), 16, "0") for half in range(2))
-    return F.unhex(F.concat(*halves))
-
-
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs, the row numbers and the matrix of their unit vectors."""
     lengths = pc.list_value_length(vectors).to_numpy()

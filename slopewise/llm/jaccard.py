@@ -5,9 +5,10 @@ sorted paths, so the texts under one prefix lie side by side. The search starts
 share a whole path and verifies them exactly. The similarities found tell how many links that prefix
 length is expected to miss, and the prefix is shortened until the estimate meets the target recall.
 
-Candidates are never listed as pairs. They are gathered into blocks of bounded size, and two blocks
-are compared, as one matrix product, if they meet under some prefix. A huge group of near copies
-thus spreads over many tasks, although counting its links exactly remains quadratic work.
+Candidates are never listed as pairs. They are gathered into groups, which are cut into blocks of
+bounded size, and the blocks of groups that meet under some prefix are compared as matrix products.
+The close copies in a large group skip that: :mod:`~slopewise.llm.cores` proves their links in
+linear time.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.execution import checkpoint, measure, spread, written
-from slopewise.llm import links
+from slopewise.llm import cores, links
 from slopewise.llm.expressions import WORD, column, unused_name
 from slopewise.llm.shingles import jaccard_matrix, minhashes, shingles_of
 from slopewise.llm.word_arrays import list_array, text_slices
@@ -73,49 +74,64 @@ def similarity_classes(
     (the other rows linked directly, exact copies included) and ``kept`` (the key is the class id).
     Words are split at ASCII white space with A to Z lower-cased, and a text shorter than a shingle
     is one shingle. A row without words or without a key links with nothing. Repeated rows link with
-    each other, other columns are ignored, and an empty table gives an empty table.
+    each other, and linked rows that share a key share a class. Other columns are ignored, and an
+    empty table gives an empty table.
     """
-    texts = docs.select(column(key).cast("bigint").alias("id"), column(text).alias("text"))
-    is_usable = F.col("id").isNotNull() & F.col("text").rlike(WORD)
-    texts = texts.withColumn("digest", F.when(is_usable, F.unhex(F.md5("text"))))
-    signed = written(_with_paths(spread(texts), forest))
-    distinct = links.representatives(signed)
-    tries = written(_branching_entries(distinct, forest))
-    identities = distinct.select("id", "digest", "n_copies")
-
-    for prefix in range(forest.depth, forest.shortest_prefix - 1, -1):
-        routes = _routes(tries, forest, prefix).join(identities, "id")
-        candidates = look_up(texts, measure(routes), ["id", "digest"], "inner").distinct()
-        tallies = written(_verified(links.in_tiles(candidates), forest, prefix))
-        recall = _estimated_recall(tallies, forest, prefix)
-        log.info("Prefixes of %d labels reach an estimated recall of %.7f.", prefix, recall)
-        if recall >= forest.target_recall:
-            break
-    return links.summarise(signed, distinct, tallies).select(
-        F.col("id").alias(key),
-        F.col("component").alias("class_id"),
-        "n_links",
-        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    return _classes(docs, forest, key, text).select(
+        F.col("id").alias(key), F.col("component").alias("class_id"), "n_links", "kept"
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row of each class of :func:`similarity_classes`, with all its columns."""
-    own_id, n_kept = unused_name(docs, "id"), unused_name(docs, "n_kept")
+    """Keep the rows that :func:`similarity_classes` marks as kept, with all their columns.
+
+    Of rows equal in key and text, one stays. A row without links always stays, even if its key is
+    also that of a copy.
+    """
+    own_id, digest, n_kept = (unused_name(docs, stem) for stem in ("id", "digest", "n_kept"))
     verdicts = measure(
-        similarity_classes(docs, forest, key, text)
+        _classes(docs, forest, key, text)
         .where("n_links > 0")
-        .groupBy(column(key).alias(own_id))
+        .groupBy(F.col("id").alias(own_id), F.col("digest").alias(digest))
         .agg(F.count_if("kept").alias(n_kept))
         .where(F.col(n_kept) != 1)
     )
-    judged = look_up(docs.withColumn(own_id, column(key).cast("bigint")), verdicts, [own_id])
+    identity = {own_id: column(key).cast("bigint"), digest: links.digest_of(column(text))}
+    judged = look_up(docs.withColumns(identity), verdicts, [*identity])
     survivors = judged.where(F.col(n_kept).isNull())
     if verdicts.table.where(F.col(n_kept) > 1).count():
-        survivors = survivors.union(judged.where(F.col(n_kept) > 1).dropDuplicates([own_id]))
-    return survivors.drop(own_id, n_kept)
+        survivors = survivors.union(judged.where(F.col(n_kept) > 1).dropDuplicates([*identity]))
+    return survivors.drop(*identity, n_kept)
+
+
+def _classes(docs: DataFrame, forest: Forest, key: str, text: str) -> DataFrame:
+    texts = docs.select(column(key).cast("bigint").alias("id"), column(text).alias("text"))
+    texts = texts.withColumn("digest", links.digest_of(F.col("text")))
+    is_usable = F.col("id").isNotNull() & F.col("text").rlike(WORD)
+    marked = texts.withColumn("digest", F.when(is_usable, F.col("digest")))
+    signed = written(_with_paths(spread(marked), forest))
+    distinct = links.representatives(signed)
+    tries = written(_branching_entries(distinct, forest))
+    # The corpus is read a second time only here, for the texts that any prefix may need.
+    wanted = distinct.select("id", "digest", "n_copies", _leaf()).join(tries, "leaf", "semi")
+    fetched = look_up(texts, measure(wanted.drop("leaf")), ["id", "digest"], "inner")
+    candidates = written(fetched.distinct())
+    leaves = candidates.select("digest", _leaf())
+
+    for prefix in range(forest.depth, forest.shortest_prefix - 1, -1):
+        members = written(_grouped(tries, forest, prefix).join(leaves, "leaf").drop("leaf"))
+        proven = cores.core_tallies(members, candidates, forest.threshold, forest.shingle_words)
+        tiles = _in_tiles(candidates, _routes(members, proven))
+        compared = written(_verified(tiles, forest, prefix))
+        recall = _estimated_recall(compared, forest, prefix)
+        log.info("Prefixes of %d labels reach an estimated recall of %.7f.", prefix, recall)
+        if recall >= forest.target_recall:
+            break
+    tallies = proven.union(compared.select(proven.columns))
+    classes = links.summarise(signed, distinct, tallies)
+    return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("component")))
 
 
 def _with_paths(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -136,6 +152,11 @@ def _with_paths(texts: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _leaf() -> Column:
+    """A text's short name in the tries; ids may repeat. A collision would only add candidates."""
+    return F.xxhash64("digest").alias("leaf")
+
+
 def _branching_entries(distinct: DataFrame, forest: Forest) -> DataFrame:
     """The entries of the sorted tries that share a usable prefix, with its length as ``matched``.
 
@@ -152,38 +173,57 @@ def _branching_entries(distinct: DataFrame, forest: Forest) -> DataFrame:
             marked = batch.append_column("matched", pa.array(matched))
             yield marked.filter(matched >= forest.shortest_prefix)
 
-    entries = distinct.select("id", "n_shingles", F.posexplode("paths").alias("tree", "path"))
-    tries = entries.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path")
-    schema = "id BIGINT, n_shingles BIGINT, tree INT, path BIGINT, matched BIGINT"
+    entries = distinct.select(_leaf(), "n_shingles", F.posexplode("paths").alias("tree", "path"))
+    tries = entries.repartitionByRange("tree", "path", "leaf").sortWithinPartitions("tree", "path")
+    schema = "leaf BIGINT, n_shingles BIGINT, tree INT, path BIGINT, matched BIGINT"
     return tries.mapInArrow(against_neighbours, schema)
 
 
-def _routes(tries: DataFrame, forest: Forest, prefix: int) -> DataFrame:
-    """For each candidate ``id`` its ``block``, and as ``partners`` the blocks that it must meet.
+def _grouped(tries: DataFrame, forest: Forest, prefix: int) -> DataFrame:
+    """Each candidate ``leaf`` with its ``group``, the ``nodes`` it shares and its block ``load``.
 
-    Texts are blocked by the smallest id that they meet anywhere, which keeps most groups together.
+    A text joins the smallest leaf that it meets anywhere, which keeps near copies together.
     """
     shift = forest.label_bits * (forest.depth - prefix)
     node = F.xxhash64("tree", F.shiftright("path", shift)).alias("node")
-    members = tries.where(F.col("matched") >= prefix).select("id", "n_shingles", node)
-    nodes = members.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n_members"))
-    shared = look_up(members, measure(nodes.where("n_members > 1")), ["node"], "inner")
-    anchored = checkpoint(
-        shared.groupBy("id").agg(
-            F.min("first").alias("anchor"),
-            F.greatest(F.max("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)).alias("load"),
-            F.collect_set("node").alias("nodes"),
-        )
+    entries = tries.where(F.col("matched") >= prefix).select("leaf", "n_shingles", node)
+    nodes = entries.groupBy("node").agg(F.min("leaf").alias("first"), F.count("*").alias("n_texts"))
+    shared = look_up(entries, measure(nodes.where("n_texts > 1")), ["node"], "inner")
+    return shared.groupBy("leaf").agg(
+        F.min("first").alias("group"),
+        F.greatest(F.max("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)).alias("load"),
+        F.collect_set("node").alias("nodes"),
     )
-    spans = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    salt = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
-    visits = look_up(anchored, measure(spans.where("n_blocks > 1")), ["anchor"]).select(
-        "id", F.xxhash64("anchor", salt).alias("block"), F.explode("nodes").alias("node")
+
+
+def _routes(members: DataFrame, proven: DataFrame) -> DataFrame:
+    """For each text that has comparisons left, its ``block`` and the groups that it ``meets``.
+
+    A core becomes a group of its own, and is the only kind that need not meet itself.
+    """
+    marked = members.join(proven.select("digest", F.lit(True).alias("is_core")), "digest", "left")
+    parted = checkpoint(marked.withColumn("group", F.xxhash64("group", "is_core")))
+    sized = look_up(parted, cores.large_groups(parted), ["group"]).fillna(1, ["n_blocks"])
+    visits = sized.select(
+        "digest",
+        "is_core",
+        F.xxhash64("group", F.pmod(F.xxhash64("digest"), "n_blocks")).alias("block"),
+        F.struct("group", "n_blocks").alias("home"),
+        F.explode("nodes").alias("node"),
     )
-    crossings = visits.groupBy("node").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_union(F.flatten(F.collect_list("blocks")), F.array("block"))
-    met = look_up(visits, measure(crossings.where("size(blocks) > 1")), ["node"])
-    return met.groupBy("id", "block").agg(partners.alias("partners"))
+    crossings = visits.groupBy("node").agg(F.collect_set("home").alias("homes"))
+    met = look_up(visits, measure(crossings.where("size(homes) > 1")), ["node"])
+    others = F.array_except(F.flatten(F.collect_list("homes")), F.array("home"))
+    meets = F.when(F.col("is_core"), others).otherwise(F.array_append(others, F.col("home")))
+    routes = met.groupBy("digest", "is_core", "block", "home").agg(meets.alias("meets"))
+    return routes.where("size(meets) > 0").select("digest", "block", "meets")
+
+
+def _in_tiles(candidates: DataFrame, routes: DataFrame) -> DataFrame:
+    routed = look_up(candidates, measure(routes), ["digest"], "inner")
+    partners = "transform(sequence(0L, n_blocks - 1), salt -> xxhash64(group, salt)) AS partners"
+    per_group = routed.select("*", F.inline("meets"))
+    return links.in_tiles(per_group.selectExpr(*candidates.columns, "block", partners))
 
 
 def _verified(tiles: DataFrame, forest: Forest, prefix: int) -> DataFrame:
@@ -207,6 +247,9 @@ def _verified(tiles: DataFrame, forest: Forest, prefix: int) -> DataFrame:
 
 
 def _estimated_recall(tallies: DataFrame, forest: Forest, prefix: int) -> float:
-    """Counts one more link at the threshold, so that finding little is no reason to stop."""
+    """Counts one more link at the threshold, so that finding little is no reason to stop.
+
+    The links of cores are left out: their number would hide what is missed elsewhere.
+    """
     n_found, n_expected = tallies.agg(F.sum("n_found"), F.sum("n_expected")).first()
     return ((n_found or 0) + 1) / ((n_expected or 0) + 1 / forest.recall(forest.threshold, prefix))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.execution import measure, written
@@ -48,6 +48,12 @@ class LinkTally:
         return table.filter(self._n_links > 0)
 
 
+def digest_of(content: Column) -> Column:
+    """128 bits by which equal texts or vectors are recognised."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), content)), 16, "0") for half in range(2))
+    return F.unhex(F.concat(*halves))
+
+
 def representatives(rows: DataFrame) -> DataFrame:
     """One stored row per ``digest`` that is not null, with its smallest ``id`` and ``n_copies``."""
     content = [name for name in rows.columns if name != "id"]
@@ -68,7 +74,7 @@ def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
 
 
 def summarise(rows: DataFrame, distinct: DataFrame, tallies: DataFrame) -> DataFrame:
-    """For each of ``rows`` its ``id``, ``n_links`` (copies included) and ``component``."""
+    """For each of ``rows`` its ``id``, ``digest``, ``n_links`` (copies too) and ``component``."""
     among_copies = distinct.where("n_copies > 1").selectExpr("id", "digest", "n_copies - 1")
     totals = (
         tallies.select("id", "digest", "n_links")
@@ -80,6 +86,7 @@ def summarise(rows: DataFrame, distinct: DataFrame, tallies: DataFrame) -> DataF
     by_digest = linked.select("digest", "n_links", F.coalesce("root", "id").alias("root"))
     return look_up(rows.select("id", "digest"), measure(by_digest), ["digest"]).select(
         "id",
+        "digest",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("root", "id").alias("component"),
     )

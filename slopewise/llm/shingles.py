@@ -32,6 +32,12 @@ def shingles_of(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places[places < ends[words.owners]]], counts
 
 
+def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    shingles, counts = shingles_of(texts, n_words)
+    return [np.unique(own) for own in np.split(shingles, np.cumsum(counts))[:-1]]
+
+
 def minhashes(shingles: np.ndarray, counts: np.ndarray, n_hashes: int, seed: int) -> np.ndarray:
     """For each text, a well-mixed name for its first shingle in each of ``n_hashes`` random orders.
 
