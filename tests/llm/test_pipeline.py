@@ -1,4 +1,7 @@
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from slopewise.execution import written
@@ -31,6 +34,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert len({row.sequence_id for row in seen["packing"]}) <= 3
 
 
+def test_shuffling_stages_survive_failing_tasks():
+    """Retries need a master of their own, and so a process of their own."""
+    command, top = [sys.executable, "-m", "tests.llm.flaky_run"], Path(__file__).parents[2]
+    run = subprocess.run(command, cwd=top, capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-2000:]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     folder = store(tmp_path, "documents", arrow_table([], SCHEMA))
     assert corpus_pipeline.run(spark, folder).count() == 0
