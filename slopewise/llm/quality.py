@@ -36,8 +36,11 @@ class QualityLimits:
     """When a line is boilerplate and when a document is rejected.
 
     A line goes if more than ``line_documents`` documents of its host hold it, and these are more
-    than ``line_share`` of the host's documents. A document is depleted if that takes more than
-    ``removed_share`` of its words and leaves fewer than ``min_words``.
+    than ``line_share`` of the host's documents. It also goes, whatever the host's size, if more
+    than ``line_ceiling`` of them hold it.
+
+    A document is depleted if that takes more than ``removed_share`` of its words and leaves fewer
+    than ``min_words``.
     """
 
     line_documents: int = 4
@@ -45,6 +48,7 @@ class QualityLimits:
     removed_share: float = 0.5
     min_words: int = 50
     repeat_percent: int = 50
+    line_ceiling: int = 10
 
 
 def frequent_lines(
@@ -57,19 +61,7 @@ def frequent_lines(
 
     Documents with the same text count once, so that a text is not boilerplate to its own copies.
     """
-    held = docs.select(
-        _host_hash(host).alias("host_hash"),
-        F.xxhash64(or_empty(column(text))).alias("text_hash"),
-        column(text).alias("text"),
-    ).select("host_hash", "text_hash", F.explode(_lines_or_null(F.col("text"))).alias("line_hash"))
-    counts = held.groupBy("host_hash", "line_hash").agg(
-        F.count_distinct("text_hash").alias("n_documents")
-    )
-    counts = checkpoint(counts.where(F.col("n_documents") > limits.line_documents))
-    hosts = counts.where("line_hash IS NULL").selectExpr("host_hash", "n_documents AS host_size")
-    sized = look_up(counts.where("line_hash IS NOT NULL"), measure(hosts), ["host_hash"], "inner")
-    frequent = sized.where(F.col("n_documents") > limits.line_share * F.col("host_size"))
-    return frequent.drop("host_size")
+    return _above_limits(_held_lines(docs, text, host), limits)
 
 
 def review(
@@ -90,14 +82,16 @@ def review(
     A null or empty text has no words, fails, and is its own ``clean_text``. Rows with a null host
     form one host, repeated rows get the same verdict, and an empty table gives an empty table.
     """
-    key, boilerplate = unused_name(docs, "host"), unused_name(docs, "boilerplate")
-    # However many documents a host has, at most (lines per document / line_share) are frequent.
-    by_host = (
-        frequent_lines(docs, limits, text, host)
-        .groupBy(F.col("host_hash").alias(key))
-        .agg(F.collect_list("line_hash").alias(boilerplate))
+    key, boilerplate = unused_name(docs, "text_hash"), unused_name(docs, "boilerplate")
+    held, line = _held_lines(docs, text, host), ["host_hash", "line_hash"]
+    frequent = measure(_above_limits(held, limits).select(line))
+    # Each text gets only its own frequent lines, so no row grows with the size of its host.
+    by_text = (
+        look_up(held.where("line_hash IS NOT NULL"), frequent, line, "inner")
+        .groupBy(F.col("text_hash").alias(key))
+        .agg(F.collect_set("line_hash").alias(boilerplate))
     )
-    informed = look_up(docs.withColumn(key, _host_hash(host)), measure(by_host), [key])
+    informed = look_up(docs.withColumn(key, _text_hash(text, host)), measure(by_text), [key])
     measured = with_fields(informed, _statistics(column(text)))
     cleaned = with_fields(measured, _without_lines(column(text), F.col(boilerplate)))
 
@@ -115,6 +109,33 @@ def _host_hash(host: str) -> Column:
     return F.xxhash64(group_key(column(host)))
 
 
+def _text_hash(text: str, host: str) -> Column:
+    """The same for the copies of a text within one host."""
+    return F.xxhash64(_host_hash(host), or_empty(column(text)))
+
+
+def _held_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """A row for each document and each of its :func:`_lines_or_null`, which are hashed once."""
+    hashed = docs.select(
+        _host_hash(host).alias("host_hash"),
+        _text_hash(text, host).alias("text_hash"),
+        _lines_or_null(column(text)).alias("lines"),
+    )
+    return checkpoint(hashed).selectExpr("host_hash", "text_hash", "explode(lines) AS line_hash")
+
+
+def _above_limits(held: DataFrame, limits: QualityLimits) -> DataFrame:
+    counts = held.groupBy("host_hash", "line_hash").agg(
+        F.count_distinct("text_hash").alias("n_documents")
+    )
+    n_documents = F.col("n_documents")
+    counts = checkpoint(counts.where(n_documents > min(limits.line_documents, limits.line_ceiling)))
+    hosts = counts.where("line_hash IS NULL").selectExpr("host_hash", "n_documents AS host_size")
+    sized = look_up(counts.where("line_hash IS NOT NULL"), measure(hosts), ["host_hash"], "inner")
+    is_widespread = n_documents > limits.line_share * F.col("host_size")
+    return sized.where(is_widespread | (n_documents > limits.line_ceiling)).drop("host_size")
+
+
 def _line_hashes(text: Column) -> Column:
     """One hash per line, in order; null for a line without letters."""
     letters = fold_case(F.regexp_replace(or_empty(text), r"[^\p{L}\p{M}\n]+", ""))

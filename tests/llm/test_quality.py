@@ -1,3 +1,5 @@
+import pytest
+
 from slopewise.llm import jobs, jobs_sql, quality
 from tests.llm.support import DOCUMENTS, assert_leading_columns_match, documents, prose
 from tests.support import frame
@@ -38,6 +40,18 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark, as_if_huge):
     assert {row.doc_id for row in reviewed.collect() if row.n_removed_lines} == set(range(11))
 
 
+@pytest.mark.parametrize("is_shuffled", [False, True])
+def test_a_line_above_the_ceiling_goes_however_large_the_host(spark, request, is_shuffled):
+    if is_shuffled:
+        request.getfixturevalue("as_if_huge")
+    footers = ["\ncommon"] * 11 + ["\nrarer"] * 10 + [""] * 2000
+    rows = [(n, prose(n, 3) + footer, "large") for n, footer in enumerate(footers)]
+    rows += [rows[0], rows[11], (-1, rows[0][1], "elsewhere")]
+    reviewed = quality.review(frame(spark, rows, DOCUMENTS)).select("doc_id", "clean_text")
+    expected = [(n, prose(n, 3) if n in range(11) else text) for n, text, _ in rows]
+    assert sorted(map(tuple, reviewed.collect())) == sorted(expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = f"{prose(1, 50_000)}\n" * 2
     rows = [
