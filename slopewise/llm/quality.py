@@ -39,7 +39,7 @@ class QualityLimits:
     than ``line_share`` of the host's documents. It also goes, whatever the host's size, if more
     than ``line_ceiling`` of them hold it.
 
-    A document is depleted if that takes more than ``removed_share`` of its words and leaves fewer
+    A document is depleted if that takes more than ``removed_share`` of its words or leaves fewer
     than ``min_words``.
     """
 
@@ -98,7 +98,7 @@ def review(
     n_words, n_removed = F.col("n_words"), F.col("n_removed_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.repeat_percent * n_words
     has_failed = (n_words < limits.min_words) | is_repetitive
-    is_depleted = (n_removed > limits.removed_share * n_words) & (
+    is_depleted = (n_removed > limits.removed_share * n_words) | (
         n_words - n_removed < limits.min_words
     )
     verdicts = {"base_failed": has_failed, "kept": ~has_failed & ~is_depleted}

@@ -25,7 +25,7 @@ def test_boilerplate_goes_by_host_and_copies_are_not_boilerplate(spark):
     reviewed = quality.review(frame(spark, rows, DOCUMENTS)).collect()
     found = {row.doc_id: (row.clean_text, row.n_removed_lines, row.kept) for row in reviewed}
     assert len(reviewed) == len(rows) and not any(row.base_failed for row in reviewed)
-    assert found[0] == (f"{prose(0, 60)}\n---", 2, True)
+    assert found[0] == (f"{prose(0, 60)}\n---", 2, False)
     assert found[10] == (prose(10, 60), 1, True)
     assert found[11] == (prose(11, 20), 1, False)
     assert found[12] == (f"{NOTICE}\n{prose(12, 60)}", 0, True)
@@ -52,6 +52,20 @@ def test_a_line_above_the_ceiling_goes_however_large_the_host(spark, request, is
     assert sorted(map(tuple, reviewed.collect())) == sorted(expected)
 
 
+def test_losing_most_words_or_ending_up_short_each_deplete_a_document(spark):
+    # Words of its own, words of boilerplate, and whether the document is kept.
+    cases = [(50, 950, False), (34, 19, False), (60, 61, False), (60, 60, True), (50, 19, True)]
+    cases = [*cases, (50, 0, True)] * 5
+    texts = [
+        f"{prose(n, n_own)}\n{prose(1000 + n_shared, n_shared)}"
+        for n, (n_own, n_shared, _) in enumerate(cases)
+    ]
+    reviewed = quality.review(documents(spark, texts)).collect()
+    assert not any(row.base_failed for row in reviewed)
+    found = {row.doc_id: (row.n_removed_words, row.kept) for row in reviewed}
+    assert found == {n: case[1:] for n, case in enumerate(cases)}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = f"{prose(1, 50_000)}\n" * 2
     rows = [
