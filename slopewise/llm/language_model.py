@@ -1,17 +1,17 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Every word of the corpus
-keeps its own count, in a table. For clustering, the commonest words are units of their own and all
-other words are pooled by their endings, so each bigram of the corpus counts in a matrix of fixed
-size and even an unseen word has a class.
+keeps its own count and class, in a table. Clustering starts on a matrix of fixed size, in which the
+commonest words are units of their own and all others are pooled by their endings. Each pooled word
+then chooses its class by its own neighbours, on Spark. An unseen word has the class of its ending.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.execution import spread, written
+from slopewise.execution import local_table, spread, written
 from slopewise.llm.expressions import column
-from slopewise.llm.word_arrays import Words, hashes_of, list_array, split_words, text_slices
-from slopewise.llm.word_classes import class_bigrams, exchange
+from slopewise.llm.word_arrays import (
+    Words,
+    hashes_of,
+    list_array,
+    split_words,
+    starts_of,
+    text_slices,
+)
+from slopewise.llm.word_classes import best_classes, class_bigrams, exchange
 
 ENDING_LETTERS = 3
 # Words with at least one in this many tokens travel with the tasks, so there are at most so many.
 FREQUENT_WORDS = 1 << 21
 SLICES_PER_MERGE = 32
+CONTEXT_SLICES_PER_MERGE = 16
+# Pooled words choose their classes in buckets of about so many tokens, a block of words at a time.
+TOKENS_PER_BUCKET = 1 << 18
+WORDS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -71,6 +82,7 @@ class ClassBigramModel:
     """A fitted model. Unit 0 and class 0 are the end token, which also precedes each text.
 
     ``log_steps[a, b]`` is log10 of P(b | a) divided by the smoothed token count of class ``b``.
+    ``word_counts`` also has each ``word_class``, and whether the word ``moved`` from its ending's.
     """
 
     settings: ModelSettings
@@ -83,7 +95,10 @@ class ClassBigramModel:
     n_types: int
 
     def classes_of(self, words: list[str]) -> list[int]:
-        return self.classes[self.lexicon.describe(pa.array(words, pa.string()))[2]].tolist()
+        hashes, _, units = self.lexicon.describe(pa.array(words, pa.string()))
+        seen = self.word_counts.where(F.col("word").isin(hashes.tolist()))
+        chosen = dict(seen.select("word", "word_class").collect())
+        return list(map(chosen.get, hashes.tolist(), self.classes[units].tolist()))
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """For every row its key, ``n_tokens``, ``n_known`` (tokens seen in training), ``score``
@@ -93,22 +108,13 @@ class ClassBigramModel:
         null or repeated. Other columns are ignored, and an empty table gives an empty table.
         """
         texts = spread(docs.select(column(key).alias("key"), column(text).alias("text")))
-        scored = _score_frequent(texts, self).withColumn("row", F.monotonically_increasing_id())
-        partial = written(scored)
-
-        # The words left over were scored as unseen. None is frequent, so none skews this join.
         prior = self.settings.word_prior
-        rare = partial.select("row", F.explode("rare_words").alias("word"))
-        seen = (
-            rare.join(self.word_counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") / prior + 1)).alias("lift"))
-        )
-        log_counts = F.col("log_counts") + F.coalesce("lift", F.lit(0.0))
-        n_known = F.col("n_frequent") + F.coalesce("n_seen", F.lit(0))
+        chains = _class_chains(texts, self.lexicon, self.classes, self.word_counts, prior)
+        log_counts = F.col("log_counts") + math.log10(self.n_texts + prior)
+        n_known = F.col("n_known") + int(self.n_texts > 0)
         log_total = math.log10(self.n_tokens + prior * (self.n_types + 1))
         score = log_counts + F.col("log_steps")
-        return partial.join(seen, "row", "left").select(
+        return _sum_steps(chains, self.log_steps).select(
             F.col("key").alias(key),
             "n_tokens",
             n_known.alias("n_known"),
@@ -121,7 +127,7 @@ class ClassBigramModel:
 def fit(
     docs: DataFrame, settings: ModelSettings = ModelSettings(), text: str = "text"
 ) -> ClassBigramModel:
-    """Learn from all rows in two scans: one counts words, the other bigrams of units.
+    """Learn from all rows in four scans, counting words, unit bigrams, contexts, class bigrams.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per
     row. Repeated rows count each time. Without rows, every token is unseen and classes are equally
@@ -129,10 +135,9 @@ def fit(
     """
     texts = spread(docs.select(column(text).alias("text")))
     word_counts = written(_count_words(texts, settings.ending_units))
-    by_ending = word_counts.groupBy("ending").agg(F.count("*"), F.sum("n")).toArrow()
-    endings, n_types, n_tokens = (values.to_numpy() for values in by_ending.columns)
-    frequent = word_counts.where(F.col("n") >= int(n_tokens.sum()) / FREQUENT_WORDS).toArrow()
-    frequent = frequent.sort_by("word")
+    n_words = word_counts.agg(F.sum("n")).first()[0] or 0
+    is_frequent = F.col("n") >= n_words / FREQUENT_WORDS
+    frequent = word_counts.where(is_frequent).toArrow().sort_by("word")
 
     counts, first_own = frequent["n"].to_numpy(), 1 + settings.ending_units
     commonest = np.argsort(-counts, kind="stable")[: settings.own_units]
@@ -141,19 +146,40 @@ def fit(
     lexicon = Lexicon(frequent["word"].to_numpy(), counts, units, settings.ending_units)
     bigrams = _count_bigrams(texts, lexicon, first_own + len(commonest))
 
-    n_texts = int(bigrams[0].sum())
+    by_ending = word_counts.groupBy("ending").count().toArrow()
+    endings, n_types = (values.to_numpy() for values in by_ending.columns)
     pooled_types = np.bincount(endings, n_types, first_own)
     pooled_types -= np.bincount(frequent["ending"].to_numpy()[commonest], minlength=first_own)
     unit_types = np.r_[pooled_types, np.ones(len(commonest))]
-    classes = exchange(bigrams, settings.n_classes, settings.max_sweeps)
+    n_texts, n_classes = int(bigrams[0].sum()), settings.n_classes
+    classes = exchange(bigrams, n_classes, settings.max_sweeps)
+    pairs = class_bigrams(bigrams, classes, n_classes)
+    log_steps = _log_steps(pairs, np.bincount(classes, unit_types, n_classes), settings)
+
+    n_buckets = 1 + (n_words - int(counts[commonest].sum())) // TOKENS_PER_BUCKET
+    contexts = _count_contexts(texts, lexicon, classes, n_classes, n_buckets)
+    pooled = _choose_classes(contexts, log_steps)
+    own = [(lexicon.hashes[i], counts[i], classes[units[i]], False) for i in commonest]
+    classed = written(pooled.union(local_table(docs.sparkSession, own, pooled.schema.toDDL())))
+
+    # From here on, the frequent words of a class share one unit.
+    chosen = classed.where(is_frequent).toArrow().sort_by("word")["word_class"].to_numpy()
+    lexicon = Lexicon(lexicon.hashes, counts, first_own + chosen, settings.ending_units)
+    classes = np.r_[classes[:first_own], np.arange(n_classes)].astype(_class_type(n_classes))
+    moved = classed.where(F.col("moved") & ~is_frequent)
+    keyed = texts.withColumn("key", F.lit(0))
+    chains = _class_chains(keyed, lexicon, classes, moved, settings.word_prior)
+    types = np.zeros(n_classes)
+    for word_class, count in classed.groupBy("word_class").count().collect():
+        types[word_class] = count
     return ClassBigramModel(
         settings,
-        word_counts.drop("ending"),
+        classed,
         lexicon,
         classes,
-        _log_steps(bigrams, classes, unit_types, settings),
+        _log_steps(_count_steps(chains, n_classes), types, settings),
         n_texts=n_texts,
-        n_tokens=int(n_tokens.sum()) + n_texts,
+        n_tokens=n_words + n_texts,
         n_types=int(n_types.sum()) + (n_texts > 0),
     )
 
@@ -189,59 +215,202 @@ def _count_words(texts: DataFrame, ending_units: int) -> DataFrame:
 
 
 def _count_bigrams(texts: DataFrame, lexicon: Lexicon, n_units: int) -> np.ndarray:
+    def units(batch: pa.RecordBatch) -> np.ndarray:
+        words = split_words(batch["text"])
+        return _chained(words, lexicon.describe(words.vocabulary)[2])
+
+    return _count_pairs(texts, "text", units, n_units)
+
+
+def _count_steps(chains: DataFrame, n_classes: int) -> np.ndarray:
+    needed = chains.select("n_tokens", "chain", "moves")
+    return _count_pairs(needed, "chain", lambda batch: _with_moves(batch, n_classes), n_classes)
+
+
+def _count_pairs(
+    rows: DataFrame, sliced_by: str, chain_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_units**2, np.int64)
-        for batch in text_slices(batches):
-            words = split_words(batch["text"])
-            chain = _chained(words, lexicon.describe(words.vocabulary)[2])
-            np.add.at(counts, chain[:-1] * n_units + chain[1:], 1)
+        counts = np.zeros(size**2, np.int64)
+        for chain in map(chain_of, text_slices(batches, sliced_by)):
+            np.add.at(counts, chain[:-1] * size + chain[1:], 1)
         cells = np.flatnonzero(counts).astype(np.int32)
         yield from pa.table({"cell": cells, "n": counts[cells]}).to_batches(1 << 16)
 
-    sums = texts.mapInArrow(count, "cell INT, n BIGINT").groupBy("cell").sum("n")
-    bigrams = np.zeros(n_units**2)
+    sums = rows.mapInArrow(count, "cell INT, n BIGINT").groupBy("cell").sum("n")
+    bigrams = np.zeros(size**2)
     for cells, counts in sums.toArrow().to_batches():
         bigrams[cells.to_numpy()] = counts.to_numpy()
-    return bigrams.reshape(n_units, n_units)
+    return bigrams.reshape(size, size)
 
 
-def _log_steps(
-    bigrams: np.ndarray, classes: np.ndarray, unit_types: np.ndarray, settings: ModelSettings
-) -> np.ndarray:
-    pairs = class_bigrams(bigrams, classes, settings.n_classes)
-    sizes, types = pairs.sum(axis=1), np.bincount(classes, unit_types, settings.n_classes)
+def _count_contexts(
+    texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, n_classes: int, n_buckets: int
+) -> DataFrame:
+    """Partial counts of the classes next to each pooled word, packed by bucket of words.
+
+    Each of a row's ``words`` has its ``own`` class and a run of ``lengths`` entries in ``contexts``
+    and ``counts``. A context is the class before the word, or ``n_classes`` plus the one after it.
+    """
+    width = 2 * n_classes
+
+    def of_slice(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        words = split_words(batch["text"])
+        hashes, _, units = lexicon.describe(words.vocabulary)
+        own, is_pooled = classes[units].astype(np.int16), units <= lexicon.ending_units
+        tokens = np.flatnonzero(is_pooled[words.codes])
+        chain, before = _chained(words, own), tokens + words.owners[tokens]
+        sides = np.stack([chain[before], n_classes + chain[before + 2]]).astype(np.int16)
+        codes = (np.cumsum(is_pooled, dtype=np.int32) - 1)[words.codes[tokens]]
+        return hashes[is_pooled], own[is_pooled], codes, sides
+
+    def merge(slices: Iterable[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, own, codes, sides = zip(*slices)
+        words, first, ranks = np.unique(np.hstack(hashes), return_index=True, return_inverse=True)
+        parts = zip(starts_of(np.array([len(part) for part in hashes])), codes, sides)
+        cells = np.hstack([ranks[start + code] * width + side for start, code, side in parts])
+        cells, counts = np.unique(cells, return_counts=True)
+        lengths = np.bincount(cells // width)
+        # Buckets are ranges of hashes, so the sorted words are already grouped by them.
+        buckets = (words >> 32) * n_buckets >> 32
+        buckets, starts, n_words = np.unique(buckets, return_index=True, return_counts=True)
+        n_cells = np.add.reduceat(lengths, starts)
+        return pa.record_batch(
+            {
+                "bucket": buckets,
+                "words": list_array(words, n_words),
+                "own": list_array(np.hstack(own)[first], n_words),
+                "lengths": list_array(lengths.astype(np.int16), n_words),
+                "contexts": list_array((cells % width).astype(np.int16), n_cells),
+                "counts": list_array(counts.astype(np.int32), n_cells),
+            }
+        )
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = map(of_slice, text_slices(batches))
+        yield from map(merge, batched(slices, CONTEXT_SLICES_PER_MERGE))
+
+    schema = (
+        "bucket BIGINT, words ARRAY<BIGINT>, own ARRAY<SMALLINT>, lengths ARRAY<SMALLINT>,"
+        " contexts ARRAY<SMALLINT>, counts ARRAY<INT>"
+    )
+    return texts.mapInArrow(count, schema)
+
+
+def _choose_classes(contexts: DataFrame, log_steps: np.ndarray) -> DataFrame:
+    """Add up :func:`_count_contexts`, and give each word the class that suits its sums best."""
+    width = 2 * len(log_steps)
+
+    def choose(bucket: pa.Table) -> pa.Table:
+        def flat(name: str) -> np.ndarray:
+            return pc.list_flatten(bucket[name]).to_numpy()
+
+        words, first, ranks = np.unique(flat("words"), return_index=True, return_inverse=True)
+        cells = np.repeat(ranks, flat("lengths")) * width + flat("contexts")
+        order = np.argsort(cells)
+        cells, counts, own = cells[order], flat("counts")[order], flat("own")[first]
+        totals, best = np.zeros(len(words), np.int64), np.zeros(len(words), np.int32)
+        for start, stop in pairwise([*range(0, len(words), WORDS_PER_BLOCK), len(words)]):
+            part = slice(*np.searchsorted(cells, [start * width, stop * width]))
+            sums = np.bincount(cells[part] - start * width, counts[part], (stop - start) * width)
+            sums = sums.reshape(-1, width)
+            totals[start:stop] = sums.sum(axis=1) / 2
+            best[start:stop] = best_classes(sums, own[start:stop], log_steps)
+        return pa.table({"word": words, "n": totals, "word_class": best, "moved": best != own})
+
+    schema = "word BIGINT, n BIGINT, word_class INT, moved BOOLEAN"
+    return contexts.groupBy("bucket").applyInArrow(choose, schema)
+
+
+def _log_steps(pairs: np.ndarray, types: np.ndarray, settings: ModelSettings) -> np.ndarray:
+    sizes = pairs.sum(axis=1)
     masses = sizes + settings.word_prior * (types + 1)
     smoothed = pairs + settings.transition_prior * masses / masses.sum()
     return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / masses)
 
 
-def _score_frequent(texts: DataFrame, model: ClassBigramModel) -> DataFrame:
-    """Sum what the lexicon knows of each text, and list the hashes of its other words."""
-    lexicon, classes, log_steps = model.lexicon, model.classes, model.log_steps
-    prior, n_ends = model.settings.word_prior, model.n_texts
+def _class_type(n_classes: int) -> np.dtype:
+    return np.min_scalar_type(n_classes - 1)
+
+
+def _class_chains(
+    texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, word_counts: DataFrame, prior: float
+) -> DataFrame:
+    """Per text: ``n_tokens``, its words' ``n_known`` and ``log_counts``, and its tokens' classes.
+
+    ``chain`` holds the classes as the lexicon knows them. The words that it lacks are looked up in
+    ``word_counts``, and ``moves`` lists the places where they have another class.
+    """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, n_rows = split_words(batch["text"]), batch.num_rows
             hashes, counts, units = lexicon.describe(words.vocabulary)
-            chain = _chained(words, classes[units])
-            token_owners = np.repeat(np.arange(n_rows), words.per_text + 1)
+            chain = _chained(words, classes[units])[1:].astype(classes.dtype)
+            chains = np.split(chain, starts_of(words.per_text + 1)[1:])
             log_counts = np.bincount(words.owners, np.log10(counts + prior)[words.codes], n_rows)
-            is_rare = (counts == 0)[words.codes]
-            n_rare = np.bincount(words.owners[is_rare], minlength=n_rows)
+            rare = np.flatnonzero((counts == 0)[words.codes])
+            places = rare - starts_of(words.per_text)[words.owners[rare]]
+            n_rare = np.bincount(words.owners[rare], minlength=n_rows)
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "n_tokens": words.per_text + 1,
-                    "n_frequent": words.per_text - n_rare + (n_ends > 0),
-                    "log_counts": log_counts + math.log10(n_ends + prior),
-                    "log_steps": np.bincount(token_owners, log_steps[chain[:-1], chain[1:]]),
-                    "rare_words": list_array(hashes[words.codes[is_rare]], n_rare),
+                    "n_frequent": words.per_text - n_rare,
+                    "log_counts": log_counts.astype(np.float64),
+                    "chain": pa.array([own.tobytes() for own in chains], pa.binary()),
+                    "word": list_array(hashes[words.codes[rare]], n_rare),
+                    "place": list_array(places.astype(np.int32), n_rare),
                 }
             )
 
     schema = (
         f"key {texts.schema['key'].dataType.simpleString()}, n_tokens BIGINT, n_frequent BIGINT,"
-        " log_counts DOUBLE, log_steps DOUBLE, rare_words ARRAY<BIGINT>"
+        " log_counts DOUBLE, chain BINARY, word ARRAY<BIGINT>, place ARRAY<INT>"
     )
-    return texts.mapInArrow(score, schema)
+    described = texts.mapInArrow(describe, schema)
+    partial = written(described.withColumn("row", F.monotonically_increasing_id()))
+
+    # The words left over were taken as unseen. None is frequent, so none skews this join.
+    rare = partial.select("row", F.inline(F.arrays_zip("word", "place")))
+    seen = (
+        rare.join(word_counts, "word")
+        .groupBy("row")
+        .agg(
+            F.count("*").alias("n_seen"),
+            F.sum(F.log10(F.col("n") / prior + 1)).alias("lift"),
+            F.collect_list(F.when(F.col("moved"), F.struct("place", "word_class"))).alias("moves"),
+        )
+    )
+    return partial.join(seen, "row", "left").selectExpr(
+        "key",
+        "n_tokens",
+        "n_frequent + coalesce(n_seen, 0) AS n_known",
+        "log_counts + coalesce(lift, 0D) AS log_counts",
+        "chain",
+        "moves",
+    )
+
+
+def _with_moves(chains: pa.RecordBatch, n_classes: int) -> np.ndarray:
+    """The final classes of some rows of :func:`_class_chains`, laid out as by :func:`_chained`."""
+    joined = np.frombuffer(b"".join(chains["chain"].to_pylist()), _class_type(n_classes))
+    chain, moves = np.r_[0, joined.astype(np.intp)], chains["moves"].flatten()
+    n_moves = pc.list_value_length(chains["moves"]).fill_null(0).to_numpy()
+    starts = np.repeat(1 + starts_of(chains["n_tokens"].to_numpy()), n_moves)
+    chain[starts + moves.field("place").to_numpy()] = moves.field("word_class").to_numpy()
+    return chain
+
+
+def _sum_steps(chains: DataFrame, log_steps: np.ndarray) -> DataFrame:
+    """Replace the classes of each text with the sum of the ``log_steps`` between them."""
+
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "chain"):
+            chain = _with_moves(batch, len(log_steps))
+            owners = np.repeat(np.arange(batch.num_rows), batch["n_tokens"].to_numpy())
+            sums = np.bincount(owners, log_steps[chain[:-1], chain[1:]])
+            yield batch.drop_columns(["chain", "moves"]).append_column("log_steps", pa.array(sums))
+
+    summed = chains.drop("chain", "moves").withColumn("log_steps", F.col("log_counts"))
+    return chains.mapInArrow(total, summed.schema)

@@ -44,6 +44,18 @@ def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray
     return classes
 
 
+def best_classes(contexts: np.ndarray, own: np.ndarray, log_steps: np.ndarray) -> np.ndarray:
+    """One exchange step for many words at once, against fixed log10 weights of class bigrams.
+
+    A row of ``contexts`` counts the classes before a word and then those after it. A word leaves
+    its ``own`` class only if that gains more than it costs to name one class among all, so that a
+    chance neighbour does not move a word seen once.
+    """
+    fits = contexts @ np.vstack([log_steps, log_steps.T])
+    fits[np.arange(len(own)), own] += np.log10(len(log_steps))
+    return 1 + fits[:, 1:].argmax(axis=1)
+
+
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
     membership = np.eye(n_classes)[classes]
     return membership.T @ bigrams @ membership
