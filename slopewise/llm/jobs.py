@@ -52,11 +52,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide how many words of each document the training mix takes, and at which positions."""
+    """Build the training mix, and report how many words of each document it holds, and where."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
-    planned = mixing.plan(docs, CURRICULUM)
-    ends = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
-    return planned.withColumns(ends).drop("positions")
+    return mixing.account(docs, CURRICULUM)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,14 +70,7 @@ def plan(
     positions. The result does not depend on row order, and an empty table gives an empty table.
     """
     placed = _place(docs, curriculum, key, text, source)
-    return placed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        "positions",
-    )
+    return _per_row(placed, (F.col("size") * F.size("positions")).alias("taken"), "positions")
 
 
 def arrange(
@@ -91,12 +84,56 @@ def arrange(
 
     A column that already has that name is replaced.
     """
-    ticket, positions = unused_name(docs, "ticket"), unused_name(docs, "positions")
-    placed = _place(docs, curriculum, key, text, source).where("size(positions) > 0")
-    uses = measure(placed.select("ticket", "positions").toDF(ticket, positions))
+    ticket = unused_name(docs, "ticket")
     ticketed = docs.withColumn(ticket, _ticket(curriculum, key, text, source))
+    return _interleave(ticketed, _place(docs, curriculum, key, text, source), ticket).drop(ticket)
+
+
+def account(
+    docs: DataFrame,
+    curriculum: Curriculum,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """Build the mix of :func:`arrange`, and read from it what became of every row.
+
+    The result has ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``. A
+    row's earliest and latest use have ``first_position`` and ``last_position``, and stand at
+    ``first_rank`` and ``last_rank`` when the mix's rows are numbered from 0. These four are null
+    for a row that the mix leaves out. Odd rows fare as in :func:`plan`.
+    """
+    placed = checkpoint(_place(docs, curriculum, key, text, source))
+    ticket = unused_name(docs, "ticket")
+    ticketed = docs.withColumn(ticket, _ticket(curriculum, key, text, source))
+    mixed = _interleave(ticketed, placed, ticket)
+    in_order = mixed.select(ticket, "position", F.monotonically_increasing_id())
+    uses = measure(in_order.toDF("ticket", "position", "place"))
+    ranked = with_position(uses.table, "rank", ["place"], max_group_rows=uses.n_rows)
+    ends = {
+        f"{end}_{name}": pick(name)
+        for name in ("position", "rank")
+        for end, pick in (("first", F.min), ("last", F.max))
+    }
+    used = ranked.groupBy("ticket").agg(
+        F.count("*").alias("n_uses"), *(value.alias(name) for name, value in ends.items())
+    )
+    taken = F.expr("size * (coalesce(n_uses, 0) DIV n_rows) AS taken")
+    return _per_row(placed.join(used, "ticket", "left"), taken, *ends)
+
+
+def _per_row(placed: DataFrame, *columns: Column | str) -> DataFrame:
+    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return copies.select("doc_id", "size", "source_size", "target", *columns)
+
+
+def _interleave(ticketed: DataFrame, placed: DataFrame, ticket: str) -> DataFrame:
+    """Repeat each row once per use, and sort the uses of all sources into one training order."""
+    positions = unused_name(ticketed, "positions")
+    due = placed.where("size(positions) > 0")
+    uses = measure(due.select("ticket", "positions").toDF(ticket, positions))
     mixed = look_up(ticketed, uses, [ticket], "inner").withColumn("position", F.explode(positions))
-    return mixed.orderBy("position", ticket).drop(ticket, positions)
+    return mixed.orderBy("position", ticket).drop(positions)
 
 
 def _ticket(curriculum: Curriculum, key: str, text: str, source: str) -> Column:

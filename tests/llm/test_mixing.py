@@ -59,6 +59,25 @@ def test_order_follows_the_schedules(spark):
         assert np.cumsum([row.source == name for row in mixed]) == pytest.approx(due, abs=2)
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_job_reports_the_interleaved_mix(spark, tmp_path, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    rows = [(key or None, "w " * ((key + 1) % 7), ["a", "b", None][key % 3]) for key in range(90)]
+    docs = frame(spark, rows + rows[:4], DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    order = [row.doc_id for row in mixing.arrange(docs, jobs.CURRICULUM).collect()]
+
+    def ends(values: list) -> tuple:
+        return min(values, default=None), max(values, default=None)
+
+    expected = []
+    for row in mixing.plan(docs, jobs.CURRICULUM).collect():
+        ranks = [rank for rank, key in enumerate(order) if key == row.doc_id]
+        expected.append((*row[:5], *ends(row.positions), *ends(ranks)))
+    assert_same_rows(jobs.curriculum_mix(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "w " * 100_000
     rows = [(None, "a b", None, 7), (1, None, "s", 7), (2, "", "t", 7), *[(3, long, "s", None)] * 2]
@@ -66,5 +85,6 @@ def test_odd_rows_and_clashing_columns(spark):
     twice = mixing.Curriculum([(1, 1)], budget=5)
     assert_same_rows(mixing.arrange(docs, twice).drop("position"), [rows[0]] * 2 + [rows[3]] * 4)
     assert mixing.plan(documents(spark, []), twice).count() == 0
+    assert mixing.account(documents(spark, []), twice).count() == 0
     with pytest.raises(ValueError, match="same number"):
         mixing.Curriculum([(1, 1), (1, 2, 3)])
