@@ -1,27 +1,29 @@
 """The part of tree growing and scoring that runs inside one task, on one bounded branch.
 
-A branch is stored as one row per level, with a list entry per node. The next level lists the two
-children of each split node in turn, so no pointers need to be kept.
+A branch is grown in *parts*, from left to right: a large node on its own, or a small one with all
+below it. Each part is stored as one row per level, with a list entry per node. In the order of
+depth and part, a level lists the two children of each split node above in turn, so no pointers need
+to be kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count, zip_longest
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from slopewise.models.tree import ties
+from slopewise.models.tree.coding import Coded, encode
 from slopewise.operators.arrow import to_matrix
 
-# The halves of a larger node are finished one after the other, to work inside the CPU's cache.
+# Only a node of at most this many points is decoded and sorted, to work inside the CPU's cache.
 CACHED_POINTS = 40_000
-MAX_HALVINGS = 20
 
 LEVEL_SCHEMA = (
-    "root BIGINT, depth BIGINT, node ARRAY<BIGINT>, n_rows ARRAY<BIGINT>,"
+    "root BIGINT, depth BIGINT, part BIGINT, node ARRAY<BIGINT>, n_rows ARRAY<BIGINT>,"
     " mean_target ARRAY<DOUBLE>, feature ARRAY<BIGINT>, threshold ARRAY<DOUBLE>, gain ARRAY<DOUBLE>"
 )
 
@@ -40,37 +42,149 @@ class _Points(NamedTuple):
 
 class _Settings(NamedTuple):
     max_depth: int | None
-    halve_until_depth: int
     seed: int | None
 
 
-def grow(table: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
-    """Grow the branch under one node over all thresholds."""
-    root, root_depth = table["_node"][0].as_py(), table["_depth"][0].as_py()
-    weight, total, least, most = to_matrix(table.select(["weight", "total", "least", "most"]))
-    points = _Points(to_matrix([table["_x"]]), weight + 1j * total, least, most)
-    settings = _Settings(max_depth, root_depth + MAX_HALVINGS, seed)
+class Rules(NamedTuple):
+    """A branch laid out for scoring. Its split number k leads to the nodes 2k + 1 and 2k + 2."""
+
+    root_depth: int
+    mean_of_node: np.ndarray
+    split_of_node: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.RecordBatch]) -> Rules:
+        """From the rows of a branch in the order of depth and part."""
+        levels = pa.Table.from_batches(batches)
+
+        def of_splits(name: str, kind: type) -> np.ndarray:
+            lists = (listed.values.drop_null().to_numpy() for listed in levels[name])
+            return np.concatenate([values.astype(kind) for values in lists])
+
+        feature, threshold = of_splits("feature", np.int32), of_splits("threshold", float)
+        is_leaf = np.concatenate([listed.values.is_null() for listed in levels["feature"]])
+        split = np.full(len(is_leaf), _NO_CUT, np.int32)
+        split[~is_leaf] = np.arange(len(feature), dtype=np.int32)
+        mean = np.concatenate([listed.values for listed in levels["mean_target"]])
+        return cls(levels["depth"][0].as_py(), mean, split, feature, threshold)
+
+    def predict(self, values: np.ndarray, max_depth: int | None) -> np.ndarray:
+        """Walk each column of ``values`` down the branch, no deeper than ``max_depth``."""
+        moving, at = np.arange(values.shape[1]), np.zeros(values.shape[1], int)
+        depth = self.root_depth
+        while len(moving) and (max_depth is None or depth < max_depth):
+            split = self.split_of_node[at[moving]]
+            moving, split = moving[split != _NO_CUT], split[split != _NO_CUT]
+            goes_right = values[self.feature[split], moving] > self.threshold[split]
+            at[moving] = 2 * split + 1 + goes_right
+            depth += 1
+        return self.mean_of_node[at]
+
+
+def grow_in_parts(
+    batches: Iterator[pa.RecordBatch], max_depth: int | None, seed: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Grow the branch under one node over all thresholds.
+
+    Points are coded as they arrive, and each part is handed on as soon as it is finished.
+    """
+    first = next(batches)
+    root, root_depth = first["_node"][0].as_py(), first["_depth"][0].as_py()
+    names = ["_x", "weight", "total", "least", "most"]
+    columns = encode(to_matrix(batch.select(names).columns) for batch in chain([first], batches))
+    settings = _Settings(max_depth, seed)
+
+    waiting, parts = [(np.arange(len(columns[0].codes)), root, root_depth)], count()
+    while waiting:
+        members, node, depth = waiting.pop()
+        if len(members) > CACHED_POINTS:
+            level, halves = _halve(columns, members, node, depth, settings)
+            children = 2 * np.array([node]) + [_LEFT, _RIGHT]
+            waiting += [(half, child, depth + 1) for half, child in zip(halves, children)][::-1]
+            levels = [level]
+        else:
+            levels = list(_levels(*_decoded(columns, members), node, depth, settings))
+        nodes, offsets = pa.concat_batches(levels), np.cumsum([0, *map(len, levels)])
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in nodes.columns]
+        place = {
+            "root": [root] * len(levels),
+            "depth": depth + np.arange(len(levels)),
+            "part": [next(parts)] * len(levels),
+        }
+        yield pa.record_batch(place | dict(zip(nodes.column_names, lists)))
 
-    levels = list(_levels(points, np.argsort(points.values, axis=1), root, root_depth, settings))
-    nodes, offsets = pa.concat_batches(levels), np.cumsum([0, *map(len, levels)])
-    lists = {name: pa.ListArray.from_arrays(offsets, nodes[name]) for name in nodes.column_names}
-    depths = root_depth + np.arange(len(levels))
-    return pa.table({"root": [root] * len(levels), "depth": depths, **lists})
+
+def grow(table: pa.Table, max_depth: int | None, seed: int | None) -> pa.Table:
+    """All parts of the branch over points that are at hand, in the order of depth and part."""
+    parts = pa.Table.from_batches(grow_in_parts(iter(table.to_batches()), max_depth, seed))
+    return parts.sort_by([("depth", "ascending"), ("part", "ascending")])
 
 
 def predict(branch: pa.Table, values: np.ndarray, max_depth: int | None) -> np.ndarray:
-    """Walk each column of ``values`` down a branch, no deeper than ``max_depth``."""
-    predicted = np.empty(values.shape[1])
-    moving, at = np.arange(len(predicted)), np.zeros(len(predicted), int)
-    levels = branch.select(["depth", "mean_target", "feature", "threshold"]).sort_by("depth")
-    for depth, *nodes in zip(*levels.columns):
-        mean, feature, threshold = (listed.values.fill_null(-1).to_numpy() for listed in nodes)
-        predicted[moving] = mean[at]
-        splits = (feature >= 0) & (max_depth is None or depth.as_py() < max_depth)
-        moving, at = moving[splits[at]], at[splits[at]]
-        goes_right = values[feature[at], moving] > threshold[at]
-        at = 2 * (np.cumsum(splits)[at] - 1) + goes_right
-    return predicted
+    """Score each column of ``values`` with a branch from :func:`grow`."""
+    return Rules.of(branch.to_batches()).predict(values, max_depth)
+
+
+def _halve(
+    columns: list[Coded], members: np.ndarray, node: int, depth: int, settings: _Settings
+) -> tuple[pa.RecordBatch, list[np.ndarray]]:
+    """One large node and the members of its children, from sums per value of each feature."""
+    *features, weights, totals, least, most = columns
+    lowest = least.at(members).min()
+    span = most.at(members).max() - lowest
+    weight, centred = weights.at(members), totals.at(members)
+    n_rows = int(weight.sum())
+    mean = centred.sum() / n_rows if span else lowest
+
+    def described(feature=None, threshold=None, gain=None) -> pa.RecordBatch:
+        cut = {
+            "feature": pa.array([feature], pa.int64()),
+            "threshold": pa.array([threshold], pa.float64()),
+            "gain": pa.array([gain], pa.float64()),
+        }
+        return pa.record_batch({"node": [node], "n_rows": [n_rows], "mean_target": [mean], **cut})
+
+    if not span or depth == settings.max_depth:
+        return described(), []
+    centred -= weight * mean
+    centred /= span
+    remaining_mean = centred.sum() / n_rows
+
+    def cuts(column: Coded) -> tuple[np.ndarray, np.ndarray]:
+        codes = column.codes[members]
+        by_code = np.bincount(codes, weight)
+        present = np.flatnonzero(by_code)
+        left = np.cumsum(by_code[present[:-1]])
+        surplus = np.cumsum(np.bincount(codes, centred)[present[:-1]]) - remaining_mean * left
+        return surplus**2 * n_rows / (left * (n_rows - left)), present
+
+    by_feature = np.array([cuts(column)[0].max(initial=_NO_CUT) for column in features])
+    if (gain := by_feature.max()) == _NO_CUT:
+        return described(), []
+    tied = min(gain, ties.lowest_tied(gain, n_rows, target_range=1))
+    ranks = ties.feature_rank(np.arange(len(features)), len(features), n_rows, depth, settings.seed)
+    feature = np.where(by_feature >= tied, ranks, len(features)).argmin()
+    gains, present = cuts(features[feature])
+    last_left = np.argmax(gains >= tied)
+    threshold = float(_between(*features[feature].distinct[present[last_left : last_left + 2]]))
+    goes_right = features[feature].codes[members] > present[last_left]
+    halves = [members[~goes_right], members[goes_right]]
+    return described(feature, threshold, gain * span**2), halves
+
+
+def _decoded(columns: list[Coded], members: np.ndarray) -> tuple[_Points, np.ndarray]:
+    """The points of a small node, side by side in memory, and their order by each feature."""
+    *values, weight, total, least, most = (column.at(members) for column in columns)
+    codes = np.array([column.codes[members] for column in columns[: len(values)]])
+    points = _Points(np.array(values), weight + 1j * total, least, most)
+    return points, np.argsort(codes, axis=1, kind="stable")
+
+
+def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
 
 
 def _levels(
@@ -97,13 +211,12 @@ def _levels(
 
         below = points.values[feature, order[feature, last_left]]
         above = points.values[feature, order[feature, last_left + splits]]
-        middle = below / 2 + above / 2
         nodes = {
             "node": numbers,
             "n_rows": n_rows,
             "mean_target": np.where(is_pure, lowest, totals.imag / totals.real),
             "feature": pa.array(feature, mask=~splits),
-            "threshold": pa.array(np.where(middle < above, middle, below), mask=~splits),
+            "threshold": pa.array(_between(below, above), mask=~splits),
             "gain": pa.array(gain * span**2, mask=~splits),
         }
         yield pa.record_batch(nodes).take(listed)
@@ -114,21 +227,6 @@ def _levels(
         numbers = np.concatenate([2 * numbers[splits], 2 * numbers[splits] + 1])
         left_children = (np.cumsum(splits) - 1)[listed[splits[listed]]]
         listed = np.column_stack([left_children, left_children + splits.sum()]).ravel()
-        if order.shape[1] > CACHED_POINTS and depth < settings.halve_until_depth:
-            halves = [
-                list(_levels(*_only(points, half), child, depth + 1, settings))
-                for half, child in zip(np.hsplit(order, sizes[:1]), numbers)
-            ]
-            for pair in zip_longest(*halves):
-                yield pa.concat_batches([level for level in pair if level is not None])
-            return
-
-
-def _only(points: _Points, order: np.ndarray) -> tuple[_Points, np.ndarray]:
-    """The points that ``order`` lists, side by side in memory, and their order there."""
-    renumbered = np.empty(len(points.sums), order.dtype)
-    renumbered[order[0]] = np.arange(order.shape[1])
-    return _Points(*(part.take(order[0], axis=-1) for part in points)), renumbered.take(order)
 
 
 def _gains(

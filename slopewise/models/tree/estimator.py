@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
 from pyspark.sql import DataFrame, Row
@@ -123,9 +124,12 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         small = points.where(f"_size <= {limit}").drop("_size")
         bounded = small.unionByName(large.agg(*map(F.expr, as_one_point)))
         max_depth, seed = self["maxDepth"], self["seed"]
-        return routing.spread_groups(bounded, ["_node"], n_branches).applyInArrow(
-            lambda branch: branches.grow(branch, max_depth, seed), branches.LEVEL_SCHEMA
-        )
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return branches.grow_in_parts(batches, max_depth, seed)
+
+        by_node = routing.spread_groups(bounded, ["_node"], n_branches)
+        return by_node.applyInArrow(grow, branches.LEVEL_SCHEMA)
 
 
 def _through_top(at_root: DataFrame, top: Mapping[int, Row]) -> DataFrame:

@@ -96,8 +96,9 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
 
         def score_share(share: pa.Table, branch: pa.Table) -> pa.Table:
             values = to_matrix(share.select(features).columns)
+            in_order = branch.sort_by([("depth", "ascending"), ("part", "ascending")])
             for name, depth in depths.items():
-                predicted = pc.coalesce(share[name], branches.predict(branch, values, depth))
+                predicted = pc.coalesce(share[name], branches.predict(in_order, values, depth))
                 share = share.set_column(share.column_names.index(name), name, predicted)
             return share.drop_columns("_share")
 
@@ -117,7 +118,9 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
         depths = range(len(paths.children(spark, trunk)))
         tables = [read(paths.join(trunk, str(depth))) for depth in depths]
         levels = [Measured.of_numbers(table, table.count()) for table in tables]
-        self.with_nodes(levels, read(paths.join(folder, "branches")))
+        # The schema supplies an empty ``part`` where a saved tree has its levels in one piece.
+        grown = spark.read.schema(branches.LEVEL_SCHEMA).parquet(paths.join(folder, "branches"))
+        self.with_nodes(levels, grown)
 
 
 def _through_top(
