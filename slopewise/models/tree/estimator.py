@@ -112,7 +112,7 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         return levels, reduce(DataFrame.unionByName, finished, rows).drop("_centre")
 
     def _grow_branches(self, points: DataFrame, limit: int, n_branches: int) -> DataFrame:
-        """Finish each node below the trunk. One that is still large is a leaf, and is summed."""
+        """Finish each node below the trunk. One still large or at ``maxDepth`` is only summed."""
         as_one_point = (
             "array(0D) AS _x",
             "sum(weight) AS weight",
@@ -120,10 +120,10 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
             "min(least) AS least",
             "max(most) AS most",
         )
-        large = points.where(f"_size > {limit}").groupBy("_node", "_depth")
-        small = points.where(f"_size <= {limit}").drop("_size")
-        bounded = small.unionByName(large.agg(*map(F.expr, as_one_point)))
         max_depth, seed = self["maxDepth"], self["seed"]
+        is_leaf = (F.col("_size") > limit) | F.col("_depth").eqNullSafe(max_depth)
+        leaves = points.where(is_leaf).groupBy("_node", "_depth").agg(*map(F.expr, as_one_point))
+        bounded = points.where(~is_leaf).drop("_size").unionByName(leaves)
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return branches.grow_in_parts(batches, max_depth, seed)

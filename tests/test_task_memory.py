@@ -62,3 +62,18 @@ def test_parts_do_not_change_a_branch(monkeypatch, seed):
     for name in ("node", "n_rows", "mean_target", "feature", "threshold", "gain"):
         found, expected = (each[name].combine_chunks().flatten() for each in (parted, whole))
         assert found.to_pylist() == pytest.approx(expected.to_pylist())
+
+
+def test_points_of_the_deepest_leaves_do_not_reach_python(spark, monkeypatch):
+    sent, spread_groups = [], routing.spread_groups
+
+    def counted(table, *settings):
+        sent.append(table.count())
+        return spread_groups(table, *settings)
+
+    monkeypatch.setattr(routing, "spread_groups", counted)
+    x = np.arange(100.0)
+    tree = RegressionTree(inputCols=["x"], labelCol="y", maxDepth=1, branchPoints=60)
+    nodes = tree.fit(frame(spark, zip(x, x), "x DOUBLE, y DOUBLE")).nodes().drop("gain")
+    assert_same_rows(nodes, brute_force.tree_rules(brute_force.tree(x[:, None], x, 1), ["x"]))
+    assert sent == [2]
