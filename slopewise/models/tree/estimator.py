@@ -128,7 +128,7 @@ class RegressionTree(Stage, Estimator, HasInputCols, HasLabelCol, HasPredictionC
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return branches.grow_in_parts(batches, max_depth, seed)
 
-        by_node = routing.spread_groups(bounded, ["_node"], n_branches)
+        by_node = routing.spread_groups(bounded, ["_node"], n_branches).groupBy("_node")
         return by_node.applyInArrow(grow, branches.LEVEL_SCHEMA)
 
 

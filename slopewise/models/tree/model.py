@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -29,6 +32,7 @@ MAX_SHARE_ROWS = 1_000_000
 MIN_SHARES = 16
 
 _NODE_COLUMNS = ("node", "n_rows", "mean_target", "feature", "threshold", "gain")
+_SHARE = ["_node", "_share"]
 
 
 class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
@@ -93,18 +97,22 @@ class TreeModel(Stage, Model, HasInputCols, HasPredictionCol):
             ending_here = {name: "_mean_target" for name in depths if depths[name] == depth}
             rows = routing.descend(rows, level, depth, ending_here)
         rows = rows.drop("_x")
+        columns = rows.columns
 
-        def score_share(share: pa.Table, branch: pa.Table) -> pa.Table:
-            values = to_matrix(share.select(features).columns)
-            in_order = branch.sort_by([("depth", "ascending"), ("part", "ascending")])
-            for name, depth in depths.items():
-                predicted = pc.coalesce(share[name], branches.predict(in_order, values, depth))
-                share = share.set_column(share.column_names.index(name), name, predicted)
-            return share.drop_columns("_share")
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _scored(batches, features, depths):
+                yield batch.select(columns)
 
-        rules = self.branches.drop("node", "n_rows", "gain").withColumnRenamed("root", "_node")
-        shares, their_rules = _share_out(rows, rules, has_trunk=bool(self.trunk))
-        scored = shares.cogroup(their_rules).applyInArrow(score_share, rows.schema.toNullable())
+        rules = self.branches.selectExpr(
+            "root AS _node",
+            "depth",
+            "part",
+            "mean_target",
+            "CAST(feature AS ARRAY<INT>) AS feature",
+            "array_compact(threshold) AS threshold",
+        )
+        shares = _share_out(rows, rules, has_trunk=bool(self.trunk))
+        scored = shares.mapInArrow(score, shares.select(columns).schema)
         is_complete = is_finite(*features)
         return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in depths})
 
@@ -139,28 +147,56 @@ def _through_top(
     return routing.through_top(rows, splits, means)
 
 
-def _share_out(
-    rows: DataFrame, rules: DataFrame, has_trunk: bool
-) -> tuple[GroupedData, GroupedData]:
-    """Divide the rows of each branch into bounded shares, each with its own copy of the rules."""
+def _scored(
+    batches: Iterator[pa.RecordBatch], features: list[str], depths: Mapping[str, int | None]
+) -> Iterator[pa.RecordBatch]:
+    """Score the output of :func:`_share_out` a batch at a time, holding one branch's rules."""
+    for (*_, are_rules), run in groupby(_runs(batches), key=itemgetter(0)):
+        pieces = map(itemgetter(1), run)
+        if are_rules:
+            # Frees the last branch before the next is laid out.
+            rules = None
+            rules = branches.Rules.of(pieces)
+            continue
+        for batch in pieces:
+            values = to_matrix(batch.select(features).columns)
+            for name, depth in depths.items():
+                predicted = pc.coalesce(batch[name], rules.predict(values, depth))
+                batch = batch.set_column(batch.column_names.index(name), name, predicted)
+            yield batch
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Cut the batches wherever a share's rules or its rows begin."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([*batch.select(_SHARE).columns, batch["depth"].is_valid()])
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *starts, len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _share_out(rows: DataFrame, rules: DataFrame, has_trunk: bool) -> DataFrame:
+    """Divide the rows of each branch into bounded shares, each headed by a copy of the rules."""
     loads = checkpoint(rows.groupBy("_node").count())
     n_reached, n_rows = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     size = min(max(n_rows // MIN_SHARES, MIN_SHARE_ROWS), MAX_SHARE_ROWS)
     needed = loads.selectExpr("_node", f"ceil(count / {size}) AS _n_shares")
     n_shares = max(n_reached + n_rows // size, 1)
 
-    def by_share(table: DataFrame, share: str) -> GroupedData:
+    def by_share(table: DataFrame, share: str) -> DataFrame:
         if has_trunk:
             joined = look_up(table, Measured.of_numbers(needed, n_reached), ["_node"], "inner")
         else:
             joined = table.withColumn("_n_shares", F.lit(n_shares))
-        numbered = joined.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
-        return routing.spread_groups(numbered, ["_node", "_share"], n_shares)
+        return joined.selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
 
     # The partition enters the hash so that even identical rows are divided.
     hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     draw = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
-    return (
-        by_share(rows, f"pmod({draw}, _n_shares)"),
-        by_share(rules, "explode(sequence(0L, _n_shares - 1))"),
+    # Spark is slow to write long runs of null lists to Arrow, so the rows get empty ones.
+    no_rules = (f"array() AS {name}" for name in ("mean_target", "feature", "threshold"))
+    shares = by_share(rows.selectExpr("*", *no_rules), f"pmod({draw}, _n_shares)").unionByName(
+        by_share(rules, "explode(sequence(0L, _n_shares - 1))"), allowMissingColumns=True
     )
+    dealt = routing.spread_groups(shares, _SHARE, n_shares)
+    return dealt.sortWithinPartitions(*_SHARE, F.asc_nulls_last("depth"), "part")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.execution import Measured, checkpoint, shuffle_partitions
@@ -76,10 +76,10 @@ def descend(rows: DataFrame, level: Measured, depth: int, changes: Mapping[str,
     )
 
 
-def spread_groups(table: DataFrame, keys: list[str], n_groups: int) -> GroupedData:
-    """Group with enough tasks that few groups share one.
+def spread_groups(table: DataFrame, keys: list[str], n_groups: int) -> DataFrame:
+    """Deal the groups to enough tasks that few groups share one.
 
     Left alone, Spark would merge tasks by their bytes, blind to the work that a group takes.
     """
     most = MAX_TASKS_PER_PARTITION * shuffle_partitions(table.sparkSession)
-    return table.repartition(min(TASKS_PER_GROUP * n_groups, most), *keys).groupBy(keys)
+    return table.repartition(min(TASKS_PER_GROUP * n_groups, most), *keys)

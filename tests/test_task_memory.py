@@ -77,3 +77,26 @@ def test_points_of_the_deepest_leaves_do_not_reach_python(spark, monkeypatch):
     nodes = tree.fit(frame(spark, zip(x, x), "x DOUBLE, y DOUBLE")).nodes().drop("gain")
     assert_same_rows(nodes, brute_force.tree_rules(brute_force.tree(x[:, None], x, 1), ["x"]))
     assert sent == [2]
+
+
+def test_rows_are_scored_a_batch_at_a_time():
+    names = [f"x{index}" for index in range(WIDTH)]
+    branch = branches.grow(pa.table(points(0)), None, None)
+    rules = branch.append_column("_node", branch["root"]).append_column("_share", branch["root"])
+
+    def rows(seed: int) -> pa.RecordBatch:
+        share = dict.fromkeys(["_node", "_share"], np.ones(BATCH_ROWS, int))
+        empty = dict.fromkeys(["depth", "predicted"], pa.nulls(BATCH_ROWS, pa.float64()))
+        return pa.record_batch(dict(zip(names, features(seed).T)) | share | empty)
+
+    def score() -> None:
+        batches = chain(rules.to_batches(1), map(rows, range(N_BATCHES)))
+        scored = model._scored(batches, names, {"predicted": None})
+        for seed, batch in zip(range(N_BATCHES), scored, strict=True):
+            assert np.allclose(batch["predicted"], points(seed)["total"])
+
+    assert peak_bytes(score) < FEATURE_BYTES / 2
+
+
+def test_full_tree_scores_no_group_as_one_table(job_run):
+    assert "FlatMapCoGroupsInArrow" not in job_run("full_tree_predictions").steps
