@@ -100,3 +100,7 @@ def test_rows_are_scored_a_batch_at_a_time():
 
 def test_full_tree_scores_no_group_as_one_table(job_run):
     assert "FlatMapCoGroupsInArrow" not in job_run("full_tree_predictions").steps
+
+
+def test_workflow_scores_no_group_as_one_table(job_run):
+    assert "FlatMapCoGroupsInArrow" not in job_run("end_to_end_workflow").steps
