@@ -12,16 +12,20 @@ CHUNK_BYTES = 16 << 20
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join Spark's small batches into non-empty ones of about :data:`CHUNK_BYTES`."""
+    batches = iter(batches)
+    while chunk := next_chunk(batches, CHUNK_BYTES):
+        yield chunk
+
+
+def next_chunk(batches: Iterator[pa.RecordBatch], wanted_bytes: int) -> pa.RecordBatch | None:
+    """Join the next batches up to ``wanted_bytes`` or :data:`CHUNK_BYTES`; None after the last."""
     held, n_bytes = [], 0
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            n_bytes += batch.nbytes
-        if n_bytes >= CHUNK_BYTES:
-            yield pa.concat_batches(held)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min(wanted_bytes, CHUNK_BYTES):
+            break
+    return pa.concat_batches(held) if held else None
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:

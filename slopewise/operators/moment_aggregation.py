@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from slopewise.execution import task_block
 from slopewise.functions.sql_text import array, quote
-from slopewise.operators.arrow import chunks, to_matrix
+from slopewise.operators.arrow import next_chunk, to_matrix
 from slopewise.operators.moments import Moments, pooled
 
 # The sums for more columns than this no longer fit one generated aggregation loop.
@@ -30,6 +30,10 @@ MAX_SUMMED_COLUMNS = 12
 MIN_SURVIVING_SHARE = 1e-5
 # A task hands its summaries on whenever it holds this many.
 MAX_OPEN_GROUPS = 10_000
+# A task gathers only this much input for each key that it meets, enough to repay a call to NumPy.
+CHUNK_BYTES_PER_KEY = 16 << 10
+# What it gathers before it has met any key.
+FIRST_CHUNK_BYTES = 1 << 20
 
 # Cuts a batch into matrices, each under the key whose moments it adds to.
 Pieces = Callable[[pa.RecordBatch], Iterable[tuple[Hashable, np.ndarray]]]
@@ -146,9 +150,12 @@ def _summarise(rows: DataFrame, key_type: DataType, pieces: Pieces) -> DataFrame
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[Hashable, Moments] = {}
-        for chunk in chunks(batches):
+        wanted_bytes = FIRST_CHUNK_BYTES
+        while chunk := next_chunk(batches, wanted_bytes):
+            wanted_bytes = 0
             for key, values in pieces(chunk):
                 held[key] = held.get(key, Moments.empty()) + Moments.of(values)
+                wanted_bytes += CHUNK_BYTES_PER_KEY
             if len(held) >= MAX_OPEN_GROUPS:
                 yield _pack(held, arrow_key)
                 held = {}

@@ -104,3 +104,23 @@ def test_full_tree_scores_no_group_as_one_table(job_run):
 
 def test_workflow_scores_no_group_as_one_table(job_run):
     assert "FlatMapCoGroupsInArrow" not in job_run("end_to_end_workflow").steps
+
+
+def test_moments_of_few_groups_are_summed_a_batch_at_a_time(spark, monkeypatch):
+    rows = frame(spark, [(0, 0.0)], "site BIGINT, x DOUBLE")
+    tasks, map_in_arrow = [], type(rows).mapInArrow
+
+    def recorded(table, task, schema):
+        tasks.append(task)
+        return map_in_arrow(table, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    moment_aggregation.moments_table(rows, ["x"] * WIDTH, "site")
+    x = np.vstack([features(seed) for seed in range(N_BATCHES)])
+    table = pa.table([np.arange(len(x)) % 3, *x.T], [str(index) for index in range(WIDTH + 1)])
+    found = []
+    n_bytes = peak_bytes(lambda: found.extend(tasks[0](iter(table.to_batches(BATCH_ROWS)))))
+    by_site = dict(moment_aggregation.unpack(pa.Table.from_batches(found)))
+    for site in range(3):
+        assert by_site[site].scatter == pytest.approx(Moments.of(x[site::3].T).scatter)
+    assert n_bytes < FEATURE_BYTES / 3
