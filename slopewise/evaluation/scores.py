end_to_end_workflow: reuse what earlier stages have already computed

Symptom: Every modelling stage studied the saved cohort from scratch. One run searched the same holdout cut seven times, cut and summed the same folds three times and grew the same tree twice, and then counted again three tables that it had already read back and counted.
Evidence: On the large input the profiler shows 7,779,236 rows read, 69 scans of the cached cohort and tree points, 104 exchanges and 49 MB of shuffle in 233 stages.
Fix: A run has one study, which keeps its tree, fold moments and fold scores per setting, and the closing account takes a published table's row count from its shape note. Each stage still runs alone from the files and writes the same reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1172 -> 847 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 16.31 -> 9.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3156 -> 1926 s, shuffle 3.17 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 106.71 -> 59.75 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1068 -> 840 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 9.21 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -92,10 +92,15 @@ def score_joined(
 
 
 def fit_each(estimator: LinearRegression, resampling: Resampling) -> dict[int, LinearModel]:
-    """One model per split, each fitted on that split's training side only, from one scan."""
-    rows, sides = resampling.training_parts()
-    moments = moments_by(rows, estimator.columns, resampling.label, sides)
-    return {split: estimator.fit_moments(side) for split, side in moments.items()}
+    """One model per split, each fitted on that split's training side only.
+
+    One scan serves all fits of the same columns, whatever their scaling or penalty.
+    """
+    columns, known = tuple(estimator.columns), resampling.moments
+    if columns not in known:
+        rows, sides = resampling.training_parts()
+        known[columns] = moments_by(rows, columns, resampling.label, sides)
+    return {split: estimator.fit_moments(side) for split, side in known[columns].items()}
 
 
 def score_each(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.ml import Estimator, Transformer
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.evaluation.scores import evaluate, evaluate_holdout, predictions
-from slopewise.execution import concurrently, settled
+from slopewise.execution import Result, concurrently, settled
 from slopewise.features.roles import Roles
 from slopewise.features.scaling import StandardScaler, StandardScalerModel
 from slopewise.functions.metrics import DEFAULT_SCORES, Scores
@@ -41,6 +41,7 @@ class Study:
         self.test_size = test_size
         self.n_folds = n_folds
         self._table = table
+        self._results: dict[tuple[str, str], Any] = {}
 
     @cached_property
     def holdout(self) -> splits.Split:
@@ -86,19 +87,20 @@ class Study:
         return StandardScaler(inputCols=features).fit_moments(self._training_moments_of(features))
 
     def fit_tree(self, **settings: Any) -> TreeModel:
-        """Grow a regression tree on the holdout's training side."""
+        """Grow a regression tree on the holdout's training side, once for the same settings."""
         settings.setdefault("seed", self.seed)
         features, target = list(self.roles.features), self.roles.target
         estimator = RegressionTree(inputCols=features, labelCol=target, **settings)
-        return estimator.fit(self.holdout.train)
+        return self._once("tree", settings, partial(estimator.fit, self.holdout.train))
 
     def tested(self, model: Transformer) -> DataFrame:
         """The holdout's test rows with ``observed`` and ``predicted``."""
         return predictions(model, self.holdout.test, self.roles.target)
 
     def fold_scores(self, **settings: Any) -> DataFrame:
-        """A linear model's scores on each fold."""
-        return evaluate(self.linear(**settings), self.folds, self.roles.target)
+        """A linear model's scores on each fold, taken once for the same settings."""
+        score_folds = partial(evaluate, self.linear(**settings), self.folds, self.roles.target)
+        return self._once("fold_scores", settings, score_folds)
 
     def repeated_scores(self, **settings: Any) -> DataFrame:
         """A linear model's scores on each of the repeated splits."""
@@ -133,6 +135,14 @@ class Study:
         )
         return reduce(DataFrame.union, labelled)
 
+    def _once(
+        self, name: str, settings: Mapping[str, Any], compute: Callable[[], Result]
+    ) -> Result:
+        key = name, repr(sorted(settings.items()))
+        if key not in self._results:
+            self._results[key] = compute()
+        return self._results[key]
+
     def _training_moments_of(self, columns: Sequence[str]) -> Moments:
         return self.training_moments.select([self.roles.measures.index(name) for name in columns])
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched
 from typing import ClassVar
 
@@ -20,6 +20,7 @@ from slopewise.errors import NotEnoughRowsError
 from slopewise.execution import cached, spread
 from slopewise.functions.sql_text import array, number, quote, text
 from slopewise.operators import hash_cuts
+from slopewise.operators.moments import Moments
 from slopewise.operators.ordering import with_position
 from slopewise.operators.quantiles import OrderStatistics, Ranks, order_statistics
 
@@ -29,6 +30,9 @@ N_FOLDS = 5
 SEEDS = range(20)
 SEEDS_PER_BLOCK = 7
 
+# By the columns that a fit has asked for, the moments of each split's training side.
+KnownMoments = dict[tuple[str, ...], dict[int, Moments]]
+
 
 @dataclass(frozen=True)
 class Split:
@@ -58,6 +62,7 @@ class Folds:
     label: ClassVar[str] = "fold"
     rows: DataFrame
     numbers: Sequence[int]
+    moments: KnownMoments = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def split(self, fold: int) -> Split:
         return Split(self.rows, F.col(self.label) == fold)
@@ -78,6 +83,7 @@ class RepeatedSplits:
     label: ClassVar[str] = "random_state"
     rows: DataFrame
     test_conditions: dict[int, str]
+    moments: KnownMoments = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def numbers(self) -> Sequence[int]:

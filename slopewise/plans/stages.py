@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.evaluation import diagnostics, interpretation, score_tables
-from slopewise.evaluation.scores import fit_each, score, score_each
+from slopewise.evaluation.scores import fit_each, score
 from slopewise.evaluation.selection import compare_variants
 from slopewise.evaluation.study import Study
 from slopewise.execution import concurrently, local_table, settled, spread
@@ -157,9 +157,8 @@ def model_comparison(study: Study, workspace: Workspace) -> DataFrame:
 
 def scaled_folds(study: Study, workspace: Workspace, shown: str = "bmi") -> DataFrame:
     """Report the scaled model per fold. The result adds how each fold scaled feature ``shown``."""
-    estimator = study.linear(standardize=True)
-    models = fit_each(estimator, study.folds)
-    scores = score_each(models, estimator, study.folds)
+    models = fit_each(study.linear(standardize=True), study.folds)
+    scores = study.fold_scores(standardize=True)
     workspace.write_reports(
         scaled_folds=scores.select("fold", "mae", "r2"),
         scaled_fold_summary=score_tables.summarise(scores).select("metric", "mean", "std"),

@@ -18,7 +18,7 @@ from slopewise.features.roles import Roles
 from slopewise.operators import saved_reports
 from slopewise.plans import stages
 from slopewise.sources import paths
-from slopewise.sources.csv_folders import read_csv, write_csv
+from slopewise.sources.csv_folders import read_csv, read_shape, write_csv
 from slopewise.sources.tables import TARGET, read_table
 from slopewise.sources.workspace import Workspace
 
@@ -31,6 +31,7 @@ class _Inputs(ExitStack):
     def __init__(self, data_dir: str, workspace: Workspace):
         super().__init__()
         self.spark, self.data_dir, self.workspace = workspace.spark, data_dir, workspace
+        self._study: Study | None = None
 
     def people(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "people")
@@ -42,10 +43,15 @@ class _Inputs(ExitStack):
         return self._handed_over("people", made_by="export_people_csv")
 
     def study(self) -> Study:
-        """A fresh study of the saved cohort, whose files are parsed only once per run."""
-        cohort = self._handed_over("cohort", made_by="save_cohort_dataset")
-        self.enter_context(cached(cohort))
-        return Study(cohort, Roles.infer(cohort, "row_id", TARGET))
+        """The run's one study of the saved cohort, so that it is parsed, split and fitted once.
+
+        All that a study keeps follows from the cohort's files, which no later stage changes.
+        """
+        if self._study is None:
+            cohort = self._handed_over("cohort", made_by="save_cohort_dataset")
+            self.enter_context(cached(cohort))
+            self._study = Study(cohort, Roles.infer(cohort, "row_id", TARGET))
+        return self._study
 
     def baseline_reports(self) -> DataFrame:
         """The baseline's reports as whole texts; the run has a row even if both are absent."""
@@ -155,7 +161,10 @@ def end_to_end_workflow(
 
 def _read_back(workspace: Workspace, name: str) -> tuple[int, str, int, float | None]:
     spark, mae = workspace.spark, None
-    n_rows = read_csv(spark, paths.join(workspace.root, STAGES[name].main_output)).count()
+    output = paths.join(workspace.root, STAGES[name].main_output)
+    # A stage that publishes a table has already read it back to count its rows.
+    shape = read_shape(spark, output)
+    n_rows = shape["n_rows"] if shape else read_csv(spark, output).count()
     if name in _STATED_MAE:
         report, aggregate = _STATED_MAE[name]
         (mae,) = read_csv(spark, workspace.report(report)).selectExpr(aggregate).first()

@@ -98,6 +98,12 @@ def report_shape(written: DataFrame, path: str) -> None:
     log.info("Wrote %d rows and %d columns to %s", shape["n_rows"], shape["n_columns"], path)
 
 
+def read_shape(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`report_shape` stored for a table, if anything; replacing a table removes it."""
+    note = paths.join(path, SHAPE_FILE)
+    return json.loads(paths.read_note(spark, note)) if paths.exists(spark, note) else None
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder by ``schema``, else by the one it declares, else by inference.
 
