@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ from slopewise.operators.arrow import to_matrix
 MAX_CELLS = 20_000
 # The margin times sqrt(n): at least five standard deviations of the cut's place.
 MARGIN = 2.5
+# A digest's lead is the number that its first digits spell; this many fit a SMALLINT.
+LEAD_DIGITS = 3
 
 _DIGEST_DIGITS = 32
 _AFTER_ALL_DIGITS = "g"
@@ -36,6 +38,17 @@ def digest(key: str, seed: int) -> str:
     return f"md5('{seed:d}:' || {quote(key)})"
 
 
+def digest_by(key: str, seed: str) -> str:
+    """:func:`digest` for a seed that is itself a SQL expression."""
+    return f"md5({seed} || ':' || {quote(key)})"
+
+
+def lead(value: str) -> str:
+    """SQL for the lead of a digest. That of a null key lies above all others."""
+    spelt = f"conv(left({value}, {LEAD_DIGITS}), 16, 10)"
+    return f"coalesce(smallint({spelt}), {16**LEAD_DIGITS}S)"
+
+
 def digest_at(share: float) -> str:
     """Hexadecimal text that this share of all possible digests sorts below."""
     return f"{int(max(share, 0) * 16**8):08x}" if share < 1 else _AFTER_ALL_DIGITS
@@ -68,15 +81,29 @@ def searches(max_rows: int, share: float) -> list[Search]:
     return [Search(max_rows, checked_share(share), margin) for margin in margins]
 
 
+def close_searches(n_rows: int, share: float) -> list[Search]:
+    """:func:`searches` for a row count that is exact, or nearly so, and so needs no spare margin.
+
+    Five standard deviations remain; they are smaller the further the share is from a half.
+    """
+    narrow, full = searches(n_rows, share)
+    return [replace(narrow, margin=narrow.margin * 2 * math.sqrt(share * (1 - share))), full]
+
+
 @dataclass(frozen=True)
 class Search:
     max_rows: int
     share: float
     margin: float
 
-    def clamp(self, value: str) -> str:
-        """SQL for a digest reduced to all that this search and its cut need to know of it."""
-        return self._window().clamp(value)
+    def stand_in(self, value: str, its_lead: str) -> str:
+        """SQL for a digest that is computed only where its lead may fall inside the margin."""
+        low, high = self._window()
+        first, last = lead(text(low)), lead(text(min(high, "f" * LEAD_DIGITS)))
+        return (
+            f"CASE WHEN {its_lead} > {last} THEN {text(high)}"
+            f" WHEN {its_lead} < {first} THEN {text(low)} ELSE {value} END"
+        )
 
     def run(self, rows: DataFrame, digests: Sequence[str], sums: Sequence[str] = ()) -> list[Cut]:
         """The cut for each digest expression; nothing if one of them lies outside the margin."""

@@ -78,24 +78,35 @@ class Folds:
 
 @dataclass(frozen=True)
 class RepeatedSplits:
-    """Independent splits of the same rows, one per seed, with the interface of :class:`Folds`."""
+    """Independent splits of the same rows, one per seed, with the interface of :class:`Folds`.
+
+    By seed, ``leads`` names the column of its digests' leads; ``cuts`` has the last digest tested.
+    """
 
     label: ClassVar[str] = "random_state"
     rows: DataFrame
-    test_conditions: dict[int, str]
+    key: str
+    leads: dict[int, str]
+    cuts: dict[int, str]
     moments: KnownMoments = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def numbers(self) -> Sequence[int]:
-        return list(self.test_conditions)
+        return list(self.cuts)
 
     def split(self, seed: int) -> Split:
-        return Split(self.rows, F.expr(self.test_conditions[seed]))
+        return Split(self.rows, F.expr(self._is_test(seed)))
 
     def held_out(self) -> DataFrame:
-        conditions = self.test_conditions.items()
-        tested = (f"if({is_test}, {number(seed)}, NULL)" for seed, is_test in conditions)
-        return self._labelled(tested).where(f"{self.label} IS NOT NULL")
+        cuts = [text(cut) for cut in self.cuts.values()]
+        seed, cut, at_cut = (
+            f"{array(by_seed)}[_index]"
+            for by_seed in (map(number, self.numbers), cuts, map(hash_cuts.lead, cuts))
+        )
+        each_lead = f"posexplode({array(self.leads.values())}) AS (_index, _lead)"
+        digest = hash_cuts.digest_by(self.key, seed)
+        tested = self.rows.selectExpr("*", each_lead).where(_at_most(digest, "_lead", cut, at_cut))
+        return tested.selectExpr("* EXCEPT (_index, _lead)", f"{seed} AS {self.label}")
 
     def training_parts(self) -> tuple[DataFrame, dict[int, list[int]]]:
         """A part is a pattern of sides in a block of seeds, so a row is copied once per block."""
@@ -103,12 +114,16 @@ class RepeatedSplits:
         parts, sides = [], {}
         for index, seeds in enumerate(batched(self.numbers, SEEDS_PER_BLOCK)):
             first, bits = index * n_patterns, {seed: 2**bit for bit, seed in enumerate(seeds)}
-            tested = (f"if({self.test_conditions[seed]}, {bits[seed]}, 0)" for seed in seeds)
+            tested = (f"if({self._is_test(seed)}, {bits[seed]}, 0)" for seed in seeds)
             parts.append(" + ".join([str(first), *tested]))
             for seed in seeds:
                 sides[seed] = [first + p for p in range(n_patterns) if not p & bits[seed]]
         return self._labelled(parts), sides
 
+    def _is_test(self, seed: int) -> str:
+        digest, cut = hash_cuts.digest(self.key, seed), text(self.cuts[seed])
+        return _at_most(digest, self.leads[seed], cut, hash_cuts.lead(cut))
+
     def _labelled(self, labels: Iterable[str]) -> DataFrame:
         return self.rows.selectExpr("*", f"explode({array(labels)}) AS {self.label}")
 
@@ -151,18 +166,21 @@ def repeated_splits(
     test_size: float = TEST_SIZE,
     max_rows: int | None = None,
 ) -> Iterator[RepeatedSplits]:
-    """:func:`exact_split` for many seeds, in as many scans as one takes.
+    """:func:`exact_split` for many seeds, from one scan of ``rows``.
 
-    Hashing dominates the cost, so the digests are cached beside the rows for the ``with`` block.
-    Clamped, nearly all of them take one of two values and compress to almost nothing.
+    Hashing dominates the cost, so each digest's lead is cached beside the rows for the ``with``
+    block. It settles the side of nearly every row; only those next to a cut are hashed again.
     """
-    draws = {seed: f"_draw_{index}" for index, seed in enumerate(seeds)}
-    for search in hash_cuts.searches(rows.count() if max_rows is None else max_rows, test_size):
-        digests = [f"{search.clamp(hash_cuts.digest(key, s))} AS {draws[s]}" for s in draws]
-        with cached(spread(rows).selectExpr("*", *digests)) as drawn:
-            if cuts := search.run(drawn, list(draws.values())):
-                tests = {s: f"{draws[s]} <= {text(cut.digest)}" for s, cut in zip(draws, cuts)}
-                yield RepeatedSplits(drawn, tests)
+    digests = {seed: hash_cuts.digest(key, seed) for seed in seeds}
+    draws = {seed: f"_draw_{index}" for index, seed in enumerate(digests)}
+    leads = [f"{hash_cuts.lead(digests[s])} AS {draws[s]}" for s in draws]
+    with cached(spread(rows).selectExpr("*", *leads)) as drawn:
+        n_rows = drawn.count() if max_rows is None else max_rows
+        for search in hash_cuts.close_searches(n_rows, test_size):
+            narrowed = [f"{search.stand_in(digests[s], draws[s])} AS {draws[s]}" for s in draws]
+            if cuts := search.run(drawn.selectExpr(*narrowed), list(draws.values())):
+                highest = {seed: cut.digest for seed, cut in zip(draws, cuts)}
+                yield RepeatedSplits(drawn, key, draws, highest)
                 return
     raise ValueError(f"The key {key!r} must not be null.")
 
@@ -197,6 +215,11 @@ def grouped_folds(
     return Folds(rows.withColumn(Folds.label, fold), range(1, n_folds + 1))
 
 
+def _at_most(digest: str, lead: str, cut: str, cut_lead: str) -> str:
+    """SQL for ``digest <= cut`` that computes the digest only where their leads tie."""
+    return f"if({lead} = {cut_lead}, {digest} <= {cut}, {lead} < {cut_lead})"
+
+
 def _sorted_keys_at(rows: DataFrame, key: str, ranks: Ranks) -> OrderStatistics:
     """Order statistics, spelt as text, of keys that are not numbers; this sorts the keys."""
     keys = rows.selectExpr(f"{quote(key)} AS value")

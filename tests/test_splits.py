@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -52,6 +53,40 @@ def test_repeated_splits_equal_single_ones(spark, monkeypatch, max_cells):
         assert trained == sorted(set(range(2000)) - expected)
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 50 = 0, NULL, id DIV 2)", "if(id % 5 = 0, 7, id)"])
+def test_repeated_splits_read_each_row_once_whatever_its_key(spark, key):
+    n_read, seeds = spark.sparkContext.accumulator(0), range(8)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    keyed = spark.range(5000).selectExpr(f"{key} AS id")
+    with splits.repeated_splits(keyed.mapInArrow(counted, keyed.schema), "id", seeds) as repeats:
+        tested = rows_of(repeats.held_out().select("random_state", "id"))
+        labelled, sides = repeats.training_parts()
+        parts = rows_of(labelled.select("random_state", "id"))
+        first_trained = Counter(row.id for row in repeats.split(0).train.collect())
+    assert n_read.value == 5000
+    keys = Counter(row.id for row in keyed.collect())
+    for seed in seeds:
+        digests = {k: md5(f"{seed}:{k}".encode()).hexdigest() for k in keys if k is not None}
+        cut = sorted(digests[k] for k in keys.elements() if k is not None)[999]
+        expected = Counter({k: keys[k] for k, digest in digests.items() if digest <= cut})
+        assert Counter(k for label, k in tested if label == seed) == expected
+        assert Counter(k for part, k in parts if part in sides[seed]) == keys - expected
+        assert seed or first_trained == keys - expected
+
+
+def test_repeated_splits_of_no_rows_and_of_only_null_keys(spark):
+    with splits.repeated_splits(spark.range(0), "id", [0, 1]) as repeats:
+        assert repeats.held_out().count() == 0
+    nulls = spark.range(9).selectExpr("bigint(NULL) AS id")
+    with pytest.raises(ValueError, match="must not be null"), splits.repeated_splits(nulls, "id"):
+        pass
+
+
 def test_share_split_does_not_move_old_rows(spark):
     few, many = (ids(splits.share_split(spark.range(n), "id").test) for n in (500, 5000))
     assert few == {key for key in many if key < 500}
