@@ -129,7 +129,10 @@ def daily_error_updater(
 
     def update(changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            weeks = pairs.upsert(changes, batch_id)
+            # A stateful stream's batch runs without adaptive execution, so the table's rebalance
+            # has no effect, and every task would write a file for every week. Ranges over the
+            # whole key keep a week's pairs together and still divide a busy day evenly.
+            weeks = pairs.upsert(changes.repartitionByRange(*pairs.keys), batch_id)
             touched = changes.select("cell").distinct().orderBy("cell").take(MAX_LISTED_CELLS + 1)
         if not weeks:
             return

@@ -1,8 +1,9 @@
 """Arrival order, batch boundaries, restarts and replays do not change a stream's result."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -99,6 +100,24 @@ def test_a_correction_rescores_only_its_own_cells(spark, tables, tmp_path, monke
     assert n_rescored < n_pairs / 50 and len(weeks) == 1
 
 
+def test_pairs_are_stored_in_few_files_and_a_busy_day_is_divided(spark, tmp_path):
+    start, n_requests, inbox = datetime(2024, 1, 4), 4000, tmp_path / "inbox"
+    # Made-up feeds of 20 weeks, with copies and nulls; half of the requests come on the first day.
+    log = [
+        (n, "model", None, start + timedelta(n % 2 * (n % 140)), n / 7 if n % 97 else None)
+        for n in range(n_requests)
+    ]
+    reports = [(n, start, n % 300 / 3 if n % 89 else None) for n in range(n_requests)]
+    for feed, rows in (("prediction_log", log), ("outcomes", reports)):
+        store(inbox, feed, arrow_table(rows + rows[::5], FEED_SCHEMAS[feed]))
+    errors = jobs.stream_error_monitor(spark, str(inbox), str(tmp_path / "out"))
+    assert_matches_sql(errors, inbox, jobs_sql.STREAM_ERROR_MONITOR)
+
+    files = list((tmp_path / "out/data/current_pairs").rglob("*.parquet"))
+    assert len(files) < 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(pq.read_metadata(file).num_rows for file in files) < n_requests / 4
+
+
 def test_keyed_table_across_replays_restarts_and_unfinished_writes(spark, tmp_path):
     schema = "id INT, v INT"
     batches = {0: [(1, 9), (2, 9), (3, 9)], 1: [(2, 5)], 2: [(3, None), (4, 1)]}
